@@ -56,7 +56,7 @@ def qualified_movies(movies: DataFrame, constants: DataFrame, by: Sequence[str]
         movies = movies.withColumns({name: F.lit(row[name]).cast(kind) for name, kind in constants.dtypes})
     votes, average = F.col("vote_count"), finite_or_null(F.col("vote_average"))
     score = weighted_rating(votes, average, F.col("min_votes").cast("double"), F.col("mean_vote"))
-    return movies.where(votes >= F.col("min_votes")).withColumns({"vote_average": average, "score": score})
+    return movies.where(votes >= F.ceil("min_votes")).withColumns({"vote_average": average, "score": score})
 
 
 def top_chart(

@@ -26,6 +26,7 @@ SMALLEST_POSITIVE = 1e-12
 
 QUERIES_PER_STEP = 1024
 PRODUCTS_PER_STEP = 200_000
+MIN_SCAN_WIDTH = 128
 # A term is hot in a tile when this share of the corpus, and at least this many vectors, hold it.
 HOT_TERM_SHARE = 0.02
 HOT_TERM_MIN_HOLDERS = 256
@@ -143,7 +144,7 @@ class DenseTile:
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         start = 0
         while start < len(self.norms) and len(rows := np.flatnonzero(lengths * self.norms[start] >= floor)):
-            stop = start + max(128, PRODUCTS_PER_STEP // len(rows))
+            stop = start + max(MIN_SCAN_WIDTH, PRODUCTS_PER_STEP // len(rows))
             scores = queries[rows] @ self.vectors[start:stop].T
             inside = np.flatnonzero((closed_group >= start) & (closed_group < stop))
             at, active = locate(rows, closed_query[inside])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.catalog import attach_titles
+from reelrank.operators.catalog import attach_titles, requested_movies
 from reelrank.operators.joins import lookup
 from reelrank.operators.ratings import append_ratings, liked_pairs
 from reelrank.operators.similarity import PlotModel, blend
@@ -14,6 +16,7 @@ from reelrank.sources.exports import parse_catalog
 from reelrank.sources.ingest import last_delivered
 from reelrank.sources.scratch import materialize, new_path
 from reelrank.sources.store import stored_table
+from reelrank.sources.tables import small_table
 
 
 def titled(neighbors: DataFrame, movies: DataFrame) -> DataFrame:
@@ -21,6 +24,14 @@ def titled(neighbors: DataFrame, movies: DataFrame) -> DataFrame:
     return attach_titles(neighbors, movies).select("query_id", "rank", "item_id", "title", "similarity")
 
 
+def similar_to_titles(spark: SparkSession, data_dir: str, titles: Sequence[str], by: str = "overview") -> DataFrame:
+    """The ten movies most like each movie with one of the given titles, by ``overview`` or ``metadata``."""
+    inputs = Inputs(spark, data_dir)
+    index = {"overview": inputs.plot_index, "metadata": inputs.metadata_index}[by]()
+    wanted = requested_movies(inputs.corpus(), small_table(spark, zip(titles), "title string"))
+    return titled(index.neighbors(wanted), inputs.table("movie_catalog")).orderBy("query_id", "rank")
+
+
 def similar_by_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested title, the ten movies with the most similar plot."""
     inputs = Inputs(spark, data_dir)
