@@ -1,22 +1,24 @@
 """The rating model: a vector per user and movie, whose dot product predicts the rating.
 
 It is fitted by alternating least squares with count-weighted regularisation (Zhou et al., 2008),
-using ``pyspark.ml``. That solver takes only 32-bit ids and holds all ratings of one id in one task,
-so ids are translated to codes first, and an id with too many ratings is dealt over several codes.
+using ``pyspark.ml``. Unlike that solver, the model here takes 64-bit ids and ids with any number of ratings.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import map_concurrently
 from reelrank.functions.numbers import dot
+from reelrank.operators.id_codes import codes_for
 from reelrank.operators.joins import lookup
 from reelrank.operators.ratings import RATING_COLUMNS, append_ratings
 from reelrank.sources.scratch import materialize
@@ -25,12 +27,7 @@ from reelrank.sources.tables import empty_table
 FACTORS_SCHEMA = "side string, id bigint, n_ratings bigint, factors array<float>"
 ID_COLUMNS = {"user": "user_id", "movie": "item_id"}
 
-RATINGS_PER_CODE = 2_000_000
 RATINGS_PER_BLOCK = 20_000_000
-# Ids are hashed into ranges that are numbered independently. The range length is a prime, so that
-# codes fall evenly into any number of solver blocks.
-CODE_RANGES = 2048
-CODES_PER_RANGE = 1_048_573
 
 
 @dataclass(frozen=True)
@@ -136,66 +133,43 @@ class TrainingSet:
     """Finite ratings, prepared once for any number of fits."""
 
     def __init__(self, ratings: DataFrame):
-        self.ratings = ratings.select(*RATING_COLUMNS)
-        self._codes = materialize(self._assign_codes())
-        per_user = F.col("side") == "user"
-        summary = self._codes.agg(
-            F.sum(F.when(per_user, F.col("n_ratings"))).alias("size"),
-            F.sum(F.when(per_user, F.col("total"))).alias("total"),
-            F.max("n_codes").alias("most_codes"),
-            F.max("codes_used").alias("fullest_range"),
-        ).first()
-        if (summary.fullest_range or 0) > CODES_PER_RANGE:
-            raise ValueError("The solver can't take more than about two billion users or movies.")
-        self.size: int = summary.size or 0
-        self.mean_rating: float | None = summary.total / self.size if self.size else None
-        self._has_split_ids = (summary.most_codes or 1) > 1
+        self.ratings, self._spark = ratings.select(*RATING_COLUMNS), ratings.sparkSession
+        per_id = by_side(self.ratings).groupBy("side", "id")
+        ids = materialize(per_id.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total")))
+        self._ids = {side: ids.where(F.col("side") == side) for side in ID_COLUMNS}
+        self._codes = dict(zip(ID_COLUMNS, map_concurrently(self._spark, codes_for, self._ids.values())))
+        size, total = self._ids["movie"].agg(F.sum("n_ratings"), F.sum("total")).first()
+        self.size: int = size or 0
+        self.mean_rating: float | None = total / size if size else None
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Fit a model. The same ratings and settings always start from the same vectors."""
         if not self.size:
-            return FactorModel(empty_table(self.ratings.sparkSession, FACTORS_SCHEMA), settings)
-        coded = self._encode(self._encode(self.ratings, "movie"), "user")
-        if not self._has_split_ids:
-            fitted = self._solver(settings, settings.iterations).fit(coded)
-            users = materialize(self._decode(fitted.userFactors, "user"))
-            return FactorModel.of(users, materialize(self._decode(fitted.itemFactors, "movie")), settings)
-        # The parts of a split id are large random samples of its ratings, so they learn nearly the same
-        # vector. The last iteration runs on the real ids and gives each a single, exact one.
-        fitted = self._solver(settings, settings.iterations - 1).fit(materialize(coded))
-        return FactorModel(materialize(self._decode(fitted.userFactors, "user")), settings).iterate(self.ratings)
-
-    def _assign_codes(self) -> DataFrame:
-        """Give every id a run of ``n_codes`` codes from ``first_code``, whatever the row order."""
-        ids = (
-            by_side(self.ratings)
-            .groupBy("side", "id")
-            .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
-            .withColumn("n_codes", F.ceil(F.col("n_ratings") / RATINGS_PER_CODE))
-            .withColumn("range", F.pmod(F.xxhash64("id"), F.lit(CODE_RANGES)))
-        )
-        codes_used = F.sum("n_codes").over(Window.partitionBy("side", "range").orderBy("id"))
-        first_code = F.col("range") * CODES_PER_RANGE + F.col("codes_used") - F.col("n_codes")
-        return ids.withColumn("codes_used", codes_used).withColumn("first_code", first_code)
-
-    def _encode(self, ratings: DataFrame, side: str) -> DataFrame:
-        name = ID_COLUMNS[side]
-        codes = self._codes.where(F.col("side") == side).select(F.col("id").alias(name), "first_code", "n_codes")
-        part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("n_codes")) if self._has_split_ids else 0
-        coded = lookup(ratings, codes, name).withColumn(name, (F.col("first_code") + part).cast("int"))
-        return coded.select(*RATING_COLUMNS)
-
-    def _decode(self, fitted: DataFrame, side: str) -> DataFrame:
-        codes = self._codes.where(F.col("side") == side)
-        return fitted.toDF("first_code", "factors").join(codes, "first_code").select("side", "id", "n_ratings", "factors")
+            return FactorModel(empty_table(self._spark, FACTORS_SCHEMA), settings)
+        coded = self.ratings
+        for side, id_column in ID_COLUMNS.items():
+            coded = self._codes[side].encode(coded, id_column, f"{side}_code").drop(id_column)
+
+        if any(codes.splits_ids for codes in self._codes.values()):
+            # The parts of a split id are large random samples of its ratings, so they learn nearly the same
+            # vector. The last iteration runs on the real ids and gives each a single, exact one.
+            fitted = self._solver(settings, settings.iterations - 1).fit(materialize(coded))
+            return FactorModel(self._decode(fitted, "user"), settings).iterate(self.ratings)
+        fitted = self._solver(settings, settings.iterations).fit(coded)
+        return FactorModel.of(*map_concurrently(self._spark, partial(self._decode, fitted), ID_COLUMNS), settings)
+
+    def _decode(self, fitted: ALSModel, side: str) -> DataFrame:
+        factors = (fitted.userFactors if side == "user" else fitted.itemFactors).toDF("code", "factors")
+        ids = self._codes[side].first_codes(self._ids[side], "id", "code")
+        return materialize(ids.join(factors, "code").select("side", "id", "n_ratings", "factors"))
 
     def _solver(self, settings: AlsSettings, iterations: int) -> ALS:
         # More blocks mean more parallelism, but also more copies of each vector in every shuffle.
         balanced = 2 ** max(0, round(math.log2(self.size / 50_000) / 2))
         blocks = settings.blocks or max(balanced, math.ceil(self.size / RATINGS_PER_BLOCK))
         return ALS(
-            userCol="user_id",
-            itemCol="item_id",
+            userCol="user_code",
+            itemCol="movie_code",
             ratingCol="rating",
             rank=settings.rank,
             maxIter=iterations,

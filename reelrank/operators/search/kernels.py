@@ -8,7 +8,7 @@ Queries and matches are addressed by their position in the tile, which ascends w
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,15 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
+def runs(work: np.ndarray, max_length: int) -> Iterator[tuple[int, int]]:
+    """Cut items into runs ``(start, stop)`` of about a step's work each, which bounds temporary arrays."""
+    done, start = np.cumsum(work), 0
+    while start < len(work):
+        stop = min(start + max_length, np.searchsorted(done, done[start] + PRODUCTS_PER_STEP))
+        yield start, stop
+        start = stop
+
+
 def locate(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the position of each key in ``sorted_keys`` and whether it is really there."""
     if not len(sorted_keys):
@@ -47,16 +56,25 @@ def locate(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nd
     return at, sorted_keys[at] == keys
 
 
+def list_positions(lists, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the entries of Arrow lists that are among the sorted ``ids``: their list, and their position there."""
+    row = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+    at, found = locate(ids, pc.list_flatten(lists).to_numpy())
+    return row[found], at[found]
+
+
 def pair_keys(query_ids, match_ids, owners, partners, add_self: bool = False) -> np.ndarray:
     """Turn Arrow lists of partner ids, one per owner id, into ascending ``query * size + match``.
 
     Pairs whose ids aren't both in the tile are left out. ``add_self`` pairs each query with its own id.
     """
-    own = query_ids if add_self else query_ids[:0]
-    owner = np.repeat(owners.to_numpy(), pc.fill_null(pc.list_value_length(partners), 0).to_numpy())
-    query, known_query = locate(query_ids, np.append(owner, own))
-    match, known_match = locate(match_ids, np.append(pc.list_flatten(partners).to_numpy(), own))
-    keys = np.sort((query * len(match_ids) + match)[known_query & known_match])
+    row, match = list_positions(partners, match_ids)
+    query, found = locate(query_ids, owners.to_numpy())
+    keys = (query[row] * len(match_ids) + match)[found[row]]
+    if add_self:
+        own, found = locate(match_ids, query_ids)
+        keys = np.append(keys, np.flatnonzero(found) * len(match_ids) + own[found])
+    keys = np.sort(keys)
     return keys[np.diff(keys, prepend=-1) != 0]
 
 
@@ -99,6 +117,20 @@ def raise_floor(floor: np.ndarray, query: np.ndarray, score: np.ndarray, k: int
     floor[full] = np.maximum(floor[full], kth - width * TIE_MARGIN)
 
 
+def spanning_links(ids: np.ndarray, steps: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Reduce arrays of linked ids to one link per id, to the lowest of the sorted ``ids`` that it reaches."""
+    root = np.arange(len(ids))
+    for left, right, *_ in steps:
+        ends = root[np.searchsorted(ids, [left, right])]
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(root, onward := root[root]):
+                root = onward
+            ends = root[ends]
+    linked = root != np.arange(len(ids))
+    return ids[linked], ids[root[linked]]
+
+
 class DenseTile:
     """Dense vectors, searched from the longest down until no shorter one can make a list.
 
@@ -230,13 +262,15 @@ class SparseTile:
         self.hot_corpus = self._hot_matrix(corpus, entries, 0, self.size)
 
     def search(self, k, min_score, min_shared, banned) -> Iterator[tuple]:
-        """Yield ``(query, match, score, shared terms)`` for the best pairs that aren't banned."""
+        """Yield ``(query id, match id, score, shared terms)`` for the best pairs that aren't banned."""
         hot_tile = DenseTile(np.where(self.n_hot[:, None] >= min_shared, self.hot_corpus, 0))
         hot_norms = np.linalg.norm(self.hot_corpus, axis=1)
         signed = min(self.queries.weight.min(), self.corpus.weight.min()) < 0
         # Without a k, one query can match every vector that is mostly hot terms.
         step = QUERIES_PER_STEP if k else 1 + PRODUCTS_PER_STEP // max(256, np.sum(hot_norms >= min_score))
-        for start, hot_queries, step_banned, keys, partial, shared in self._steps(banned, step):
+        for start, stop, hot_queries, keys, partial, shared in self._steps(step):
+            low, high = np.searchsorted(banned, [start * self.size, stop * self.size])
+            step_banned = banned[low:high] - start * self.size
             query = keys // self.size
             match = keys - query * self.size
             allowed = np.ones(len(keys), bool)
@@ -257,26 +291,41 @@ class SparseTile:
             # Pairs that share hot terms only.
             settled = np.sort(np.concatenate([keys[undecided], step_banned]))
             hot_only = hot_tile.contenders(hot_queries, k, floor, settled, min_shared)
-            yield self._ranked(start, k, *(np.append(part[kept], more) for part, more in zip(rows, hot_only)))
-
-    def search_among(self, min_score, listed) -> Iterator[tuple]:
-        """Yield ``(query, match, score, shared terms)`` for the listed pairs that score enough."""
-        for start, hot_queries, wanted, keys, partial, shared in self._steps(listed, QUERIES_PER_STEP):
-            at, found = locate(keys, wanted)
-            at[~found] = len(keys)
-            sums = (np.append(partial, 0)[at], np.append(shared, 0)[at])
-            rows = self._complete(hot_queries, *np.divmod(wanted, self.size), *sums)
-            yield self._ranked(start, None, *(part[rows[2] >= min_score] for part in rows))
-
-    def _steps(self, pairs: np.ndarray, max_queries: int) -> Iterator[tuple]:
+            query, match, score, shared = (np.append(part[kept], more) for part, more in zip(rows, hot_only))
+            best = slice(None) if k is None else best_first(query, match, score, k)
+            yield *self._ids(query[best] + start, match[best]), score[best], shared[best]
+
+    def search_within(self, k, group_ids, askers, members) -> Iterator[tuple]:
+        """Yield ``(group id, query id, match id, score)`` for each asker's best members of its group."""
+        ask_group, ask_query = list_positions(askers, self.queries.ids)
+        by_query = np.argsort(ask_query)
+        ask_group, ask_query = ask_group[by_query], ask_query[by_query]
+        member_group, member = list_positions(members, self.corpus.ids)
+        member = np.sort(member_group * self.size + member) % self.size
+        sizes = np.bincount(member_group, minlength=len(group_ids))
+        first_member, group_ids = np.cumsum(sizes) - sizes, group_ids.to_numpy()
+
+        for start, stop, hot_queries, keys, partial, _ in self._steps(QUERIES_PER_STEP):
+            low, high = np.searchsorted(ask_query, [start, stop])
+            partial = np.append(partial, 0)
+            for begin, end in runs(sizes[ask_group[low:high]], QUERIES_PER_STEP):
+                group, asker = ask_group[low + begin : low + end], ask_query[low + begin : low + end]
+                ask = np.repeat(np.arange(len(group)), sizes[group])
+                query, match = asker[ask] - start, member[spans(first_member[group], sizes[group])]
+                at, found = locate(keys, query * self.size + match)
+                score = self._complete(hot_queries, query, match, partial[at] * found, 0)[2]
+                floor = np.full(len(group), SMALLEST_POSITIVE)
+                raise_floor(floor, ask, score, k, run=4)
+                kept = np.flatnonzero(score >= floor[ask])
+                best = kept[best_first(ask[kept], match[kept], score[kept], k)]
+                yield group_ids[group[ask[best]]], *self._ids(query[best] + start, match[best]), score[best]
+
+    def _steps(self, max_queries: int) -> Iterator[tuple]:
         """Walk the queries a few at a time, summing each pair's products over the ordinary terms."""
         queries, corpus = self.queries, self.corpus
         partners = np.where(self.hot, 0, corpus.holders)[queries.term]
-        work = np.cumsum(np.bincount(queries.vector, partners))
         by_query, first_entry = queries.by_vector(np.arange(len(partners)))
-        start = 0
-        while start < len(work):
-            stop = min(start + max_queries, np.searchsorted(work, work[start] + PRODUCTS_PER_STEP))
+        for start, stop in runs(np.bincount(queries.vector, partners), max_queries):
             entries = by_query[first_entry[start] : first_entry[stop]]
             repeats = partners[entries]
             others = spans(corpus.first[queries.term[entries]], repeats)
@@ -287,16 +336,9 @@ class SparseTile:
             tagged = np.sort((keys << bits) | np.arange(len(keys)))
             keys, products = tagged >> bits, products[tagged & ((1 << bits) - 1)]
             firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-            low, high = np.searchsorted(pairs, [start * self.size, stop * self.size])
-            yield (
-                start,
-                self._hot_matrix(queries, entries[self.hot[queries.term[entries]]], start, stop),
-                pairs[low:high] - start * self.size,
-                keys[firsts],
-                np.add.reduceat(products, firsts),
-                np.diff(firsts, append=len(keys)),
-            )
-            start = stop
+            sums, shared = np.add.reduceat(products, firsts), np.diff(firsts, append=len(keys))
+            hot_queries = self._hot_matrix(queries, entries[self.hot[queries.term[entries]]], start, stop)
+            yield start, stop, hot_queries, keys[firsts], sums, shared
 
     def _hot_matrix(self, side: Postings, entries: np.ndarray, start: int, stop: int) -> np.ndarray:
         """Lay out the hot entries of vectors ``start:stop``; a stored zero stays apart from no entry."""
@@ -313,7 +355,5 @@ class SparseTile:
         score = partial + np.bincount(pair, weight * self.hot_weights[entries], len(query))
         return query, match, score, shared + np.bincount(pair[weight != 0], minlength=len(query))
 
-    @staticmethod
-    def _ranked(start, k, query, match, score, shared):
-        best = slice(None) if k is None else best_first(query, match, score, k)
-        return query[best] + start, match[best], score[best], shared[best]
+    def _ids(self, query: np.ndarray, match: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.queries.ids[query], self.corpus.ids[match]

@@ -85,7 +85,7 @@ class ContentIndex:
         copies = lookup(prints, prints.groupBy("print").agg(F.min("id").alias("original")), "print").drop("print")
         copies = materialize(copies.where(F.col("id") != F.col("original")))
         originals = lookup(self.vectors, copies.select("id"), "id", "left_anti")
-        links = sparse.pairs_above(originals, threshold).select("query_id", "match_id").union(copies)
+        links = sparse.links_above(originals, threshold).union(copies)
 
         members = self.ids.join(connected_components(links).toDF("id", "root"), "id", "left")
         members = members.select(F.col("id").alias("item_id"), F.coalesce("root", "id").alias("group_id"))

@@ -15,9 +15,10 @@ from reelrank.concurrency import map_concurrently
 from reelrank.operators.catalog import join_credits
 from reelrank.operators.joins import union_all
 from reelrank.operators.ratings import PAIR, RATING_COLUMNS, RATINGS_SCHEMA, is_supported, latest_per_pair
-from reelrank.operators.similarity import ContentIndex, metadata_index, plot_index
+from reelrank.operators.similarity import metadata_index, plot_index
 from reelrank.plans.inputs import Inputs
 from reelrank.sources import exports, ingest
+from reelrank.sources.indexes import NeighborTable
 from reelrank.sources.scratch import new_path
 from reelrank.sources.store import BatchTable, MergedTable, keep_highest, stored_table
 from reelrank.sources.tables import SCHEMAS
@@ -117,16 +118,13 @@ def refresh_neighbor_tables(spark: SparkSession, data_dir: str, output_dir: str
         )
         return stored.join(newer, "item_id", "left_anti").unionByName(newer)
 
-    old_movies, new_movies = inputs.corpus_with_credits(), join_credits(*map_concurrently(spark, updated, exports.PARSERS))
+    movies = join_credits(*map_concurrently(spark, updated, exports.PARSERS))
     builders = {"overview": plot_index, "metadata": metadata_index}
 
     def refresh(kind: str) -> DataFrame:
-        build = builders[kind]
-        vectors = stored_table(spark, f"{folder}/initial/{kind}_vectors", lambda: build(old_movies, stop_words).vectors)
-        old = ContentIndex(inputs.corpus().select(F.col("item_id").alias("id")), vectors)
-        lists = stored_table(spark, f"{folder}/initial/{kind}_neighbors", old.neighbors)
-        path = f"{folder}/{name}/{kind}_neighbors"
-        refreshed = stored_table(spark, path, lambda: build(new_movies, stop_words).refresh(lists, old))
-        return refreshed.select(F.lit(kind).alias("neighbors_by"), "*")
+        table, build = NeighborTable(spark, f"{folder}/{kind}"), builders[kind]
+        table.update("initial", lambda: build(inputs.corpus_with_credits(), stop_words))
+        table.update(name, lambda: build(movies, stop_words))
+        return table.read().select(F.lit(kind).alias("neighbors_by"), "*")
 
     return union_all(map_concurrently(spark, refresh, builders))

@@ -35,11 +35,12 @@ class SharedPath:
             raise FileNotFoundError(self._text)
         return self
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it doesn't exist."""
+    def names(self, prefix: str) -> list[str]:
+        """The sorted names in this folder that start with the prefix; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
+        return sorted(name for name in names if name.startswith(prefix))
 
     def matches_anything(self) -> bool:
         """Whether this path, taken as a glob pattern, finds a file or folder."""

@@ -70,7 +70,8 @@ def new_path(spark: SparkSession, label: str = "table") -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a DataFrame once into a scratch table, and return that table."""
     path = new_path(rows.sparkSession)
-    rows.write.parquet(path)
+    # Dictionaries slow the write by a third, and would make a table look smaller than it is in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -53,7 +53,7 @@ class BatchTable:
         self.spark, self.folder, self.schema = spark, SharedPath(spark, path), schema
 
     def batches(self) -> list[str]:
-        return [name.removeprefix("batch=") for name in self.folder.names() if name.startswith("batch=")]
+        return [name.removeprefix("batch=") for name in self.folder.names("batch=")]
 
     def __contains__(self, batch: object) -> bool:
         return (self.folder / f"batch={batch}").exists()
@@ -137,7 +137,7 @@ class MergedTable:
 
     def _state(self, batches: list[str]) -> tuple[SharedPath | None, list[str]]:
         """The newest snapshot and the batches that it doesn't hold yet."""
-        versions = [name for name in self._snapshots.names() if name.startswith("version=")]
+        versions = self._snapshots.names("version=")
         if not versions:
             return None, batches
         snapshot = self._snapshots / versions[-1]

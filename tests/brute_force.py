@@ -43,6 +43,15 @@ def ranked(scores: list[tuple], k: int) -> list[tuple]:
     return rows
 
 
+def components(links: list[tuple]) -> set[frozenset]:
+    """The sets of ids that chains of links connect."""
+    groups: set[frozenset] = set()
+    for link in map(frozenset, links):
+        touched = {group for group in groups if group & link}
+        groups = groups - touched | {link.union(*touched)}
+    return groups
+
+
 def random_sparse_vectors(seed: int, count: int, weights=(1, 1, 1, 2, 3)) -> Vectors:
     """Unit vectors with skewed terms and many ties; a third are copies, and one holds every term."""
     rng = random.Random(seed)

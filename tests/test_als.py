@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelrank.operators import als
+from reelrank.operators import id_codes
 from reelrank.operators.als import AlsSettings, train_als
 from reelrank.operators.evaluation import best_candidate, evaluate_holdout
 from reelrank.plans.inputs import Inputs
@@ -38,10 +38,15 @@ def test_stepping_on_reaches_the_solvers_own_model(model, ratings):
     assert_rows(start.iterate(ratings).iterate(ratings).factors, rows_of(model.factors), tolerance=1e-4)
 
 
+def test_ids_from_all_over_the_64_bit_range(ratings):
+    scattered = ratings.selectExpr("xxhash64(user_id) AS user_id", "xxhash64(item_id) AS item_id", "rating")
+    Factors(train_als(scattered, SETTINGS).factors.toArrow()).assert_users_are_optimal(rows_of(scattered))
+
+
 def test_splitting_hot_ids_loses_no_ratings_and_no_accuracy(spark, sample_dir, monkeypatch):
     ratings, rows = Inputs(spark, sample_dir).ratings(), finite_rows(sample_dir)
     whole = train_als(ratings).factors.toArrow()
-    monkeypatch.setattr(als, "RATINGS_PER_CODE", 250)
+    monkeypatch.setattr(id_codes, "RATINGS_PER_CODE", 250)
     split = train_als(ratings).factors.toArrow()
     assert_rows(split.drop("factors"), rows_of(whole.drop("factors")))
     Factors(split).assert_users_are_optimal(rows)

@@ -27,7 +27,7 @@ def _postings(vectors) -> kernels.Postings:
     hot_from=st.sampled_from([1, 4, 15, 1000]),
     step=st.sampled_from([5, 100_000]),
     min_shared=st.sampled_from([1, 2]),
-    goal=st.sampled_from([1, 5, "threshold", "listed"]),
+    goal=st.sampled_from([1, 5, "threshold"]),
 )
 def test_sparse_tile_equals_brute_force(seed, count, weights, hot_from, step, min_shared, goal):
     vectors, rng = random_sparse_vectors(seed, count, weights), random.Random(seed)
@@ -40,13 +40,16 @@ def test_sparse_tile_equals_brute_force(seed, count, weights, hot_from, step, mi
 
     with patch.multiple(kernels, HOT_TERM_MIN_HOLDERS=hot_from, PRODUCTS_PER_STEP=step, MIN_SCAN_WIDTH=3):
         tile = kernels.SparseTile(side, side)
-        if goal == "listed":
-            steps, expected = tile.search_among(1e-12, pairs), [row for row in scores if row[1] in partners[row[0]]]
-        elif goal == "threshold":
+        if goal == "threshold":
             steps, expected = tile.search(None, 0.41, min_shared, pairs), [row for row in allowed if row[2] >= 0.41]
         else:
             steps, expected = tile.search(goal, 1e-12, min_shared, pairs), ranked(allowed, goal)
-        found = [(side.ids[q], side.ids[m], score, shared) for step in steps for q, m, score, shared in zip(*step)]
+        found = [row for step in steps for row in zip(*step)]
+
+        if goal != "threshold":
+            steps = tile.search_within(goal, pa.array(list(partners)), pa.array([[key] for key in partners]), lists)
+            listed = ranked([row for row in scores if row[1] in partners[row[0]]], goal)
+            assert sorted(row[1:3] for step in steps for row in zip(*step)) == sorted(row[:2] for row in listed)
 
     assert len(found) == len(expected)
     assert {(*row[:2], row[3]): row[2] for row in found} == pytest.approx({(*row[:2], row[3]): row[2] for row in expected})

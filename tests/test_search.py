@@ -9,7 +9,7 @@ import pytest
 
 from reelrank.operators.search import approximate, dense, kernels, sparse
 from reelrank.sources.tables import small_table
-from tests.brute_force import dense_scores, random_sparse_vectors, ranked, sparse_scores
+from tests.brute_force import components, dense_scores, random_sparse_vectors, ranked, sparse_scores
 from tests.support import assert_rows, rows_of
 
 PAIRS = "query_id bigint, match_id bigint"
@@ -42,10 +42,21 @@ class TestSparse:
         expected = [row for row in self.SCORES if row[0] < row[1] and round(row[2], 9) >= 0.5]
         assert_rows(sparse.pairs_above(postings, 0.5), expected)
 
-    def test_score_pairs(self, spark, postings):
-        listed = _random_pairs(self.VECTORS, self.VECTORS, 0.2)
-        found = sparse.score_pairs(postings, postings, small_table(spark, listed, PAIRS))
-        assert_rows(found, [row for row in self.SCORES if row[:2] in listed])
+    def test_links_connect_the_same_vectors_as_all_pairs(self, postings):
+        pairs = [row[:2] for row in self.SCORES if row[0] < row[1] and round(row[2], 9) >= 0.8]
+        links = rows_of(sparse.links_above(postings, 0.8))
+        assert components(links) == components(pairs) and len(links) < len(pairs)
+
+    def test_nearest_within(self, spark, postings):
+        asks = _random_pairs(range(4), self.VECTORS, 0.3) | {(2, key) for key in self.VECTORS}
+        members = _random_pairs([3, 2, 1, 9], self.VECTORS, 0.4)
+        tables = (small_table(spark, rows, f"group_id bigint, {side}_id bigint") for rows, side in ((asks, "query"), (members, "match")))
+        expected = [
+            (group, *row)
+            for group in range(4)
+            for row in ranked([row[:3] for row in self.SCORES if (group, row[0]) in asks and (group, row[1]) in members], 4)
+        ]
+        assert_rows(sparse.nearest_within(postings, postings, 4, *tables), expected)
 
 
 def _dense_vectors(seed: int, count: int) -> dict[int, list]:
