@@ -27,6 +27,28 @@ from reelrank.session import build_session
 from reelrank.sources import ingest
 from reelrank.sources.store import stored_table
 
+JOB_MODULES = (
+    charts,
+    catalog,
+    vectors,
+    content,
+    ratings,
+    baselines,
+    neighborhood,
+    training,
+    recommendations,
+    maintenance,
+)
+
+FOLDERS = {
+    "data": "the input tables",
+    "release": "deliveries of line-based rating files",
+    "export": "catalog and credits files",
+    "source": "a release or an export",
+    "inbox": "where files arrive",
+    "output": "where results are stored; a rerun finishes what is missing there",
+}
+
 LOADERS = {
     "ratings-csv": ingest.load_ratings_csv,
     "movies-csv": ingest.load_movies_csv,
@@ -38,9 +60,8 @@ LOADERS = {
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs that need nothing but the folder of input tables, by name."""
-    modules = (charts, catalog, vectors, content, ratings, baselines, neighborhood, training, recommendations, maintenance)
     jobs = {}
-    for module in modules:
+    for module in JOB_MODULES:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             if [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]:
@@ -48,7 +69,8 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one job."""
     job = table_jobs()[args.job]
     if not args.output:
         return job(spark, args.data)
@@ -57,7 +79,33 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stored_table(spark, args.output, lambda: job(spark, args.data))
 
 
-def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _similar(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the movies most like the given titles."""
+    return content.similar_to_titles(spark, args.data, args.titles, args.by)
+
+
+def _try_user(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Recommend to a new user from the given ratings."""
+    return recommendations.recommend_for_inline_user(spark, args.data, dict(args.ratings), also_predict=args.predict)
+
+
+def _collaborative(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Tune, test and refit the rating model, and recommend."""
+    return full_runs.run_collaborative(spark, args.data, args.release, args.output)
+
+
+def _content(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build the charts and the similar-movie lists from an export."""
+    return full_runs.run_content(spark, args.data, args.export, args.output)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load delivered files into a typed table and a quarantine."""
+    return LOADERS[args.kind](spark, args.source, args.output)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a table current from arriving files."""
     job, stream = streams.open_stream(spark, args.name, args.data, args.inbox, args.output)
     if args.every:
         job.start(stream, processingTime=args.every).awaitTermination()
@@ -76,74 +124,36 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--show", type=int, default=25, metavar="ROWS", help="result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    folders = {
-        "data": "the input tables",
-        "release": "deliveries of line-based rating files",
-        "export": "catalog and credits files",
-        "source": "a release or an export",
-        "inbox": "where files arrive",
-        "output": "where results are stored; a rerun finishes what is missing there",
-    }
-
-    def command(name: str, summary: str, run: Callable, *needs: str, **options) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary, **options)
-        sub.set_defaults(run=run)
-        for folder in needs:
-            sub.add_argument(f"--{folder}", required=True, metavar="FOLDER", help=folders[folder])
-        return sub
-
-    jobs = table_jobs()
-    listing = "\n".join(f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
-    sub = command(
-        "run", "run one job", _run_job, "data", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
-    )
-    sub.add_argument("job", choices=jobs, metavar="JOB")
-    sub.add_argument("--output", metavar="FOLDER", help=folders["output"])
-
-    sub = command(
-        "similar",
-        "list the movies most like the given titles",
-        lambda spark, args: content.similar_to_titles(spark, args.data, args.titles, args.by),
-        "data",
-    )
-    sub.add_argument("titles", nargs="+")
-    sub.add_argument("--by", choices=["overview", "metadata"], default="overview")
-
-    sub = command(
-        "try-user",
-        "recommend to a new user from the given ratings",
-        lambda spark, args: recommendations.recommend_for_inline_user(
-            spark, args.data, dict(args.ratings), also_predict=args.predict
-        ),
-        "data",
-    )
-    sub.add_argument("ratings", nargs="+", type=_rating, metavar="MOVIE=RATING")
-    sub.add_argument("--predict", nargs="+", type=int, default=(), metavar="MOVIE", help="also report these movies")
-
-    command(
-        "collaborative",
-        "tune, test, refit and recommend",
-        lambda spark, args: full_runs.run_collaborative(spark, args.data, args.release, args.output),
-        *("data", "release", "output"),
-    )
-    command(
-        "content",
-        "build the charts and the similar-movie lists from an export",
-        lambda spark, args: full_runs.run_content(spark, args.data, args.export, args.output),
-        *("data", "export", "output"),
-    )
-
-    sub = command(
-        "load",
-        "load delivered files into a typed table and a quarantine",
-        lambda spark, args: LOADERS[args.kind](spark, args.source, args.output),
-        *("source", "output"),
-    )
-    sub.add_argument("kind", choices=LOADERS)
-
-    sub = command("stream", "keep a table current from arriving files", _run_stream, "data", "inbox", "output")
-    sub.add_argument("name", choices=streams.SOURCES)
-    sub.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; by default catch up and stop")
+
+    def add_command(name: str, handler: Callable, *folders: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(
+            name, help=handler.__doc__, description=handler.__doc__, formatter_class=argparse.RawTextHelpFormatter
+        )
+        command.set_defaults(handler=handler)
+        for folder in folders:
+            command.add_argument(f"--{folder}", required=True, metavar="FOLDER", help=FOLDERS[folder])
+        return command
+
+    jobs, run = table_jobs(), add_command("run", _run, "data")
+    summaries = (f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    run.add_argument("job", choices=jobs, metavar="JOB", help="\n".join(summaries))
+    run.add_argument("--output", metavar="FOLDER", help=FOLDERS["output"])
+
+    similar = add_command("similar", _similar, "data")
+    similar.add_argument("titles", nargs="+")
+    similar.add_argument("--by", choices=["overview", "metadata"], default="overview")
+
+    try_user = add_command("try-user", _try_user, "data")
+    try_user.add_argument("ratings", nargs="+", type=_rating, metavar="MOVIE=RATING")
+    try_user.add_argument("--predict", nargs="+", type=int, default=(), metavar="MOVIE", help="also report these")
+
+    add_command("collaborative", _collaborative, "data", "release", "output")
+    add_command("content", _content, "data", "export", "output")
+    add_command("load", _load, "source", "output").add_argument("kind", choices=LOADERS)
+
+    stream = add_command("stream", _stream, "data", "inbox", "output")
+    stream.add_argument("name", choices=streams.SOURCES)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute', instead of catching up")
     return parser
 
 
@@ -151,4 +161,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
-    args.run(build_session(args.master), args).show(args.show, truncate=60)
+    args.handler(build_session(args.master), args).show(args.show, truncate=60)

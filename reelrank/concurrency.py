@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,3 +24,8 @@ def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run different jobs side by side, and return their results in order."""
+    return map_concurrently(spark, lambda job: job(), jobs)

@@ -31,12 +31,12 @@ def rank_key(score: Column) -> Column:
     return F.rint(score * 1e9)
 
 
-def dot(left: str, right: str, length: int) -> Column:
-    """The dot product of two array columns in double precision; null if either is null.
+def dot(left: str, right: str, length: int, start: int = 0) -> Column:
+    """The dot product of two array columns, or of one stretch of them, as a double; null if either is null.
 
     It is spelled out term by term because higher-order functions fall out of code generation.
     """
-    return F.expr(" + ".join(f"double({left}[{i}]) * double({right}[{i}])" for i in range(length)))
+    return F.expr(" + ".join(f"double({left}[{i}]) * double({right}[{i}])" for i in range(start, start + length)))
 
 
 def rmse(actual: Column, predicted: Column) -> Column:

@@ -62,9 +62,13 @@ class FactorModel:
         """One side as rows of ``id`` and ``vector``."""
         return self.side(side).select("id", F.col("factors").alias("vector"))
 
-    def attach_vectors(self, rows: DataFrame, side: str, how: str = "left") -> DataFrame:
-        """Add ``user_vector`` or ``movie_vector`` to rows that hold that side's id."""
-        return lookup(rows, self.vectors(side).toDF(ID_COLUMNS[side], f"{side}_vector"), ID_COLUMNS[side], how)
+    def attach_vectors(self, rows: DataFrame, *sides: str, how: str = "left") -> DataFrame:
+        """Add ``user_vector``, ``movie_vector`` or both to rows that hold those sides' ids."""
+        joined = rows
+        for side in sides:
+            vectors = self.vectors(side).toDF(ID_COLUMNS[side], f"{side}_vector")
+            joined = lookup(joined, vectors, ID_COLUMNS[side], how, like=rows)
+        return joined
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add an unclipped ``prediction`` and a ``status`` to rows with ``user_id`` and ``item_id``.
@@ -77,7 +81,7 @@ class FactorModel:
             .otherwise("scored")
         )
         prediction = dot("user_vector", "movie_vector", self.settings.rank)
-        both = self.attach_vectors(self.attach_vectors(pairs, "movie"), "user")
+        both = self.attach_vectors(pairs, "user", "movie")
         return both.select(*pairs.columns, status.alias("status"), prediction.alias("prediction"))
 
     def predict_known(self, pairs: DataFrame) -> DataFrame:
@@ -102,11 +106,12 @@ class FactorModel:
             solved = np.linalg.solve(gram, totals[:, :rank, None]).astype(np.float32).ravel()
             return pa.ListArray.from_arrays(np.arange(0, len(solved) + 1, rank, dtype=np.int32), solved)
 
-        known = self.attach_vectors(ratings.select(*RATING_COLUMNS), other, "inner").selectExpr(
+        known = self.attach_vectors(ratings.select(*RATING_COLUMNS), other, how="inner").selectExpr(
             f"{ID_COLUMNS[side]} AS id", "rating", *(f"double({other}_vector[{i}]) AS y{i}" for i in range(rank))
         )
-        sums = [f"sum(rating * y{i})" for i in range(rank)] + [f"sum(y{i} * y{j})" for i, j in zip(rows, columns)]
-        equations = known.groupBy("id").agg(F.count("*").alias("n_ratings"), F.expr(f"array({', '.join(sums)}) AS sums"))
+        products = [f"rating * y{i}" for i in range(rank)] + [f"y{i} * y{j}" for i, j in zip(rows, columns)]
+        sums = F.expr("array({})".format(", ".join(f"sum({product})" for product in products)))
+        equations = known.groupBy("id").agg(F.count("*").alias("n_ratings"), sums.alias("sums"))
         return equations.select(
             F.lit(side).alias("side"), "id", "n_ratings", solve_equations("n_ratings", "sums").alias("factors")
         )

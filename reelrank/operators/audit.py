@@ -31,8 +31,8 @@ def audit_log(log: DataFrame, movies: DataFrame, profiles: DataFrame) -> DataFra
         rows_where(is_finite(rating) & ~rating.isin(HALF_STARS), copies).alias("off_scale"),
         rows_where(F.col("ts").isNull(), copies).alias("no_time"),
     )
-    pairs = lookup(pairs, movies.select("item_id", F.lit(True).alias("listed")), "item_id", "left")
-    pairs = lookup(pairs, profiles.select("user_id", F.lit(True).alias("profiled")), "user_id", "left")
+    pairs = lookup(pairs, movies.select("item_id", F.lit(True).alias("listed")), "item_id", "left", like=log)
+    pairs = lookup(pairs, profiles.select("user_id", F.lit(True).alias("profiled")), "user_id", "left", like=log)
     checks = {
         "rows": F.sum("rows"),
         "no_rating": F.sum("no_rating"),

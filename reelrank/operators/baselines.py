@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import rank_key, rmse
-from reelrank.operators.joins import lookup, shuffle_width, spread
+from reelrank.operators.joins import Lanes, lookup, spread
 from reelrank.operators.ratings import PAIR
 from reelrank.sources.scratch import materialize
 
 MEAN_PREDICTORS = ("global_mean", "movie_mean", "user_mean")
-
-# An id with more partners than this is dealt into several lanes, each joined in a task of its own.
-PAIRS_PER_LANE = 250_000
+# The biases are stored this often, which keeps plans and lineage short.
 ITERATIONS_PER_CUT = 3
 
 
@@ -26,11 +22,13 @@ def compare_mean_predictors(train: DataFrame, validation: DataFrame) -> DataFram
     """
     movie_means = train.groupBy("item_id").agg(F.avg("rating").alias("movie_mean"))
     user_means = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    scored = lookup(lookup(validation, movie_means, "item_id", "left"), user_means, "user_id", "left")
+    scored = lookup(lookup(validation, user_means, "user_id", "left"), movie_means, "item_id", "left", like=validation)
     scored = scored.withColumn("global_mean", train.agg(F.avg("rating")).scalar())
     warm = F.col("movie_mean").isNotNull() & F.col("user_mean").isNotNull()
     errors = (rmse(F.col("rating"), F.when(warm, F.col(name))) for name in MEAN_PREDICTORS)
-    totals = scored.agg(F.count_if(warm).alias("n_scored"), F.count_if(~warm).alias("n_cold"), F.array(*errors).alias("errors"))
+    totals = scored.agg(
+        F.count_if(warm).alias("n_scored"), F.count_if(~warm).alias("n_cold"), F.array(*errors).alias("errors")
+    )
 
     keys = F.transform("errors", rank_key)
     winner = F.array_position(keys, F.array_min(keys)) - 1
@@ -80,19 +78,9 @@ class _Links:
     """Rated pairs as seen from one side, cached in the partitioning that its biases are joined on."""
 
     def __init__(self, pairs: DataFrame, own: str, partner: str):
-        sizes = pairs.groupBy(own).count().where(F.col("count") > PAIRS_PER_LANE)
-        # More hot ids than tasks would each hold less than a task's share, and need no lanes.
-        hot = sizes.orderBy(F.desc("count")).limit(shuffle_width(pairs.sparkSession)).collect()
-        lanes = [F.lit(value).cast("bigint") for key, size in hot for value in (key, math.ceil(size / PAIRS_PER_LANE))]
-        self._lanes = F.coalesce(F.try_element_at(F.create_map(*lanes), F.col("id")), F.lit(1)) if hot else None
-        self._key = ["id", "lane"] if hot else ["id"]
         rows = pairs.select(F.col(own).alias("id"), F.col(partner).alias("partner"), "n", "total")
-        if hot:
-            rows = rows.withColumn("lane", F.pmod(F.xxhash64("partner"), self._lanes))
-        self.rows = spread(rows, *self._key).persist()
+        self._lanes = Lanes(rows, ["id"])
+        self.rows = spread(self._lanes.deal(rows), *self._lanes.key).persist()
 
     def with_bias(self, biases: DataFrame) -> DataFrame:
-        biases = biases.select("id", "bias")
-        if self._lanes is not None:
-            biases = biases.withColumn("lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
-        return self.rows.join(biases.hint("shuffle_hash"), self._key)
+        return self.rows.join(self._lanes.repeat(biases.select("id", "bias")).hint("shuffle_hash"), self._lanes.key)

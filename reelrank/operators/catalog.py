@@ -13,7 +13,7 @@ LIST_COLUMNS = {"cast": "cast_json", "crew": "crew_json", "keywords": "keywords_
 
 def credited(catalog: DataFrame, credits: DataFrame) -> DataFrame:
     """The catalog rows that have credits. Only the ids of the credits are read."""
-    return catalog.join(credits.select("item_id").distinct(), "item_id", "left_semi")
+    return lookup(catalog, credits, "item_id", "left_semi")
 
 
 def join_credits(catalog: DataFrame, credits: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def attach_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
 def requested_movies(movies: DataFrame, requests: DataFrame) -> DataFrame:
     """The movies, as ``query_id`` and ``title``, whose title some request spells exactly."""
     titled = movies.select(F.col("item_id").alias("query_id"), "title").dropna()
-    return lookup(titled, requests.select("title").distinct(), "title", "left_semi")
+    return lookup(titled, requests, "title", "left_semi")
 
 
 def match_requests(requests: DataFrame, movies: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from reelrank.sources.scratch import materialize
 
 BYTES_PER_TASK = 16 * 2**20
+HOT_KEY_SAMPLE = 0.01
+MIN_SAMPLED_ROWS_PER_LANE = 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -41,40 +44,70 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom), tables)
 
 
-def lookup(facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join facts, whose keys may be hot, to details that have few rows per key.
 
-    The details are broadcast if their size allows; otherwise the hot keys are salted. ``how`` is
+    The details are broadcast if their size allows; otherwise the hot keys are salted. Finding those
+    takes a pass over the facts, or over ``like``, a cheaper table with the same hot keys. ``how`` is
     ``inner``, ``left``, ``left_semi`` or ``left_anti``. The facts' columns come first, in their order.
     """
     key = [on] if isinstance(on, str) else list(on)
+    only_keys = how in ("left_semi", "left_anti")
+    if only_keys:
+        details = details.select(*key)
     small = fits_broadcast(details)
     if not small:
-        details = materialize(details)
+        # Estimates run high after filters and aggregations, so measure before giving up.
+        details = materialize(details.distinct() if only_keys else details)
         small = fits_broadcast(details)
-    joined = facts.join(F.broadcast(details), key, how) if small else salted_join(facts, details, key, how)
-    return joined.select(*facts.columns, *(name for name in joined.columns if name not in facts.columns))
+    joined = facts.join(F.broadcast(details), key, how) if small else salted_join(facts, details, key, how, like)
+    return joined.select(*facts.columns, *(name for name in details.columns if name not in key))
 
 
 def salted_join(
-    facts: DataFrame, details: DataFrame, key: list[str], how: str = "inner", load: Column | None = None
+    facts: DataFrame, details: DataFrame, key: list[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """A shuffle join that deals each hot key's facts into lanes and repeats its details in every lane.
+    """A shuffle join that deals each hot key's facts into lanes and repeats its details in every lane."""
+    lanes = Lanes(facts if like is None else like, key)
+    return lanes.deal(facts).join(lanes.repeat(details), lanes.key, how).drop(Lanes.COLUMN)
+
 
-    A key gets one lane for each task's worth of ``load`` (by default, of rows) that it holds. So
-    there are fewer hot keys than tasks, which bounds the list of them that is broadcast.
+class Lanes:
+    """The salting of a table's hot keys: one lane for each task's share of the rows that a key holds.
+
+    So there are fewer hot keys than tasks. They are found in a sample, which can affect the balance
+    of a join but never its result. Join on ``key``, which includes the lane if any key is hot.
     """
-    width = shuffle_width(facts.sparkSession)
-    loads = facts.groupBy(*key).agg(F.sum(F.lit(1) if load is None else load).alias("_load"))
-    total = loads.agg(F.sum("_load")).scalar()
-    lanes = F.ceil(F.try_divide(F.col("_load") * width, total)).cast("int").alias("_lanes")
-    hot = F.broadcast(materialize(loads.select(*key, lanes).where(F.col("_lanes") > 1)))
-    if hot.isEmpty():
-        return facts.join(details, key, how)
-
-    n_lanes = F.coalesce("_lanes", F.lit(1))
-    # Unlike a random salt this one survives a retried task, and it still parts identical rows.
-    salt = F.xxhash64(*facts.columns, F.spark_partition_id())
-    dealt = facts.join(hot, key, "left").withColumn("_lane", F.pmod(salt, n_lanes).cast("int"))
-    repeated = details.join(hot, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    return dealt.drop("_lanes").join(repeated.drop("_lanes"), [*key, "_lane"], how).drop("_lane")
+
+    COLUMN = "_lane"
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        width, types = shuffle_width(rows.sparkSession), dict(rows.dtypes)
+        digest = "xxhash64({})".format(", ".join(f"try_cast({name} AS {types[name]})" for name in key))
+        counts = rows.selectExpr(f"{digest} AS digest").sample(HOT_KEY_SAMPLE, seed=0).rollup("digest").count()
+        largest = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("digest")).limit(width + 1).collect())
+        share = max(largest.pop(None, 0) / width, MIN_SAMPLED_ROWS_PER_LANE)
+        hot = {value: math.ceil(count / share) for value, count in largest.items() if count > share}
+
+        self.key = [*key, self.COLUMN] if hot else list(key)
+        self._count: Column | None = None
+        if hot:
+            values = ", ".join(f"{value}L" for value in hot)
+            lanes = f"map_from_arrays(array({values}), array({', '.join(map(str, hot.values()))}))"
+            self._count = F.expr(f"if({digest} IN ({values}), {lanes}[{digest}], 1)")
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Put every row into one of its key's lanes."""
+        if self._count is None:
+            return rows
+        # Unlike a random salt this one survives a retried task, and it still parts identical rows.
+        salt = F.hash(*rows.columns, F.spark_partition_id())
+        return rows.withColumn(self.COLUMN, F.pmod(salt, self._count))
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Put every row into all of its key's lanes."""
+        if self._count is None:
+            return rows
+        return rows.withColumn(self.COLUMN, F.explode(F.sequence(F.lit(0), self._count - 1)))

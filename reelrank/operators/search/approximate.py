@@ -17,6 +17,7 @@ from reelrank.operators.joins import lookup, spread
 from reelrank.operators.ranking import best_first, top_k
 from reelrank.operators.search import dense, kernels, sparse
 from reelrank.sources.scratch import materialize
+from reelrank.sources.tables import empty_table
 
 CHAMPIONS_PER_KEY = 64
 COMBINED_TERMS = 3
@@ -43,7 +44,7 @@ def text_neighbors(vectors: DataFrame, k: int, champions: int = CHAMPIONS_PER_KE
 
     weights = texts.select("id", F.map_from_arrays("terms.term", "terms.weight"))
     pairs = lookup(candidates, weights.toDF("match_id", "theirs"), "match_id")
-    pairs = lookup(spread(pairs, "query_id"), weights.toDF("query_id", "ours"), "query_id")
+    pairs = lookup(spread(pairs, "query_id"), weights.toDF("query_id", "ours"), "query_id", like=candidates)
     products = F.map_zip_with("ours", "theirs", lambda _, ours, theirs: F.coalesce(ours * theirs, F.lit(0.0)))
     score = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
     scored = pairs.select("query_id", "match_id", score.alias("score"))
@@ -82,24 +83,27 @@ def dense_nearest(
     """
     spark = queries.sparkSession
     chosen = materialize(queries.orderBy(F.xxhash64("id"), "id").limit(delegates))
-    listed = dense.nearest(chosen, corpus, shortlist_length).select("query_id", "match_id").toArrow()
+    listed = dense.nearest(chosen, corpus, shortlist_length).toArrow()
     if not listed.num_rows:
-        return dense.nearest(queries, corpus, k, excluded)
-    listed = listed.sort_by([("query_id", "ascending"), ("match_id", "ascending")])["match_id"].to_numpy()
+        return empty_table(spark, dense.MATCHES)
+
+    # The pool is all that the shortlists hold, so its size is bounded by theirs.
+    listed_ids = listed.sort_by([("query_id", "ascending"), ("match_id", "ascending")])["match_id"].to_numpy()
+    pool_ids, shortlists = np.unique(listed_ids, return_inverse=True)
+    in_pool = F.broadcast(spark.createDataFrame(pa.table({"id": pool_ids})))
+    pool = kernels.to_matrix(corpus.join(in_pool, "id", "left_semi").toArrow().sort_by("id")["vector"])
     axes = kernels.to_matrix(chosen.toArrow().sort_by("id")["vector"])
-    pool_ids = F.broadcast(spark.createDataFrame(pa.table({"id": np.unique(listed)})))
-    pool = corpus.join(pool_ids, "id", "left_semi").toArrow().sort_by("id")
-    shortlists = np.searchsorted(pool["id"].to_numpy(), listed).reshape(len(axes), -1)
-    shared = spark.sparkContext.broadcast((axes, shortlists, pool["id"].to_numpy(), kernels.to_matrix(pool["vector"])))
+    shared = spark.sparkContext.broadcast((axes, shortlists.reshape(len(axes), -1), pool_ids, pool))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from kernels.shortlist_matches(batch, *shared.value, k)
 
-    work = dense.with_exclusions(queries, excluded.join(pool_ids.toDF("match_id"), "match_id", "left_semi"))
+    work = dense.with_exclusions(queries, excluded.join(in_pool.toDF("match_id"), "match_id", "left_semi"))
     found = materialize(work.mapInArrow(search, dense.MATCHES))
-    short = materialize(queries.join(found.where(F.col("rank") == 1).select(F.col("query_id").alias("id")), "id", "left_anti"))
-    if short.isEmpty():
+    served = found.where(F.col("rank") == 1).select(F.col("query_id").alias("id"))
+    unserved = materialize(queries.join(served, "id", "left_anti"))
+    if unserved.isEmpty():
         return found
-    short_exclusions = lookup(excluded, short.select(F.col("id").alias("query_id")), "query_id", "left_semi")
-    return found.unionByName(dense.nearest(short, corpus, k, short_exclusions))
+    their_exclusions = lookup(excluded, unserved.withColumnRenamed("id", "query_id"), "query_id", "left_semi")
+    return found.unionByName(dense.nearest(unserved, corpus, k, their_exclusions))

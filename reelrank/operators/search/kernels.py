@@ -2,13 +2,16 @@
 
 Spark decides which vectors meet in a tile and keeps tiles to a bounded size. These steps only
 do a tile's arithmetic, so that a task emits each query's best matches and never all its pairs.
-Queries and matches are addressed by their position in the tile, which ascends with their id.
+
+Vectors are addressed by their position in the tile, which ascends with their id, and a pair by its
+key, ``query * corpus size + match``. A query's floor is a score that its list is known to reach.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,23 +27,48 @@ TIE_MARGIN = 2 / SCORE_SCALE
 # Anything smaller is what floating point leaves of products that cancel.
 SMALLEST_POSITIVE = 1e-12
 
+# The size of one step, which bounds the temporary arrays.
 QUERIES_PER_STEP = 1024
 PRODUCTS_PER_STEP = 200_000
 MIN_SCAN_WIDTH = 128
+
 # A term is hot in a tile when this share of the corpus, and at least this many vectors, hold it.
-HOT_TERM_SHARE = 0.02
-HOT_TERM_MIN_HOLDERS = 256
+HOT_TERM_SHARE = 0.025
+HOT_TERM_MIN_HOLDERS = 512
+
+RANKED = pa.schema({"query_id": pa.int64(), "match_id": pa.int64(), "score": pa.float64(), "rank": pa.int32()})
+
+
+class Pairs(NamedTuple):
+    """Scored pairs as parallel arrays. ``shared`` counts the terms that both vectors hold."""
+
+    query: np.ndarray
+    match: np.ndarray
+    score: np.ndarray
+    shared: np.ndarray
 
-DENSE_MATCHES = pa.schema({"query_id": pa.int64(), "match_id": pa.int64(), "score": pa.float64(), "rank": pa.int32()})
+    def take(self, rows: np.ndarray) -> Pairs:
+        return Pairs(*(column[rows] for column in self))
+
+    def best(self, k: int) -> Pairs:
+        """Each query's ``k`` best pairs, in rank order."""
+        order = np.lexsort((self.match, -np.rint(self.score * SCORE_SCALE), self.query))
+        sizes = np.bincount(self.query)
+        return self.take(order[spans(starts_of(sizes), np.minimum(sizes, k))])
+
+
+def starts_of(sizes: np.ndarray) -> np.ndarray:
+    """Where each of consecutive groups of these sizes starts."""
+    return np.cumsum(sizes) - sizes
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate ``range(start, start + length)`` for every start."""
-    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    return np.arange(lengths.sum()) + np.repeat(starts - starts_of(lengths), lengths)
 
 
-def runs(work: np.ndarray, max_length: int) -> Iterator[tuple[int, int]]:
-    """Cut items into runs ``(start, stop)`` of about a step's work each, which bounds temporary arrays."""
+def steps(work: np.ndarray, max_length: int) -> Iterator[tuple[int, int]]:
+    """Cut items into ranges ``(start, stop)`` of about one step's work each."""
     done, start = np.cumsum(work), 0
     while start < len(work):
         stop = min(start + max_length, np.searchsorted(done, done[start] + PRODUCTS_PER_STEP))
@@ -48,79 +76,76 @@ def runs(work: np.ndarray, max_length: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """``np.unique`` for numbers from 0, by a plain sort, which is faster."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def locate(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the position of each key in ``sorted_keys`` and whether it is really there."""
+    """The position of each key in ``sorted_keys``, and whether it is really there."""
     if not len(sorted_keys):
         return np.zeros(len(keys), int), np.zeros(len(keys), bool)
     at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
     return at, sorted_keys[at] == keys
 
 
-def list_positions(lists, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the entries of Arrow lists that are among the sorted ``ids``: their list, and their position there."""
+def list_positions(lists: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the entries of id lists that are among the sorted ``ids``: their list, and their position there."""
     row = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
     at, found = locate(ids, pc.list_flatten(lists).to_numpy())
     return row[found], at[found]
 
 
-def pair_keys(query_ids, match_ids, owners, partners, add_self: bool = False) -> np.ndarray:
-    """Turn Arrow lists of partner ids, one per owner id, into ascending ``query * size + match``.
-
-    Pairs whose ids aren't both in the tile are left out. ``add_self`` pairs each query with its own id.
-    """
+def pair_keys(
+    query_ids: np.ndarray, match_ids: np.ndarray, owners: pa.Array, partners: pa.Array, add_self: bool = False
+) -> np.ndarray:
+    """The sorted keys of each owner id with its list of partner ids, as far as both are in the tile."""
     row, match = list_positions(partners, match_ids)
     query, found = locate(query_ids, owners.to_numpy())
     keys = (query[row] * len(match_ids) + match)[found[row]]
     if add_self:
         own, found = locate(match_ids, query_ids)
         keys = np.append(keys, np.flatnonzero(found) * len(match_ids) + own[found])
-    keys = np.sort(keys)
-    return keys[np.diff(keys, prepend=-1) != 0]
+    return sorted_distinct(keys)
 
 
-def to_matrix(vectors) -> np.ndarray:
-    """Turn a non-empty Arrow column of equally long lists into a matrix of doubles."""
+def to_matrix(vectors: pa.Array) -> np.ndarray:
+    """Turn a non-empty column of equally long lists into a matrix of doubles."""
     return pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
 
 
-def cosines(vectors, axes: np.ndarray) -> np.ndarray:
-    """The cosine of each vector in an Arrow column with each axis; zero vectors give 0."""
+def cosines(vectors: pa.Array, axes: np.ndarray) -> np.ndarray:
+    """The cosine of each vector with each axis; zero vectors give 0."""
     matrix = to_matrix(vectors)
     lengths = np.outer(np.linalg.norm(matrix, axis=1), np.linalg.norm(axes, axis=1))
     return np.clip(matrix @ axes.T / np.where(lengths == 0, 1, lengths), -1, 1)
 
 
-def best_first(query: np.ndarray, match: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
-    """Return the positions of each query's ``k`` best rows, in rank order."""
-    order = np.lexsort((match, -np.rint(score * SCORE_SCALE), query))
-    sizes = np.bincount(query)
-    return order[spans(np.cumsum(sizes) - sizes, np.minimum(sizes, k))]
-
-
-def raise_floor(floor: np.ndarray, query: np.ndarray, score: np.ndarray, k: int | None, run: int = 1) -> None:
+def raise_floor(floor: np.ndarray, query: np.ndarray, score: np.ndarray, k: int | None, run: int) -> None:
     """Lift each query's floor to a score that ``k`` of its rows reach; ``query`` must ascend.
 
     Looking only at the best of every ``run`` rows gives a slightly lower floor for much less sorting.
     """
     if k is None or not len(score):
         return
-    starts = np.append(np.arange(0, len(query), run), np.searchsorted(query, np.arange(query[-1] + 1)))
-    starts = np.sort(starts)
-    starts = starts[np.diff(starts, prepend=-1) != 0]
-    query, score = query[starts], np.maximum.reduceat(score, starts)
-    query, score = query[np.isfinite(score)], score[np.isfinite(score)]
-    width = 2 * np.abs(score).max(initial=0) + 1
-    descending = np.sort(query * width - score)
+    first_rows = np.searchsorted(query, np.arange(query[-1] + 1))
+    starts = sorted_distinct(np.append(first_rows, np.arange(0, len(query), run)))
+    peaks = np.maximum.reduceat(score, starts)
+    query, peaks = query[starts][np.isfinite(peaks)], peaks[np.isfinite(peaks)]
+    # Shifting each query's scores into an interval of its own lets one sort order them all.
+    width = 2 * np.abs(peaks).max(initial=0) + 1
+    shifted = np.sort(query * width - peaks)
     sizes = np.bincount(query)
     full = np.flatnonzero(sizes >= k)
-    kth = full * width - descending[(np.cumsum(sizes) - sizes)[full] + k - 1]
-    floor[full] = np.maximum(floor[full], kth - width * TIE_MARGIN)
+    kth_best = full * width - shifted[starts_of(sizes)[full] + k - 1]
+    floor[full] = np.maximum(floor[full], kth_best - width * TIE_MARGIN)
 
 
-def spanning_links(ids: np.ndarray, steps: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
+def spanning_links(ids: np.ndarray, links: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
     """Reduce arrays of linked ids to one link per id, to the lowest of the sorted ``ids`` that it reaches."""
     root = np.arange(len(ids))
-    for left, right, *_ in steps:
+    for left, right, *_ in links:
         ends = root[np.searchsorted(ids, [left, right])]
         while (ends := ends[:, ends[0] != ends[1]]).size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -135,41 +160,40 @@ class DenseTile:
     """Dense vectors, searched from the longest down until no shorter one can make a list.
 
     The stop is exact because ``x . y <= |x| |y|`` (Teflioudi et al., LEMP, SIGMOD 2015). Equal
-    vectors are scored once, however many copies there are.
+    vectors form a group that is scored once, however many copies it has.
     """
 
     def __init__(self, vectors: np.ndarray):
-        rows = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
-        _, first, group = np.unique(rows, return_index=True, return_inverse=True)
+        as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+        _, first, group = np.unique(as_bytes, return_index=True, return_inverse=True)
         norms = np.linalg.norm(vectors[first], axis=1)
         longest_first = np.argsort(-norms)
         self.vectors, self.norms = vectors[first[longest_first]], norms[longest_first]
         self.group = np.argsort(longest_first)[group]
         self.copies = np.bincount(self.group)
-        self.members = np.argsort(self.group, kind="stable")
-        self.first_member = np.cumsum(self.copies) - self.copies
+        self.members, self.first_member = np.argsort(self.group, kind="stable"), starts_of(self.copies)
 
-    def contenders(self, queries, k, floor, banned, min_shared=0):
-        """Return ``(query, match, score, shared)`` rows with each query's ``k`` best above its floor.
-
-        ``shared`` counts the dimensions that both vectors use. ``banned`` lists the pairs to leave
-        out as ascending, distinct ``query * size + match``.
-        """
+    def contenders(
+        self, queries: np.ndarray, k: int | None, floor: np.ndarray, banned: np.ndarray, min_shared: int = 0
+    ) -> Pairs:
+        """Pairs that include each query's ``k`` best above its floor, without the sorted ``banned`` keys."""
         size, n_groups = len(self.group), len(self.vectors)
-        pairs, n_banned = np.unique(banned // size * n_groups + self.group[banned % size], return_counts=True)
-        closed = np.divmod(pairs[n_banned == self.copies[pairs % n_groups]], n_groups)
-        query, group, score = self._scan(queries, k, floor, *closed, min_shared)
+        banned_query, banned_match = np.divmod(banned, size)
+        group_keys, n_banned = np.unique(banned_query * n_groups + self.group[banned_match], return_counts=True)
+        closed = np.divmod(group_keys[n_banned == self.copies[group_keys % n_groups]], n_groups)
+        query, group, score = self._scan(queries, k, floor, closed, min_shared)
+        found = Pairs(query, group, score, np.count_nonzero(queries[query] * self.vectors[group], axis=1))
 
         wanted = self.copies[group]
         if k is not None:
-            wanted = np.minimum(wanted, k + np.bincount(banned // size, minlength=len(queries))[query])
-        match = self.members[spans(self.first_member[group], wanted)]
-        shared = np.count_nonzero(queries[query] * self.vectors[group], axis=1)
-        query, score, shared = (np.repeat(part, wanted) for part in (query, score, shared))
-        allowed = ~locate(banned, query * size + match)[1]
-        return query[allowed], match[allowed], score[allowed], shared[allowed]
-
-    def _scan(self, queries, k, floor, closed_query, closed_group, min_shared):
+            wanted = np.minimum(wanted, k + np.bincount(banned_query, minlength=len(queries))[query])
+        members = self.members[spans(self.first_member[group], wanted)]
+        found = found.take(np.repeat(np.arange(len(wanted)), wanted))._replace(match=members)
+        return found.take(~locate(banned, found.query * size + found.match)[1])
+
+    def _scan(self, queries: np.ndarray, k: int | None, floor: np.ndarray, closed: tuple, min_shared: int) -> tuple:
+        """Each query's best groups, as ``(query, group, score)``, leaving out the ``closed`` ones."""
+        closed_query, closed_group = closed
         lengths = np.linalg.norm(queries, axis=1)
         floor = np.maximum(floor, np.finfo(float).min)
         best = np.full((len(queries), k or 0), -np.inf)
@@ -184,6 +208,7 @@ class DenseTile:
             if min_shared > 1:
                 shared = np.float32(queries[rows] != 0) @ np.float32(self.vectors[start:stop] != 0).T
                 scores[shared < min_shared] = -np.inf
+
             improved = scores.max(axis=1) >= floor[rows]
             rows, scores = rows[improved], scores[improved]
             if k is not None:
@@ -197,42 +222,46 @@ class DenseTile:
         return query[kept], group[kept], score[kept]
 
 
-def dense_matches(queries, match_ids: np.ndarray, tile: DenseTile, k: int) -> Iterator[pa.RecordBatch]:
-    """Rank the tile for Arrow rows of ``query_id``, ``vector``, ``floor`` and ``excluded`` ids."""
-    for start in range(0, queries.num_rows, QUERIES_PER_STEP):
-        step = queries.slice(start, QUERIES_PER_STEP).sort_by("query_id")
-        query_ids = step["query_id"].to_numpy()
-        banned = pair_keys(query_ids, match_ids, step["query_id"], step["excluded"])
-        query, match, score, _ = tile.contenders(to_matrix(step["vector"]), k, step["floor"].to_numpy(), banned)
-        best = best_first(query, match, score, k)
-        query, match, score = query[best], match[best], np.rint(score[best] * SCORE_SCALE) / SCORE_SCALE
-        rank = np.arange(len(query)) - np.searchsorted(query, query) + 1
-        yield pa.record_batch([query_ids[query], match_ids[match], score, np.int32(rank)], schema=DENSE_MATCHES)
+def dense_matches(queries: pa.Table, match_ids: np.ndarray, tile: DenseTile, k: int) -> Iterator[pa.RecordBatch]:
+    """Rank the tile for rows of ``query_id``, ``vector``, ``floor`` and ``excluded`` ids."""
+    for step, query_ids, banned in _dense_steps(queries, match_ids):
+        best = tile.contenders(to_matrix(step["vector"]), k, step["floor"].to_numpy(), banned).best(k)
+        yield _ranked(query_ids[best.query], match_ids[best.match], best.score)
 
 
-def shortlist_matches(queries, axes, shortlists, match_ids, vectors, k: int) -> Iterator[pa.RecordBatch]:
-    """Rank only the shortlist of each query's nearest axis. A query left with under ``k`` gives no rows."""
-    for start in range(0, queries.num_rows, QUERIES_PER_STEP):
-        step = queries.slice(start, QUERIES_PER_STEP).sort_by("query_id")
-        query_ids = step["query_id"].to_numpy()
+def shortlist_matches(
+    queries: pa.Table, axes: np.ndarray, shortlists: np.ndarray, match_ids: np.ndarray, vectors: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Rank only the sorted shortlist of each query's nearest axis. A query left with under ``k`` gives no rows."""
+    for step, query_ids, banned in _dense_steps(queries, match_ids):
         match = shortlists[cosines(step["vector"], axes).argmax(axis=1)]
-        scores = np.rint(np.einsum("qd,qmd->qm", to_matrix(step["vector"]), vectors[match]) * SCORE_SCALE)
-        keys = np.arange(len(match))[:, None] * len(match_ids) + match
-        at, found = locate(keys.ravel(), pair_keys(query_ids, match_ids, step["query_id"], step["excluded"]))
+        scores = np.einsum("qd,qmd->qm", to_matrix(step["vector"]), vectors[match])
+        at, found = locate((np.arange(len(match))[:, None] * len(match_ids) + match).ravel(), banned)
         scores.flat[at[found]] = -np.inf
         full = np.flatnonzero(np.isfinite(scores).sum(axis=1) >= k)
-        query, best = np.repeat(full, k), np.argsort(-scores[full], axis=1, kind="stable")[:, :k].ravel()
-        rank = np.tile(np.arange(1, k + 1, dtype=np.int32), len(full))
-        columns = [query_ids[query], match_ids[match[query, best]], scores[query, best] / SCORE_SCALE, rank]
-        yield pa.record_batch(columns, schema=DENSE_MATCHES)
+        query = np.repeat(full, k)
+        best = np.argsort(-np.rint(scores[full] * SCORE_SCALE), axis=1, kind="stable")[:, :k].ravel()
+        yield _ranked(query_ids[query], match_ids[match[query, best]], scores[query, best])
+
+
+def _dense_steps(queries: pa.Table, match_ids: np.ndarray) -> Iterator[tuple]:
+    for start in range(0, queries.num_rows, QUERIES_PER_STEP):
+        step = queries.slice(start, QUERIES_PER_STEP).sort_by("query_id")
+        query_ids = step["query_id"].to_numpy()
+        yield step, query_ids, pair_keys(query_ids, match_ids, step["query_id"], step["excluded"])
+
+
+def _ranked(query_ids: np.ndarray, match_ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    rank = np.int32(np.arange(len(query_ids)) - np.searchsorted(query_ids, query_ids) + 1)
+    return pa.record_batch([query_ids, match_ids, np.rint(scores * SCORE_SCALE) / SCORE_SCALE, rank], schema=RANKED)
 
 
 class Postings:
-    """One side of a sparse tile, from Arrow lists that hold each term's ids and weights."""
+    """One side of a sparse tile, from lists that hold each term's ids and weights."""
 
-    def __init__(self, ids: pa.ChunkedArray, weights: pa.ChunkedArray):
+    def __init__(self, ids: pa.Array, weights: pa.Array):
         self.holders = pc.list_value_length(ids).to_numpy().astype(int)
-        self.first = np.cumsum(self.holders) - self.holders
+        self.first_holder = starts_of(self.holders)
         self.term = np.repeat(np.arange(len(self.holders)), self.holders)
         self.weight = pc.list_flatten(weights).to_numpy()
         flat_ids = pc.list_flatten(ids)
@@ -254,91 +283,99 @@ class SparseTile:
 
     def __init__(self, queries: Postings, corpus: Postings):
         self.queries, self.corpus, self.size = queries, corpus, len(corpus.ids)
-        self.hot = corpus.holders >= max(HOT_TERM_MIN_HOLDERS, HOT_TERM_SHARE * self.size)
-        self.hot_column = np.cumsum(self.hot) - 1
-        entries, self.first_hot = corpus.by_vector(np.flatnonzero(self.hot[corpus.term]))
-        self.hot_terms, self.hot_weights = self.hot_column[corpus.term[entries]], corpus.weight[entries]
-        self.n_hot = np.diff(self.first_hot)
-        self.hot_corpus = self._hot_matrix(corpus, entries, 0, self.size)
-
-    def search(self, k, min_score, min_shared, banned) -> Iterator[tuple]:
-        """Yield ``(query id, match id, score, shared terms)`` for the best pairs that aren't banned."""
-        hot_tile = DenseTile(np.where(self.n_hot[:, None] >= min_shared, self.hot_corpus, 0))
-        hot_norms = np.linalg.norm(self.hot_corpus, axis=1)
+        self.is_hot = corpus.holders >= max(HOT_TERM_MIN_HOLDERS, HOT_TERM_SHARE * self.size)
+        self.hot_column = np.cumsum(self.is_hot) - 1
+        self.hot_entries, self.first_hot = corpus.by_vector(np.flatnonzero(self.is_hot[corpus.term]))
+        self.hot_terms = self.hot_column[corpus.term[self.hot_entries]]
+        self.hot_weights, self.n_hot = corpus.weight[self.hot_entries], np.diff(self.first_hot)
+
+    def search(self, k: int | None, min_score: float, min_shared: int, banned: np.ndarray) -> Iterator[tuple]:
+        """Yield ``(query id, match id, score, shared)`` for each query's ``k`` best, or all, unbanned pairs."""
+        hot_corpus = self._hot_matrix(self.corpus, self.hot_entries, 0, self.size)
+        hot_norms = np.linalg.norm(hot_corpus, axis=1)
+        hot_corpus[self.n_hot < min_shared] = 0
+        hot_tile = DenseTile(hot_corpus)
         signed = min(self.queries.weight.min(), self.corpus.weight.min()) < 0
         # Without a k, one query can match every vector that is mostly hot terms.
-        step = QUERIES_PER_STEP if k else 1 + PRODUCTS_PER_STEP // max(256, np.sum(hot_norms >= min_score))
-        for start, stop, hot_queries, keys, partial, shared in self._steps(step):
-            low, high = np.searchsorted(banned, [start * self.size, stop * self.size])
-            step_banned = banned[low:high] - start * self.size
-            query = keys // self.size
-            match = keys - query * self.size
+        max_queries = QUERIES_PER_STEP if k else 1 + PRODUCTS_PER_STEP // max(256, np.sum(hot_norms >= min_score))
+
+        for start, hot_queries, keys, pairs in self._partial_scores(max_queries):
+            low, high = np.searchsorted(banned, [start * self.size, (start + len(hot_queries)) * self.size])
+            bans = banned[low:high] - start * self.size
             allowed = np.ones(len(keys), bool)
-            at, found = locate(keys, step_banned)
+            at, found = locate(keys, bans)
             allowed[at[found]] = False
 
             # Pairs that share an ordinary term: finish those that the hot terms could lift into a list.
-            slack = np.linalg.norm(hot_queries, axis=1)[query] * hot_norms[match]
-            at_least = partial - slack if signed else partial
+            slack = np.linalg.norm(hot_queries, axis=1)[pairs.query] * hot_norms[pairs.match]
+            at_least = np.where(allowed & (pairs.shared >= min_shared), pairs.score - signed * slack, -np.inf)
             floor = np.full(len(hot_queries), min_score)
-            raise_floor(floor, query, np.where(allowed & (shared >= min_shared), at_least, -np.inf), k, run=16)
-            undecided = np.flatnonzero(allowed & (np.maximum(partial, 0) + slack >= floor[query]))
-            rows = self._complete(hot_queries, *(part[undecided] for part in (query, match, partial, shared)))
-            score = np.where(rows[3] >= min_shared, rows[2], -np.inf)
-            raise_floor(floor, rows[0], score, k, run=2)
-            kept = np.flatnonzero(score >= floor[rows[0]])
+            raise_floor(floor, pairs.query, at_least, k, run=16)
+            undecided = np.flatnonzero(allowed & (np.maximum(pairs.score, 0) + slack >= floor[pairs.query]))
+            pairs = self._add_hot_terms(pairs.take(undecided), hot_queries)
+            score = np.where(pairs.shared >= min_shared, pairs.score, -np.inf)
+            raise_floor(floor, pairs.query, score, k, run=2)
+            pairs = pairs.take(np.flatnonzero(score >= floor[pairs.query]))
 
             # Pairs that share hot terms only.
-            settled = np.sort(np.concatenate([keys[undecided], step_banned]))
-            hot_only = hot_tile.contenders(hot_queries, k, floor, settled, min_shared)
-            query, match, score, shared = (np.append(part[kept], more) for part, more in zip(rows, hot_only))
-            best = slice(None) if k is None else best_first(query, match, score, k)
-            yield *self._ids(query[best] + start, match[best]), score[best], shared[best]
-
-    def search_within(self, k, group_ids, askers, members) -> Iterator[tuple]:
-        """Yield ``(group id, query id, match id, score)`` for each asker's best members of its group."""
+            settled = np.sort(np.append(keys[undecided], bans))
+            pairs = Pairs(*map(np.append, pairs, hot_tile.contenders(hot_queries, k, floor, settled, min_shared)))
+            pairs = pairs.best(k) if k else pairs
+            yield self.queries.ids[pairs.query + start], self.corpus.ids[pairs.match], pairs.score, pairs.shared
+
+    def search_within(self, k: int, group_ids: np.ndarray, askers: pa.Array, members: pa.Array) -> Iterator[tuple]:
+        """Yield ``(group id, query id, match id, score)`` for each asker's ``k`` best members of its group."""
         ask_group, ask_query = list_positions(askers, self.queries.ids)
         by_query = np.argsort(ask_query)
         ask_group, ask_query = ask_group[by_query], ask_query[by_query]
         member_group, member = list_positions(members, self.corpus.ids)
         member = np.sort(member_group * self.size + member) % self.size
         sizes = np.bincount(member_group, minlength=len(group_ids))
-        first_member, group_ids = np.cumsum(sizes) - sizes, group_ids.to_numpy()
+        first_member = starts_of(sizes)
 
-        for start, stop, hot_queries, keys, partial, _ in self._steps(QUERIES_PER_STEP):
-            low, high = np.searchsorted(ask_query, [start, stop])
-            partial = np.append(partial, 0)
-            for begin, end in runs(sizes[ask_group[low:high]], QUERIES_PER_STEP):
+        for start, hot_queries, keys, known in self._partial_scores(QUERIES_PER_STEP):
+            low, high = np.searchsorted(ask_query, [start, start + len(hot_queries)])
+            for begin, end in steps(sizes[ask_group[low:high]], QUERIES_PER_STEP):
                 group, asker = ask_group[low + begin : low + end], ask_query[low + begin : low + end]
                 ask = np.repeat(np.arange(len(group)), sizes[group])
-                query, match = asker[ask] - start, member[spans(first_member[group], sizes[group])]
-                at, found = locate(keys, query * self.size + match)
-                score = self._complete(hot_queries, query, match, partial[at] * found, 0)[2]
+                match = member[spans(first_member[group], sizes[group])]
+                pairs = Pairs(asker[ask] - start, match, np.zeros(len(ask)), np.zeros(len(ask), int))
+                at, found = locate(keys, pairs.query * self.size + match)
+                pairs.score[found] = known.score[at[found]]
+
+                # From here on a list belongs to an ask, as one query may ask in several groups.
+                pairs = self._add_hot_terms(pairs, hot_queries)._replace(query=ask)
                 floor = np.full(len(group), SMALLEST_POSITIVE)
-                raise_floor(floor, ask, score, k, run=4)
-                kept = np.flatnonzero(score >= floor[ask])
-                best = kept[best_first(ask[kept], match[kept], score[kept], k)]
-                yield group_ids[group[ask[best]]], *self._ids(query[best] + start, match[best]), score[best]
+                raise_floor(floor, ask, pairs.score, k, run=4)
+                ask, match, score, _ = pairs.take(np.flatnonzero(pairs.score >= floor[ask])).best(k)
+                yield group_ids[group[ask]], self.queries.ids[asker[ask]], self.corpus.ids[match], score
 
-    def _steps(self, max_queries: int) -> Iterator[tuple]:
-        """Walk the queries a few at a time, summing each pair's products over the ordinary terms."""
+    def _partial_scores(self, max_queries: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, Pairs]]:
+        """Sum products over the ordinary terms, a few queries at a time.
+
+        Each step gives its first query, its queries' hot terms, and its sorted keys and pairs,
+        whose queries count from that first one.
+        """
         queries, corpus = self.queries, self.corpus
-        partners = np.where(self.hot, 0, corpus.holders)[queries.term]
+        partners = np.where(self.is_hot, 0, corpus.holders)[queries.term]
         by_query, first_entry = queries.by_vector(np.arange(len(partners)))
-        for start, stop in runs(np.bincount(queries.vector, partners), max_queries):
+        for start, stop in steps(np.bincount(queries.vector, partners), max_queries):
             entries = by_query[first_entry[start] : first_entry[stop]]
             repeats = partners[entries]
-            others = spans(corpus.first[queries.term[entries]], repeats)
+            others = spans(corpus.first_holder[queries.term[entries]], repeats)
             keys = np.repeat((queries.vector[entries] - start) * self.size, repeats) + corpus.vector[others]
             products = np.repeat(queries.weight[entries], repeats) * corpus.weight[others]
+
             # Sorting keys with their position in the low bits is several times faster than argsort.
             bits = len(keys).bit_length()
             tagged = np.sort((keys << bits) | np.arange(len(keys)))
-            keys, products = tagged >> bits, products[tagged & ((1 << bits) - 1)]
-            firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-            sums, shared = np.add.reduceat(products, firsts), np.diff(firsts, append=len(keys))
-            hot_queries = self._hot_matrix(queries, entries[self.hot[queries.term[entries]]], start, stop)
-            yield start, stop, hot_queries, keys[firsts], sums, shared
+            firsts = np.flatnonzero(np.diff(tagged >> bits, prepend=-1))
+            sums = np.add.reduceat(products[tagged & ((1 << bits) - 1)], firsts)
+            keys = tagged[firsts] >> bits
+            query = keys // self.size
+            pairs = Pairs(query, keys - query * self.size, sums, np.diff(firsts, append=len(tagged)))
+            hot_queries = self._hot_matrix(queries, entries[self.is_hot[queries.term[entries]]], start, stop)
+            yield start, hot_queries, keys, pairs
 
     def _hot_matrix(self, side: Postings, entries: np.ndarray, start: int, stop: int) -> np.ndarray:
         """Lay out the hot entries of vectors ``start:stop``; a stored zero stays apart from no entry."""
@@ -347,13 +384,11 @@ class SparseTile:
         matrix[side.vector[entries] - start, self.hot_column[side.term[entries]]] = weight
         return matrix
 
-    def _complete(self, hot_queries, query, match, partial, shared):
-        """Add what the hot terms contribute to the given pairs."""
-        entries = spans(self.first_hot[match], self.n_hot[match])
-        pair = np.repeat(np.arange(len(query)), self.n_hot[match])
-        weight = hot_queries.ravel()[query[pair] * hot_queries.shape[1] + self.hot_terms[entries]]
-        score = partial + np.bincount(pair, weight * self.hot_weights[entries], len(query))
-        return query, match, score, shared + np.bincount(pair[weight != 0], minlength=len(query))
-
-    def _ids(self, query: np.ndarray, match: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self.queries.ids[query], self.corpus.ids[match]
+    def _add_hot_terms(self, pairs: Pairs, hot_queries: np.ndarray) -> Pairs:
+        n_pairs, n_entries = len(pairs.query), self.n_hot[pairs.match]
+        pair, entries = np.repeat(np.arange(n_pairs), n_entries), spans(self.first_hot[pairs.match], n_entries)
+        weight = hot_queries.ravel()[pairs.query[pair] * hot_queries.shape[1] + self.hot_terms[entries]]
+        return pairs._replace(
+            score=pairs.score + np.bincount(pair, weight * self.hot_weights[entries], n_pairs),
+            shared=pairs.shared + np.bincount(pair[weight != 0], minlength=n_pairs),
+        )

@@ -1,215 +1,112 @@
 """Exact search over sparse vectors, given as postings of ``id``, ``term`` and ``weight``.
 
-Joining postings row by row would turn a term held by a third of the vectors into a ninth of all
-pairs. Instead, queries are hashed into blocks and the corpus into shards, each term's postings are
-packed into one row per block or shard, and those rows are joined on the term. A block and a shard
-form a tile of bounded size that holds only the terms they share. One task scores it, skips the
-pairs that hot terms can't lift into a list, and emits ``k`` rows per query.
+Each task scores one tile (see ``tiling``), skips the pairs that hot terms can't lift into a list,
+and emits only what can be part of the result. No term is ever left out for being frequent.
 
 The inputs are read more than once, so pass stored tables or cheap selections from them.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import rank_key
-from reelrank.operators.joins import lookup, salted_join, shuffle_width, spread
+from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import best_first, top_k
 from reelrank.operators.search import kernels
-from reelrank.sources.scratch import materialize
+from reelrank.operators.search.tiling import Tiling
 
-# The postings that each side brings to a tile, which sets a task's memory need.
-POSTINGS_PER_TILE = 3_000_000
 
-_SCORES = "query_id bigint, match_id bigint, score double, n_shared bigint"
-
-
-def nearest(
+def contenders(
     queries: DataFrame,
     corpus: DataFrame,
-    k: int,
+    k: int | None,
     *,
+    min_score: float = kernels.SMALLEST_POSITIVE,
+    min_shared: int = 1,
     skip_self: bool = False,
     excluded: DataFrame | None = None,
-    min_shared: int = 1,
 ) -> DataFrame:
-    """Each query's ``k`` best matches with a positive score, and their ``n_shared`` terms.
+    """Unranked matches, with their ``n_shared`` terms, that include each query's ``k`` best, or all.
 
-    ``skip_self`` keeps a query from matching its own id, ``excluded`` lists further
-    ``(query_id, match_id)`` to leave out, and a match needs ``min_shared`` terms in common.
+    A match needs a positive ``min_score`` and ``min_shared`` terms in common. ``skip_self`` keeps a
+    query from matching its own id, and ``excluded`` lists further ``(query_id, match_id)`` to leave out.
     """
-    found = _search(queries, corpus, k, kernels.SMALLEST_POSITIVE, skip_self, excluded, min_shared)
-    return top_k(found, best_first("score", "match_id"), k, ["query_id"])
-
-
-def contenders(queries: DataFrame, corpus: DataFrame, k: int, *, skip_self: bool = False) -> DataFrame:
-    """Unranked rows that include each query's ``k`` best, for callers that rank them among others."""
-    return _search(queries, corpus, k, kernels.SMALLEST_POSITIVE, skip_self)
-
-
-def pairs_above(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of unit vectors whose score reaches a positive threshold, once, the lower id first."""
-    if threshold <= kernels.TIE_MARGIN:
-        raise ValueError("The threshold must be positive.")
-    found = _search(vectors, vectors, None, threshold - kernels.TIE_MARGIN, skip_self=True)
-    reached = rank_key(F.col("score")) >= rank_key(F.lit(threshold))
-    return found.where((F.col("query_id") < F.col("match_id")) & reached)
 
+    def score(tile: kernels.SparseTile, bans: pa.Table) -> Iterator[tuple]:
+        banned = kernels.pair_keys(tile.queries.ids, tile.corpus.ids, bans["group_id"], bans["match_ids"], skip_self)
+        return tile.search(k, min_score, min_shared, banned)
 
-def links_above(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Links ``(query_id, match_id)`` that connect the same vectors as ``pairs_above`` does.
+    tiling = Tiling(queries, corpus)
+    groups = None if excluded is None else tiling.pair_groups(excluded)
+    found = tiling.score(score, "query_id bigint, match_id bigint, score double, n_shared bigint", groups)
+    if tiling.oversized is None:
+        return found
 
-    A tile emits at most one link per vector, so a crowd of near copies doesn't turn into all its pairs.
-    """
-    min_score = threshold - 0.5 / kernels.SCORE_SCALE
+    more = tiling.oversized_scores().where((F.col("score") >= min_score) & (F.col("n_shared") >= min_shared))
+    if skip_self:
+        more = more.where(F.col("query_id") != F.col("match_id"))
+    if excluded is not None:
+        more = more.join(excluded.distinct(), ["query_id", "match_id"], "left_anti")
+    return found.unionByName(more)
 
-    def link(tile: kernels.SparseTile, _: pa.Table) -> Iterator[tuple]:
-        pairs = tile.search(None, min_score, 1, np.empty(0, int))
-        yield kernels.spanning_links(np.union1d(tile.queries.ids, tile.corpus.ids), pairs)
 
-    tiling = _Tiling(vectors, vectors)
-    links = tiling.score(link, "query_id bigint, match_id bigint", None)
-    if tiling.oversized is None:
-        return links
-    return links.union(tiling.oversized_scores().where(F.col("score") >= min_score).select(*links.columns))
+def nearest(queries: DataFrame, corpus: DataFrame, k: int, **conditions) -> DataFrame:
+    """Each query's ``k`` best matches with their ``rank``, under any conditions of ``contenders``."""
+    return top_k(contenders(queries, corpus, k, **conditions), best_first("score", "match_id"), k, ["query_id"])
 
 
 def nearest_within(queries: DataFrame, corpus: DataFrame, k: int, asks: DataFrame, members: DataFrame) -> DataFrame:
     """For each distinct ``(group_id, query_id)`` in ``asks``, the ``k`` best positive matches in that group.
 
     ``members`` lists the groups as distinct ``(group_id, match_id)``. A group travels to a tile once,
-    like a term, however many queries ask for it.
+    however many queries ask for it.
     """
 
     def score(tile: kernels.SparseTile, groups: pa.Table) -> Iterator[tuple]:
-        return tile.search_within(k, groups["group_id"], groups["query_ids"], groups["match_ids"])
+        return tile.search_within(k, groups["group_id"].to_numpy(), groups["query_ids"], groups["match_ids"])
 
-    tiling = _Tiling(queries, corpus)
-    groups = tiling.meet(
-        asks.selectExpr("group_id AS term", "query_id AS id"), members.selectExpr("group_id AS term", "match_id AS id")
-    )
+    tiling = Tiling(queries, corpus)
     schema = "group_id bigint, query_id bigint, match_id bigint, score double"
-    found = tiling.score(score, schema, groups.withColumnRenamed("term", "group_id"))
+    found = tiling.score(score, schema, tiling.shared_groups(asks, members))
     if tiling.oversized is not None:
         oversized_asks = lookup(asks, tiling.oversized.toDF("query_id"), "query_id", "left_semi")
-        pairs = lookup(members, oversized_asks, "group_id").select("group_id", "query_id", "match_id")
-        found = found.unionByName(lookup(pairs, tiling.oversized_scores().drop("n_shared"), ["query_id", "match_id"]))
+        more = lookup(lookup(members, oversized_asks, "group_id"), tiling.oversized_scores(), ["query_id", "match_id"])
+        found = found.union(more.select(*found.columns))
     return top_k(found, best_first("score", "match_id"), k, ["group_id", "query_id"])
 
 
-def _search(
-    queries: DataFrame,
-    corpus: DataFrame,
-    k: int | None,
-    min_score: float,
-    skip_self: bool,
-    excluded: DataFrame | None = None,
-    min_shared: int = 1,
-) -> DataFrame:
-    def score(tile: kernels.SparseTile, bans: pa.Table) -> Iterator[tuple]:
-        banned = kernels.pair_keys(tile.queries.ids, tile.corpus.ids, bans["group_id"], bans["match_ids"], skip_self)
-        return tile.search(k, min_score, min_shared, banned)
+def pairs_above(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of unit vectors whose score reaches the threshold, once, the lower id first."""
+    found = contenders(vectors, vectors, None, min_score=_least_that_reaches(threshold))
+    return found.where(F.col("query_id") < F.col("match_id"))
 
-    tiling = _Tiling(queries, corpus)
-    found = tiling.score(score, _SCORES, None if excluded is None else tiling.by_query(excluded))
+
+def links_above(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links ``(query_id, match_id)`` that connect the same vectors as ``pairs_above`` does.
+
+    A tile emits at most one link per vector, so a crowd of near copies doesn't turn into all its pairs.
+    """
+    min_score = _least_that_reaches(threshold)
+
+    def link(tile: kernels.SparseTile, _: pa.Table) -> Iterator[tuple]:
+        pairs = tile.search(None, min_score, min_shared=1, banned=np.empty(0, int))
+        yield kernels.spanning_links(np.union1d(tile.queries.ids, tile.corpus.ids), pairs)
+
+    tiling = Tiling(vectors, vectors)
+    links = tiling.score(link, "query_id bigint, match_id bigint")
     if tiling.oversized is None:
-        return found
-    more = tiling.oversized_scores().where((F.col("score") >= min_score) & (F.col("n_shared") >= min_shared))
-    if skip_self:
-        more = more.where(F.col("query_id") != F.col("match_id"))
-    return found.unionByName(more if excluded is None else more.join(excluded.distinct(), excluded.columns, "left_anti"))
-
-
-class _Tiling:
-    """The division of one search into tiles. ``oversized`` holds the ids of any queries too long for one."""
-
-    def __init__(self, queries: DataFrame, corpus: DataFrame):
-        self._queries, self._corpus = queries.select("id", "term", "weight"), corpus.select("id", "term", "weight")
-        query_postings = queries.count()
-        corpus_postings = query_postings if corpus is queries else corpus.count()
-        self._fits_one_tile = max(query_postings, corpus_postings) <= POSTINGS_PER_TILE
-        self.oversized: DataFrame | None = None
-        self._tiled_queries = self._queries
-        if query_postings > POSTINGS_PER_TILE:
-            too_long = materialize(queries.groupBy("id").count().where(F.col("count") > POSTINGS_PER_TILE).drop("count"))
-            if not too_long.isEmpty():
-                self.oversized, self._tiled_queries = too_long, lookup(self._queries, too_long, "id", "left_anti")
-
-        n_blocks = max(1, math.ceil(query_postings / POSTINGS_PER_TILE))
-        self._n_shards = self._count_shards(n_blocks) if corpus_postings > POSTINGS_PER_TILE else 1
-        # Use as many blocks as fit into the waves of tasks that are needed anyway.
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        self._n_blocks = math.ceil(n_blocks * self._n_shards / cores) * cores // self._n_shards
-
-    def meet(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
-        """One row per tile and shared ``term``, with each side's ids, and weights if any, as lists."""
-        blocks = self._pack(queries, _part("id", self._n_blocks).alias("block"), "query")
-        shards = self._pack(corpus, _part("id", self._n_shards).alias("shard"), "match")
-        if self._fits_one_tile:
-            return shards.join(blocks.hint("shuffle_hash"), "term")
-        if self._n_blocks >= self._n_shards:
-            return salted_join(materialize(blocks), shards, ["term"], load=F.size("query_ids"))
-        return salted_join(materialize(shards), blocks, ["term"], load=F.size("match_ids"))
-
-    def by_query(self, pairs: DataFrame) -> DataFrame:
-        """Pack ``(query_id, match_id)`` into one group per query and tile, named by the query's id."""
-        tile = (_part("query_id", self._n_blocks).alias("block"), _part("match_id", self._n_shards).alias("shard"))
-        return pairs.groupBy(F.col("query_id").alias("group_id"), *tile).agg(F.collect_set("match_id").alias("match_ids"))
-
-    def score(
-        self, score: Callable[[kernels.SparseTile, pa.Table], Iterator[tuple]], schema: str, groups: DataFrame | None
-    ) -> DataFrame:
-        """Run a function on every tile and its rows of ``groups``; it yields the schema's columns as arrays."""
-        names = [column.split()[0] for column in schema.split(",")]
-
-        def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(batches)
-            terms = rows.filter(pc.is_null(rows["group_id"]))
-            if terms.num_rows:
-                sides = (kernels.Postings(terms[f"{side}_ids"], terms[f"{side}_weights"]) for side in ("query", "match"))
-                for columns in score(kernels.SparseTile(*sides), rows.filter(pc.is_valid(rows["group_id"]))):
-                    yield pa.record_batch(list(columns), names)
-
-        rows = self.meet(self._tiled_queries, self._corpus).drop("term").withColumn("group_id", F.lit(None).cast("bigint"))
-        if groups is not None:
-            rows = rows.unionByName(groups, allowMissingColumns=True)
-        # Hashing so few keys would leave some tasks idle and give others several tiles.
-        n_tasks = min(self._n_blocks * self._n_shards, 4 * shuffle_width(rows.sparkSession))
-        task = F.pmod(F.col("block").cast("bigint") * self._n_shards + F.col("shard"), F.lit(n_tasks)).cast("int")
-        tiles = rows.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "block", "shard")
-        return tiles.applyInArrow(score_tile, schema)
-
-    def oversized_scores(self) -> DataFrame:
-        """Score the oversized queries by a plain join. They are few, and each costs one pass over the corpus."""
-        queries = lookup(self._queries, self.oversized, "id", "left_semi").toDF("query_id", "term", "query_weight")
-        products = lookup(self._corpus.withColumnRenamed("id", "match_id"), queries, "term")
-        return products.groupBy("query_id", "match_id").agg(
-            F.sum(F.col("weight") * F.col("query_weight")).alias("score"), F.count("*").alias("n_shared")
-        )
-
-    def _count_shards(self, n_blocks: int) -> int:
-        """A block meets only the postings of its own terms, which in sparse data are far from all."""
-        terms = self._tiled_queries.select(_part("id", n_blocks).alias("block"), "term").distinct()
-        met = terms.join(self._corpus.groupBy("term").count(), "term").groupBy("block").agg(F.sum("count").alias("n"))
-        return math.ceil((met.agg(F.max("n")).first()[0] or 1) / POSTINGS_PER_TILE)
-
-    def _pack(self, postings: DataFrame, part: Column, side: str) -> DataFrame:
-        if self._fits_one_tile:
-            # No term can then overload a task, so one shuffle serves both the packing and the join.
-            postings = spread(postings, "term")
-        fields = {"id": "bigint", "weight": "double"}
-        entry = F.struct(*(F.col(name).cast(fields[name]).alias(name) for name in postings.columns if name in fields))
-        lists = (F.col(f"entries.{name}").alias(f"{side}_{name}s") for name in postings.columns if name in fields)
-        return postings.groupBy("term", part).agg(F.collect_list(entry).alias("entries")).select("*", *lists).drop("entries")
-
-
-def _part(id_column: str, n_parts: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(id_column).cast("bigint")), F.lit(n_parts)).cast("int")
+        return links
+    more = tiling.oversized_scores().where((F.col("score") >= min_score) & (F.col("query_id") != F.col("match_id")))
+    return links.union(more.select(*links.columns))
+
+
+def _least_that_reaches(threshold: float) -> float:
+    """The lowest score that equals the threshold at nine decimals."""
+    if threshold < kernels.TIE_MARGIN:
+        raise ValueError("The threshold must be positive.")
+    return threshold - 0.5 / kernels.SCORE_SCALE

@@ -1,0 +1,132 @@
+"""How a sparse search is divided among tasks.
+
+Joining postings row by row would turn a term held by a third of the vectors into a ninth of all
+pairs. Instead, queries are hashed into blocks and the corpus into shards, each term's postings are
+packed into one row per block or shard, and those rows are joined on the term. A block and a shard
+then form a tile of bounded size, which holds only the terms that they share.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelrank.concurrency import concurrently
+from reelrank.operators.joins import lookup, salted_join, shuffle_width, spread
+from reelrank.operators.search import kernels
+from reelrank.sources.scratch import materialize
+
+# The postings that each side brings to a tile, which sets a task's memory need.
+POSTINGS_PER_TILE = 3_000_000
+
+# Takes a tile and its rows of groups, and yields the columns of the result as arrays.
+TileScorer = Callable[[kernels.SparseTile, pa.Table], Iterator[tuple]]
+
+
+class Tiling:
+    """The tiles for two tables of postings. ``oversized`` holds the ids of any queries too long for a tile."""
+
+    def __init__(self, queries: DataFrame, corpus: DataFrame):
+        self._spark = queries.sparkSession
+        self._all_queries = self._queries = queries.select("id", "term", "weight")
+        self._corpus = corpus.select("id", "term", "weight")
+        query_postings, corpus_postings = concurrently(self._spark, queries.count, corpus.count)
+        self._is_small = max(query_postings, corpus_postings) <= POSTINGS_PER_TILE
+
+        self.oversized = self._find_oversized() if query_postings > POSTINGS_PER_TILE else None
+        if self.oversized is not None:
+            self._queries = lookup(self._all_queries, self.oversized, "id", "left_anti")
+
+        n_blocks = max(1, math.ceil(query_postings / POSTINGS_PER_TILE))
+        self._n_shards = self._count_shards(n_blocks) if corpus_postings > POSTINGS_PER_TILE else 1
+        # Use as many blocks as fit into the waves of tasks that are needed anyway.
+        cores = self._spark.sparkContext.defaultParallelism
+        self._n_blocks = math.ceil(n_blocks * self._n_shards / cores) * cores // self._n_shards
+
+    def score(self, scorer: TileScorer, schema: str, groups: DataFrame | None = None) -> DataFrame:
+        """Run a scorer on every tile. ``groups`` comes from ``pair_groups`` or ``shared_groups``."""
+        names = StructType.fromDDL(schema).names
+
+        def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(batches)
+            terms = rows.filter(pc.is_null(rows["group_id"]))
+            if not terms.num_rows:
+                return
+            queries = kernels.Postings(terms["query_ids"], terms["query_weights"])
+            corpus = kernels.Postings(terms["match_ids"], terms["match_weights"])
+            for columns in scorer(kernels.SparseTile(queries, corpus), rows.filter(pc.is_valid(rows["group_id"]))):
+                yield pa.record_batch(list(columns), names)
+
+        rows = self._meet(self._queries, self._corpus).drop("term").withColumn("group_id", F.lit(None).cast("bigint"))
+        if groups is not None:
+            rows = rows.unionByName(groups, allowMissingColumns=True)
+        # Hashing so few keys would leave some tasks idle and give others several tiles.
+        n_tasks = min(self._n_blocks * self._n_shards, 4 * shuffle_width(self._spark))
+        task = (F.col("block").cast("bigint") * self._n_shards + F.col("shard")) % n_tasks
+        dealt = rows.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
+        return dealt.groupBy("task", "block", "shard").applyInArrow(score_tile, schema)
+
+    def pair_groups(self, pairs: DataFrame) -> DataFrame:
+        """Pack ``(query_id, match_id)`` into one group per query and tile, whose id is the query's."""
+        per_tile = pairs.groupBy(F.col("query_id").alias("group_id"), self._block("query_id"), self._shard("match_id"))
+        return per_tile.agg(F.collect_set("match_id").alias("match_ids"))
+
+    def shared_groups(self, asks: DataFrame, members: DataFrame) -> DataFrame:
+        """Pack each ``group_id``'s ``query_id`` and ``match_id`` per tile, just as a term's holders are."""
+        queries = asks.selectExpr("group_id AS term", "query_id AS id", "1D AS weight")
+        corpus = members.selectExpr("group_id AS term", "match_id AS id", "1D AS weight")
+        return self._meet(queries, corpus).withColumnRenamed("term", "group_id")
+
+    def oversized_scores(self) -> DataFrame:
+        """Score the oversized queries by a plain join. They are few, and each costs one pass over the corpus."""
+        queries = lookup(self._all_queries, self.oversized, "id", "left_semi").toDF("query_id", "term", "query_weight")
+        products = lookup(self._corpus.withColumnRenamed("id", "match_id"), queries, "term")
+        return products.groupBy("query_id", "match_id").agg(
+            F.sum(F.col("weight") * F.col("query_weight")).alias("score"), F.count("*").alias("n_shared")
+        )
+
+    def _find_oversized(self) -> DataFrame | None:
+        sizes = self._all_queries.groupBy("id").count()
+        oversized = materialize(sizes.where(F.col("count") > POSTINGS_PER_TILE).select("id"))
+        return None if oversized.isEmpty() else oversized
+
+    def _count_shards(self, n_blocks: int) -> int:
+        """A block meets only the postings of its own terms, which in sparse data are far from all."""
+        terms = self._queries.select(_part("id", n_blocks).alias("block"), "term").distinct()
+        met = terms.join(self._corpus.groupBy("term").count(), "term").groupBy("block").agg(F.sum("count").alias("n"))
+        return math.ceil((met.agg(F.max("n")).first()[0] or 1) / POSTINGS_PER_TILE)
+
+    def _meet(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
+        """One row per tile and shared term, with each side's ids and weights as lists."""
+        if self._is_small:
+            # No term can then overload a task, so one shuffle serves both the packing and the join.
+            queries, corpus = spread(queries, "term"), spread(corpus, "term")
+        blocks, shards = _pack(queries, self._block("id"), "query"), _pack(corpus, self._shard("id"), "match")
+        if self._is_small:
+            return shards.join(blocks.hint("shuffle_hash"), "term")
+        if self._n_blocks >= self._n_shards:
+            return salted_join(blocks, shards, ["term"], like=queries)
+        return salted_join(shards, blocks, ["term"], like=corpus)
+
+    def _block(self, id_column: str) -> Column:
+        return _part(id_column, self._n_blocks).alias("block")
+
+    def _shard(self, id_column: str) -> Column:
+        return _part(id_column, self._n_shards).alias("shard")
+
+
+def _part(id_column: str, n_parts: int) -> Column:
+    return F.expr(f"int(pmod(xxhash64(bigint({id_column})), {n_parts}))")
+
+
+def _pack(postings: DataFrame, part: Column, side: str) -> DataFrame:
+    entries = F.expr("collect_list(struct(bigint(id) AS id, double(weight) AS weight))")
+    packed = postings.groupBy("term", part).agg(entries.alias("entries"))
+    lists = {f"{side}_ids": F.col("entries.id"), f"{side}_weights": F.col("entries.weight")}
+    return packed.withColumns(lists).drop("entries")

@@ -39,7 +39,7 @@ class HomePages:
 
     def add_because_you_liked(self, plots: ContentIndex) -> None:
         """The plots closest to the movie that the user most recently liked, named in ``because_of``."""
-        described = lookup(self._ratings, plots.vectors.select(F.col("id").alias("item_id")).distinct(), "item_id", "left_semi")
+        described = lookup(self._ratings, plots.vectors.withColumnRenamed("id", "item_id"), "item_id", "left_semi")
         liked = latest_per_pair(described).where(F.col("rating") >= LIKED_FROM)
         latest = top_k(liked, [F.desc_nulls_last("ts"), F.desc("rating"), "item_id"], 1, ["user_id"])
         anchors = materialize(latest.select("user_id", F.col("item_id").alias("query_id")))

@@ -26,7 +26,7 @@ NEIGHBORS_SCHEMA = "query_id bigint, rank int, item_id bigint, similarity double
 
 def as_neighbors(found: DataFrame, *more: str) -> DataFrame:
     """Name the result of a search between movies as a neighbour list."""
-    return found.select("query_id", "rank", F.col("match_id").alias("item_id"), F.col("score").alias("similarity"), *more)
+    return found.selectExpr("query_id", "rank", "match_id AS item_id", "score AS similarity", *more)
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class ContentIndex:
         prints = materialize(self.vectors.groupBy("id").agg(F.sha2(F.to_json(entries), 256).alias("print")))
         copies = lookup(prints, prints.groupBy("print").agg(F.min("id").alias("original")), "print").drop("print")
         copies = materialize(copies.where(F.col("id") != F.col("original")))
-        originals = lookup(self.vectors, copies.select("id"), "id", "left_anti")
+        originals = lookup(self.vectors, copies, "id", "left_anti")
         links = sparse.links_above(originals, threshold).union(copies)
 
         members = self.ids.join(connected_components(links).toDF("id", "root"), "id", "left")
@@ -98,7 +98,7 @@ class ContentIndex:
         """
         liked_terms = lookup(liked.select(*PAIR), self.vectors.withColumnRenamed("id", "item_id"), "item_id")
         tastes = liked_terms.groupBy(F.col("user_id").alias("id"), "term").agg(F.sum("weight").alias("weight"))
-        excluded = lookup(rated.select(*PAIR), liked.select("user_id").distinct(), "user_id", "left_semi")
+        excluded = lookup(rated.select(*PAIR), liked, "user_id", "left_semi")
         found = sparse.nearest(materialize(tastes), self.vectors, k, excluded=excluded.toDF("query_id", "match_id"))
         return found.select(F.col("query_id").alias("user_id"), "rank", F.col("match_id").alias("item_id"), "score")
 
@@ -136,7 +136,7 @@ class ContentIndex:
 
 
 def _index(movies: DataFrame, vectors: DataFrame) -> ContentIndex:
-    return ContentIndex(movies.select(F.col("item_id").alias("id")), materialize(vectors.select("id", "term", "weight")))
+    return ContentIndex(movies.selectExpr("item_id AS id"), materialize(vectors.select("id", "term", "weight")))
 
 
 class PlotModel:

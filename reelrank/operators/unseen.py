@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import lookup, spread
 from reelrank.operators.ranking import top_k
 from reelrank.sources.scratch import materialize
 
@@ -28,20 +28,22 @@ def first_unseen(users: DataFrame, ranking: DataFrame, seen: DataFrame, k: int,
     seen = seen.select("user_id", "item_id")
     if by:
         seen = lookup(seen, users.select(*reader), "user_id")
-    places = ranking.select(*by, "item_id", "position")
-    on_first_page = lookup(seen, places.where(F.col("position") <= PAGE_LENGTH), [*by, "item_id"])
-    taken = on_first_page.groupBy(*reader).agg(F.collect_set("position").alias("taken"))
+    first_page = ranking.where(F.col("position") <= PAGE_LENGTH)
+    seen_there = lookup(seen, first_page.select(*by, "item_id", "position"), [*by, "item_id"])
+    taken = seen_there.groupBy(*reader).agg(F.collect_set("position").alias("taken"))
     readers = users.select(*reader).join(taken, reader, "left").withColumn("taken", F.coalesce("taken", F.array()))
     readers = materialize(readers)
 
     depth = F.size("taken").cast("bigint") + k
     free = F.slice(F.array_except(F.sequence(F.lit(1), depth), "taken"), 1, k)
-    picks = readers.where(depth <= PAGE_LENGTH).select(*reader, F.posexplode(free).alias("rank", "position"))
-    picks = picks.withColumn("rank", F.col("rank") + 1)
+    picks = spread(readers.where(depth <= PAGE_LENGTH), *reader).select(*reader, F.posexplode(free))
+    picks = picks.select(*reader, (F.col("pos") + 1).alias("rank"), F.col("col").alias("position"))
+    lists = lookup(picks, first_page, [*by, "position"])
     avid = readers.where(depth > PAGE_LENGTH).select(*reader)
     if not avid.isEmpty():
-        picks = picks.unionByName(_beyond_first_page(avid, places, seen, k, by))
-    return lookup(picks, ranking, [*by, "position"]).drop("position")
+        further = _beyond_first_page(avid, ranking.select(*by, "item_id", "position"), seen, k, by)
+        lists = lists.unionByName(lookup(further, ranking, [*by, "position"]))
+    return lists.drop("position")
 
 
 def _beyond_first_page(readers: DataFrame, places: DataFrame, seen: DataFrame, k: int, by: Sequence[str]) -> DataFrame:

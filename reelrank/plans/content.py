@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.concurrency import concurrently
 from reelrank.operators.catalog import attach_titles, requested_movies
 from reelrank.operators.joins import lookup
 from reelrank.operators.ratings import append_ratings, liked_pairs
@@ -47,7 +48,7 @@ def similar_by_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def blended_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested title, the ten best movies by the mean of plot and metadata similarity."""
     inputs = Inputs(spark, data_dir)
-    return blend(inputs.plot_index(), inputs.metadata_index()).neighbors(inputs.requested())
+    return blend(*concurrently(spark, inputs.plot_index, inputs.metadata_index)).neighbors(inputs.requested())
 
 
 def overview_neighbors_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,7 +77,8 @@ def overview_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     titles = inputs.table("movie_catalog").select("item_id", "title")
     pairs = materialize(inputs.plot_index().similar_pairs())
-    named = lookup(lookup(pairs, titles.toDF("item_a", "title_a"), "item_a"), titles.toDF("item_b", "title_b"), "item_b")
+    named = lookup(pairs, titles.toDF("item_a", "title_a"), "item_a")
+    named = lookup(named, titles.toDF("item_b", "title_b"), "item_b", like=pairs)
     return named.select(*pairs.columns, (F.col("title_a") == F.col("title_b")).eqNullSafe(True).alias("same_title"))
 
 

@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.concurrency import map_concurrently
+from reelrank.operators import running_stats
 from reelrank.operators.catalog import join_credits
 from reelrank.operators.joins import union_all
-from reelrank.operators.ratings import PAIR, RATING_COLUMNS, RATINGS_SCHEMA, is_supported, latest_per_pair
+from reelrank.operators.ratings import PAIR, RATING_COLUMNS, RATINGS_SCHEMA, latest_per_pair
 from reelrank.operators.similarity import metadata_index, plot_index
 from reelrank.plans.inputs import Inputs
 from reelrank.sources import exports, ingest
 from reelrank.sources.indexes import NeighborTable
 from reelrank.sources.scratch import new_path
-from reelrank.sources.store import BatchTable, MergedTable, keep_highest, stored_table
+from reelrank.sources.store import BatchTable, MergedTable, keep_highest
 from reelrank.sources.tables import SCHEMAS
 
 
@@ -56,27 +57,13 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def merge_item_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep rating counts and means current without rereading the log, noting when a movie gains support."""
-    inputs = Inputs(spark, data_dir)
-    schema = "item_id bigint, n_before bigint, n_ratings bigint, total double, supported_in_batch int"
-    table = MergedTable(spark, output_dir or new_path(spark), schema, ["item_id"], keep_highest("item_id", "n_ratings"))
-
-    def totals(ratings: DataFrame) -> DataFrame:
-        return ratings.groupBy("item_id").agg(F.count("*").alias("n_new"), F.sum("rating").alias("new_total"))
-
-    table.start_from(
-        totals(inputs.ratings()).selectExpr(
-            "item_id", "n_new AS n_before", "n_new AS n_ratings", "new_total AS total", "int(NULL) AS supported_in_batch"
-        )
-    )
+    inputs, folder = Inputs(spark, data_dir), output_dir or new_path(spark)
+    table = MergedTable(spark, folder, running_stats.SCHEMA, ["item_id"], keep_highest("item_id", "n_ratings"))
+    table.start_from(running_stats.start(inputs.ratings()))
     for number, rows in _deliveries(inputs.new_ratings()):
-        if number in table.changes:
-            continue
-        before = totals(rows).join(table.read(rows.select("item_id").distinct()), "item_id", "left")
-        before = before.fillna({"n_before": 0, "n_ratings": 0, "total": 0.0}).withColumn("was_supported", is_supported())
-        after = before.withColumns({"n_ratings": F.expr("n_ratings + n_new"), "total": F.expr("total + new_total")})
-        crossed = F.when(is_supported() & ~F.col("was_supported"), number).otherwise(F.col("supported_in_batch"))
-        table.merge(number, after.withColumn("supported_in_batch", crossed).drop("n_new", "new_total", "was_supported"))
-    return table.read().selectExpr("item_id", "n_before", "n_ratings", "total / n_ratings AS mean_rating", "supported_in_batch")
+        if number not in table.changes:
+            table.merge(number, running_stats.advance(table.read(rows.select("item_id")), rows, number))
+    return running_stats.report(table.read())
 
 
 def _fingerprint(files: DataFrame) -> str:
@@ -85,6 +72,13 @@ def _fingerprint(files: DataFrame) -> str:
     return f"export-{digest or 'empty'}"
 
 
+def _load_export(inputs: Inputs, kind: str, output: str) -> DataFrame:
+    """Each movie's last sound ``catalog`` or ``credits`` record, with the bad records set aside."""
+    parse = {"catalog": exports.parse_catalog, "credits": exports.parse_credits}[kind]
+    columns = inputs.table(f"movie_{kind}").columns
+    return ingest.load(inputs.spark, output, lambda: parse(inputs.export_files(kind)), columns, one_per="item_id")
+
+
 def merge_catalog_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert an export into the stored catalog. A movie's last sound record replaces its whole row."""
     inputs, folder = Inputs(spark, data_dir), output_dir or new_path(spark)
@@ -92,9 +86,8 @@ def merge_catalog_export(spark: SparkSession, data_dir: str, output_dir: str | N
     table = MergedTable(spark, f"{folder}/catalog", schema, ["item_id"], keep_highest("item_id", "export_no"))
     start = table.start_from(inputs.table("movie_catalog").withColumn("export_no", F.lit(0)))
 
-    files = inputs.export_files("catalog")
-    name = _fingerprint(files)
-    exported = ingest.load(spark, f"{folder}/{name}", lambda: exports.parse_catalog(files), exports.CATALOG_COLUMNS, "item_id")
+    name = _fingerprint(inputs.table("metadata_files").where(F.col("kind") == "catalog"))
+    exported = _load_export(inputs, "catalog", f"{folder}/{name}")
     table.merge(name, exported.withColumn("export_no", F.lit(len(table.changes.batches()) + 1)))
 
     action = F.when(F.col("export_no") == 0, "kept").when(F.col("known"), "updated").otherwise("inserted")
@@ -112,13 +105,10 @@ def refresh_neighbor_tables(spark: SparkSession, data_dir: str, output_dir: str
     name, stop_words = _fingerprint(inputs.table("metadata_files")), inputs.table("stop_words")
 
     def updated(kind: str) -> DataFrame:
-        stored, parse = inputs.table(f"movie_{kind}"), exports.PARSERS[kind]
-        newer = ingest.load(
-            spark, f"{folder}/{name}/{kind}", lambda: parse(inputs.export_files(kind)), stored.columns, "item_id"
-        )
-        return stored.join(newer, "item_id", "left_anti").unionByName(newer)
+        newer = _load_export(inputs, kind, f"{folder}/{name}/{kind}")
+        return inputs.table(f"movie_{kind}").join(newer, "item_id", "left_anti").unionByName(newer)
 
-    movies = join_credits(*map_concurrently(spark, updated, exports.PARSERS))
+    movies = join_credits(*map_concurrently(spark, updated, ["catalog", "credits"]))
     builders = {"overview": plot_index, "metadata": metadata_index}
 
     def refresh(kind: str) -> DataFrame:

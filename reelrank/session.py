@@ -14,7 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Model fitting shuffles blocks of factors as objects, which Kryo writes far more compactly.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    # Recording a Python call site for every column expression slows plan building down.
+    # These jobs run many plans. Spare them call-site capture, verbose plan texts and recompiling.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

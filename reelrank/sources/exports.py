@@ -64,9 +64,6 @@ def parse_credits(files: DataFrame) -> DataFrame:
     return _parse(files, columns | {"item_id": integer(columns["item_id"])}, F.lit(len(columns)))
 
 
-PARSERS = {"catalog": parse_catalog, "credits": parse_credits}
-
-
 def _parse(files: DataFrame, columns: Mapping[str, Column], n_fields: Column) -> DataFrame:
     without_byte_order_mark = F.ltrim("body", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
     records = (

@@ -81,7 +81,7 @@ def load_dat_release(spark: SparkSession, release: str, output: str) -> DataFram
 
     jobs = [("ratings", None), ("users", "user_id"), ("movies", "item_id")]
     ratings, users, movies = map_concurrently(spark, load_file, jobs)
-    return lookup(lookup(ratings, users, "user_id", "left"), movies, "item_id", "left")
+    return lookup(lookup(ratings, users, "user_id", "left"), movies, "item_id", "left", like=ratings)
 
 
 def load_catalog_csv(spark: SparkSession, export: str, output: str, one_per: str | None = None) -> DataFrame:

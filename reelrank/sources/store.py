@@ -131,9 +131,8 @@ class MergedTable:
         base = narrowed(self._read_snapshot(snapshot))
         if not pending:
             return base
-        keys = changes.select(*self.key).distinct()
-        touched = lookup(base, keys, self.key, "left_semi").unionByName(changes)
-        return lookup(base, keys, self.key, "left_anti").unionByName(self.combine(touched))
+        touched = lookup(base, changes, self.key, "left_semi").unionByName(changes)
+        return lookup(base, changes, self.key, "left_anti").unionByName(self.combine(touched))
 
     def _state(self, batches: list[str]) -> tuple[SharedPath | None, list[str]]:
         """The newest snapshot and the batches that it doesn't hold yet."""

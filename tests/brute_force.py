@@ -55,7 +55,9 @@ def components(links: list[tuple]) -> set[frozenset]:
 def random_sparse_vectors(seed: int, count: int, weights=(1, 1, 1, 2, 3)) -> Vectors:
     """Unit vectors with skewed terms and many ties; a third are copies, and one holds every term."""
     rng = random.Random(seed)
-    raw = [{int(rng.paretovariate(0.5)) % 60: rng.choice(weights) for _ in range(rng.randint(1, 7))} for _ in range(count)]
+    raw = [
+        {int(rng.paretovariate(0.5)) % 60: rng.choice(weights) for _ in range(rng.randint(1, 7))} for _ in range(count)
+    ]
     raw[::3] = [raw[0]] * len(raw[::3])
     raw[-1] = dict.fromkeys(range(60), 1)
     lengths = [math.hypot(*vector.values()) or 1 for vector in raw]
@@ -89,7 +91,9 @@ class Factors:
         best = {}
         for user, rows in by_user.items():
             given, movies = np.array(rows)[:, 0], np.array(rows)[:, 1:]
-            best[user] = np.linalg.solve(movies.T @ movies + reg * len(rows) * np.eye(movies.shape[1]), movies.T @ given)
+            best[user] = np.linalg.solve(
+                movies.T @ movies + reg * len(rows) * np.eye(movies.shape[1]), movies.T @ given
+            )
         return best
 
     def assert_users_are_optimal(self, ratings: list[tuple]) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from reelrank.operators import joins
 from tests.odd_tables import write_odd_tables
 from tests.support import data_dir, settings, start_session
 
@@ -20,12 +21,13 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture
-def no_broadcast(spark) -> Iterator[None]:
-    """Treat every table as too large to broadcast."""
+def no_broadcast(spark, monkeypatch) -> Iterator[None]:
+    """Treat every table as too large to broadcast, and as large enough for its hot keys to show."""
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -59,7 +59,9 @@ def _ratings(rng: random.Random, count: int, users: list[int]) -> list[tuple]:
 def _names(rng: random.Random, pool: list[str], jobs: list[str] | None = None) -> str | None:
     if rng.random() < 0.3:
         return rng.choice(BAD_LISTS + ODD_LISTS * 3)
-    entries = [{"name": rng.choice(pool)} | ({"job": rng.choice(jobs)} if jobs else {}) for _ in range(rng.randrange(6))]
+    entries = [
+        {"name": rng.choice(pool)} | ({"job": rng.choice(jobs)} if jobs else {}) for _ in range(rng.randrange(6))
+    ]
     return json.dumps(entries)
 
 
@@ -80,7 +82,9 @@ def write_odd_tables(folder: Path) -> str:
         )
         for movie, title, plot in zip(MOVIES, titles, plots)
     ]
-    credits = [(movie, None, _names(rng, PEOPLE), _names(rng, PEOPLE, JOBS)) for movie in [*MOVIES[:-3], *MOVIES[-2:], 777]]
+    credits = [
+        (movie, None, _names(rng, PEOPLE), _names(rng, PEOPLE, JOBS)) for movie in [*MOVIES[:-3], *MOVIES[-2:], 777]
+    ]
     genres = [None, "", "Drama", "Drama| Drama|", "drama|Comedy", "Éclat|Zoo"]
     requests = [(number, rng.choice([*USERS, 900]), rng.choice([*MOVIES, 555]), None) for number in range(60)]
     return write_tables(
@@ -88,12 +92,18 @@ def write_odd_tables(folder: Path) -> str:
         ratings=[*_ratings(rng, 2000, USERS), (70, 1000, 0.0, 1), (70, 1, 0.0, 1)],
         new_ratings=[(*row, rng.choice([-1, 0, 5])) for row in _ratings(rng, 200, [1, 2, 100, 101, 102])],
         movies=[(movie, title, rng.choice(genres)) for movie, title in zip([*MOVIES[1:], 888], titles)],
-        user_profiles=[(user, rng.choice(["F", "F", "M", "f", None]), rng.choice([18, 25, None]), 1, "01") for user in [*USERS[3:], 800]],
+        user_profiles=[
+            (user, rng.choice(["F", "F", "M", "f", None]), rng.choice([18, 25, None]), 1, "01")
+            for user in [*USERS[3:], 800]
+        ],
         movie_catalog=catalog,
         movie_credits=credits + credits[:5],
         metadata_files=[(name, "catalog", body) for name, body in CATALOG_FILES.items()]
         + [(name, "credits", body) for name, body in CREDITS_FILES.items()],
-        title_requests=[(number, rng.choice([None, 1, 900]), title, None) for number, title in enumerate(titles[:25] + ["Twin", "Unknown"])],
+        title_requests=[
+            (number, rng.choice([None, 1, 900]), title, None)
+            for number, title in enumerate(titles[:25] + ["Twin", "Unknown"])
+        ],
         score_requests=requests + requests[:5],
         stop_words=[("the",), ("and",), ("of",), ("in",)],
     )

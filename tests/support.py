@@ -30,8 +30,6 @@ def start_session() -> SparkSession:
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.sql.ui.explainMode": "simple",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")

@@ -13,7 +13,9 @@ from tests.support import assert_rows, files_in, finite_rows, stop_before_publis
 
 def test_collaborative_run_resumes_without_repeating_a_step(spark, odd_dir, tmp_path):
     lines = [f"{user},{movie},{rating},0\n" for user, movie, rating in finite_rows(odd_dir)]
-    release = write_files(tmp_path / "release", {"small/ratings.csv": "".join(["userId,movieId,rating,timestamp\n", *lines])})
+    release = write_files(
+        tmp_path / "release", {"small/ratings.csv": "".join(["userId,movieId,rating,timestamp\n", *lines])}
+    )
     output = tmp_path / "out"
     with stop_before_publishing("recommendations"):
         run_collaborative(spark, odd_dir, release, str(output))
@@ -21,25 +23,33 @@ def test_collaborative_run_resumes_without_repeating_a_step(spark, odd_dir, tmp_
     lists = run_collaborative(spark, odd_dir, release, str(output)).collect()
     assert done.items() <= files_in(output).items()
 
-    model, winner = load_model(spark, f"{output}/model"), spark.read.parquet(f"{output}/tuning").where("is_best").first()
+    model = load_model(spark, f"{output}/model")
+    winner = spark.read.parquet(f"{output}/tuning").where("is_best").first()
     factors, test_rmse = Factors(model.factors.toArrow()), spark.read.parquet(f"{output}/holdout").first().rmse
     factors.assert_users_are_optimal(finite_rows(odd_dir) + finite_rows(odd_dir, "new_ratings"))
     assert {(row.model_rank, row.test_rmse) for row in lists} == {(winner.model_rank, test_rmse)}
     assert model.settings.rank == winner.model_rank
     assert len({(row.user_id, row.item_id) for row in lists}) == len(lists)
-    assert [row.prediction for row in lists] == pytest.approx([factors.predict(row.user_id, row.item_id) for row in lists])
+    assert [row.prediction for row in lists] == pytest.approx(
+        [factors.predict(row.user_id, row.item_id) for row in lists]
+    )
 
 
 def test_content_run_resumes_and_writes_every_list(spark, tmp_path):
     # The broken record is made up for the test.
-    catalog = "id,title,overview,vote_count,vote_average,popularity\n1,Old,,1,1,1\n2,B,space,10,8,\n3,C,war,0,,9\n4,Uncredited,,99,9,99\nbroken\n"
+    header = "id,title,overview,vote_count,vote_average,popularity\n"
+    catalog = f"{header}1,Old,,1,1,1\n2,B,space,10,8,\n3,C,war,0,,9\n4,Uncredited,,99,9,99\nbroken\n"
     cast = '"[{""name"": ""Ann Lee""}]"'
     files = {
         "catalog/1.csv": catalog,
-        "catalog/2.csv": "id,title,overview,vote_count,vote_average,popularity\n1,A,space,10,6,2\n",
+        "catalog/2.csv": f"{header}1,A,space,10,6,2\n",
         "credits/1.csv": f"movie_id,title,cast,crew\n1,A,{cast},[]\n2,B,[],[]\n3,C,{cast},[]\n",
     }
-    folders = (write_tables(tmp_path / "tables", title_requests=[(1, None, "A")]), write_files(tmp_path / "export", files), f"{tmp_path}/out")
+    folders = (
+        write_tables(tmp_path / "tables", title_requests=[(1, None, "A")]),
+        write_files(tmp_path / "export", files),
+        f"{tmp_path}/out",
+    )
     with stop_before_publishing("trending"):
         run_content(spark, *folders)
     chart = [("chart", 1, 2, "B", 7.5), ("chart", 2, 1, "A", 6.5)]

@@ -75,7 +75,9 @@ def test_director_is_the_first_named_exact_match(apply):
 
 def test_soup_fuses_names_and_keeps_empty_fields(apply):
     cast, nothing = F.lit(["Ann Lee", "Jo Day-Ray", "Zoé Kim"]), F.array().cast("array<string>")
-    full = apply(lambda name: metadata.metadata_soup(F.lit(["Time Travel"]), cast, name, F.lit(["Sci Fi"])), ["J. J. Rect"])
+    full = apply(
+        lambda name: metadata.metadata_soup(F.lit(["Time Travel"]), cast, name, F.lit(["Sci Fi"])), ["J. J. Rect"]
+    )
     assert full == ["timetravel annlee joday-ray zoékim j.j.rect scifi"]
     assert apply(lambda name: metadata.metadata_soup(nothing, nothing, name, nothing), [None]) == ["   "]
 
@@ -98,7 +100,9 @@ def test_an_unclosed_quote_spoils_only_its_own_record(apply):
 def test_csv_round_trip(apply):
     rng = random.Random(0)
     pieces = ["a", "é", " ", ",", '"', "\\", "\n", "\r\n", "\r", "🎬"]
-    tables = [[["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(3)] for _ in range(4)] for _ in range(200)]
+    tables = [
+        [["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(3)] for _ in range(4)] for _ in range(200)
+    ]
     tables.append([['"x",\n' * 50_000, "long"]])
     bodies = []
     for number, table in enumerate(tables):

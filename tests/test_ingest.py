@@ -18,14 +18,23 @@ def test_ratings_csv(spark, tmp_path):
     bad = {"": "field_count", "1;2;3": "field_count", "9" * 20 + ",2,3": "bad_user_id", "1,2.5,3": "bad_item_id"}
     bad |= {f"1,2,{rating}": "bad_rating" for rating in ("NaN", "", "1e1", ".5", '"4"')}
     lines = [HEADER, " 1 , +2 , 3.5 ,x,y", HEADER, "-4,5,10", "-4,5,10", *bad]
-    files = {"drop 1+%/ratings.csv": "\r\n".join(lines), "b/ratings.csv": "7,7,7\n8,8,8\n7,7,7\n", "b/other.csv": "1,1,1\n2,2,2"}
+    files = {
+        "drop 1+%/ratings.csv": "\r\n".join(lines),
+        "b/ratings.csv": "7,7,7\n8,8,8\n7,7,7\n",
+        "b/other.csv": "1,1,1\n2,2,2",
+    }
     loaded = ingest.load_ratings_csv(spark, write_files(tmp_path / "in", files), f"{tmp_path}/out")
     assert_rows(loaded, [("drop 1+%", 1, 2, 3.5), *[("drop 1+%", -4, 5, 10.0)] * 2, ("b", 8, 8, 8.0)])
     assert_rows(_problems(spark, f"{tmp_path}/out"), bad.items())
 
 
 def test_movies_csv(spark, tmp_path):
-    bad = {'2,"Cut, Th': "bad_quoting", '4,"A"x,Drama': "bad_quoting", "5,A,B,C": "field_count", "x6,A,B": "bad_item_id"}
+    bad = {
+        '2,"Cut, Th': "bad_quoting",
+        '4,"A"x,Drama': "bad_quoting",
+        "5,A,B,C": "field_count",
+        "x6,A,B": "bad_item_id",
+    }
     lines = ["movieId,title,genres", '1,"""A"", The (1995) ",Drama|War', *bad, "3,,", "movieId,title,genres"]
     release = write_files(tmp_path / "in", {"folder=a%2Fb/file_name=movies.csv/part-0": "\n".join(lines)})
     loaded = ingest.load_movies_csv(spark, release, f"{tmp_path}/out")
@@ -49,7 +58,9 @@ def test_dat_release_keeps_the_last_line_per_id_across_splits(spark, tmp_path):
 
 def test_catalog_columns_go_by_each_files_header(spark, tmp_path):
     files = {
-        "catalog/a.csv": '\ufefftitle,id,overview,vote_count,popularity\r\n"A, ""B""",1,"x\r\ny\\",1.5,1e2\r\nShort,2\r\n',
+        "catalog/a.csv": (
+            '\ufefftitle,id,overview,vote_count,popularity\r\n"A, ""B""",1,"x\r\ny\\",1.5,1e2\r\nShort,2\r\n'
+        ),
         "catalog/b.csv": "id,genres,vote_average,other\n3,[,NaN,z\nx,,,\n3, ,7,",
         "catalog/c.csv": "id,title\n",
         "catalog/d.csv": "title\nNo id\n",
@@ -61,11 +72,16 @@ def test_catalog_columns_go_by_each_files_header(spark, tmp_path):
         ("b.csv", 3, None, None, None, 7.0, None, None, " "),
     ]
     assert_rows(loaded, expected)
-    assert_rows(_problems(spark, f"{tmp_path}/out"), [("Short,2", "field_count"), ("x,,,", "bad_item_id"), ("No id", "bad_item_id")])
+    assert_rows(
+        _problems(spark, f"{tmp_path}/out"),
+        [("Short,2", "field_count"), ("x,,,", "bad_item_id"), ("No id", "bad_item_id")],
+    )
 
 
 def test_a_stopped_load_shows_nothing_and_a_finished_one_is_left_alone(spark, tmp_path):
-    export = write_files(tmp_path / "in", {"kind=credits/file_name=a.csv/part-0": 'w,x,y,z\n1,,"[""\\u00e9""]",[]\n2,T,[]\n'})
+    export = write_files(
+        tmp_path / "in", {"kind=credits/file_name=a.csv/part-0": 'w,x,y,z\n1,,"[""\\u00e9""]",[]\n2,T,[]\n'}
+    )
     with stop_before_publishing("out"):
         ingest.load_credits_csv(spark, export, f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()

@@ -21,7 +21,7 @@ JOBS = {name: job for name, job in table_jobs().items() if _statement(job)}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -16,7 +17,9 @@ from tests.brute_force import random_sparse_vectors, ranked, sparse_scores
 
 def _postings(vectors) -> kernels.Postings:
     holders = [{key: vector[term] for key, vector in vectors.items() if term in vector} for term in range(60)]
-    return kernels.Postings(pa.array([list(each) for each in holders]), pa.array([list(each.values()) for each in holders]))
+    return kernels.Postings(
+        pa.array([list(each) for each in holders]), pa.array([list(each.values()) for each in holders])
+    )
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
@@ -47,9 +50,11 @@ def test_sparse_tile_equals_brute_force(seed, count, weights, hot_from, step, mi
         found = [row for step in steps for row in zip(*step)]
 
         if goal != "threshold":
-            steps = tile.search_within(goal, pa.array(list(partners)), pa.array([[key] for key in partners]), lists)
+            steps = tile.search_within(goal, np.array(list(partners)), pa.array([[key] for key in partners]), lists)
             listed = ranked([row for row in scores if row[1] in partners[row[0]]], goal)
             assert sorted(row[1:3] for step in steps for row in zip(*step)) == sorted(row[:2] for row in listed)
 
     assert len(found) == len(expected)
-    assert {(*row[:2], row[3]): row[2] for row in found} == pytest.approx({(*row[:2], row[3]): row[2] for row in expected})
+    assert {(*row[:2], row[3]): row[2] for row in found} == pytest.approx(
+        {(*row[:2], row[3]): row[2] for row in expected}
+    )

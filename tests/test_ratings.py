@@ -15,13 +15,15 @@ from reelrank.plans.charts import approx_top_chart
 from reelrank.plans.inputs import Inputs
 from reelrank.plans.ratings import approx_movie_audience, split_ratings
 from reelrank.sources.tables import SCHEMAS, small_table
-from tests.support import assert_rows, assert_same_table, rows_of, run_sql
+from tests.support import assert_rows, assert_same_table, rows_of, run_sql, settings
 
 
 def test_chart_of_a_hand_worked_catalog(spark):
     votes = [(1, 0, 0.0), (2, 3, 9.0), (3, 40, 7.0), (4, 100, 6.0), (5, 200, 8.0)]
     movies = small_table(spark, votes, "item_id bigint, vote_count bigint, vote_average double")
-    assert_rows(charts.top_chart(movies).select("item_id", "mean_vote", "min_votes", "score"), [(5, 6.0, 160.0, 64 / 9)])
+    assert_rows(
+        charts.top_chart(movies).select("item_id", "mean_vote", "min_votes", "score"), [(5, 6.0, 160.0, 64 / 9)]
+    )
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
@@ -33,7 +35,8 @@ def test_approximate_chart_is_exact_given_its_threshold(spark, request, tables):
     counts = run_sql(f"SELECT vote_count FROM {corpus} WHERE vote_count >= 0 ORDER BY 1", folder)[0].to_pylist()
     assert threshold in [count for place, count in enumerate(counts, 1) if abs(place - 0.9 * len(counts)) <= 1]
     expected = f"""
-        SELECT row_number() OVER (ORDER BY round(score, 9) DESC NULLS LAST, item_id) AS rank, *, {threshold} AS min_votes
+        SELECT row_number() OVER (ORDER BY round(score, 9) DESC NULLS LAST, item_id) AS rank,
+               *, {threshold} AS min_votes
         FROM (SELECT item_id, title, vote_count,
                      (vote_count * mean + {threshold} * avg(mean) OVER ()) / (vote_count + {threshold}) AS score
               FROM (SELECT *, if(isfinite(vote_average), vote_average, NULL) AS mean FROM {corpus}))
@@ -42,7 +45,9 @@ def test_approximate_chart_is_exact_given_its_threshold(spark, request, tables):
 
 
 def test_exactly_25_ratings_are_enough(spark):
-    ratings = small_table(spark, [(1, count, 3.0, 0) for count in (24, 25, 26) for _ in range(count)], SCHEMAS["ratings"])
+    ratings = small_table(
+        spark, [(1, count, 3.0, 0) for count in (24, 25, 26) for _ in range(count)], SCHEMAS["ratings"]
+    )
     movies = small_table(spark, [(24, "a", None), (25, "b", None)], SCHEMAS["movies"])
     assert_rows(supported_movies(ratings, movies), [(25, 25, 3.0, "b")])
 
@@ -73,9 +78,9 @@ def test_small_audiences_are_counted_exactly(spark, odd_dir):
     assert_same_table(approx_movie_audience(spark, odd_dir).toArrow(), run_sql(expected, odd_dir))
 
 
-def test_biases_are_the_same_when_hot_ids_are_split(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(baselines, "PAIRS_PER_LANE", 10)
-    biases = baselines.fit_biases(Inputs(spark, odd_dir).ratings())
+def test_biases_are_the_same_when_hot_ids_are_split(spark, odd_dir, no_broadcast):
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        biases = baselines.fit_biases(Inputs(spark, odd_dir).ratings())
     assert_same_table(biases.toArrow(), run_sql(baselines_sql.BIAS_BASELINE, odd_dir))
 
 
@@ -89,7 +94,9 @@ def test_first_unseen_follows_avid_users_past_the_first_page(spark, monkeypatch,
     found = unseen.first_unseen(
         small_table(spark, [(user, user % len(lists)) for user in seen], "user_id bigint, list int"),
         small_table(spark, ranking, "list int, item_id bigint, position bigint"),
-        small_table(spark, [(user, movie) for user in seen for movie in seen[user] * 2], "user_id bigint, item_id bigint"),
+        small_table(
+            spark, [(user, movie) for user in seen for movie in seen[user] * 2], "user_id bigint, item_id bigint"
+        ),
         3,
         by,
     )

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from reelrank.operators.search import approximate, dense, kernels, sparse
+from reelrank.operators.search import approximate, dense, kernels, sparse, tiling
 from reelrank.sources.tables import small_table
 from tests.brute_force import components, dense_scores, random_sparse_vectors, ranked, sparse_scores
 from tests.support import assert_rows, rows_of
@@ -26,7 +26,7 @@ class TestSparse:
 
     @pytest.fixture(params=[50, 10_000], ids=["many tiles and an oversized query", "one shard"])
     def postings(self, spark, request, monkeypatch):
-        monkeypatch.setattr(sparse, "POSTINGS_PER_TILE", request.param)
+        monkeypatch.setattr(tiling, "POSTINGS_PER_TILE", request.param)
         monkeypatch.setattr(kernels, "HOT_TERM_MIN_HOLDERS", 5)
         rows = [(key, term, weight) for key, vector in self.VECTORS.items() for term, weight in vector.items()]
         return small_table(spark, rows, "id bigint, term bigint, weight double")
@@ -50,13 +50,13 @@ class TestSparse:
     def test_nearest_within(self, spark, postings):
         asks = _random_pairs(range(4), self.VECTORS, 0.3) | {(2, key) for key in self.VECTORS}
         members = _random_pairs([3, 2, 1, 9], self.VECTORS, 0.4)
-        tables = (small_table(spark, rows, f"group_id bigint, {side}_id bigint") for rows, side in ((asks, "query"), (members, "match")))
-        expected = [
-            (group, *row)
-            for group in range(4)
-            for row in ranked([row[:3] for row in self.SCORES if (group, row[0]) in asks and (group, row[1]) in members], 4)
-        ]
-        assert_rows(sparse.nearest_within(postings, postings, 4, *tables), expected)
+        expected = []
+        for group in range(4):
+            scores = [row[:3] for row in self.SCORES if (group, row[0]) in asks and (group, row[1]) in members]
+            expected += [(group, *row) for row in ranked(scores, 4)]
+        asks_table = small_table(spark, asks, "group_id bigint, query_id bigint")
+        members_table = small_table(spark, members, "group_id bigint, match_id bigint")
+        assert_rows(sparse.nearest_within(postings, postings, 4, asks_table, members_table), expected)
 
 
 def _dense_vectors(seed: int, count: int) -> dict[int, list]:
@@ -78,7 +78,9 @@ class TestDense:
 
     @pytest.fixture
     def tables(self, spark):
-        sides = (small_table(spark, side.items(), "id bigint, vector array<float>") for side in (self.QUERIES, self.CORPUS))
+        sides = (
+            small_table(spark, side.items(), "id bigint, vector array<float>") for side in (self.QUERIES, self.CORPUS)
+        )
         return *sides, small_table(spark, self.EXCLUDED, PAIRS)
 
     @pytest.mark.parametrize("tile", [20, 200, 1000], ids=["head and cones", "head just full", "head only"])

@@ -27,7 +27,12 @@ def stop_words(spark):
 
 def test_tfidf_of_a_hand_worked_corpus(spark, stop_words):
     vectors = PlotModel(_movies(spark, PLOTS), stop_words).vectors().where("id < 3")
-    expected = [(1, "space", 2, 0.894427), (1, "war", 1, 0.447214), (2, "space", 1, 0.619130), (2, "opera", 1, 0.785288)]
+    expected = [
+        (1, "space", 2, 0.894427),
+        (1, "war", 1, 0.447214),
+        (2, "space", 1, 0.619130),
+        (2, "opera", 1, 0.785288),
+    ]
     assert_rows(vectors, expected, tolerance=1e-6)
 
 
@@ -39,7 +44,14 @@ def test_matrix_shape_counts_texts_without_terms(spark, stop_words):
 def test_short_lists_are_filled_with_the_lowest_other_ids(spark, stop_words):
     queries = small_table(spark, [(1,), (4,)], "query_id bigint")
     lists = plot_index(_movies(spark, PLOTS), stop_words).neighbors(queries, k=3)
-    expected = [(1, 1, 2, 0.553767), (1, 2, 3, 0.276883), (1, 3, 4, 0.0), (4, 1, 1, 0.0), (4, 2, 2, 0.0), (4, 3, 3, 0.0)]
+    expected = [
+        (1, 1, 2, 0.553767),
+        (1, 2, 3, 0.276883),
+        (1, 3, 4, 0.0),
+        (4, 1, 1, 0.0),
+        (4, 2, 2, 0.0),
+        (4, 3, 3, 0.0),
+    ]
     assert_rows(lists, expected, tolerance=1e-6)
 
 
@@ -47,7 +59,9 @@ def test_thousands_of_copies_get_the_lowest_twins_and_one_group(spark, stop_word
     plots = [(key, "synopsis pending" if key % 3 == 0 else f"plot{key} story{key}") for key in range(9000)]
     index = plot_index(_movies(spark, plots), stop_words)
     lists = index.neighbors(k=2).where("query_id IN (0, 3, 8997)")
-    assert_rows(lists, [(0, 1, 3, 1.0), (0, 2, 6, 1.0), (3, 1, 0, 1.0), (3, 2, 6, 1.0), (8997, 1, 0, 1.0), (8997, 2, 3, 1.0)])
+    assert_rows(
+        lists, [(0, 1, 3, 1.0), (0, 2, 6, 1.0), (3, 1, 0, 1.0), (3, 2, 6, 1.0), (8997, 1, 0, 1.0), (8997, 2, 3, 1.0)]
+    )
     assert_rows(index.groups(), [(key, key, 1) if key % 3 else (key, 0, 3000) for key in range(9000)])
 
 
@@ -60,7 +74,9 @@ def test_components_follow_long_chains(spark):
 
 def _index(spark, vectors) -> ContentIndex:
     rows = [(key, term, weight) for key, vector in vectors.items() for term, weight in vector.items()]
-    return ContentIndex(small_table(spark, zip(vectors), "id bigint"), small_table(spark, rows, "id bigint, term int, weight double"))
+    return ContentIndex(
+        small_table(spark, zip(vectors), "id bigint"), small_table(spark, rows, "id bigint, term int, weight double")
+    )
 
 
 def test_refresh_equals_a_rebuild(spark):
@@ -85,7 +101,8 @@ def test_approximate_neighbors_are_true_and_nearly_best(spark, request, tables,
     folder, weights = request.getfixturevalue(tables), {}
     for movie, term, _, weight in rows_of(run_sql(vectors, folder)):
         weights.setdefault(movie, {})[term] = weight
-    found, exact = job(spark, folder).select("query_id", "item_id", "similarity", "rank").toArrow(), run_sql(exact_sql, folder)
+    found = job(spark, folder).select("query_id", "item_id", "similarity", "rank").toArrow()
+    exact = run_sql(exact_sql, folder)
 
     pairs = {(a, b) for a, b, *_ in rows_of(found) if a != b}
     true = [(a, b, sum(weight * weights[b].get(term, 0) for term, weight in weights[a].items())) for a, b in pairs]

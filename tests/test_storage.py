@@ -12,7 +12,15 @@ from reelrank.plans import content_sql, maintenance, maintenance_sql
 from reelrank.plans.inputs_sql import EXPORT_RECORDS
 from reelrank.sources import scratch, store
 from reelrank.sources.tables import small_table
-from tests.support import assert_rows, assert_same_table, files_in, rows_of, run_sql, stop_before_publishing, write_tables
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    files_in,
+    rows_of,
+    run_sql,
+    stop_before_publishing,
+    write_tables,
+)
 
 
 def _location(table) -> Path:
@@ -37,7 +45,9 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_compaction_neither_loses_nor_repeats_a_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "MIN_BATCHES_TO_COMPACT", 2)
     schema = "key int, n bigint"
-    table = store.MergedTable(spark, str(tmp_path), schema, ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    table = store.MergedTable(
+        spark, str(tmp_path), schema, ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+    )
     assert table.read().isEmpty()
     merged = [table.merge(batch, small_table(spark, [(0, 1), (batch, 10)], schema)) for batch in (3, 1, 3, 2, 1)]
     assert merged == [True, True, False, True, False]
@@ -76,15 +86,14 @@ def test_a_later_export_wins_and_replaying_an_earlier_one_does_not(spark, tmp_pa
     assert_rows(merge("First"), [(1, "Second", "updated"), (2, "Kept", "kept")])
 
 
-def _after_export(folder: str, target: Path, **more) -> str:
+def _after_export(folder: str, target: Path) -> str:
     """Write the catalog and credits as they stand once the folder's export is applied."""
     credits = """(SELECT * EXCLUDE (file_name, place) FROM credits_records
         QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY file_name DESC, place DESC) = 1)"""
-    tables = {
-        name: rows_of(run_sql(f"WITH {EXPORT_RECORDS} FROM {name} ANTI JOIN {newer} USING (item_id) UNION ALL FROM {newer}", folder))
-        for name, newer in (("movie_catalog", "exported_catalog"), ("movie_credits", credits))
-    }
-    return write_tables(target, stop_words=rows_of(run_sql("FROM stop_words", folder)), **tables, **more)
+    tables = {"stop_words": "FROM stop_words"}
+    for name, newer in (("movie_catalog", "exported_catalog"), ("movie_credits", credits)):
+        tables[name] = f"WITH {EXPORT_RECORDS} FROM {name} ANTI JOIN {newer} USING (item_id) UNION ALL FROM {newer}"
+    return write_tables(target, **{name: rows_of(run_sql(sql, folder)) for name, sql in tables.items()})
 
 
 def _assert_rebuilt(neighbors, folder: str) -> None:
