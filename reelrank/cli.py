@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,12 +72,15 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one job."""
-    job = table_jobs()[args.job]
+    job = partial(table_jobs()[args.job], spark, args.data)
+    options = inspect.signature(job).parameters
+    if args.model:
+        if "model_dir" not in options:
+            raise SystemExit(f"{args.job} takes no --model.")
+        job = partial(job, model_dir=args.model)
     if not args.output:
-        return job(spark, args.data)
-    if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, args.data, output_dir=args.output)
-    return stored_table(spark, args.output, lambda: job(spark, args.data))
+        return job()
+    return job(output_dir=args.output) if "output_dir" in options else stored_table(spark, args.output, job)
 
 
 def _similar(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -138,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     summaries = (f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     run.add_argument("job", choices=jobs, metavar="JOB", help="\n".join(summaries))
     run.add_argument("--output", metavar="FOLDER", help=FOLDERS["output"])
+    run.add_argument("--model", metavar="FOLDER", help="a rating model to reuse; it is fitted there if missing")
 
     similar = add_command("similar", _similar, "data")
     similar.add_argument("titles", nargs="+")

@@ -16,7 +16,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.concurrency import map_concurrently
+from reelrank.concurrency import concurrently, map_concurrently
 from reelrank.functions.numbers import dot
 from reelrank.operators.id_codes import codes_for
 from reelrank.operators.joins import lookup
@@ -141,9 +141,14 @@ class TrainingSet:
         self.ratings, self._spark = ratings.select(*RATING_COLUMNS), ratings.sparkSession
         per_id = by_side(self.ratings).groupBy("side", "id")
         ids = materialize(per_id.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total")))
-        self._ids = {side: ids.where(F.col("side") == side) for side in ID_COLUMNS}
-        self._codes = dict(zip(ID_COLUMNS, map_concurrently(self._spark, codes_for, self._ids.values())))
-        size, total = self._ids["movie"].agg(F.sum("n_ratings"), F.sum("total")).first()
+        users, movies = ids.where("side = 'user'"), ids.where("side = 'movie'")
+        user_codes, movie_codes, (size, total) = concurrently(
+            self._spark,
+            lambda: codes_for(users),
+            lambda: codes_for(movies),
+            movies.agg(F.sum("n_ratings"), F.sum("total")).first,
+        )
+        self._codes = {"user": user_codes, "movie": movie_codes}
         self.size: int = size or 0
         self.mean_rating: float | None = total / size if size else None
 
@@ -153,28 +158,28 @@ class TrainingSet:
             return FactorModel(empty_table(self._spark, FACTORS_SCHEMA), settings)
         coded = self.ratings
         for side, id_column in ID_COLUMNS.items():
-            coded = self._codes[side].encode(coded, id_column, f"{side}_code").drop(id_column)
+            coded = self._codes[side].encode(coded, id_column)
 
         if any(codes.splits_ids for codes in self._codes.values()):
             # The parts of a split id are large random samples of its ratings, so they learn nearly the same
             # vector. The last iteration runs on the real ids and gives each a single, exact one.
-            fitted = self._solver(settings, settings.iterations - 1).fit(materialize(coded))
+            fitted = self._solver(settings, settings.iterations - 1).fit(coded)
             return FactorModel(self._decode(fitted, "user"), settings).iterate(self.ratings)
         fitted = self._solver(settings, settings.iterations).fit(coded)
         return FactorModel.of(*map_concurrently(self._spark, partial(self._decode, fitted), ID_COLUMNS), settings)
 
     def _decode(self, fitted: ALSModel, side: str) -> DataFrame:
         factors = (fitted.userFactors if side == "user" else fitted.itemFactors).toDF("code", "factors")
-        ids = self._codes[side].first_codes(self._ids[side], "id", "code")
-        return materialize(ids.join(factors, "code").select("side", "id", "n_ratings", "factors"))
+        decoded = self._codes[side].table.join(factors, "code")
+        return materialize(decoded.select(F.lit(side).alias("side"), "id", "n_ratings", "factors"))
 
     def _solver(self, settings: AlsSettings, iterations: int) -> ALS:
         # More blocks mean more parallelism, but also more copies of each vector in every shuffle.
         balanced = 2 ** max(0, round(math.log2(self.size / 50_000) / 2))
         blocks = settings.blocks or max(balanced, math.ceil(self.size / RATINGS_PER_BLOCK))
         return ALS(
-            userCol="user_code",
-            itemCol="movie_code",
+            userCol="user_id",
+            itemCol="item_id",
             ratingCol="rating",
             rank=settings.rank,
             maxIter=iterations,

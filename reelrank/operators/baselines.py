@@ -18,7 +18,7 @@ ITERATIONS_PER_CUT = 3
 def compare_mean_predictors(train: DataFrame, validation: DataFrame) -> DataFrame:
     """The validation error of predicting the overall, the movie's or the user's mean, and the winner.
 
-    All are judged on the same rows: those whose user and movie both occur in training.
+    All are measured on the same rows: those whose user and movie both occur in training.
     """
     movie_means = train.groupBy("item_id").agg(F.avg("rating").alias("movie_mean"))
     user_means = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))

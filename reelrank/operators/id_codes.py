@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import lookup, row_salt
 from reelrank.sources.scratch import materialize
 
 RATINGS_PER_CODE = 2_000_000
@@ -27,55 +27,51 @@ class RangeCodes:
 
     splits_ids = False
 
-    def __init__(self, ranges: Sequence[tuple[int, int]]):
+    def __init__(self, ids: DataFrame, ranges: Sequence[tuple[int, int]]):
         self._ranges = sorted(ranges)
+        self.table = ids.select("id", "n_ratings", self._code_of("id").alias("code"))
 
-    def encode(self, rows: DataFrame, id_column: str, code_column: str) -> DataFrame:
-        """Add the code of each row's id."""
+    def encode(self, ratings: DataFrame, id_column: str) -> DataFrame:
+        """Replace the ids in a column by their codes."""
+        return ratings.withColumn(id_column, self._code_of(id_column))
+
+    def _code_of(self, id_column: str) -> Column:
         places, used = [], 0
         for low, high in self._ranges:
             places.append(F.when(F.col(id_column) <= high, F.col(id_column).cast("bigint") - low + used))
             used += high - low + 1
         # Multiplying modulo a prime keeps codes distinct, and breaks up any stride in the ids.
-        return rows.withColumn(code_column, (F.coalesce(*places) * 1_000_000_007 % ALL_CODES).cast("int"))
-
-    first_codes = encode
+        return (F.coalesce(*places, F.lit(0)) * 1_000_000_007 % ALL_CODES).cast("int")
 
 
 class DictionaryCodes:
-    """Codes from a stored table, for any ids. Each id gets a code per ``RATINGS_PER_CODE`` ratings."""
+    """Codes from a stored table, for any ids. An id gets one per ``RATINGS_PER_CODE`` ratings, from ``code`` on."""
 
     def __init__(self, ids: DataFrame):
         sized = ids.select(
             "id",
+            "n_ratings",
             F.ceil(F.col("n_ratings") / RATINGS_PER_CODE).alias("n_codes"),
             F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).alias("bucket"),
         )
         used = F.sum("n_codes").over(Window.partitionBy("bucket").orderBy("id"))
-        first_code = F.when(used <= CODES_PER_BUCKET, F.col("bucket") * CODES_PER_BUCKET + used - F.col("n_codes"))
-        too_many = F.raise_error("ALS can't take more than about two billion users or movies.")
-        self._table = materialize(sized.select("id", F.coalesce(first_code, too_many).alias("first_code"), "n_codes"))
-        self.splits_ids = not self._table.where(F.col("n_codes") > 1).isEmpty()
-
-    def encode(self, rows: DataFrame, id_column: str, code_column: str) -> DataFrame:
-        """Add one of the codes of each row's id. Which one is arbitrary, so store the result if ids are split."""
-        part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("n_codes")) if self.splits_ids else F.lit(0)
-        return self._with_code(rows, id_column, code_column, part)
-
-    def first_codes(self, rows: DataFrame, id_column: str, code_column: str) -> DataFrame:
-        """Add the first code of each row's id."""
-        return self._with_code(rows, id_column, code_column, F.lit(0))
+        code = F.when(used <= CODES_PER_BUCKET, F.col("bucket") * CODES_PER_BUCKET + used - F.col("n_codes"))
+        code = code.otherwise(F.raise_error("ALS can't take more than about two billion users or movies."))
+        self.table = materialize(sized.withColumn("code", code).drop("bucket"))
+        self.splits_ids = not self.table.where(F.col("n_codes") > 1).isEmpty()
 
-    def _with_code(self, rows: DataFrame, id_column: str, code_column: str, part: Column) -> DataFrame:
-        coded = lookup(rows, self._table.withColumnRenamed("id", id_column), id_column)
-        return coded.select(*rows.columns, (F.col("first_code") + part).cast("int").alias(code_column))
+    def encode(self, ratings: DataFrame, id_column: str) -> DataFrame:
+        """Replace each id in a column by one of its codes. The result is stored, as the solver reads it twice."""
+        part = F.pmod(row_salt(ratings), F.col("n_codes"))
+        coded = lookup(ratings, self.table.select(F.col("id").alias(id_column), "code", "n_codes"), id_column)
+        return materialize(coded.withColumn(id_column, (F.col("code") + part).cast("int")).select(*ratings.columns))
 
 
 def codes_for(ids: DataFrame) -> RangeCodes | DictionaryCodes:
-    """Choose the cheaper coding that suits a stored table of ``id`` and ``n_ratings``."""
+    """Choose the cheaper coding for a stored table of ``id`` and ``n_ratings``. Its ``table`` adds ``code``."""
     extents = ids.groupBy(F.shiftright("id", 30)).agg(F.min("id"), F.max("id"), F.max("n_ratings"))
     ranges = extents.limit(MAX_ID_RANGES + 1).collect()
     fits = len(ranges) <= MAX_ID_RANGES and sum(high - low + 1 for _, low, high, _ in ranges) <= ALL_CODES
     if fits and all(most_ratings <= RATINGS_PER_CODE for *_, most_ratings in ranges):
-        return RangeCodes([(low, high) for _, low, high, _ in ranges])
+        return RangeCodes(ids, [(low, high) for _, low, high, _ in ranges])
     return DictionaryCodes(ids)

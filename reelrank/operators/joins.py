@@ -18,7 +18,17 @@ MIN_SAMPLED_ROWS_PER_LANE = 20
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate: true for a stored table, and on the high side after joins."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _size_of(rows._jdf.queryExecution().optimizedPlan())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all tables that the rows are computed from."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size_of(tables.apply(place)) for place in range(tables.size()))
+
+
+def _size_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -35,7 +45,7 @@ def shuffle_width(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by an evenly spread key over at least all cores, ahead of work that is costly per row."""
     spark = rows.sparkSession
-    by_size = min(estimated_bytes(rows) // BYTES_PER_TASK, shuffle_width(spark))
+    by_size = min(input_bytes(rows) // BYTES_PER_TASK, shuffle_width(spark))
     return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *key)
 
 
@@ -44,6 +54,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom), tables)
 
 
+def row_salt(rows: DataFrame) -> Column:
+    """An arbitrary number per row. Unlike a random one it survives a retried task, and it still parts copies."""
+    return F.hash(*rows.columns, F.spark_partition_id())
+
+
 def lookup(
     facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
@@ -102,9 +117,7 @@ class Lanes:
         """Put every row into one of its key's lanes."""
         if self._count is None:
             return rows
-        # Unlike a random salt this one survives a retried task, and it still parts identical rows.
-        salt = F.hash(*rows.columns, F.spark_partition_id())
-        return rows.withColumn(self.COLUMN, F.pmod(salt, self._count))
+        return rows.withColumn(self.COLUMN, F.pmod(row_salt(rows), self._count))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Put every row into all of its key's lanes."""

@@ -295,27 +295,30 @@ class SparseTile:
         hot_norms = np.linalg.norm(hot_corpus, axis=1)
         hot_corpus[self.n_hot < min_shared] = 0
         hot_tile = DenseTile(hot_corpus)
-        signed = min(self.queries.weight.min(), self.corpus.weight.min()) < 0
         # Without a k, one query can match every vector that is mostly hot terms.
         max_queries = QUERIES_PER_STEP if k else 1 + PRODUCTS_PER_STEP // max(256, np.sum(hot_norms >= min_score))
 
+        def finish(pairs: Pairs, hot_queries: np.ndarray, floor: np.ndarray) -> Pairs:
+            pairs = self._add_hot_terms(pairs, hot_queries)
+            score = np.where(pairs.shared >= min_shared, pairs.score, -np.inf)
+            raise_floor(floor, pairs.query, score, k, run=1)
+            return pairs.take(np.flatnonzero(score >= floor[pairs.query]))
+
         for start, hot_queries, keys, pairs in self._partial_scores(max_queries):
             low, high = np.searchsorted(banned, [start * self.size, (start + len(hot_queries)) * self.size])
             bans = banned[low:high] - start * self.size
-            allowed = np.ones(len(keys), bool)
-            at, found = locate(keys, bans)
-            allowed[at[found]] = False
 
-            # Pairs that share an ordinary term: finish those that the hot terms could lift into a list.
+            # Pairs that share an ordinary term. The most promising set a floor that rules out most others.
             slack = np.linalg.norm(hot_queries, axis=1)[pairs.query] * hot_norms[pairs.match]
-            at_least = np.where(allowed & (pairs.shared >= min_shared), pairs.score - signed * slack, -np.inf)
-            floor = np.full(len(hot_queries), min_score)
-            raise_floor(floor, pairs.query, at_least, k, run=16)
-            undecided = np.flatnonzero(allowed & (np.maximum(pairs.score, 0) + slack >= floor[pairs.query]))
-            pairs = self._add_hot_terms(pairs.take(undecided), hot_queries)
-            score = np.where(pairs.shared >= min_shared, pairs.score, -np.inf)
-            raise_floor(floor, pairs.query, score, k, run=2)
-            pairs = pairs.take(np.flatnonzero(score >= floor[pairs.query]))
+            at_most = np.maximum(pairs.score, 0) + slack
+            at, found = locate(keys, bans)
+            at_most[at[found]] = -np.inf
+            floor, promising = np.full((2, len(hot_queries)), min_score)
+            if k:
+                raise_floor(promising, pairs.query, at_most, 3 * k, run=16)
+                finish(pairs.take(np.flatnonzero(at_most >= promising[pairs.query])), hot_queries, floor)
+            undecided = np.flatnonzero(at_most >= floor[pairs.query])
+            pairs = finish(pairs.take(undecided), hot_queries, floor)
 
             # Pairs that share hot terms only.
             settled = np.sort(np.append(keys[undecided], bans))

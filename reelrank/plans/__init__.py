@@ -1,5 +1,6 @@
 """Ready-made jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
 
 Jobs that store something also take an ``output_dir``. Without one they use scratch space that lasts
-as long as the application. Beside each module, a ``*_sql`` module states its exact results as DuckDB SQL.
+as long as the application. Jobs that use the established log's rating model take a ``model_dir``, through
+which they can share one fit. Beside each module, a ``*_sql`` module states its exact results as DuckDB SQL.
 """

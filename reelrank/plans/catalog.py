@@ -39,7 +39,7 @@ def movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metadata_soup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those features as the one normalised text that metadata similarity is computed from."""
+    """Each movie's features as the one normalised text that metadata similarity is computed from."""
     return catalog.soups(Inputs(spark, data_dir).corpus_with_credits())
 
 

@@ -53,7 +53,7 @@ def approx_top_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_top_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A top ten for each genre, judged against that genre's own mean and threshold."""
+    """A top ten for each genre, scored against that genre's own mean and threshold."""
     movies = by_genre(Inputs(spark, data_dir).corpus())
     votes = materialize(movies.select("genre", "item_id", "title", "vote_count", "vote_average"))
     return charts.top_chart(votes, ["genre"]).select("genre", "rank", "item_id", "title", "vote_count", "score")

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.operators.als import FactorModel, train_als
 from reelrank.operators.catalog import credited, join_credits, requested_movies
 from reelrank.operators.joins import spread
-from reelrank.operators.ratings import finite_ratings
+from reelrank.operators.ratings import finite_ratings, supported_movies
 from reelrank.operators.similarity import ContentIndex, metadata_index, plot_index
+from reelrank.sources.models import stored_model
 from reelrank.sources.tables import read_table
 
 
@@ -53,8 +55,20 @@ class Inputs:
         files = self.table("metadata_files")
         return spread(files.where(files["kind"] == kind), "file_name")
 
+    def model(self, model_dir: str | None = None) -> FactorModel:
+        """The rating model of the established log. Given a folder, it is fitted once and then reused from there."""
+        if model_dir is None:
+            return train_als(self.ratings())
+        return stored_model(self.spark, model_dir, self.model)
+
+    def candidates(self) -> DataFrame:
+        """The listed movies that have enough established ratings to be recommended."""
+        return supported_movies(self.ratings(), self.table("movies"))
+
     def plot_index(self) -> ContentIndex:
+        """The corpus, indexed by plot."""
         return plot_index(self.corpus(), self.table("stop_words"))
 
     def metadata_index(self) -> ContentIndex:
+        """The corpus, indexed by keywords, cast, director and genres."""
         return metadata_index(self.corpus_with_credits(), self.table("stop_words"))

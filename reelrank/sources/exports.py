@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.fields import ANY_DECIMAL, csv_fields, csv_records, first_problem, integer, number
 from reelrank.functions.numbers import finite_or_null
-from reelrank.functions.paths import path_segment
+from reelrank.functions.paths import segment, segment_name
 from reelrank.sources.filesystem import SharedPath
 from reelrank.sources.tables import empty_table
 
@@ -32,7 +32,8 @@ def read_files(spark: SparkSession, export: str, kind: str) -> DataFrame:
     if not pattern.matches_anything():
         return empty_table(spark, "file_name string, body string")
     files = spark.read.text(str(pattern), wholetext=True, recursiveFileLookup=True)
-    name = path_segment(F.col("_metadata.file_path"), rf"[/=]{kind}/([^/]+=[^/]+(?=/[^/]+$)|[^/]+$)")
+    own, parent = (segment(F.col("_metadata.file_path"), levels_up) for levels_up in (0, 1))
+    name = segment_name(F.when(parent.startswith("file_name="), parent).otherwise(own))
     return files.select(name.alias("file_name"), F.col("value").alias("body"))
 
 

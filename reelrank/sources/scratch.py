@@ -36,13 +36,13 @@ class _OwnFolder(SharedPath):
 
 
 _lock = threading.Lock()
-_application_folders: dict[tuple[str, str], _OwnFolder] = {}
+_application_folders: dict[tuple[str, str | None], _OwnFolder] = {}
 _scope: ContextVar[_OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that the session names. Only a one-machine session may go without."""
-    named = spark.conf.get(CHECKPOINT_SETTING, None)
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
     if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
@@ -52,10 +52,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def _application_folder(spark: SparkSession) -> _OwnFolder:
     context = spark.sparkContext
-    key = (context.applicationId, shared_folder(spark))
+    key = (context.applicationId, spark.conf.get(CHECKPOINT_SETTING, None))
     with _lock:
         if key not in _application_folders:
-            folder = _application_folders[key] = _OwnFolder(spark, key[1])
+            folder = _application_folders[key] = _OwnFolder(spark, shared_folder(spark))
             folder.remove_at_exit()
             if context.getCheckpointDir() is None:
                 context.setCheckpointDir(str(folder))

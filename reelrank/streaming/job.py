@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.sources.scratch import materialize, scratch_scope
@@ -21,6 +22,16 @@ def stream_table(spark: SparkSession, inbox: str, name: str, **options) -> DataF
     return spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **options).parquet(inbox)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch where it first occurs. Needs the ``update`` output mode.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task, whereas an aggregation reduces
+    them first. A batch has a single timestamp, which it keeps when it is replayed.
+    """
+    sightings = stream.withColumn("seen", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg((F.min("seen") == F.max("seen")).alias("is_new")).where("is_new").drop("is_new")
+
+
 class StreamJob(ABC):
     """A stream's way into stored tables, all kept in one folder together with its checkpoint.
 
@@ -28,7 +39,6 @@ class StreamJob(ABC):
     under that id, so whatever was published before the stop is not written twice.
     """
 
-    output_mode = "append"
     keeps_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -48,7 +58,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. The trigger is Spark's, such as ``processingTime="1 minute"``."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._handle)
         with _state_on_disk(self.spark):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 

@@ -6,6 +6,7 @@ import pytest
 
 from reelrank import cli
 from reelrank.plans.full_runs import run_collaborative, run_content
+from reelrank.plans.training import fold_in_new_users
 from reelrank.sources.models import load_model
 from tests.brute_force import Factors
 from tests.support import assert_rows, files_in, finite_rows, stop_before_publishing, write_files, write_tables
@@ -66,6 +67,13 @@ def test_the_command_line_stores_a_jobs_result(spark, sample_dir, tmp_path, caps
     assert spark.read.parquet(f"{tmp_path}/out").count() == 6
 
 
+def test_jobs_share_a_model_folder(spark, odd_dir, tmp_path):
+    cli.main(["run", "train_als_factors", "--data", odd_dir, "--model", f"{tmp_path}/model"])
+    no_ratings = write_tables(tmp_path / "tables", new_ratings=[(900, 7, 4.0, None, 1)])
+    newcomers = fold_in_new_users(spark, no_ratings, f"{tmp_path}/model").where("side = 'user'")
+    assert_rows(newcomers.select("id", "n_ratings"), [(900, 1)])
+
+
 def test_the_command_line_finds_similar_titles(spark, odd_dir, capsys):
     cli.main(["similar", "--data", odd_dir, "Movie 3"])
     assert "Movie 4" in capsys.readouterr().out

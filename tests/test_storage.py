@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -32,12 +33,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     with scratch.scratch_scope(spark):
         passing = _location(scratch.materialize(spark.range(3)))
         assert passing.exists()
-    assert lasting.is_relative_to(scratch.shared_folder(spark).removeprefix("file://"))
+    assert lasting.is_relative_to(spark.conf.get(scratch.CHECKPOINT_SETTING, None) or tempfile.gettempdir())
     assert lasting.exists() and not passing.exists()
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
 
