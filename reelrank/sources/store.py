@@ -82,7 +82,7 @@ class MergedTable:
     untouched keys pass straight through, and now and then that result becomes the next snapshot.
 
     ``combine`` reduces rows of this table's schema to the current rows of each ``key``. It must give
-    the same result however the rows are grouped into calls.
+    the same result however the rows are grouped into calls. Without one, batches are simply appended.
     """
 
     def __init__(
@@ -90,8 +90,8 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
+        key: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark, self.schema, self.key, self.combine = spark, schema, list(key), combine
         self.changes = BatchTable(spark, f"{path}/changes", schema)
@@ -127,10 +127,10 @@ class MergedTable:
         snapshot, pending = self._state(batches)
         changes = narrowed(self.changes.read(pending))
         if snapshot is None:
-            return self.combine(changes)
+            return self.combine(changes) if self.combine else changes
         base = narrowed(self._read_snapshot(snapshot))
-        if not pending:
-            return base
+        if not pending or not self.combine:
+            return base.unionByName(changes)
         touched = lookup(base, changes, self.key, "left_semi").unionByName(changes)
         return lookup(base, changes, self.key, "left_anti").unionByName(self.combine(touched))
 

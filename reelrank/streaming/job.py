@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,8 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.sources.scratch import materialize, scratch_scope
 from reelrank.sources.tables import SCHEMAS
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = threading.Lock()
 
 
 def stream_table(spark: SparkSession, inbox: str, name: str, **options) -> DataFrame:
@@ -56,15 +64,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables hold now."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume. The trigger is Spark's, such as ``processingTime="1 minute"``."""
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume. The trigger is Spark's, such as ``processingTime="1 minute"``.
+
+        The first start fixes the number of state ``partitions``, by default the session's shuffle partitions.
+        """
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._handle)
-        with _state_on_disk(self.spark):
+        with _start_settings(self.spark, partitions):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, and stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, partitions, availableNow=True).awaitTermination()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
@@ -73,13 +84,20 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session chooses a state store, start with RocksDB: state without a watermark outgrows the heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+def _start_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Apply settings just while a query starts. It copies them then, so the session can have its own back."""
+    with _starting:
+        settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
