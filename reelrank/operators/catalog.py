@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.metadata import director, metadata_soup, names, parse_entries, top_names
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import fits_broadcast, lookup
+from reelrank.sources.scratch import materialize
 
 LIST_COLUMNS = {"cast": "cast_json", "crew": "crew_json", "keywords": "keywords_json", "genres": "genres_json"}
 
@@ -31,6 +32,14 @@ def attach_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup(rows, movies.select("item_id", "title"), "item_id")
 
 
+def titled_neighbors(neighbors: DataFrame, movies: DataFrame) -> DataFrame:
+    """Neighbour lists with each neighbour's title."""
+    if not fits_broadcast(movies.select("item_id", "title")):
+        # A salted join reads the lists twice, and the search behind them shouldn't run twice.
+        neighbors = materialize(neighbors)
+    return attach_titles(neighbors, movies).select("query_id", "rank", "item_id", "title", "similarity")
+
+
 def requested_movies(movies: DataFrame, requests: DataFrame) -> DataFrame:
     """The movies, as ``query_id`` and ``title``, whose title some request spells exactly."""
     titled = movies.select(F.col("item_id").alias("query_id"), "title").dropna()
@@ -69,8 +78,9 @@ def by_genre(movies: DataFrame) -> DataFrame:
 
 def features(movies: DataFrame, fail_fast: bool = False) -> DataFrame:
     """Each movie's director and its leading cast, keywords and genres."""
-    entries = {name: parse_entries(F.col(column), fail_fast) for name, column in LIST_COLUMNS.items()}
-    return movies.select(
+    lists = F.transform(F.array(*LIST_COLUMNS.values()), lambda cell: parse_entries(cell, fail_fast))
+    entries = {name: F.col("lists")[place] for place, name in enumerate(LIST_COLUMNS)}
+    return movies.withColumn("lists", lists).select(
         "item_id",
         "title",
         top_names(entries["cast"]).alias("cast_names"),

@@ -10,14 +10,7 @@ from reelrank.operators.baselines import compare_mean_predictors, fit_biases
 from reelrank.operators.evaluation import RankingTest
 from reelrank.operators.joins import union_all
 from reelrank.operators.ranking import best_first, with_positions
-from reelrank.operators.ratings import (
-    HOLDOUT_SPLIT,
-    TUNING_SPLIT,
-    append_ratings,
-    is_supported,
-    item_stats,
-    supported_movies,
-)
+from reelrank.operators.ratings import HOLDOUT_SPLIT, TUNING_SPLIT, append_ratings, is_supported, item_stats
 from reelrank.operators.recommend import LIST_LENGTH
 from reelrank.operators.unseen import first_unseen
 from reelrank.plans.inputs import Inputs
@@ -37,7 +30,7 @@ def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the 25 best-rated, well-supported movies that they haven't rated."""
     inputs = Inputs(spark, data_dir)
-    ranking = with_positions(supported_movies(inputs.ratings(), inputs.table("movies")), best_first("mean_rating"))
+    ranking = with_positions(inputs.candidates(), best_first("mean_rating"))
     rated = append_ratings(inputs.ratings(), inputs.new_ratings())
     lists = first_unseen(rated.select("user_id").distinct(), ranking, rated, LIST_LENGTH)
     return lists.select("user_id", "rank", "item_id", "title", "mean_rating", "n_ratings")

@@ -25,7 +25,7 @@ def catalog_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies behind each requested title, which shows the unknown and the ambiguous ones."""
     inputs = Inputs(spark, data_dir)
-    return catalog.resolve_titles(inputs.table("title_requests").select("request_id", "title"), inputs.corpus())
+    return catalog.resolve_titles(inputs.table("title_requests").select("request_id", "title"), inputs.corpus)
 
 
 def metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:

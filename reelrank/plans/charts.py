@@ -15,18 +15,18 @@ from reelrank.sources.scratch import materialize
 
 def top_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best movies by vote-weighted rating, out of the most-voted tenth."""
-    chart = charts.top_chart(Inputs(spark, data_dir).corpus())
+    chart = charts.top_chart(Inputs(spark, data_dir).corpus)
     return chart.select("rank", "item_id", "title", "vote_count", "vote_average", "score")
 
 
 def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six most popular movies."""
-    return charts.trending(Inputs(spark, data_dir).corpus()).select("rank", "item_id", "title", "popularity")
+    return charts.trending(Inputs(spark, data_dir).corpus).select("rank", "item_id", "title", "popularity")
 
 
 def chart_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart's mean vote and vote threshold, and how many of the movies qualify."""
-    movies = Inputs(spark, data_dir).corpus()
+    movies = Inputs(spark, data_dir).corpus
     mean_vote, min_votes = (F.lit(value).cast("double") for value in charts.thresholds(movies).first())
     return movies.agg(
         F.count("*").alias("n_movies"),
@@ -38,7 +38,7 @@ def chart_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chart: every qualified movie with its score and rank."""
-    movies = Inputs(spark, data_dir).corpus()
+    movies = Inputs(spark, data_dir).corpus
     scored = charts.qualified_movies(movies, charts.thresholds(movies))
     ranking = with_positions(scored.select("item_id", "title", "vote_count", "score"), best_first("score"))
     return ranking.withColumnRenamed("position", "rank")
@@ -46,7 +46,7 @@ def weighted_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten under a vote threshold taken from a sketch, which is reported as ``min_votes``."""
-    movies = Inputs(spark, data_dir).corpus()
+    movies = Inputs(spark, data_dir).corpus
     scored = charts.qualified_movies(movies, charts.approximate_thresholds(movies))
     chart = top_k(scored, best_first("score"), charts.CHART_LENGTH)
     return chart.select("rank", "item_id", "title", "vote_count", "score", "min_votes")
@@ -54,7 +54,7 @@ def approx_top_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_top_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A top ten for each genre, scored against that genre's own mean and threshold."""
-    movies = by_genre(Inputs(spark, data_dir).corpus())
+    movies = by_genre(Inputs(spark, data_dir).corpus)
     votes = materialize(movies.select("genre", "item_id", "title", "vote_count", "vote_average"))
     return charts.top_chart(votes, ["genre"]).select("genre", "rank", "item_id", "title", "vote_count", "score")
 
@@ -62,8 +62,8 @@ def genre_top_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_top_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten by our own users, whose latest rating of a movie is their one vote for it."""
     inputs = Inputs(spark, data_dir)
-    votes = attach_titles(charts.count_votes(latest_per_pair(inputs.ratings())), inputs.table("movies"))
-    chart = charts.top_chart(materialize(votes))
+    votes = charts.count_votes(latest_per_pair(inputs.ratings()))
+    chart = charts.top_chart(materialize(votes.join(inputs.table("movies").drop("genres"), "item_id")))
     return chart.select("rank", "item_id", "title", "vote_count", "vote_average", "score")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.concurrency import concurrently
-from reelrank.operators.catalog import attach_titles, requested_movies
+from reelrank.operators.catalog import requested_movies, titled_neighbors
 from reelrank.operators.joins import lookup
 from reelrank.operators.ratings import append_ratings, liked_pairs
 from reelrank.operators.similarity import PlotModel, blend
@@ -20,29 +20,24 @@ from reelrank.sources.store import stored_table
 from reelrank.sources.tables import small_table
 
 
-def titled(neighbors: DataFrame, movies: DataFrame) -> DataFrame:
-    """Neighbour lists with each neighbour's title."""
-    return attach_titles(neighbors, movies).select("query_id", "rank", "item_id", "title", "similarity")
-
-
 def similar_to_titles(spark: SparkSession, data_dir: str, titles: Sequence[str], by: str = "overview") -> DataFrame:
     """The ten movies most like each movie with one of the given titles, by ``overview`` or ``metadata``."""
     inputs = Inputs(spark, data_dir)
     index = {"overview": inputs.plot_index, "metadata": inputs.metadata_index}[by]()
-    wanted = requested_movies(inputs.corpus(), small_table(spark, zip(titles), "title string"))
-    return titled(index.neighbors(wanted), inputs.table("movie_catalog")).orderBy("query_id", "rank")
+    wanted = requested_movies(inputs.corpus, small_table(spark, zip(titles), "title string"))
+    return titled_neighbors(index.neighbors(wanted), inputs.table("movie_catalog")).orderBy("query_id", "rank")
 
 
 def similar_by_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested title, the ten movies with the most similar plot."""
     inputs = Inputs(spark, data_dir)
-    return titled(inputs.plot_index().neighbors(inputs.requested()), inputs.table("movie_catalog"))
+    return titled_neighbors(inputs.plot_index().neighbors(inputs.requested()), inputs.table("movie_catalog"))
 
 
 def similar_by_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested title, the ten movies that share most of its keywords, cast, director and genres."""
     inputs = Inputs(spark, data_dir)
-    return titled(inputs.metadata_index().neighbors(inputs.requested()), inputs.table("movie_catalog"))
+    return titled_neighbors(inputs.metadata_index().neighbors(inputs.requested()), inputs.table("movie_catalog"))
 
 
 def blended_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +100,4 @@ def neighbors_for_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     exported = last_delivered(parse_catalog(inputs.export_files("catalog")), "item_id")
     newcomers = exported.join(inputs.table("movie_catalog").select("item_id"), "item_id", "left_anti")
-    return PlotModel(inputs.corpus(), inputs.table("stop_words")).neighbors_of_newcomers(newcomers)
+    return PlotModel(inputs.corpus, inputs.table("stop_words")).neighbors_of_newcomers(newcomers)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,7 @@ class Inputs:
         """The finite ratings that were delivered after it."""
         return finite_ratings(self.table("new_ratings"))
 
+    @cached_property
     def corpus(self) -> DataFrame:
         """The movies of the content jobs: the catalog rows that have credits."""
         return credited(self.table("movie_catalog"), self.table("movie_credits"))
@@ -44,7 +46,7 @@ class Inputs:
 
     def requested(self) -> DataFrame:
         """The corpus movies, as ``query_id``, whose title was asked for."""
-        return requested_movies(self.corpus(), self.table("title_requests"))
+        return requested_movies(self.corpus, self.table("title_requests"))
 
     def rating_requests(self) -> DataFrame:
         """The requests for a predicted rating, without their retries."""
@@ -67,7 +69,7 @@ class Inputs:
 
     def plot_index(self) -> ContentIndex:
         """The corpus, indexed by plot."""
-        return plot_index(self.corpus(), self.table("stop_words"))
+        return plot_index(self.corpus, self.table("stop_words"))
 
     def metadata_index(self) -> ContentIndex:
         """The corpus, indexed by keywords, cast, director and genres."""

@@ -14,14 +14,14 @@ from reelrank.plans.inputs import Inputs
 def overview_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term of the plot descriptions, with its frequencies and inverse document frequency."""
     inputs = Inputs(spark, data_dir)
-    movies = inputs.corpus()
+    movies = inputs.corpus
     return terms.vocabulary(terms.term_counts(movies, "overview", inputs.table("stop_words")), movies)
 
 
 def overview_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plot description as a TF-IDF vector of unit length, one row per term."""
     inputs = Inputs(spark, data_dir)
-    return PlotModel(inputs.corpus(), inputs.table("stop_words")).vectors().withColumnRenamed("id", "item_id")
+    return PlotModel(inputs.corpus, inputs.table("stop_words")).vectors().withColumnRenamed("id", "item_id")
 
 
 def metadata_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def metadata_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_matrix_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the plot matrix and of the metadata matrix."""
     inputs = Inputs(spark, data_dir)
-    movies, stop_words = inputs.corpus(), inputs.table("stop_words")
+    movies, stop_words = inputs.corpus, inputs.table("stop_words")
     matrices = {
         "overview": terms.term_counts(movies, "overview", stop_words),
         "metadata": metadata_counts(inputs.corpus_with_credits(), stop_words),

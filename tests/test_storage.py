@@ -57,6 +57,14 @@ def test_compaction_neither_loses_nor_repeats_a_batch(spark, tmp_path, monkeypat
     assert_rows(table.read(small_table(spark, [(0,), (3,)], "key int")), [(0, 3), (3, 10)])
 
 
+def test_a_table_without_a_combine_keeps_every_row(spark, tmp_path):
+    table = store.MergedTable(spark, str(tmp_path), "id bigint")
+    table.merge("a", spark.range(2))
+    table.compact()
+    table.merge("b", spark.range(1))
+    assert_rows(table.read(), [(0,), (0,), (1,)])
+
+
 @pytest.mark.parametrize(
     ("name", "stop_at"),
     [
