@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.fields import ANY_DECIMAL, csv_fields, csv_records, first_problem, integer, number
 from reelrank.functions.numbers import finite_or_null
-from reelrank.functions.paths import segment, segment_name
-from reelrank.sources.filesystem import SharedPath
-from reelrank.sources.tables import empty_table
+from reelrank.functions.paths import is_named, segment, segment_name
 
 CATALOG_COLUMNS = [
     "item_id", "title", "overview", "vote_count", "vote_average", "popularity", "keywords_json", "genres_json"
@@ -28,13 +26,11 @@ CREDITS_COLUMNS = ["item_id", "credit_title", "cast_json", "crew_json"]
 
 def read_files(spark: SparkSession, export: str, kind: str) -> DataFrame:
     """One row of ``file_name`` and ``body`` per file of the kind, ``catalog`` or ``credits``."""
-    pattern = SharedPath(spark, export).require() / f"{{{kind},*={kind}}}"
-    if not pattern.matches_anything():
-        return empty_table(spark, "file_name string, body string")
-    files = spark.read.text(str(pattern), wholetext=True, recursiveFileLookup=True)
-    own, parent = (segment(F.col("_metadata.file_path"), levels_up) for levels_up in (0, 1))
-    name = segment_name(F.when(parent.startswith("file_name="), parent).otherwise(own))
-    return files.select(name.alias("file_name"), F.col("value").alias("body"))
+    is_part = segment(1).startswith("file_name=")
+    files = spark.read.text(export, wholetext=True, recursiveFileLookup=True)
+    wanted = files.where(is_named(F.when(is_part, segment(2)).otherwise(segment(1)), kind))
+    name = segment_name(F.when(is_part, segment(1)).otherwise(segment(0)))
+    return wanted.select(name.alias("file_name"), F.col("value").alias("body"))
 
 
 def parse_catalog(files: DataFrame) -> DataFrame:

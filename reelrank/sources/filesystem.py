@@ -29,12 +29,6 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def require(self) -> SharedPath:
-        """This path, provided that it exists."""
-        if not self.exists():
-            raise FileNotFoundError(self._text)
-        return self
-
     def names(self, prefix: str) -> list[str]:
         """The sorted names in this folder that start with the prefix; none if it doesn't exist."""
         if not self.exists():
@@ -42,10 +36,6 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
-    def matches_anything(self) -> bool:
-        """Whether this path, taken as a glob pattern, finds a file or folder."""
-        return bool(self._system.globStatus(self._path))
-
     def size(self) -> int:
         """The bytes in all files below this path."""
         return self._system.getContentSummary(self._path).getLength()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from reelrank.sources import ingest
 from tests.support import assert_rows, files_in, settings, stop_before_publishing, write_files
@@ -22,6 +23,7 @@ def test_ratings_csv(spark, tmp_path):
         "drop 1+%/ratings.csv": "\r\n".join(lines),
         "b/ratings.csv": "7,7,7\n8,8,8\n7,7,7\n",
         "b/other.csv": "1,1,1\n2,2,2",
+        "b/never_opened.gz": "not compressed, so reading it would fail",
     }
     loaded = ingest.load_ratings_csv(spark, write_files(tmp_path / "in", files), f"{tmp_path}/out")
     assert_rows(loaded, [("drop 1+%", 1, 2, 3.5), *[("drop 1+%", -4, 5, 10.0)] * 2, ("b", 8, 8, 8.0)])
@@ -63,6 +65,7 @@ def test_catalog_columns_go_by_each_files_header(spark, tmp_path):
         ),
         "catalog/b.csv": "id,genres,vote_average,other\n3,[,NaN,z\nx,,,\n3, ,7,",
         "catalog/c.csv": "id,title\n",
+        "credits/never_opened.gz": "not compressed, so reading it would fail",
         "catalog/d.csv": "title\nNo id\n",
     }
     loaded = ingest.load_catalog_csv(spark, write_files(tmp_path / "in", files), f"{tmp_path}/out")
@@ -93,5 +96,5 @@ def test_a_stopped_load_shows_nothing_and_a_finished_one_is_left_alone(spark, tm
 
 def test_a_release_may_lack_a_kind_of_file_but_must_exist(spark, tmp_path):
     assert ingest.load_movies_csv(spark, str(tmp_path), f"{tmp_path}/out").isEmpty()
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         ingest.load_movies_csv(spark, f"{tmp_path}/missing", f"{tmp_path}/other")
