@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.sources.scratch import materialize
 
 BYTES_PER_TASK = 16 * 2**20
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 HOT_KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS_PER_LANE = 20
 
@@ -49,6 +50,12 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *key)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table that is too small for its scan to occupy every core. A larger one is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows, *rows.columns) if input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables with the same columns, keeping repeats."""
     return reduce(lambda top, bottom: top.unionByName(bottom), tables)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import hash_bucket, is_finite
 from reelrank.functions.text import pipe_separated
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import lookup, on_all_cores
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import small_table
 
@@ -45,7 +45,7 @@ class Split:
 
     def labelled(self, ratings: DataFrame) -> DataFrame:
         """The ratings with their ``set``, stored so that all later passes share one pass of hashing."""
-        return materialize(ratings.select(*RATING_COLUMNS, self.label().alias("set")))
+        return materialize(on_all_cores(ratings.select(*RATING_COLUMNS)).withColumn("set", self.label()))
 
     def apply(self, ratings: DataFrame) -> dict[str, DataFrame]:
         """The sets by name."""

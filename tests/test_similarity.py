@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import math
 import random
+from functools import partial
 
 import pytest
 
 from reelrank.operators import terms
 from reelrank.operators.components import connected_components
+from reelrank.operators.search import sparse
 from reelrank.operators.similarity import ContentIndex, PlotModel, plot_index
 from reelrank.plans import content, content_sql, vectors_sql
+from reelrank.sources.indexes import NeighborTable
 from reelrank.sources.tables import small_table
 from tests.brute_force import random_sparse_vectors, ranked
 from tests.support import assert_rows, rows_of, run_sql
@@ -65,6 +68,14 @@ def test_thousands_of_copies_get_the_lowest_twins_and_one_group(spark, stop_word
     assert_rows(index.groups(), [(key, key, 1) if key % 3 else (key, 0, 3000) for key in range(9000)])
 
 
+def test_a_crowd_of_near_copies_is_one_group_without_all_its_pairs(spark, stop_words):
+    story = " ".join(f"word{number}" for number in range(60))
+    plots = [(key, f"{story} twist{key}" if key % 3 == 0 else f"plot{key}") for key in range(3000)]
+    index = plot_index(_movies(spark, plots), stop_words)
+    assert sparse.links_above(index.vectors, 0.5).count() < 1000 * spark.sparkContext.defaultParallelism
+    assert_rows(index.groups(), [(key, key, 1) if key % 3 else (key, 0, 1000) for key in range(3000)])
+
+
 def test_components_follow_long_chains(spark):
     chain = random.Random(0).sample(range(100, 200), 100)
     links = [*zip(chain, chain[1:]), (5, 3), (3, 5), (9, 5), (9, 3), (7, 7)]
@@ -88,6 +99,15 @@ def test_refresh_equals_a_rebuild(spark):
     assert_rows(new.refresh(old.neighbors(k=3), old, k=3), rows_of(new.neighbors(k=3)))
 
 
+def test_a_neighbor_table_builds_on_its_newest_version_and_ignores_a_replay(spark, stop_words, tmp_path):
+    table = NeighborTable(spark, str(tmp_path))
+    states = {"first": PLOTS, "export-1": PLOTS[1:], "export-2": [*PLOTS[1:], (0, "opera drama")]}
+    indexes = {name: partial(plot_index, _movies(spark, plots), stop_words) for name, plots in states.items()}
+    for name in [*states, "export-1"]:
+        table.update(name, indexes[name])
+    assert_rows(table.read(), rows_of(indexes["export-2"]().neighbors()))
+
+
 @pytest.mark.parametrize(
     ("job", "exact_sql", "vectors"),
     [
