@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import lookup
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")))
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        superseded = edges, materialize(_large_star(edges))
+        edges = materialize(_small_star(superseded[1]))
+        release(*superseded)
     return edges
 
 

@@ -38,6 +38,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def is_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from a stored table, so that storing them again would gain nothing."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a large shuffle should feed."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -80,8 +88,8 @@ def lookup(
     if only_keys:
         details = details.select(*key)
     small = fits_broadcast(details)
-    if not small:
-        # Estimates run high after filters and aggregations, so measure before giving up.
+    if not small and (only_keys or not is_scan(details)):
+        # Estimates run high after joins and aggregations, so measure before giving up.
         details = materialize(details.distinct() if only_keys else details)
         small = fits_broadcast(details)
     joined = facts.join(F.broadcast(details), key, how) if small else salted_join(facts, details, key, how, like)

@@ -10,9 +10,10 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,20 +25,21 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 class _OwnFolder(SharedPath):
     """A folder with a fresh, random name: the only kind of path that this library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: object):
-        super().__init__(spark, f"{parent}/reelrank-{uuid.uuid4().hex}")
-        self.create_folder()
+    def __init__(self, spark: SparkSession, parent: object, label: str = "reelrank"):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        self.create_folder()
         self._system.deleteOnExit(self._path)
 
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str | None], _OwnFolder] = {}
 _scope: ContextVar[_OwnFolder | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, _OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,17 +64,29 @@ def _application_folder(spark: SparkSession) -> _OwnFolder:
         return _application_folders[key]
 
 
+def _new_folder(spark: SparkSession, label: str) -> _OwnFolder:
+    return _OwnFolder(spark, _scope.get() or _application_folder(spark), label)
+
+
 def new_path(spark: SparkSession, label: str = "table") -> str:
     """An unused path in the shared scratch space."""
-    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return str(_new_folder(spark, label))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a DataFrame once into a scratch table, and return that table."""
-    path = new_path(rows.sparkSession)
+    folder = _new_folder(rows.sparkSession, "table")
     # Dictionaries slow the write by a third, and would make a table look smaller than it is in memory.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(str(folder))
+    table = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
 
 
 @contextmanager
