@@ -70,6 +70,11 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return lowest.astype(np.int32)
 
 
+def substrings(text: bytes, width: int) -> np.ndarray:
+    """A view of every run of ``width`` bytes, by its start."""
+    return np.ndarray(len(text) - width + 1, f"S{width}", text, strides=(1,))
+
+
 def slices_of_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut consecutive items into slices that exceed the limit by less than one item."""
     starts, sizes = runs(offsets_of(weights)[:-1] // limit)

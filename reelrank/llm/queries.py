@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import embeddings, pieces, secrets, token_counts, urls
+from reelrank.llm import embeddings, jaccard, paragraphs, pieces, secrets, substrings, token_counts, urls
 from reelrank.llm.tables import read_corpus_table, tokenizer_file
 from reelrank.operators.joins import lookup
 
@@ -24,6 +24,35 @@ PIECE_MODEL = "piece_bpe_32k.model"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that links of 85% similarity on four-word shingles connect."""
+    return jaccard.NgramJoin(read_corpus_table(spark, data_dir, "documents"), width=4, percent=85).groups()
+
+
+def paragraph_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what every document loses when only the first copy of each paragraph stays."""
+    return paragraphs.dedup_paragraphs(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_repeated",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        "kept_in",
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def substring_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what every document loses when all repeated strings of 200 bytes go."""
+    return substrings.dedup_substrings(read_corpus_table(spark, data_dir, "documents"), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the list or else by rules mined from the labelled pages."""
     pages = read_corpus_table(spark, data_dir, "pages")

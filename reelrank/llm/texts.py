@@ -66,11 +66,17 @@ class Hashes(NamedTuple):
 
 
 class Words(NamedTuple):
-    """The words of a block of texts, with their byte ranges in the texts laid end to end."""
+    """The words of a block of texts, with their byte ranges in the ``folded`` texts laid end to end."""
 
     hashes: Hashes
     starts: np.ndarray
     ends: np.ndarray
+    folded: bytes
+
+    def stems(self, n_bytes: int) -> np.ndarray:
+        """A hash of each word's first bytes, up to eight, that differs from the hashes of whole words."""
+        kept = _FIRST_BYTES[np.minimum(self.ends - self.starts, n_bytes)]
+        return mix(mix(eight_bytes(self.folded)[self.starts] & kept) + np.uint64(n_bytes))
 
 
 def running_sum(hashes: np.ndarray) -> np.ndarray:
@@ -141,9 +147,9 @@ def spaced_words(texts: pa.Array) -> Words:
     return _words(texts, _FOLD_SPACES)
 
 
-def plain_words(texts: pa.Array) -> Hashes:
+def plain_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space and punctuation, lower-cased in any script."""
-    return _words(pc.utf8_lower(texts), _FOLD_SIGNS).hashes
+    return _words(pc.utf8_lower(texts), _FOLD_SIGNS)
 
 
 def _words(texts: pa.Array, folding: bytes) -> Words:
@@ -155,7 +161,7 @@ def _words(texts: pa.Array, folding: bytes) -> Words:
     joined[offsets] = False
     starts, ends = np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
     hashes = Hashes(hash_ranges(folded, starts, ends - starts), np.diff(np.searchsorted(starts, offsets)))
-    return Words(hashes, starts, ends)
+    return Words(hashes, starts, ends, folded)
 
 
 def hash_ranges(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
