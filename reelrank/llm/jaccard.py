@@ -61,9 +61,9 @@ class NgramJoin:
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The same columns, for only the lowest ``doc_id`` of each group of near copies."""
-    copies = store(NgramJoin(docs, width, percent).groups().where("doc_id != component_id").select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").to(docs.schema)
+    """The same columns, and one row for the lowest ``doc_id`` of each group of near copies."""
+    firsts = store(NgramJoin(docs, width, percent).groups().where("doc_id = component_id").select("doc_id"))
+    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:

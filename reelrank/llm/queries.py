@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import embeddings, jaccard, paragraphs, pieces, secrets, substrings, token_counts, urls
+from reelrank.llm import (
+    decontamination,
+    embeddings,
+    jaccard,
+    paragraphs,
+    pieces,
+    secrets,
+    substrings,
+    token_counts,
+    toxicity,
+    urls,
+)
 from reelrank.llm.tables import read_corpus_table, tokenizer_file
 from reelrank.operators.joins import lookup
 
@@ -53,6 +64,32 @@ def substring_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document which benchmark items it holds, copied or reworded."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contamination(docs, benchmark)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, with a model that has never seen the held-out fifth."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, labels))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Fit outside the held-out fifth. Clean labels only serve to estimate the share of toxic documents."""
+    training = docs.where(~is_held_out())
+    reviewed = labels.select("doc_id", "toxic").distinct().join(training, "doc_id", "left_semi")
+    prior = reviewed.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    return toxicity.fit_toxicity(training, reviewed.where("toxic = 1"), prior)
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth that is kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the list or else by rules mined from the labelled pages."""
     pages = read_corpus_table(spark, data_dir, "pages")
