@@ -1,12 +1,14 @@
-"""Near-best search whose cost per query doesn't grow with the corpus.
+"""Near-best search that does only as much work as an accuracy target needs.
 
-Only the choice of matches is approximate: every score that is returned is the true one.
+A search starts narrow and is widened until it meets the target. That is measured on a fixed number of randomly
+chosen queries, whose exact lists are computed once, and the loss must stay within the target by two standard
+errors. Only the choice of matches is approximate: every score that is returned is the true one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations
+from collections.abc import Callable, Iterator
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -16,39 +18,80 @@ from pyspark.sql import functions as F
 from reelrank.operators.joins import lookup, spread
 from reelrank.operators.ranking import best_first, top_k
 from reelrank.operators.search import dense, kernels, sparse
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, release
 from reelrank.sources.tables import empty_table
 
-CHAMPIONS_PER_KEY = 64
-COMBINED_TERMS = 3
+ACCURACY = 0.96
+PROBES = 500
+WIDENING = 4
 
+# Where the searches start. Combined terms make a narrow search better, and any loss is made up by widening.
+FIRST_CHAMPIONS = 64
+COMBINED_TERMS = 3
+FIRST_SHORTLIST = 160
 DELEGATES = 512
-SHORTLIST_LENGTH = 160
+# Shortlists reach every task, so beyond this many entries in all the exact search takes over.
+MAX_SHORTLISTED = 2_000_000
 
 
-def text_neighbors(vectors: DataFrame, k: int, champions: int = CHAMPIONS_PER_KEY) -> DataFrame:
+def text_neighbors(
+    vectors: DataFrame, k: int, accuracy: float = ACCURACY, champions: int = FIRST_CHAMPIONS
+) -> DataFrame:
     """Up to ``k`` near-best other texts for each text in a table of unit-length postings.
 
+    The lists hold the share ``accuracy`` of the exact lists' summed similarity, and of their matches above 0.5.
+
     Candidates come from champion lists: for each search key, the few texts in which it weighs most.
     A text's keys are its terms and the combinations of its commonest terms, because sharing several
     common terms, such as all genres, makes a strong match that no single term's list would show.
-    The ``2 * k`` most promising candidates are then scored on their whole vectors.
+    The most promising candidates are then scored on their whole vectors.
     """
     ranked_terms = F.sort_array(F.collect_list(F.struct("count", "term", "weight")), asc=False)
     texts = lookup(vectors, vectors.groupBy("term").count(), "term")
     texts = materialize(spread(texts, "id").groupBy("id").agg(ranked_terms.alias("terms")))
-
     keys = texts.select("id", F.inline(_search_keys(F.col("terms"))))
-    lists = materialize(top_k(keys, [F.desc("weight"), F.xxhash64("id", "term")], champions, ["term"]))
-    candidates = materialize(sparse.nearest(keys, lists, 2 * k, skip_self=True).select("query_id", "match_id"))
-
     weights = texts.select("id", F.map_from_arrays("terms.term", "terms.weight"))
-    pairs = lookup(candidates, weights.toDF("match_id", "theirs"), "match_id")
-    pairs = lookup(spread(pairs, "query_id"), weights.toDF("query_id", "ours"), "query_id", like=candidates)
-    products = F.map_zip_with("ours", "theirs", lambda _, ours, theirs: F.coalesce(ours * theirs, F.lit(0.0)))
-    score = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
-    scored = pairs.select("query_id", "match_id", score.alias("score"))
-    return top_k(scored, best_first("score", "match_id"), k, ["query_id"])
+
+    def search(width: int) -> DataFrame:
+        lists = materialize(top_k(keys, [F.desc("weight"), F.xxhash64("id", "term")], champions * width, ["term"]))
+        candidates = materialize(sparse.nearest(keys, lists, 2 * k * width, skip_self=True).select(*sparse.PAIR))
+        pairs = lookup(candidates, weights.toDF("match_id", "theirs"), "match_id")
+        pairs = lookup(spread(pairs, "query_id"), weights.toDF("query_id", "ours"), "query_id", like=candidates)
+        products = F.map_zip_with("ours", "theirs", lambda _, ours, theirs: F.coalesce(ours * theirs, F.lit(0.0)))
+        score = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
+        return top_k(pairs.select(*sparse.PAIR, score.alias("score")), best_first("score", "match_id"), k, ["query_id"])
+
+    probes = materialize(vectors.join(F.broadcast(_probes(texts.select("id"))), "id"))
+    exact = sparse.nearest(probes, vectors, k, skip_self=True)
+    return _widened(search, exact, accuracy, F.col("score"), (F.col("score") > 0.5 + kernels.TIE_MARGIN).cast("double"))
+
+
+def _probes(queries: DataFrame) -> DataFrame:
+    return queries.orderBy(F.xxhash64("id", F.lit("probe")), "id").limit(PROBES)
+
+
+def _widened(search: Callable[[int], DataFrame], exact: DataFrame, accuracy: float, *gains: Column) -> DataFrame:
+    """The first of ever wider searches whose lists keep enough of each of the ``exact`` lists' summed gains.
+
+    A gain is worked out from a row's ``score``, and the ``floor`` that is the last score of its exact list.
+    """
+    exact = materialize(exact)
+    floors = F.broadcast(exact.groupBy("query_id").agg(F.min("score").alias("floor")))
+
+    def per_probe(lists: DataFrame) -> np.ndarray:
+        sums = lists.join(floors, "query_id").groupBy("query_id").agg(*map(F.sum, gains))
+        return np.array(sorted(floors.drop("floor").join(sums, "query_id", "left").collect()), float)
+
+    best = per_probe(exact)
+    for step in count():
+        found = materialize(search(WIDENING**step))
+        if not len(best):
+            return found
+        lost = (best - np.nan_to_num(per_probe(found)))[:, 1:]
+        at_most = lost.mean(axis=0) + 2 * lost.std(axis=0) / np.sqrt(len(lost))
+        if (at_most <= (1 - accuracy) * best[:, 1:].mean(axis=0) + 1e-7).all():
+            return found
+        release(found)
 
 
 def _search_keys(terms: Column) -> Column:
@@ -72,15 +115,33 @@ def dense_nearest(
     corpus: DataFrame,
     k: int,
     excluded: DataFrame,
+    accuracy: float = ACCURACY,
     delegates: int = DELEGATES,
-    shortlist_length: int = SHORTLIST_LENGTH,
+    shortlist_length: int = FIRST_SHORTLIST,
 ) -> DataFrame:
     """Each query's ``k`` near-best matches among rows of ``id`` and ``vector``.
 
-    A fixed number of the queries act as delegates and get an exact shortlist. Every query then
-    scores just the shortlist of the delegate nearest in direction. A query whose exclusions leave
-    fewer than ``k`` of it is searched exactly, so no list comes out short.
+    The share ``accuracy`` of all entries is as good as those of the exact lists.
+
+    Some of the queries act as delegates and get an exact shortlist. Every query then scores just the
+    shortlist of the delegate nearest in direction. A query whose exclusions leave fewer than ``k`` of
+    it is searched exactly, so no list comes out short.
     """
+
+    def search(width: int) -> DataFrame:
+        if delegates * shortlist_length * width > MAX_SHORTLISTED:
+            return dense.nearest(queries, corpus, k, excluded)
+        return _from_shortlists(queries, corpus, k, excluded, delegates, shortlist_length * width)
+
+    probes = materialize(_probes(queries))
+    theirs = excluded.join(F.broadcast(probes.selectExpr("id AS query_id")), "query_id", "left_semi")
+    is_as_good = F.col("score") >= F.col("floor") - kernels.TIE_MARGIN
+    return _widened(search, dense.nearest(probes, corpus, k, theirs), accuracy, is_as_good.cast("double"))
+
+
+def _from_shortlists(
+    queries: DataFrame, corpus: DataFrame, k: int, excluded: DataFrame, delegates: int, shortlist_length: int
+) -> DataFrame:
     spark = queries.sparkSession
     chosen = materialize(queries.orderBy(F.xxhash64("id"), "id").limit(delegates))
     listed = dense.nearest(chosen, corpus, shortlist_length).toArrow()

@@ -1,4 +1,4 @@
-"""Numpy steps that score one tile of a similarity search inside a Spark task.
+"""Numpy steps that multiply one bounded block of dense vectors inside a Spark task.
 
 Spark decides which vectors meet in a tile and keeps tiles to a bounded size. These steps only
 do a tile's arithmetic, so that a task emits each query's best matches and never all its pairs.
@@ -10,7 +10,7 @@ key, ``query * corpus size + match``. A query's floor is a score that its list i
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,20 +32,15 @@ QUERIES_PER_STEP = 1024
 PRODUCTS_PER_STEP = 200_000
 MIN_SCAN_WIDTH = 128
 
-# A term is hot in a tile when this share of the corpus, and at least this many vectors, hold it.
-HOT_TERM_SHARE = 0.025
-HOT_TERM_MIN_HOLDERS = 512
-
 RANKED = pa.schema({"query_id": pa.int64(), "match_id": pa.int64(), "score": pa.float64(), "rank": pa.int32()})
 
 
 class Pairs(NamedTuple):
-    """Scored pairs as parallel arrays. ``shared`` counts the terms that both vectors hold."""
+    """Scored pairs as parallel arrays."""
 
     query: np.ndarray
     match: np.ndarray
     score: np.ndarray
-    shared: np.ndarray
 
     def take(self, rows: np.ndarray) -> Pairs:
         return Pairs(*(column[rows] for column in self))
@@ -67,15 +62,6 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - starts_of(lengths), lengths)
 
 
-def steps(work: np.ndarray, max_length: int) -> Iterator[tuple[int, int]]:
-    """Cut items into ranges ``(start, stop)`` of about one step's work each."""
-    done, start = np.cumsum(work), 0
-    while start < len(work):
-        stop = min(start + max_length, np.searchsorted(done, done[start] + PRODUCTS_PER_STEP))
-        yield start, stop
-        start = stop
-
-
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """``np.unique`` for numbers from 0, by a plain sort, which is faster."""
     values = np.sort(values)
@@ -97,17 +83,11 @@ def list_positions(lists: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.nda
     return row[found], at[found]
 
 
-def pair_keys(
-    query_ids: np.ndarray, match_ids: np.ndarray, owners: pa.Array, partners: pa.Array, add_self: bool = False
-) -> np.ndarray:
+def pair_keys(query_ids: np.ndarray, match_ids: np.ndarray, owners: pa.Array, partners: pa.Array) -> np.ndarray:
     """The sorted keys of each owner id with its list of partner ids, as far as both are in the tile."""
     row, match = list_positions(partners, match_ids)
     query, found = locate(query_ids, owners.to_numpy())
-    keys = (query[row] * len(match_ids) + match)[found[row]]
-    if add_self:
-        own, found = locate(match_ids, query_ids)
-        keys = np.append(keys, np.flatnonzero(found) * len(match_ids) + own[found])
-    return sorted_distinct(keys)
+    return sorted_distinct((query[row] * len(match_ids) + match)[found[row]])
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
@@ -122,48 +102,16 @@ def cosines(vectors: pa.Array, axes: np.ndarray) -> np.ndarray:
     return np.clip(matrix @ axes.T / np.where(lengths == 0, 1, lengths), -1, 1)
 
 
-def raise_floor(floor: np.ndarray, query: np.ndarray, score: np.ndarray, k: int | None, run: int) -> None:
-    """Lift each query's floor to a score that ``k`` of its rows reach; ``query`` must ascend.
-
-    Looking only at the best of every ``run`` rows gives a slightly lower floor for much less sorting.
-    """
-    if k is None or not len(score):
-        return
-    first_rows = np.searchsorted(query, np.arange(query[-1] + 1))
-    starts = sorted_distinct(np.append(first_rows, np.arange(0, len(query), run)))
-    peaks = np.maximum.reduceat(score, starts)
-    query, peaks = query[starts][np.isfinite(peaks)], peaks[np.isfinite(peaks)]
-    # Shifting each query's scores into an interval of its own lets one sort order them all.
-    width = 2 * np.abs(peaks).max(initial=0) + 1
-    shifted = np.sort(query * width - peaks)
-    sizes = np.bincount(query)
-    full = np.flatnonzero(sizes >= k)
-    kth_best = full * width - shifted[starts_of(sizes)[full] + k - 1]
-    floor[full] = np.maximum(floor[full], kth_best - width * TIE_MARGIN)
-
-
-def spanning_links(ids: np.ndarray, links: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    """Reduce arrays of linked ids to one link per id, to the lowest of the sorted ``ids`` that it reaches."""
-    root = np.arange(len(ids))
-    for left, right, *_ in links:
-        ends = root[np.searchsorted(ids, [left, right])]
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, onward := root[root]):
-                root = onward
-            ends = root[ends]
-    linked = root != np.arange(len(ids))
-    return ids[linked], ids[root[linked]]
-
-
 class DenseTile:
     """Dense vectors, searched from the longest down until no shorter one can make a list.
 
     The stop is exact because ``x . y <= |x| |y|`` (Teflioudi et al., LEMP, SIGMOD 2015). Equal
-    vectors form a group that is scored once, however many copies it has.
+    vectors form a group that is scored once, however many copies it has. A match must have
+    ``min_shared`` non-zero places in common with its query.
     """
 
-    def __init__(self, vectors: np.ndarray):
+    def __init__(self, vectors: np.ndarray, min_shared: int = 0):
+        self.min_shared = min_shared
         as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
         _, first, group = np.unique(as_bytes, return_index=True, return_inverse=True)
         norms = np.linalg.norm(vectors[first], axis=1)
@@ -173,30 +121,26 @@ class DenseTile:
         self.copies = np.bincount(self.group)
         self.members, self.first_member = np.argsort(self.group, kind="stable"), starts_of(self.copies)
 
-    def contenders(
-        self, queries: np.ndarray, k: int | None, floor: np.ndarray, banned: np.ndarray, min_shared: int = 0
-    ) -> Pairs:
+    def contenders(self, queries: np.ndarray, k: int, floor: np.ndarray, banned: np.ndarray) -> Pairs:
         """Pairs that include each query's ``k`` best above its floor, without the sorted ``banned`` keys."""
         size, n_groups = len(self.group), len(self.vectors)
         banned_query, banned_match = np.divmod(banned, size)
         group_keys, n_banned = np.unique(banned_query * n_groups + self.group[banned_match], return_counts=True)
         closed = np.divmod(group_keys[n_banned == self.copies[group_keys % n_groups]], n_groups)
-        query, group, score = self._scan(queries, k, floor, closed, min_shared)
-        found = Pairs(query, group, score, np.count_nonzero(queries[query] * self.vectors[group], axis=1))
+        query, group, score = self._scan(queries, k, floor, closed)
+        found = Pairs(query, group, score)
 
-        wanted = self.copies[group]
-        if k is not None:
-            wanted = np.minimum(wanted, k + np.bincount(banned_query, minlength=len(queries))[query])
+        wanted = np.minimum(self.copies[group], k + np.bincount(banned_query, minlength=len(queries))[query])
         members = self.members[spans(self.first_member[group], wanted)]
         found = found.take(np.repeat(np.arange(len(wanted)), wanted))._replace(match=members)
         return found.take(~locate(banned, found.query * size + found.match)[1])
 
-    def _scan(self, queries: np.ndarray, k: int | None, floor: np.ndarray, closed: tuple, min_shared: int) -> tuple:
+    def _scan(self, queries: np.ndarray, k: int, floor: np.ndarray, closed: tuple) -> tuple:
         """Each query's best groups, as ``(query, group, score)``, leaving out the ``closed`` ones."""
         closed_query, closed_group = closed
         lengths = np.linalg.norm(queries, axis=1)
         floor = np.maximum(floor, np.finfo(float).min)
-        best = np.full((len(queries), k or 0), -np.inf)
+        best = np.full((len(queries), k), -np.inf)
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         start = 0
         while start < len(self.norms) and len(rows := np.flatnonzero(lengths * self.norms[start] >= floor)):
@@ -205,15 +149,14 @@ class DenseTile:
             inside = np.flatnonzero((closed_group >= start) & (closed_group < stop))
             at, active = locate(rows, closed_query[inside])
             scores[at[active], closed_group[inside[active]] - start] = -np.inf
-            if min_shared > 1:
+            if self.min_shared:
                 shared = np.float32(queries[rows] != 0) @ np.float32(self.vectors[start:stop] != 0).T
-                scores[shared < min_shared] = -np.inf
+                scores[shared < self.min_shared] = -np.inf
 
             improved = scores.max(axis=1) >= floor[rows]
             rows, scores = rows[improved], scores[improved]
-            if k is not None:
-                best[rows] = np.partition(np.hstack([best[rows], scores]), -k, axis=1)[:, -k:]
-                floor[rows] = np.maximum(floor[rows], best[rows, 0] - TIE_MARGIN)
+            best[rows] = np.partition(np.hstack([best[rows], scores]), -k, axis=1)[:, -k:]
+            floor[rows] = np.maximum(floor[rows], best[rows, 0] - TIE_MARGIN)
             row, column = np.divmod(np.flatnonzero(scores >= floor[rows, None]), scores.shape[1])
             found.append((rows[row], column + start, scores[row, column]))
             start = stop
@@ -254,144 +197,3 @@ def _dense_steps(queries: pa.Table, match_ids: np.ndarray) -> Iterator[tuple]:
 def _ranked(query_ids: np.ndarray, match_ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
     rank = np.int32(np.arange(len(query_ids)) - np.searchsorted(query_ids, query_ids) + 1)
     return pa.record_batch([query_ids, match_ids, np.rint(scores * SCORE_SCALE) / SCORE_SCALE, rank], schema=RANKED)
-
-
-class Postings:
-    """One side of a sparse tile, from lists that hold each term's ids and weights."""
-
-    def __init__(self, ids: pa.Array, weights: pa.Array):
-        self.holders = pc.list_value_length(ids).to_numpy().astype(int)
-        self.first_holder = starts_of(self.holders)
-        self.term = np.repeat(np.arange(len(self.holders)), self.holders)
-        self.weight = pc.list_flatten(weights).to_numpy()
-        flat_ids = pc.list_flatten(ids)
-        self.ids = np.sort(pc.unique(flat_ids).to_numpy())
-        self.vector = pc.index_in(flat_ids, pa.array(self.ids)).to_numpy().astype(int)
-
-    def by_vector(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Order entries by vector; also return where each vector's entries start, and the end."""
-        sizes = np.bincount(self.vector[entries], minlength=len(self.ids))
-        return entries[np.argsort(self.vector[entries])], np.append(0, np.cumsum(sizes))
-
-
-class SparseTile:
-    """Queries and corpus vectors that share terms.
-
-    Only ordinary terms are multiplied out into pairs. The few hot terms form a short dense vector,
-    whose length bounds what they can add to a pair and which is searched as a ``DenseTile``.
-    """
-
-    def __init__(self, queries: Postings, corpus: Postings):
-        self.queries, self.corpus, self.size = queries, corpus, len(corpus.ids)
-        self.is_hot = corpus.holders >= max(HOT_TERM_MIN_HOLDERS, HOT_TERM_SHARE * self.size)
-        self.hot_column = np.cumsum(self.is_hot) - 1
-        self.hot_entries, self.first_hot = corpus.by_vector(np.flatnonzero(self.is_hot[corpus.term]))
-        self.hot_terms = self.hot_column[corpus.term[self.hot_entries]]
-        self.hot_weights, self.n_hot = corpus.weight[self.hot_entries], np.diff(self.first_hot)
-
-    def search(self, k: int | None, min_score: float, min_shared: int, banned: np.ndarray) -> Iterator[tuple]:
-        """Yield ``(query id, match id, score, shared)`` for each query's ``k`` best, or all, unbanned pairs."""
-        hot_corpus = self._hot_matrix(self.corpus, self.hot_entries, 0, self.size)
-        hot_norms = np.linalg.norm(hot_corpus, axis=1)
-        hot_corpus[self.n_hot < min_shared] = 0
-        hot_tile = DenseTile(hot_corpus)
-        # Without a k, one query can match every vector that is mostly hot terms.
-        max_queries = QUERIES_PER_STEP if k else 1 + PRODUCTS_PER_STEP // max(256, np.sum(hot_norms >= min_score))
-
-        def finish(pairs: Pairs, hot_queries: np.ndarray, floor: np.ndarray) -> Pairs:
-            pairs = self._add_hot_terms(pairs, hot_queries)
-            score = np.where(pairs.shared >= min_shared, pairs.score, -np.inf)
-            raise_floor(floor, pairs.query, score, k, run=1)
-            return pairs.take(np.flatnonzero(score >= floor[pairs.query]))
-
-        for start, hot_queries, keys, pairs in self._partial_scores(max_queries):
-            low, high = np.searchsorted(banned, [start * self.size, (start + len(hot_queries)) * self.size])
-            bans = banned[low:high] - start * self.size
-
-            # Pairs that share an ordinary term. The most promising set a floor that rules out most others.
-            slack = np.linalg.norm(hot_queries, axis=1)[pairs.query] * hot_norms[pairs.match]
-            at_most = np.maximum(pairs.score, 0) + slack
-            at, found = locate(keys, bans)
-            at_most[at[found]] = -np.inf
-            floor, promising = np.full((2, len(hot_queries)), min_score)
-            if k:
-                raise_floor(promising, pairs.query, at_most, 3 * k, run=16)
-                finish(pairs.take(np.flatnonzero(at_most >= promising[pairs.query])), hot_queries, floor)
-            undecided = np.flatnonzero(at_most >= floor[pairs.query])
-            pairs = finish(pairs.take(undecided), hot_queries, floor)
-
-            # Pairs that share hot terms only.
-            settled = np.sort(np.append(keys[undecided], bans))
-            pairs = Pairs(*map(np.append, pairs, hot_tile.contenders(hot_queries, k, floor, settled, min_shared)))
-            pairs = pairs.best(k) if k else pairs
-            yield self.queries.ids[pairs.query + start], self.corpus.ids[pairs.match], pairs.score, pairs.shared
-
-    def search_within(self, k: int, group_ids: np.ndarray, askers: pa.Array, members: pa.Array) -> Iterator[tuple]:
-        """Yield ``(group id, query id, match id, score)`` for each asker's ``k`` best members of its group."""
-        ask_group, ask_query = list_positions(askers, self.queries.ids)
-        by_query = np.argsort(ask_query)
-        ask_group, ask_query = ask_group[by_query], ask_query[by_query]
-        member_group, member = list_positions(members, self.corpus.ids)
-        member = np.sort(member_group * self.size + member) % self.size
-        sizes = np.bincount(member_group, minlength=len(group_ids))
-        first_member = starts_of(sizes)
-
-        for start, hot_queries, keys, known in self._partial_scores(QUERIES_PER_STEP):
-            low, high = np.searchsorted(ask_query, [start, start + len(hot_queries)])
-            for begin, end in steps(sizes[ask_group[low:high]], QUERIES_PER_STEP):
-                group, asker = ask_group[low + begin : low + end], ask_query[low + begin : low + end]
-                ask = np.repeat(np.arange(len(group)), sizes[group])
-                match = member[spans(first_member[group], sizes[group])]
-                pairs = Pairs(asker[ask] - start, match, np.zeros(len(ask)), np.zeros(len(ask), int))
-                at, found = locate(keys, pairs.query * self.size + match)
-                pairs.score[found] = known.score[at[found]]
-
-                # From here on a list belongs to an ask, as one query may ask in several groups.
-                pairs = self._add_hot_terms(pairs, hot_queries)._replace(query=ask)
-                floor = np.full(len(group), SMALLEST_POSITIVE)
-                raise_floor(floor, ask, pairs.score, k, run=4)
-                ask, match, score, _ = pairs.take(np.flatnonzero(pairs.score >= floor[ask])).best(k)
-                yield group_ids[group[ask]], self.queries.ids[asker[ask]], self.corpus.ids[match], score
-
-    def _partial_scores(self, max_queries: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, Pairs]]:
-        """Sum products over the ordinary terms, a few queries at a time.
-
-        Each step gives its first query, its queries' hot terms, and its sorted keys and pairs,
-        whose queries count from that first one.
-        """
-        queries, corpus = self.queries, self.corpus
-        partners = np.where(self.is_hot, 0, corpus.holders)[queries.term]
-        by_query, first_entry = queries.by_vector(np.arange(len(partners)))
-        for start, stop in steps(np.bincount(queries.vector, partners), max_queries):
-            entries = by_query[first_entry[start] : first_entry[stop]]
-            repeats = partners[entries]
-            others = spans(corpus.first_holder[queries.term[entries]], repeats)
-            keys = np.repeat((queries.vector[entries] - start) * self.size, repeats) + corpus.vector[others]
-            products = np.repeat(queries.weight[entries], repeats) * corpus.weight[others]
-
-            # Sorting keys with their position in the low bits is several times faster than argsort.
-            bits = len(keys).bit_length()
-            tagged = np.sort((keys << bits) | np.arange(len(keys)))
-            firsts = np.flatnonzero(np.diff(tagged >> bits, prepend=-1))
-            sums = np.add.reduceat(products[tagged & ((1 << bits) - 1)], firsts)
-            keys = tagged[firsts] >> bits
-            query = keys // self.size
-            pairs = Pairs(query, keys - query * self.size, sums, np.diff(firsts, append=len(tagged)))
-            hot_queries = self._hot_matrix(queries, entries[self.is_hot[queries.term[entries]]], start, stop)
-            yield start, hot_queries, keys, pairs
-
-    def _hot_matrix(self, side: Postings, entries: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """Lay out the hot entries of vectors ``start:stop``; a stored zero stays apart from no entry."""
-        matrix = np.zeros((stop - start, max(1, self.hot_column[-1] + 1)))
-        weight = np.where(side.weight[entries] == 0, 1e-100, side.weight[entries])
-        matrix[side.vector[entries] - start, self.hot_column[side.term[entries]]] = weight
-        return matrix
-
-    def _add_hot_terms(self, pairs: Pairs, hot_queries: np.ndarray) -> Pairs:
-        n_pairs, n_entries = len(pairs.query), self.n_hot[pairs.match]
-        pair, entries = np.repeat(np.arange(n_pairs), n_entries), spans(self.first_hot[pairs.match], n_entries)
-        weight = hot_queries.ravel()[pairs.query[pair] * hot_queries.shape[1] + self.hot_terms[entries]]
-        return pairs._replace(
-            score=pairs.score + np.bincount(pair, weight * self.hot_weights[entries], n_pairs),
-            shared=pairs.shared + np.bincount(pair[weight != 0], minlength=n_pairs),
-        )

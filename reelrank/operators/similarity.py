@@ -46,9 +46,9 @@ class ContentIndex:
         found = sparse.contenders(query_vectors, self.vectors, k, skip_self=True)
         return self._full_lists(wanted, found, k)
 
-    def approximate_neighbors(self, k: int = NEIGHBORS) -> DataFrame:
-        """Up to ``k`` near-best movies with positive similarity for every movie, at linear cost."""
-        return as_neighbors(approximate.text_neighbors(self.vectors, k))
+    def approximate_neighbors(self, k: int = NEIGHBORS, accuracy: float = approximate.ACCURACY) -> DataFrame:
+        """Up to ``k`` similar movies for every movie, which hold the share ``accuracy`` of the best similarity."""
+        return as_neighbors(approximate.text_neighbors(self.vectors, k, accuracy))
 
     def refresh(self, lists: DataFrame, previous: ContentIndex, k: int = NEIGHBORS) -> DataFrame:
         """Turn the ``previous`` index's lists for all movies into this one's, as ``neighbors`` would give.
@@ -80,8 +80,7 @@ class ContentIndex:
         Copies of a vector are tied straight to the first of them, and only that one is searched,
         so a large group of copies doesn't turn into all its pairs.
         """
-        entries = F.sort_array(F.collect_list(F.struct("term", F.rint(F.col("weight") * 1e12))))
-        prints = materialize(self.vectors.groupBy("id").agg(F.sha2(F.to_json(entries), 256).alias("print")))
+        prints = materialize(sparse.fingerprints(self.vectors))
         copies = lookup(prints, prints.groupBy("print").agg(F.min("id").alias("original")), "print").drop("print")
         copies = materialize(copies.where(F.col("id") != F.col("original")))
         originals = lookup(self.vectors, copies, "id", "left_anti")

@@ -11,6 +11,7 @@ from reelrank.concurrency import concurrently
 from reelrank.operators.catalog import requested_movies, titled_neighbors
 from reelrank.operators.joins import lookup
 from reelrank.operators.ratings import append_ratings, liked_pairs
+from reelrank.operators.search.approximate import ACCURACY
 from reelrank.operators.similarity import PlotModel, blend
 from reelrank.plans.inputs import Inputs
 from reelrank.sources.exports import parse_catalog
@@ -57,14 +58,14 @@ def metadata_neighbors_all(spark: SparkSession, data_dir: str, output_dir: str |
     return stored_table(spark, output_dir or new_path(spark), lambda: inputs.metadata_index().neighbors())
 
 
-def approx_overview_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_overview_neighbors(spark: SparkSession, data_dir: str, accuracy: float = ACCURACY) -> DataFrame:
     """Near-best plot neighbours for every movie, for catalogs too large for the exact lists."""
-    return Inputs(spark, data_dir).plot_index().approximate_neighbors()
+    return Inputs(spark, data_dir).plot_index().approximate_neighbors(accuracy=accuracy)
 
 
-def approx_metadata_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_metadata_neighbors(spark: SparkSession, data_dir: str, accuracy: float = ACCURACY) -> DataFrame:
     """Near-best metadata neighbours for every movie, for catalogs too large for the exact lists."""
-    return Inputs(spark, data_dir).metadata_index().approximate_neighbors()
+    return Inputs(spark, data_dir).metadata_index().approximate_neighbors(accuracy=accuracy)
 
 
 def overview_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

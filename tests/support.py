@@ -7,6 +7,7 @@ import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 from unittest.mock import patch
 
@@ -29,6 +30,7 @@ def start_session() -> SparkSession:
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
+        "spark.ui.retainedStages": "100000",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     spark = build_session("local[*]", settings)
@@ -86,6 +88,46 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@dataclass
+class Work:
+    """What Spark did within a block, including its eager steps. ``plans`` holds all physical plans."""
+
+    jobs: int = 0
+    read_rows: int = 0
+    shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+    scratch_tables: int = 0
+    plans: tuple[str, ...] = ()
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """Measure a block from the session's own records. The result is filled in when the block ends."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    queries = spark._jsparkSession.sharedState().statusStore()
+
+    def items(sequence) -> list:
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence))
+
+    def latest() -> tuple[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().jobId(), queries.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    job_before, query_before = latest()
+    yield work
+    last_job, last_query = latest()
+    jobs = [context.statusStore().job(number + 1) for number in range(job_before, last_job)]
+    stages = {stage for job in jobs for stage in items(job.stageIds())}
+    for stage in map(context.statusStore().lastStageAttempt, stages):
+        work.read_rows += stage.inputRecords()
+        work.shuffled_rows += stage.shuffleWriteRecords()
+        work.shuffled_bytes += stage.shuffleWriteBytes()
+    ran = (queries.execution(number + 1) for number in range(query_before, last_query))
+    work.jobs, work.plans = len(jobs), tuple(query.get().physicalPlanDescription() for query in ran)
+    work.scratch_tables = sum("InsertIntoHadoopFsRelationCommand" in plan for plan in work.plans)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that ignores rounding noise."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -1,60 +1,32 @@
-"""The in-task search against brute force, over many random tiles."""
+"""The in-task block search against brute force, over many random tiles."""
 
 from __future__ import annotations
 
-import random
 from unittest.mock import patch
 
 import numpy as np
-import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.operators.search import kernels
-from tests.brute_force import random_sparse_vectors, ranked, sparse_scores
-
-
-def _postings(vectors) -> kernels.Postings:
-    holders = [{key: vector[term] for key, vector in vectors.items() if term in vector} for term in range(60)]
-    return kernels.Postings(
-        pa.array([list(each) for each in holders]), pa.array([list(each.values()) for each in holders])
-    )
+from tests.brute_force import dense_scores, ranked
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(
     seed=st.integers(0, 10_000),
-    count=st.integers(2, 70),
-    weights=st.sampled_from([(1,), (1, 1, 2, 3), (-1, 0, 1, 2, 4)]),
-    hot_from=st.sampled_from([1, 4, 15, 1000]),
+    count=st.integers(1, 40),
     step=st.sampled_from([5, 100_000]),
-    min_shared=st.sampled_from([1, 2]),
-    goal=st.sampled_from([1, 5, "threshold"]),
+    min_shared=st.sampled_from([0, 1, 2]),
+    k=st.sampled_from([1, 5]),
 )
-def test_sparse_tile_equals_brute_force(seed, count, weights, hot_from, step, min_shared, goal):
-    vectors, rng = random_sparse_vectors(seed, count, weights), random.Random(seed)
-    partners = {key: rng.sample(list(vectors), rng.choice([0, 1, count // 2, count])) for key in vectors}
-    side = _postings(vectors)
-    lists = pa.array(partners.values(), pa.list_(pa.int64()))
-    pairs = kernels.pair_keys(side.ids, side.ids, pa.array(list(partners)), lists)
-    scores = sparse_scores(vectors, vectors)
-    allowed = [row for row in scores if row[1] not in partners[row[0]] and row[3] >= min_shared]
-
-    with patch.multiple(kernels, HOT_TERM_MIN_HOLDERS=hot_from, PRODUCTS_PER_STEP=step, MIN_SCAN_WIDTH=3):
-        tile = kernels.SparseTile(side, side)
-        if goal == "threshold":
-            steps, expected = tile.search(None, 0.41, min_shared, pairs), [row for row in allowed if row[2] >= 0.41]
-        else:
-            steps, expected = tile.search(goal, 1e-12, min_shared, pairs), ranked(allowed, goal)
-        found = [row for step in steps for row in zip(*step)]
-
-        if goal != "threshold":
-            steps = tile.search_within(goal, np.array(list(partners)), pa.array([[key] for key in partners]), lists)
-            listed = ranked([row for row in scores if row[1] in partners[row[0]]], goal)
-            assert sorted(row[1:3] for step in steps for row in zip(*step)) == sorted(row[:2] for row in listed)
-
-    assert len(found) == len(expected)
-    assert {(*row[:2], row[3]): row[2] for row in found} == pytest.approx(
-        {(*row[:2], row[3]): row[2] for row in expected}
-    )
+def test_dense_tile_equals_brute_force(seed, count, step, min_shared, k):
+    rng = np.random.default_rng(seed)
+    vectors = rng.choice([-1.0, 0.0, 0.0, 1.0, 2.0], (count, 3))
+    banned = np.flatnonzero(rng.random((count, count)) < rng.random((count, 1)))
+    scores = dense_scores(dict(enumerate(vectors)), dict(enumerate(vectors)), {divmod(key, count) for key in banned})
+    allowed = [row for row in scores if np.count_nonzero(vectors[row[0]] * vectors[row[1]]) >= min_shared]
+
+    with patch.multiple(kernels, PRODUCTS_PER_STEP=step, MIN_SCAN_WIDTH=3):
+        found = kernels.DenseTile(vectors, min_shared).contenders(vectors, k, np.full(count, -np.inf), banned).best(k)
+    assert sorted(zip(*found)) == sorted(row[:3] for row in ranked(allowed, k))

@@ -7,10 +7,11 @@ import random
 import numpy as np
 import pytest
 
-from reelrank.operators.search import approximate, dense, kernels, sparse, tiling
+from reelrank.operators.search import approximate, dense, sparse
+from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import small_table
 from tests.brute_force import components, dense_scores, random_sparse_vectors, ranked, sparse_scores
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, measured, rows_of
 
 PAIRS = "query_id bigint, match_id bigint"
 
@@ -24,10 +25,14 @@ class TestSparse:
     VECTORS = random_sparse_vectors(1, 90, weights=(-1, 0, 1, 1, 2, 4))
     SCORES = sparse_scores(VECTORS, VECTORS)
 
-    @pytest.fixture(params=[50, 10_000], ids=["many tiles and an oversized query", "one shard"])
+    @pytest.fixture(
+        params=[(50, 5, 256), (10_000, 5, 2), (10_000, 1000, 256)],
+        ids=["shards and common terms", "too many common terms", "no common terms"],
+    )
     def postings(self, spark, request, monkeypatch):
-        monkeypatch.setattr(tiling, "POSTINGS_PER_TILE", request.param)
-        monkeypatch.setattr(kernels, "HOT_TERM_MIN_HOLDERS", 5)
+        for name, value in zip(["POSTINGS_PER_SHARD", "COMMON_HOLDERS", "HEAD_TERMS"], request.param):
+            monkeypatch.setattr(sparse, name, value)
+        monkeypatch.setattr(sparse, "COMMON_PRODUCTS", 1)
         rows = [(key, term, weight) for key, vector in self.VECTORS.items() for term, weight in vector.items()]
         return small_table(spark, rows, "id bigint, term bigint, weight double")
 
@@ -45,7 +50,8 @@ class TestSparse:
     def test_links_connect_the_same_vectors_as_all_pairs(self, postings):
         pairs = [row[:2] for row in self.SCORES if row[0] < row[1] and round(row[2], 9) >= 0.8]
         links = rows_of(sparse.links_above(postings, 0.8))
-        assert components(links) == components(pairs) and len(links) < len(pairs)
+        assert components(links) == components(pairs)
+        assert len(links) < len(pairs) or sparse.COMMON_HOLDERS > len(self.VECTORS)
 
     def test_nearest_within(self, spark, postings):
         asks = _random_pairs(range(4), self.VECTORS, 0.3) | {(2, key) for key in self.VECTORS}
@@ -59,6 +65,39 @@ class TestSparse:
         assert_rows(sparse.nearest_within(postings, postings, 4, asks_table, members_table), expected)
 
 
+def test_a_term_in_a_third_of_the_vectors_keeps_the_shuffle_linear(spark, no_broadcast):
+    def shuffled(size: int) -> tuple[int, int]:
+        terms = "array(id + 10, -1 - id div 4, if(id % 3 = 0, 0, id + 1000000))"
+        postings = spark.range(size).selectExpr("id", f"explode({terms}) AS term")
+        postings = materialize(postings.selectExpr("*", "0.5 + pmod(hash(id, term), 1000) / 1e4 AS weight"))
+        with measured(spark) as work:
+            assert sparse.nearest(postings, postings, 3, skip_self=True).count() == 3 * size
+        return work.shuffled_rows, work.shuffled_bytes
+
+    assert all(large < 5 * small for small, large in zip(shuffled(6000), shuffled(24_000)))
+
+
+@pytest.mark.parametrize("size", [300, 3000])
+def test_approximate_text_search_widens_until_it_is_accurate(spark, size):
+    rng = random.Random(size)
+    texts = [rng.sample(range(60), 5) for _ in range(size)]
+    rows = [(key, term, 5**-0.5) for key, terms in enumerate(texts) for term in terms]
+    postings = materialize(small_table(spark, rows, "id bigint, term bigint, weight double"))
+    held = np.array([np.isin(np.arange(60), terms) for terms in texts], float)
+    best = np.sort(held @ held.T / 5, axis=1)[:, -4:-1].sum()
+    found = approximate.text_neighbors(postings, 3, accuracy=0.9, champions=2)
+    assert sum(row[2] for row in rows_of(found)) >= 0.9 * best
+
+
+@pytest.mark.parametrize("size", [400, 4000])
+def test_approximate_dense_search_widens_until_it_is_accurate(spark, size):
+    queries, corpus = np.random.default_rng(size).normal(size=(2, size, 6))
+    tables = [small_table(spark, enumerate(side.tolist()), "id bigint, vector array<double>") for side in (queries, corpus)]
+    best = {(query, match) for query, row in enumerate(np.argsort(-queries @ corpus.T)[:, :5]) for match in row}
+    found = approximate.dense_nearest(*tables, 5, small_table(spark, [], PAIRS), 0.95, delegates=10, shortlist_length=10)
+    assert len({row[:2] for row in rows_of(found)} & best) >= 0.95 * len(best)
+
+
 def _dense_vectors(seed: int, count: int) -> dict[int, list]:
     """Random vectors, of which a third are copies and one is zero."""
     matrix = np.random.default_rng(seed).normal(size=(count, 4)).astype(np.float32)
