@@ -21,13 +21,15 @@ from reelrank.functions.numbers import dot
 from reelrank.operators.id_codes import codes_for
 from reelrank.operators.joins import lookup
 from reelrank.operators.ratings import RATING_COLUMNS, append_ratings
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, release
 from reelrank.sources.tables import empty_table
 
 FACTORS_SCHEMA = "side string, id bigint, n_ratings bigint, factors array<float>"
 ID_COLUMNS = {"user": "user_id", "movie": "item_id"}
 
 RATINGS_PER_BLOCK = 20_000_000
+# Spark's solver holds all ratings of one id in one task, so it never gets an id with more than this.
+MAX_RATINGS_PER_ID = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,7 @@ class FactorModel:
             solved = np.linalg.solve(gram, totals[:, :rank, None]).astype(np.float32).ravel()
             return pa.ListArray.from_arrays(np.arange(0, len(solved) + 1, rank, dtype=np.int32), solved)
 
-        known = self.attach_vectors(ratings.select(*RATING_COLUMNS), other, how="inner").selectExpr(
+        known = self.attach_vectors(ratings, other, how="inner").selectExpr(
             f"{ID_COLUMNS[side]} AS id", "rating", *(f"double({other}_vector[{i}]) AS y{i}" for i in range(rank))
         )
         products = [f"rating * y{i}" for i in range(rank)] + [f"y{i} * y{j}" for i, j in zip(rows, columns)]
@@ -116,11 +118,15 @@ class FactorModel:
             F.lit(side).alias("side"), "id", "n_ratings", solve_equations("n_ratings", "sums").alias("factors")
         )
 
-    def iterate(self, ratings: DataFrame) -> FactorModel:
-        """The model after one more iteration: movies solved given the users, then users given those."""
-        movies = materialize(self.solve(ratings, "movie"))
-        users = materialize(FactorModel(movies, self.settings).solve(ratings, "user"))
-        return FactorModel.of(users, movies, self.settings)
+    def iterate(self, ratings: DataFrame, times: int = 1) -> FactorModel:
+        """The model after more iterations, each solving the movies given the users, then the users given those."""
+        model, superseded = self, []
+        for _ in range(times):
+            movies = materialize(model.solve(ratings, "movie"))
+            users = materialize(FactorModel(movies, self.settings).solve(ratings, "user"))
+            release(*superseded)
+            model, superseded = FactorModel.of(users, movies, self.settings), [users, movies]
+        return model
 
     def fold_in(self, new_ratings: DataFrame) -> DataFrame:
         """Factor rows for the users that the model doesn't know, leaving its movies as they are."""
@@ -142,29 +148,33 @@ class TrainingSet:
         per_id = by_side(self.ratings).groupBy("side", "id")
         ids = materialize(per_id.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total")))
         users, movies = ids.where("side = 'user'"), ids.where("side = 'movie'")
-        user_codes, movie_codes, (size, total) = concurrently(
+        user_codes, movie_codes, (size, total, most) = concurrently(
             self._spark,
             lambda: codes_for(users),
             lambda: codes_for(movies),
-            movies.agg(F.sum("n_ratings"), F.sum("total")).first,
+            ids.selectExpr("sum(n_ratings) div 2", "sum(total) / 2", "max(n_ratings)").first,
         )
         self._codes = {"user": user_codes, "movie": movie_codes}
+        self._has_hot_id = (most or 0) > MAX_RATINGS_PER_ID
         self.size: int = size or 0
         self.mean_rating: float | None = total / size if size else None
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Fit a model. The same ratings and settings always start from the same vectors."""
+        """Fit a model. The same ratings and settings always give the same one.
+
+        With a hot id, the solver only supplies its seeded start. The very same iterations then run as
+        aggregations, which reduce that id's ratings before the shuffle.
+        """
         if not self.size:
             return FactorModel(empty_table(self._spark, FACTORS_SCHEMA), settings)
+        if self._has_hot_id:
+            one_each = self._codes["user"].table.selectExpr("code AS user_id", "code AS item_id", "0F AS rating")
+            start = self._decode(self._solver(settings, 0).fit(one_each), "user")
+            return FactorModel(start, settings).iterate(self.ratings, settings.iterations)
+
         coded = self.ratings
         for side, id_column in ID_COLUMNS.items():
             coded = self._codes[side].encode(coded, id_column)
-
-        if any(codes.splits_ids for codes in self._codes.values()):
-            # The parts of a split id are large random samples of its ratings, so they learn nearly the same
-            # vector. The last iteration runs on the real ids and gives each a single, exact one.
-            fitted = self._solver(settings, settings.iterations - 1).fit(coded)
-            return FactorModel(self._decode(fitted, "user"), settings).iterate(self.ratings)
         fitted = self._solver(settings, settings.iterations).fit(coded)
         return FactorModel.of(*map_concurrently(self._spark, partial(self._decode, fitted), ID_COLUMNS), settings)
 

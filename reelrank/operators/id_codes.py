@@ -1,7 +1,4 @@
-"""Reversible 32-bit codes for 64-bit ids, for Spark's ALS, which takes nothing wider.
-
-That solver also holds all ratings of one code in one task, so a hot id is dealt over several codes.
-"""
+"""Reversible 32-bit codes for 64-bit ids, for Spark's ALS, which takes nothing wider."""
 
 from __future__ import annotations
 
@@ -10,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup, row_salt
+from reelrank.operators.joins import lookup
 from reelrank.sources.scratch import materialize
 
-RATINGS_PER_CODE = 2_000_000
 MAX_ID_RANGES = 16
 
 # Both sizes are primes, so that codes fall evenly into any number of solver blocks.
@@ -23,9 +19,7 @@ BUCKETS = ALL_CODES // CODES_PER_BUCKET
 
 
 class RangeCodes:
-    """Codes by arithmetic, without a join, for ids that lie in a few ranges and aren't hot."""
-
-    splits_ids = False
+    """Codes by arithmetic, without a join, for ids that lie in a few ranges."""
 
     def __init__(self, ids: DataFrame, ranges: Sequence[tuple[int, int]]):
         self._ranges = sorted(ranges)
@@ -45,33 +39,24 @@ class RangeCodes:
 
 
 class DictionaryCodes:
-    """Codes from a stored table, for any ids. An id gets one per ``RATINGS_PER_CODE`` ratings, from ``code`` on."""
+    """Codes from a stored table, for any ids."""
 
     def __init__(self, ids: DataFrame):
-        sized = ids.select(
-            "id",
-            "n_ratings",
-            F.ceil(F.col("n_ratings") / RATINGS_PER_CODE).alias("n_codes"),
-            F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).alias("bucket"),
-        )
-        used = F.sum("n_codes").over(Window.partitionBy("bucket").orderBy("id"))
-        code = F.when(used <= CODES_PER_BUCKET, F.col("bucket") * CODES_PER_BUCKET + used - F.col("n_codes"))
+        bucketed = ids.select("id", "n_ratings", F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).alias("bucket"))
+        used = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
+        code = F.when(used <= CODES_PER_BUCKET, F.col("bucket") * CODES_PER_BUCKET + used - 1)
         code = code.otherwise(F.raise_error("ALS can't take more than about two billion users or movies."))
-        self.table = materialize(sized.withColumn("code", code).drop("bucket"))
-        self.splits_ids = not self.table.where(F.col("n_codes") > 1).isEmpty()
+        self.table = materialize(bucketed.withColumn("code", code.cast("int")).drop("bucket"))
 
     def encode(self, ratings: DataFrame, id_column: str) -> DataFrame:
-        """Replace each id in a column by one of its codes. The result is stored, as the solver reads it twice."""
-        part = F.pmod(row_salt(ratings), F.col("n_codes"))
-        coded = lookup(ratings, self.table.select(F.col("id").alias(id_column), "code", "n_codes"), id_column)
-        return materialize(coded.withColumn(id_column, (F.col("code") + part).cast("int")).select(*ratings.columns))
+        """Replace the ids in a column by their codes. The result is stored, as the solver reads it twice."""
+        coded = lookup(ratings, self.table.select(F.col("id").alias(id_column), "code"), id_column)
+        return materialize(coded.withColumn(id_column, F.col("code")).select(*ratings.columns))
 
 
 def codes_for(ids: DataFrame) -> RangeCodes | DictionaryCodes:
     """Choose the cheaper coding for a stored table of ``id`` and ``n_ratings``. Its ``table`` adds ``code``."""
-    extents = ids.groupBy(F.shiftright("id", 30)).agg(F.min("id"), F.max("id"), F.max("n_ratings"))
-    ranges = extents.limit(MAX_ID_RANGES + 1).collect()
-    fits = len(ranges) <= MAX_ID_RANGES and sum(high - low + 1 for _, low, high, _ in ranges) <= ALL_CODES
-    if fits and all(most_ratings <= RATINGS_PER_CODE for *_, most_ratings in ranges):
-        return RangeCodes(ids, [(low, high) for _, low, high, _ in ranges])
+    ranges = ids.groupBy(F.shiftright("id", 30)).agg(F.min("id"), F.max("id")).limit(MAX_ID_RANGES + 1).collect()
+    if len(ranges) <= MAX_ID_RANGES and sum(high - low + 1 for _, low, high in ranges) <= ALL_CODES:
+        return RangeCodes(ids, [(low, high) for _, low, high in ranges])
     return DictionaryCodes(ids)

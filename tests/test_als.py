@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelrank.operators import id_codes
+from reelrank.operators import als
 from reelrank.operators.als import AlsSettings, train_als
 from reelrank.operators.evaluation import best_candidate, evaluate_holdout
 from reelrank.plans.inputs import Inputs
@@ -43,14 +43,17 @@ def test_ids_from_all_over_the_64_bit_range(ratings):
     Factors(train_als(scattered, SETTINGS).factors.toArrow()).assert_users_are_optimal(rows_of(scattered))
 
 
-def test_splitting_hot_ids_loses_no_ratings_and_no_accuracy(spark, sample_dir, monkeypatch):
-    ratings, rows = Inputs(spark, sample_dir).ratings(), finite_rows(sample_dir)
-    whole = train_als(ratings).factors.toArrow()
-    monkeypatch.setattr(id_codes, "RATINGS_PER_CODE", 250)
-    split = train_als(ratings).factors.toArrow()
-    assert_rows(split.drop("factors"), rows_of(whole.drop("factors")))
-    Factors(split).assert_users_are_optimal(rows)
-    assert Factors(split).rmse(rows) == pytest.approx(Factors(whole).rmse(rows), rel=0.03)
+def test_a_hot_id_changes_nothing_in_any_layout(model, ratings, monkeypatch, no_broadcast):
+    monkeypatch.setattr(als, "MAX_RATINGS_PER_ID", 250)
+    for layout in (ratings, ratings.repartition(5)):
+        assert_rows(train_als(layout, SETTINGS).factors, rows_of(model.factors), tolerance=1e-4)
+
+
+def test_a_hot_id_changes_nothing_over_a_full_fit_in_several_blocks(spark, sample_dir, monkeypatch):
+    ratings, settings = Inputs(spark, sample_dir).ratings(), AlsSettings(blocks=3)
+    by_solver = rows_of(train_als(ratings, settings).factors)
+    monkeypatch.setattr(als, "MAX_RATINGS_PER_ID", 250)
+    assert_rows(train_als(ratings, settings).factors, by_solver, tolerance=1e-4)
 
 
 def test_a_saved_model_comes_back_unchanged_and_is_never_overwritten(spark, model, tmp_path):
