@@ -14,7 +14,7 @@ LIST_COLUMNS = {"cast": "cast_json", "crew": "crew_json", "keywords": "keywords_
 
 def credited(catalog: DataFrame, credits: DataFrame) -> DataFrame:
     """The catalog rows that have credits. Only the ids of the credits are read."""
-    return lookup(catalog, credits, "item_id", "left_semi")
+    return catalog.join(credits.select("item_id"), "item_id", "left_semi")
 
 
 def join_credits(catalog: DataFrame, credits: DataFrame) -> DataFrame:

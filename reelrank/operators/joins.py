@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ SMALLEST_SPLIT_BYTES = 4 * 2**20
 HOT_KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS_PER_LANE = 20
 
+_known_lanes: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], Lanes]] = WeakKeyDictionary()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate: true for a stored table, and on the high side after joins."""
@@ -99,8 +102,13 @@ def lookup(
 def salted_join(
     facts: DataFrame, details: DataFrame, key: list[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """A shuffle join that deals each hot key's facts into lanes and repeats its details in every lane."""
-    lanes = Lanes(facts if like is None else like, key)
+    """A shuffle join that deals each hot key's facts into lanes and repeats its details in every lane.
+
+    A DataFrame's hot keys are looked for once, however often it is joined.
+    """
+    sampled = facts if like is None else like
+    known = _known_lanes.setdefault(sampled, {})
+    lanes = known[tuple(key)] = known.get(tuple(key)) or Lanes(sampled, key)
     return lanes.deal(facts).join(lanes.repeat(details), lanes.key, how).drop(Lanes.COLUMN)
 
 

@@ -44,8 +44,8 @@ class Split:
         return F.lit(names)[hash_bucket(self.seed, PAIR, len(names)).cast("int")]
 
     def labelled(self, ratings: DataFrame) -> DataFrame:
-        """The ratings with their ``set``, stored so that all later passes share one pass of hashing."""
-        return materialize(on_all_cores(ratings.select(*RATING_COLUMNS)).withColumn("set", self.label()))
+        """The ratings with their ``set``, stored by set, so that later passes hash nothing and read only their own."""
+        return materialize(on_all_cores(ratings.select(*RATING_COLUMNS)).withColumn("set", self.label()), ["set"])
 
     def apply(self, ratings: DataFrame) -> dict[str, DataFrame]:
         """The sets by name."""
@@ -129,6 +129,7 @@ def audience_estimates(ratings: DataFrame) -> DataFrame:
 def matrix_summary(log: DataFrame, movies: DataFrame) -> DataFrame:
     """One row on the size and density of the user-by-movie matrix in a raw log."""
     pairs = finite_ratings(log).groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    pairs = materialize(pairs)
     summary = pairs.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_ratings"),
         F.count("*").alias("n_pairs"),
@@ -137,8 +138,8 @@ def matrix_summary(log: DataFrame, movies: DataFrame) -> DataFrame:
         log.agg(F.count("*")).scalar().alias("n_rows"),
         movies.agg(F.count("*")).scalar().alias("n_listed_movies"),
         "n_ratings",
-        finite_ratings(log).select("user_id").distinct().agg(F.count("*")).scalar().alias("n_users"),
-        finite_ratings(log).select("item_id").distinct().agg(F.count("*")).scalar().alias("n_rated_movies"),
+        pairs.select("user_id").distinct().agg(F.count("*")).scalar().alias("n_users"),
+        pairs.select("item_id").distinct().agg(F.count("*")).scalar().alias("n_rated_movies"),
         "n_pairs",
         "mean_rating",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from reelrank.operators.als import FACTORS_SCHEMA, AlsSettings, FactorModel
 from reelrank.sources.filesystem import SharedPath
+from reelrank.sources.scratch import scratch_scope
 from reelrank.sources.store import publish
 
 
@@ -34,5 +35,6 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
 def stored_model(spark: SparkSession, path: str, fit: Callable[[], FactorModel]) -> FactorModel:
     """Load the model at ``path``, fitting and saving it first unless an earlier run already has."""
     if not SharedPath(spark, path).exists():
-        save_model(fit(), path)
+        with scratch_scope(spark):
+            save_model(fit(), path)
     return load_model(spark, path)

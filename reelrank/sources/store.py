@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import top_k
 from reelrank.sources.filesystem import SharedPath
+from reelrank.sources.scratch import scratch_scope
 from reelrank.sources.tables import empty_table
 
 # Batches are folded into a snapshot once there are a few that outweigh it, or too many to list.
@@ -22,11 +23,15 @@ MAX_PENDING_BATCHES = 64
 
 
 def publish(target: SharedPath, write: Callable[[SharedPath], None]) -> bool:
-    """Let ``write`` fill a hidden folder and rename it to ``target``. Skip both if that exists."""
+    """Let ``write`` fill a hidden folder and rename it to ``target``. Skip both if that exists.
+
+    The scratch tables that ``write`` makes on the way are removed when it is done.
+    """
     if target.exists():
         return False
     draft = target.parent / f".draft-{uuid.uuid4().hex}"
-    write(draft)
+    with scratch_scope(target.spark):
+        write(draft)
     draft.rename(target)
     return True
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from reelrank.plans import baselines, catalog, charts, content, neighborhood, ratings
-from tests.support import executed_plan, settings
+from reelrank.operators.joins import lookup
+from reelrank.plans import baselines, catalog, charts, content, neighborhood, ratings, recommendations, training
+from reelrank.sources.tables import read_table
+from tests.support import executed_plan, measured, settings
 
 
 def test_the_chart_reads_no_text_and_filters_in_the_scan(spark, sample_dir):
@@ -28,5 +30,25 @@ def test_metadata_is_parsed_in_the_jvm(spark, odd_dir):
 
 @pytest.mark.parametrize("job", [content.similar_by_metadata, neighborhood.similar_users, baselines.best_unseen_movies])
 def test_lists_need_no_product_of_tables(spark, odd_dir, job, no_broadcast):
-    plan = executed_plan(job(spark, odd_dir))
-    assert "Cartesian" not in plan and "NestedLoop" not in plan
+    with measured(spark) as work:
+        job(spark, odd_dir).collect()
+    assert len(work.plans) > 1
+    assert not any("Cartesian" in plan or "NestedLoop" in plan for plan in work.plans)
+
+
+@pytest.mark.parametrize(
+    ("job", "most_jobs", "most_tables"),
+    [(training.tune_als_rank, 60, 10), (training.evaluate_als_holdout, 40, 5), (recommendations.recommend_for_new_users, 60, 7)],
+)
+def test_model_jobs_take_few_passes(spark, odd_dir, job, most_jobs, most_tables, no_broadcast):
+    with measured(spark) as work:
+        job(spark, odd_dir).collect()
+    assert work.jobs <= most_jobs and work.scratch_tables <= most_tables
+
+
+def test_a_lookup_rewrites_no_stored_table_and_samples_its_facts_once(spark, odd_dir, no_broadcast):
+    log, movies = read_table(spark, odd_dir, "ratings"), read_table(spark, odd_dir, "movies")
+    with measured(spark) as work:
+        for details in (movies, movies.drop("genres").where("title IS NOT NULL")):
+            lookup(log, details, "item_id")
+    assert (work.scratch_tables, len(work.plans)) == (0, 1)
