@@ -22,12 +22,14 @@ def _json_array(cell: Column, element_type: str) -> Column:
     """Parse a cell that is exactly one JSON array of the given elements; anything else gives null.
 
     At the top level Spark would accept a lone object or trailing text, so the cell is parsed as a
-    field that another field must follow.
+    field that another field must follow. Trailing text could complete that object, so the cell
+    must also be the only element of an array put around it.
     """
     document = F.concat(F.lit('{"list":'), cell, F.lit(',"closed":true}'))
     schema = f"list array<{element_type}>, closed boolean, corrupt string"
     parsed = F.array(F.from_json(document, schema, _STRICT_JSON))
-    return F.get(F.filter(parsed, lambda row: row["closed"] & row["corrupt"].isNull()), 0)["list"]
+    is_alone = F.json_array_length(F.concat(F.lit("["), cell, F.lit("]"))) == 1
+    return F.get(F.filter(parsed, lambda row: row["closed"] & row["corrupt"].isNull() & is_alone), 0)["list"]
 
 
 def parse_entries(cell: Column, fail_fast: bool = False) -> Column:

@@ -5,11 +5,18 @@ Unlike ``pyspark.ml``'s vectorizers, postings need no vocabulary on one machine
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import words
 from reelrank.operators.joins import lookup, spread
+from reelrank.sources.tables import small_table
+
+
+def default_stop_words(spark: SparkSession, language: str = "english") -> DataFrame:
+    """Spark's own stop list as a table of ``word``, for those who keep none themselves."""
+    return small_table(spark, zip(StopWordsRemover.loadDefaultStopWords(language)), "word string")
 
 
 def tokenize(documents: DataFrame, text: str, stop_words: DataFrame) -> DataFrame:

@@ -1,36 +1,88 @@
 """Catalog and credits exports: CSV files whose quoted cells hold free text, JSON and line breaks.
 
 An export is laid out as ``<export>/catalog/<file>`` and ``<export>/credits/<file>``, or Hive-style as
-``kind=catalog/file_name=<file>/<part>``. Files with later names are newer. Line breaks inside cells
-make such a file impossible to split, so each is read whole and large exports come as many files.
+``kind=catalog/file_name=<file>/<part>``, or is just one file. Files with later names are newer. Line breaks
+inside cells mean that a file must be read in order, so its lines stream through one task, which cuts them
+into small sections of whole records.
 
 Parsing never fails on a bad record. It gives every record a ``problem``, which is null for a good one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.fields import ANY_DECIMAL, csv_fields, csv_records, first_problem, integer, number
+from reelrank.functions.fields import (
+    ANY_DECIMAL,
+    SETTLED_RECORDS,
+    csv_fields,
+    csv_records,
+    first_problem,
+    integer,
+    number,
+)
 from reelrank.functions.numbers import finite_or_null
 from reelrank.functions.paths import is_named, segment, segment_name
+from reelrank.operators.joins import spread
+from reelrank.sources.filesystem import SharedPath
 
 CATALOG_COLUMNS = [
     "item_id", "title", "overview", "vote_count", "vote_average", "popularity", "keywords_json", "genres_json"
 ]
 CREDITS_COLUMNS = ["item_id", "credit_title", "cast_json", "crew_json"]
 
+SECTION_CHARACTERS = 2**18
+# A quote that is still open after this much text is taken to be a stray one.
+MAX_RECORD_CHARACTERS = 2**26
+
 
 def read_files(spark: SparkSession, export: str, kind: str) -> DataFrame:
-    """One row of ``file_name`` and ``body`` per file of the kind, ``catalog`` or ``credits``."""
+    """The ``catalog`` or ``credits`` files, as each ``file_name``'s numbered ``section``.
+
+    A section's ``body`` is a small CSV file of its own: the header line and some whole records.
+    """
     is_part = segment(1).startswith("file_name=")
-    files = spark.read.text(export, wholetext=True, recursiveFileLookup=True)
-    wanted = files.where(is_named(F.when(is_part, segment(2)).otherwise(segment(1)), kind))
-    name = segment_name(F.when(is_part, segment(1)).otherwise(segment(0)))
-    return wanted.select(name.alias("file_name"), F.col("value").alias("body"))
+    lines = spark.read.text(export, lineSep="\n", recursiveFileLookup=True)
+    if not SharedPath(spark, export).is_file():
+        lines = lines.where(is_named(F.when(is_part, segment(2)).otherwise(segment(1)), kind))
+    lines = lines.select(
+        "_metadata.file_path",
+        segment_name(F.when(is_part, segment(1)).otherwise(segment(0))).alias("file_name"),
+        "value",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+    )
+    section_size, record_size, settled = SECTION_CHARACTERS, MAX_RECORD_CHARACTERS, re.compile(SETTLED_RECORDS)
+
+    def whole_records(texts: Iterator[str]) -> Iterator[str]:
+        held, size, due = [], 0, section_size
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size >= due:
+                body = "".join(held)
+                end = settled.match(body).end() if size < record_size else size
+                yield body[:end]
+                held, size = [body[end:]], size - end
+                due = max(section_size, 2 * size)
+        yield "".join(held)
+
+    def sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (_, name), file_rows in groupby(rows, itemgetter(0, 1)):
+            texts = (f"{text}\n" for *_, text in file_rows)
+            header = next(texts)
+            for section, body in enumerate(filter(None, whole_records(texts))):
+                yield pa.record_batch({"file_name": [name], "section": [section], "body": [header + body]})
+
+    in_order = spread(lines, "file_path").sortWithinPartitions("file_path", "position").drop("position")
+    return in_order.mapInArrow(sections, "file_name string, section bigint, body string")
 
 
 def parse_catalog(files: DataFrame) -> DataFrame:
@@ -63,12 +115,14 @@ def parse_credits(files: DataFrame) -> DataFrame:
 
 def _parse(files: DataFrame, columns: Mapping[str, Column], n_fields: Column) -> DataFrame:
     without_byte_order_mark = F.ltrim("body", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    section = F.col("section") if "section" in files.columns else F.lit(0).alias("section")
     records = (
-        files.select("file_name", csv_records(without_byte_order_mark).alias("records"))
+        files.select("file_name", section, csv_records(without_byte_order_mark).alias("records"))
         .withColumn("header", csv_fields(F.get("records", 0)))
-        .select("file_name", "header", F.posexplode_outer("records").alias("position", "text"))
+        .select("file_name", "section", "header", F.posexplode_outer("records").alias("position", "text"))
         .where(F.col("position") > 0)
-        .withColumn("fields", csv_fields(F.col("text")))
+        .withColumns({"position": F.struct("section", "position"), "fields": csv_fields(F.col("text"))})
+        .drop("section")
     )
     checks = {
         "bad_quoting": F.col("fields").isNull(),

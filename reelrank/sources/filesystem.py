@@ -29,6 +29,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
     def names(self, prefix: str) -> list[str]:
         """The sorted names in this folder that start with the prefix; none if it doesn't exist."""
         if not self.exists():

@@ -54,6 +54,7 @@ def test_pipe_separated_drops_blanks_and_repeats(apply):
 
 def test_only_whole_json_arrays_are_lists(apply):
     cells = [None, "", "null", '{"name": "A"}', '[{"name": "A"}', "[{'name': 'A'}]", "[] x", "[]}", "[],[]", '"[]"']
+    cells += ['[{"name":"A"}],"x":1', '[{"name":"A"}],"list":[{"name":"B"}]', '[],"closed":true}', "[]]"]
     assert apply(metadata.parse_entries, cells) == [None] * len(cells)
 
 

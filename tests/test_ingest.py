@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import AnalysisException
 
-from reelrank.sources import ingest
+from reelrank.sources import exports, ingest
 from tests.support import assert_rows, files_in, settings, stop_before_publishing, write_files
 
 HEADER = "userId,movieId,rating,timestamp"
@@ -81,6 +81,19 @@ def test_catalog_columns_go_by_each_files_header(spark, tmp_path):
     )
 
 
+def test_a_single_file_is_read_in_sections_of_whole_records(spark, tmp_path, monkeypatch):
+    records = ['{},"line\r\n""two"",\n\nthree"\r\n', '{},5" disk\n', '{},"never closed\n', "{},plain\n", "\n", '{},""\n']
+    body = "id,overview\n" + "".join(records[number % 6].format(number) for number in range(90))
+    whole = exports.parse_catalog(spark.createDataFrame([("movies.csv", body)], "file_name string, body string"))
+    path = f"{write_files(tmp_path, {'movies.csv': body})}/movies.csv"
+
+    monkeypatch.setattr(exports, "SECTION_CHARACTERS", 7)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        assert max(len(row.body) for row in exports.read_files(spark, path, "catalog").collect()) < 100
+        in_sections = exports.read_catalog(spark, path).orderBy("position").drop("position").collect()
+    assert in_sections == whole.orderBy("position").drop("position").collect() and len(in_sections) == 90
+
+
 def test_a_stopped_load_shows_nothing_and_a_finished_one_is_left_alone(spark, tmp_path):
     export = write_files(
         tmp_path / "in", {"kind=credits/file_name=a.csv/part-0": 'w,x,y,z\n1,,"[""\\u00e9""]",[]\n2,T,[]\n'}

@@ -39,6 +39,11 @@ def test_tfidf_of_a_hand_worked_corpus(spark, stop_words):
     assert_rows(vectors, expected, tolerance=1e-6)
 
 
+def test_sparks_stop_list_can_stand_in_for_a_table(spark):
+    tokens = terms.tokenize(_movies(spark, [(1, "The war of their worlds")]), "overview", terms.default_stop_words(spark))
+    assert_rows(tokens, [(1, "war"), (1, "worlds")])
+
+
 def test_matrix_shape_counts_texts_without_terms(spark, stop_words):
     movies = _movies(spark, PLOTS)
     assert_rows(terms.matrix_shape(terms.term_counts(movies, "overview", stop_words), movies), [(4, 1, 4, 6)])
