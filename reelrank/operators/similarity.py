@@ -175,6 +175,9 @@ def metadata_index(movies: DataFrame, stop_words: DataFrame) -> ContentIndex:
     return _index(movies, terms.count_vectors(metadata_counts(movies, stop_words)))
 
 
+INDEX_BUILDERS = {"overview": plot_index, "metadata": metadata_index}
+
+
 def blend(*indexes: ContentIndex) -> ContentIndex:
     """Combine indexes of the same movies into one whose similarity is the mean of theirs.
 

@@ -36,6 +36,10 @@ OVERVIEW_NEIGHBORS_ALL = f"WITH {_PAIRS} {_LISTS.format(pairs='plot_pairs', quer
 
 METADATA_NEIGHBORS_ALL = f"WITH {_PAIRS} {_LISTS.format(pairs='metadata_pairs', queries='corpus')}"
 
+BOTH_NEIGHBOR_TABLES = f"""
+SELECT 'overview' AS neighbors_by, * FROM ({OVERVIEW_NEIGHBORS_ALL})
+UNION ALL SELECT 'metadata', * FROM ({METADATA_NEIGHBORS_ALL})"""
+
 OVERVIEW_SIMILAR_PAIRS = f"""
 WITH {_PAIRS}
 SELECT a.item_id AS item_a, b.item_id AS item_b, similarity, coalesce(a.title = b.title, false) AS same_title

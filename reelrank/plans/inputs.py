@@ -52,9 +52,9 @@ class Inputs:
         """The requests for a predicted rating, without their retries."""
         return self.table("score_requests").select("request_id", "user_id", "item_id").distinct()
 
-    def export_files(self, kind: str) -> DataFrame:
-        """The ``catalog`` or ``credits`` files of the latest export."""
-        files = self.table("metadata_files")
+    def export_files(self, kind: str, export: str = "metadata_files") -> DataFrame:
+        """The ``catalog`` or ``credits`` files in the table of one export."""
+        files = self.table(export)
         return spread(files.where(files["kind"] == kind), "file_name")
 
     def model(self, model_dir: str | None = None) -> FactorModel:

@@ -90,4 +90,7 @@ credits_records AS (
       AND try_cast(cells[1] AS BIGINT) IS NOT NULL),
 exported_catalog AS (
     SELECT * EXCLUDE (file_name, place) FROM catalog_records
+    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY file_name DESC, place DESC) = 1),
+exported_credits AS (
+    SELECT * EXCLUDE (file_name, place) FROM credits_records
     QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY file_name DESC, place DESC) = 1)"""

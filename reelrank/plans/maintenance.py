@@ -6,29 +6,34 @@ folder hasn't seen. So it can be stopped at any point, run again, and run again
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.concurrency import map_concurrently
+from reelrank.concurrency import concurrently, map_concurrently
 from reelrank.operators import running_stats
 from reelrank.operators.catalog import join_credits
 from reelrank.operators.joins import union_all
 from reelrank.operators.ratings import PAIR, RATING_COLUMNS, RATINGS_SCHEMA, latest_per_pair
-from reelrank.operators.similarity import metadata_index, plot_index
+from reelrank.operators.similarity import INDEX_BUILDERS, ContentIndex
 from reelrank.plans.inputs import Inputs
 from reelrank.sources import exports, ingest
 from reelrank.sources.indexes import NeighborTable
-from reelrank.sources.scratch import new_path
+from reelrank.sources.scratch import materialize, new_path
 from reelrank.sources.store import BatchTable, MergedTable, keep_highest
 from reelrank.sources.tables import SCHEMAS
 
+# The tables that hold the exports, oldest first.
+EXPORTS = ("metadata_files", "later_metadata_files")
+
 
 def _deliveries(new_ratings: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each delivery's number and rows, in ascending order."""
-    for number in sorted(row.batch_no for row in new_ratings.select("batch_no").distinct().collect()):
-        yield number, new_ratings.where(F.col("batch_no") == number)
+    """Each delivery's number and rows, in ascending order. One pass sorts all rows into their deliveries."""
+    delivered = materialize(new_ratings, partition_by=["batch_no"])
+    for (number,) in delivered.select("batch_no").distinct().orderBy("batch_no").toLocalIterator():
+        yield number, delivered.where(F.col("batch_no") == number)
 
 
 def append_new_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,49 +77,74 @@ def _fingerprint(files: DataFrame) -> str:
     return f"export-{digest or 'empty'}"
 
 
-def _load_export(inputs: Inputs, kind: str, output: str) -> DataFrame:
-    """Each movie's last sound ``catalog`` or ``credits`` record, with the bad records set aside."""
-    parse = {"catalog": exports.parse_catalog, "credits": exports.parse_credits}[kind]
-    columns = inputs.table(f"movie_{kind}").columns
-    return ingest.load(inputs.spark, output, lambda: parse(inputs.export_files(kind)), columns, one_per="item_id")
+class _ExportedTable:
+    """The stored ``catalog`` or ``credits``, in which a movie's last sound exported record replaces its row."""
 
+    def __init__(self, inputs: Inputs, folder: str, kind: str):
+        self._inputs, self._folder, self._kind = inputs, folder, kind
+        schema = f"{SCHEMAS[f'movie_{kind}']}, export_no int"
+        self.table = MergedTable(inputs.spark, f"{folder}/{kind}", schema, ["item_id"], keep_highest("item_id", "export_no"))
+        self.start = self.table.start_from(inputs.table(f"movie_{kind}").withColumn("export_no", F.lit(0)))
 
-def merge_catalog_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert an export into the stored catalog. A movie's last sound record replaces its whole row."""
-    inputs, folder = Inputs(spark, data_dir), output_dir or new_path(spark)
-    schema = f"{SCHEMAS['movie_catalog']}, export_no int"
-    table = MergedTable(spark, f"{folder}/catalog", schema, ["item_id"], keep_highest("item_id", "export_no"))
-    start = table.start_from(inputs.table("movie_catalog").withColumn("export_no", F.lit(0)))
+    def merge(self, export: str) -> None:
+        """Apply an export unless it was applied before, and set its bad records aside."""
+        files = self._inputs.export_files(self._kind, export)
+        parse = {"catalog": exports.parse_catalog, "credits": exports.parse_credits}[self._kind]
+        name, columns = _fingerprint(files), self.start.columns[:-1]
+        output = f"{self._folder}/{name}/{self._kind}"
+        records = ingest.load(self._inputs.spark, output, lambda: parse(files), columns, one_per="item_id")
+        self.table.merge(name, records.withColumn("export_no", F.lit(self.n_exports + 1)))
 
-    name = _fingerprint(inputs.table("metadata_files").where(F.col("kind") == "catalog"))
-    exported = _load_export(inputs, "catalog", f"{folder}/{name}")
-    table.merge(name, exported.withColumn("export_no", F.lit(len(table.changes.batches()) + 1)))
+    @property
+    def n_exports(self) -> int:
+        return len(self.table.changes.batches())
+
+
+def merge_catalog_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export_tables: Sequence[str] = EXPORTS[:1]
+) -> DataFrame:
+    """Upsert an export into the stored catalog. A movie's last sound record replaces its whole row."""
+    catalog = _ExportedTable(Inputs(spark, data_dir), output_dir or new_path(spark), "catalog")
+    for export in export_tables:
+        catalog.merge(export)
 
     action = F.when(F.col("export_no") == 0, "kept").when(F.col("known"), "updated").otherwise("inserted")
-    compared = table.read().join(start.select("item_id", F.lit(True).alias("known")), "item_id", "left")
+    compared = catalog.table.read().join(catalog.start.select("item_id", F.lit(True).alias("known")), "item_id", "left")
     return compared.select(*exports.CATALOG_COLUMNS, action.alias("action"))
 
 
-def refresh_neighbor_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_successive_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert both exports in turn, so that the later one wins and the earlier one's other movies stay."""
+    return merge_catalog_export(spark, data_dir, output_dir, EXPORTS)
+
+
+def refresh_neighbor_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export_tables: Sequence[str] = EXPORTS[:1]
+) -> DataFrame:
     """Bring the stored plot and metadata neighbours up to date with an export, as a rebuild would.
 
-    Only the lists that the export can affect are searched again. For metadata those are few. Plot
-    weights depend on the whole corpus, so an export that adds movies affects every plot list.
+    The catalog and the credits are kept in ``output_dir`` too, so every export builds on those before it.
+    Only the lists that it can affect are searched again. For metadata those are few. Plot weights depend
+    on the whole corpus, so an export that adds movies affects every plot list.
     """
     inputs, folder = Inputs(spark, data_dir), output_dir or new_path(spark)
-    name, stop_words = _fingerprint(inputs.table("metadata_files")), inputs.table("stop_words")
+    sources = map_concurrently(spark, partial(_ExportedTable, inputs, folder), ["catalog", "credits"])
+    tables = {kind: NeighborTable(spark, f"{folder}/{kind}") for kind in INDEX_BUILDERS}
+
+    def refresh(kind: str) -> None:
+        def build_index() -> ContentIndex:
+            movies = join_credits(*(source.table.read().drop("export_no") for source in sources))
+            return INDEX_BUILDERS[kind](materialize(movies), inputs.table("stop_words"))
 
-    def updated(kind: str) -> DataFrame:
-        newer = _load_export(inputs, kind, f"{folder}/{name}/{kind}")
-        return inputs.table(f"movie_{kind}").join(newer, "item_id", "left_anti").unionByName(newer)
+        tables[kind].update("exports-{}-{}".format(*(source.n_exports for source in sources)), build_index)
 
-    movies = join_credits(*map_concurrently(spark, updated, ["catalog", "credits"]))
-    builders = {"overview": plot_index, "metadata": metadata_index}
+    map_concurrently(spark, refresh, tables)
+    for export in export_tables:
+        concurrently(spark, *(partial(source.merge, export) for source in sources))
+        map_concurrently(spark, refresh, tables)
+    return union_all(table.read().select(F.lit(kind).alias("neighbors_by"), "*") for kind, table in tables.items())
 
-    def refresh(kind: str) -> DataFrame:
-        table, build = NeighborTable(spark, f"{folder}/{kind}"), builders[kind]
-        table.update("initial", lambda: build(inputs.corpus_with_credits(), stop_words))
-        table.update(name, lambda: build(movies, stop_words))
-        return table.read().select(F.lit(kind).alias("neighbors_by"), "*")
 
-    return union_all(map_concurrently(spark, refresh, builders))
+def refresh_over_successive_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh both neighbour tables after each of the two exports, which gives those of a rebuild over all."""
+    return refresh_neighbor_tables(spark, data_dir, output_dir, EXPORTS)

@@ -1,5 +1,6 @@
 """What the maintained tables must hold after all deliveries, computed from scratch in DuckDB SQL."""
 
+from reelrank.plans.content_sql import BOTH_NEIGHBOR_TABLES
 from reelrank.plans.inputs_sql import EXPORT_RECORDS, FINITE_RATINGS
 
 APPEND_NEW_RATINGS = """
@@ -30,3 +31,19 @@ WITH {EXPORT_RECORDS}
 SELECT *, 'kept' AS action FROM movie_catalog ANTI JOIN exported_catalog USING (item_id)
 UNION ALL
 SELECT *, if(item_id IN (SELECT item_id FROM movie_catalog), 'updated', 'inserted') FROM exported_catalog"""
+
+REFRESH_NEIGHBOR_TABLES = f"""
+WITH {EXPORT_RECORDS},
+movie_catalog AS (FROM main.movie_catalog ANTI JOIN exported_catalog USING (item_id) UNION ALL FROM exported_catalog),
+movie_credits AS (FROM main.movie_credits ANTI JOIN exported_credits USING (item_id) UNION ALL FROM exported_credits)
+FROM ({BOTH_NEIGHBOR_TABLES})"""
+
+# Two exports in turn amount to one in which the later export's files sort last.
+_BOTH_EXPORTS = """
+metadata_files AS (
+    SELECT '1' || file_name AS file_name, kind, body FROM main.metadata_files
+    UNION ALL SELECT '2' || file_name, kind, body FROM later_metadata_files)"""
+
+MERGE_SUCCESSIVE_EXPORTS = f"WITH {_BOTH_EXPORTS} FROM ({MERGE_CATALOG_EXPORT})"
+
+REFRESH_OVER_SUCCESSIVE_EXPORTS = f"WITH {_BOTH_EXPORTS} FROM ({REFRESH_NEIGHBOR_TABLES})"

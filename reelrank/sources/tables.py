@@ -21,6 +21,7 @@ SCHEMAS = {
     "movie_credits": "item_id bigint, credit_title string, cast_json string, crew_json string",
     "release_lines": "folder string, file_name string, line_no bigint, line string",
     "metadata_files": "file_name string, kind string, body string",
+    "later_metadata_files": "file_name string, kind string, body string",
     "title_requests": "request_id bigint, user_id bigint, title string, ts bigint",
     "score_requests": "request_id bigint, user_id bigint, item_id bigint, ts bigint",
     "stop_words": "word string",
