@@ -21,6 +21,12 @@ def prose(rng: random.Random, n_words: int) -> str:
     return " ".join("".join(rng.choices("abdeiklmnorstué", k=rng.randint(2, 11))) for _ in range(n_words))
 
 
+def insulting(rng: random.Random, n_words: int) -> str:
+    """Prose in which every twentieth word is one of a few invented insults."""
+    insults = ["Grubwit", "snarfle!", "dolthead", "blightling,"]
+    return " ".join(f"{prose(rng, 19)} {rng.choice(insults)}" for _ in range(n_words // 20))
+
+
 def edited(rng: random.Random, text: str, n_edits: int) -> str:
     """The text with some words replaced, dropped or added."""
     words = text.split(" ")
