@@ -18,8 +18,8 @@ _FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
 # Up to the next comma or line end outside quotes. An unclosed quote spoils only its own line.
 _LOOSE_FIELD = rf"(?:{_QUOTED}(?=[,\r\n]|\z))?+[^,\n]*+"
 _RECORD = rf"(?!\z){_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+\n?"
-# The records at the start of a text that no further line could change: none has a quote that is still open.
-_SETTLED_FIELD = rf'(?!"[^"]*+(?:""[^"]*+)*+$){_LOOSE_FIELD}'
+# For Python: the leading records of some lines that no further line could change, as no quote is still open.
+_SETTLED_FIELD = rf'(?!"[^"]*+(?:""[^"]*+)*+\Z)(?:{_QUOTED}(?=[,\r\n]))?+[^,\n]*+'
 SETTLED_RECORDS = rf"(?:{_SETTLED_FIELD}(?:,{_SETTLED_FIELD})*+\n)*+"
 
 SIGNED_INTEGER = r"[+-]?[0-9]+"

@@ -100,6 +100,10 @@ def write_odd_tables(folder: Path) -> str:
         movie_credits=credits + credits[:5],
         metadata_files=[(name, "catalog", body) for name, body in CATALOG_FILES.items()]
         + [(name, "credits", body) for name, body in CREDITS_FILES.items()],
+        later_metadata_files=[
+            ("0.csv", "catalog", f"id,title,overview\n{MOVIES[2]},Later,A heist in space\n777,Found,A city heist\n"),
+            ("1.csv", "credits", f'id,title,cast,crew\n{MOVIES[-3]},,"[{{""name"": ""{PEOPLE[0]}""}}]",[]\n'),
+        ],
         title_requests=[
             (number, rng.choice([None, 1, 900]), title, None)
             for number, title in enumerate(titles[:25] + ["Twin", "Unknown"])

@@ -5,11 +5,14 @@ from __future__ import annotations
 import pytest
 
 from reelrank import cli
+from reelrank.plans.content import lookup_stored_neighbors, similar_to_titles
 from reelrank.plans.full_runs import run_collaborative, run_content
+from reelrank.plans.recommendations import predict_inline_ratings, serve_retrained_model
 from reelrank.plans.training import fold_in_new_users
 from reelrank.sources.models import load_model
 from tests.brute_force import Factors
-from tests.support import assert_rows, files_in, finite_rows, stop_before_publishing, write_files, write_tables
+from reelrank.sources.tables import read_table
+from tests.support import assert_rows, files_in, finite_rows, rows_of, stop_before_publishing, write_files, write_tables
 
 
 def test_collaborative_run_resumes_without_repeating_a_step(spark, odd_dir, tmp_path):
@@ -79,6 +82,23 @@ def test_the_command_line_finds_similar_titles(spark, odd_dir, capsys):
     assert "Movie 4" in capsys.readouterr().out
 
 
-def test_the_command_line_reports_predictions_for_known_movies(spark, odd_dir, caplog):
+def test_the_command_line_reports_predictions_for_known_movies(spark, odd_dir, capsys):
     cli.main(["try-user", "--data", odd_dir, "1=9", "2=4.5", "--predict", "3", "555"])
-    assert "rate movie 3 " in caplog.text and "movie 555" not in caplog.text
+    ((*_, expected),) = predict_inline_ratings(spark, odd_dir, {1: 9, 2: 4.5}, [3]).collect()
+    assert capsys.readouterr().err == f"User 0 is predicted to rate movie 3 with {expected:.3f}\n"
+
+
+def test_stored_neighbors_answer_without_the_movie_tables(spark, odd_dir, tmp_path):
+    first = lookup_stored_neighbors(spark, odd_dir, f"{tmp_path}/out")
+    requests = rows_of(read_table(spark, odd_dir, "title_requests"))
+    only_requests = write_tables(tmp_path / "tables", title_requests=requests)
+    assert_rows(lookup_stored_neighbors(spark, only_requests, f"{tmp_path}/out"), rows_of(first))
+    stored = similar_to_titles(spark, only_requests, ["Twin"], "metadata", f"{tmp_path}/out")
+    assert stored.count() == 20
+    assert_rows(stored, rows_of(similar_to_titles(spark, odd_dir, ["Twin"], "metadata")))
+
+
+def test_a_saved_refit_is_served_without_fitting_again(spark, odd_dir, tmp_path, monkeypatch):
+    first = rows_of(serve_retrained_model(spark, odd_dir, f"{tmp_path}/model"))
+    monkeypatch.delattr("reelrank.operators.als.TrainingSet")
+    assert_rows(serve_retrained_model(spark, odd_dir, f"{tmp_path}/model"), first, tolerance=0)

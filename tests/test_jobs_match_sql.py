@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 
 from reelrank.cli import table_jobs
-from tests.support import assert_same_table, run_all, run_sql, write_tables
+from tests.support import assert_same_table, data_dir, run_all, run_sql, write_tables
 
 
 def _statement(job) -> str | None:
@@ -25,7 +26,14 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def dirty_sample_dir():
+    if not Path(data_dir("odd")).is_dir():
+        pytest.skip("There is no copy of the sample with nulls and repeats.")
+    return data_dir("odd")
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "dirty_sample_dir", "odd_dir", "empty_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
 

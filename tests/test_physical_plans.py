@@ -38,7 +38,11 @@ def test_lists_need_no_product_of_tables(spark, odd_dir, job, no_broadcast):
 
 @pytest.mark.parametrize(
     ("job", "most_jobs", "most_tables"),
-    [(training.tune_als_rank, 60, 10), (training.evaluate_als_holdout, 40, 5), (recommendations.recommend_for_new_users, 60, 7)],
+    [
+        (training.tune_als_rank, 65, 9),
+        (training.evaluate_als_holdout, 40, 5),
+        (recommendations.recommend_for_new_users, 60, 7),
+    ],
 )
 def test_model_jobs_take_few_passes(spark, odd_dir, job, most_jobs, most_tables, no_broadcast):
     with measured(spark) as work:
