@@ -39,13 +39,13 @@ class TrainingSettings:
 
     max_toxic: int = 10_000
     max_unlabelled: int = 30_000
-    max_features: int = 2_000
+    max_features: int = 4_000
     min_texts: int = 3
     min_precision: float = 0.4
     min_evidence: float = 4.0
     steps: int = 300
     learning_rate: float = 0.1
-    penalty: float = 1e-4
+    penalty: float = 5e-5
 
 
 class Examples(NamedTuple):
@@ -70,7 +70,7 @@ class Examples(NamedTuple):
 
 
 class Vectorizer:
-    """Counts a sorted vocabulary of features in whole texts. One stray word weighs less in a longer text."""
+    """Counts a sorted vocabulary of features in whole texts. Repeats add less, and so does a word in a longer text."""
 
     def __init__(self, vocabulary: np.ndarray):
         self._vocabulary = vocabulary
@@ -84,7 +84,8 @@ class Vectorizer:
         owners = np.searchsorted(np.cumsum(sizes), places, side="right")
         cells, counts = np.unique(owners << 32 | np.searchsorted(self._vocabulary, values[places]), return_counts=True)
         n_words = sizes[cells >> 32] / (1 + len(STEM_BYTES))
-        return Examples(len(texts), cells >> 32, cells.astype(np.int32), counts * np.sqrt(100 / (n_words + 50)))
+        strengths = np.sqrt(counts) * (100 / (n_words + 50)) ** 0.25
+        return Examples(len(texts), cells >> 32, cells.astype(np.int32), strengths)
 
 
 class ToxicityModel(NamedTuple):
