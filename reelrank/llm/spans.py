@@ -34,7 +34,7 @@ def _cut(block: pa.RecordBatch) -> dict:
     data, offsets = utf8(block["text"])
     sizes, listed = np.diff(offsets), block["spans"].flatten()
     owners = owners_of(block["spans"].value_lengths().fill_null(0).to_numpy())
-    starts, ends = (np.minimum(listed.field(end).to_numpy(), sizes[owners]) + offsets[owners] for end in ("start", "end"))
+    starts, ends = (np.minimum(bound.to_numpy(), sizes[owners]) + offsets[owners] for bound in listed.flatten())
     order = np.lexsort((starts, owners))
     owners, starts, ends = owners[order], starts[order], np.maximum.accumulate(ends[order])
     opens = np.ones(len(starts), bool)
@@ -42,11 +42,13 @@ def _cut(block: pa.RecordBatch) -> dict:
     owners, starts, ends = owners[opens], starts[opens], ends[np.roll(opens, -1)]
 
     n_removed = np.bincount(owners, ends - starts, len(block)).astype(np.int64)
-    buffers = [None, pa.py_buffer(offsets_of(sizes - n_removed)), pa.py_buffer(np.delete(data, ranges(starts, ends - starts)))]
+    kept = np.delete(data, ranges(starts, ends - starts))
+    buffers = [None, pa.py_buffer(offsets_of(sizes - n_removed)), pa.py_buffer(kept)]
     bounds = [(bound - offsets[owners]).astype(np.int32) for bound in (starts, ends)]
+    spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
     return {
         "n_bytes": sizes,
         "n_removed": n_removed,
-        "spans": list_array(pa.StructArray.from_arrays(bounds, ["start", "end"]), np.bincount(owners, minlength=len(block))),
+        "spans": list_array(spans, np.bincount(owners, minlength=len(block))),
         "kept": pa.Array.from_buffers(pa.large_binary(), len(block), buffers).cast(pa.binary()),
     }

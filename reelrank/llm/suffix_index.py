@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from reelrank.llm import arrays
 from reelrank.llm.exchange import group_count, in_stable_order, store
 from reelrank.llm.texts import blocks, eight_bytes, hash_ranges, id_and_text, utf8
-from reelrank.operators.joins import union_all
 from reelrank.sources.scratch import release
 
 HEAD_BYTES = 32
@@ -55,9 +54,9 @@ class SuffixIndex:
         match each other have the same ``seed``. An earlier one may be returned more than once.
         """
         target = next(level for level in count() if level not in self.levels)
-        stored = [table.select("shard", F.lit(level).alias("level"), "suffixes") for level, table in self.levels.items()]
         rows = self._sorted_runs(id_and_text(docs)).withColumn("level", F.lit(_NEW))
-        rows = rows.unionByName(union_all(stored), allowMissingColumns=True) if stored else rows
+        for number, table in self.levels.items():
+            rows = rows.unionByName(table.drop("matches").withColumn("level", F.lit(number)), allowMissingColumns=True)
 
         def insert(shard: pa.Table) -> pa.Table:
             return _insert(shard, target)

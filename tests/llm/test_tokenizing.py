@@ -17,7 +17,8 @@ from reelrank.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, stored_rows
 from tests.support import assert_rows
 
-FRAGMENTS = [" ", "   ", "\n", "\r\n", "▁", "<s>", "<0x41>", "the", "ing", "aa", "é", "中", "🙂", "12", "...", "\ufffd"]
+FRAGMENTS = [" ", "   ", "\n", "\r\n", "▁", "<s>", "<0x41>"]
+FRAGMENTS += ["the", "ing", "aa", "é", "中", "🙂", "12", "...", "\ufffd"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=30).map("".join)
 
 
@@ -53,7 +54,8 @@ def test_encoding_equals_the_library(model, library, texts):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.just(28_705), max_size=6), max_size=5))
 def test_decoding_any_ids_equals_the_library(model, library, lists):
-    assert model.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) or "" for ids in lists]
+    decoded = model.decode(pa.array(lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids) or "" for ids in lists]
 
 
 def test_a_wrong_merge_fails_the_job(model_path, monkeypatch):
@@ -76,11 +78,11 @@ def test_odd_ids_decode(spark, model_path, library):
 
 
 def test_the_round_trip_report_digests_what_the_library_gives(spark, sample_dir, library):
-    encoded = [(doc_id, library.encode(text)) for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text")]
-    expected = [
-        (doc_id, len(ids), *(sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), library.decode(ids))))
-        for doc_id, ids in encoded
-    ]
+    expected = []
+    for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text"):
+        ids = library.encode(text)
+        written = ",".join(map(str, ids)), library.decode(ids)
+        expected.append((doc_id, len(ids), *(sha256(each.encode()).hexdigest() for each in written)))
     assert_rows(queries.piece_round_trip(spark, sample_dir), expected)
 
 

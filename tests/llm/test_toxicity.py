@@ -43,7 +43,8 @@ def test_held_out_documents_are_classified_well(spark):
     labels = dict(stored_rows(data_dir("sf0.1"), "labels", "doc_id", "toxic"))
     scored = queries.toxicity_scores(spark, data_dir("sf0.1")).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
-    truth, guess = np.array([(labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels]).T
+    tested = [row for row in scored if row.held_out and row.doc_id in labels]
+    truth, guess = np.array([(labels[row.doc_id], row.predicted) for row in tested]).T
     assert guess[truth == 1].mean() > 0.9 and guess[truth == 0].mean() < 0.01
 
 

@@ -25,7 +25,8 @@ def labels() -> dict[str, bool]:
     """Made-up URLs, bad if they have one telling word or a certain two together, with a few wrong labels."""
     rng, labels = random.Random(8), {}
     for number in range(600):
-        host, path = rng.sample(["free", "news", "shop", "wiki", "mail", "jackpot"], 2), rng.choice(["win", "faq", "map"])
+        host = rng.sample(["free", "news", "shop", "wiki", "mail", "jackpot"], 2)
+        path = rng.choice(["win", "faq", "map"])
         is_bad = "jackpot" in host or "free" in host and path == "win"
         labels[f"http://{'-'.join(host)}.test/{path}/{number}"] = is_bad != (rng.random() < 0.03)
     return labels
@@ -48,7 +49,8 @@ def test_mined_rules_match_counting_every_combination(labels, rules):
     good = [each for each in seen if blocked[each] >= 6 and blocked[each] >= 0.8 * seen[each]]
     smallest = [each for each in good if not any(set(other) < set(each) for other in good)]
     assert sorted(smallest) == [("host:free", "path:win"), ("host:jackpot",)]
-    assert_rows(rules.drop("index_token"), [([*each], blocked[each] / 600, blocked[each] / seen[each]) for each in smallest])
+    expected = [([*each], blocked[each] / 600, blocked[each] / seen[each]) for each in smallest]
+    assert_rows(rules.drop("index_token"), expected)
 
 
 def test_the_longest_listed_rule_wins_and_mined_rules_judge_the_rest(spark, rules, no_broadcast):
