@@ -92,9 +92,10 @@ def test_approximate_text_search_widens_until_it_is_accurate(spark, size):
 @pytest.mark.parametrize("size", [400, 4000])
 def test_approximate_dense_search_widens_until_it_is_accurate(spark, size):
     queries, corpus = np.random.default_rng(size).normal(size=(2, size, 6))
-    tables = [small_table(spark, enumerate(side.tolist()), "id bigint, vector array<double>") for side in (queries, corpus)]
+    schema, none = "id bigint, vector array<double>", small_table(spark, [], PAIRS)
+    tables = [small_table(spark, enumerate(side.tolist()), schema) for side in (queries, corpus)]
     best = {(query, match) for query, row in enumerate(np.argsort(-queries @ corpus.T)[:, :5]) for match in row}
-    found = approximate.dense_nearest(*tables, 5, small_table(spark, [], PAIRS), 0.95, delegates=10, shortlist_length=10)
+    found = approximate.dense_nearest(*tables, 5, none, 0.95, delegates=10, shortlist_length=10)
     assert len({row[:2] for row in rows_of(found)} & best) >= 0.95 * len(best)
 
 
@@ -129,6 +130,15 @@ class TestDense:
         queries, corpus, excluded = tables
         assert_rows(dense.nearest(queries, corpus, 5, excluded), ranked(self.SCORES, 5))
 
+    def test_unit_vectors_are_searched_by_direction_alone(self, tables, monkeypatch):
+        monkeypatch.setattr(dense, "VECTORS_PER_TILE", 20)
+        monkeypatch.setattr(dense, "VECTORS_PER_CONE", 15)
+        monkeypatch.delattr(dense, "_search_head")
+        queries, corpus, excluded = tables
+        units = {key: vector / (np.linalg.norm(vector) or np.float64(1)) for key, vector in self.CORPUS.items()}
+        expected = ranked(dense_scores(self.QUERIES, units, self.EXCLUDED), 5)
+        assert_rows(dense.nearest(queries, dense.unit_vectors(corpus), 5, excluded), expected)
+
     def test_approximate_lists_are_full_true_and_mostly_right(self, tables):
         queries, corpus, excluded = tables
         found = rows_of(approximate.dense_nearest(queries, corpus, 5, excluded, delegates=25, shortlist_length=30))
