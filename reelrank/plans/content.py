@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.concurrency import concurrently
-from reelrank.operators.catalog import requested_movies, titled_neighbors
-from reelrank.operators.joins import lookup
+from reelrank.concurrency import concurrently, map_concurrently
+from reelrank.operators.catalog import attach_titles, match_requests, requested_movies, titled_neighbors
+from reelrank.operators.evaluation import neighbor_hit_rates
+from reelrank.operators.joins import lookup, union_all
 from reelrank.operators.ratings import append_ratings, liked_pairs
 from reelrank.operators.search.approximate import ACCURACY
-from reelrank.operators.similarity import PlotModel, blend
+from reelrank.operators.similarity import INDEX_BUILDERS, PlotModel, blend
 from reelrank.plans.inputs import Inputs
 from reelrank.sources.exports import parse_catalog
 from reelrank.sources.ingest import last_delivered
@@ -21,12 +23,54 @@ from reelrank.sources.store import stored_table
 from reelrank.sources.tables import small_table
 
 
-def similar_to_titles(spark: SparkSession, data_dir: str, titles: Sequence[str], by: str = "overview") -> DataFrame:
-    """The ten movies most like each movie with one of the given titles, by ``overview`` or ``metadata``."""
+def similar_to_titles(
+    spark: SparkSession, data_dir: str, titles: Sequence[str], by: str = "overview", output_dir: str | None = None
+) -> DataFrame:
+    """The ten movies most like each movie with one of the given titles, by ``overview`` or ``metadata``.
+
+    With an ``output_dir``, the answer is looked up in the tables of ``lookup_stored_neighbors``.
+    """
+    inputs, requests = Inputs(spark, data_dir), small_table(spark, zip(titles), "title string")
+    if output_dir:
+        movies = _stored_titles(inputs, output_dir)
+        lists = _stored_lists(inputs, output_dir, by).join(requested_movies(movies, requests), "query_id", "left_semi")
+    else:
+        movies = inputs.corpus
+        lists = inputs.index(by).neighbors(requested_movies(movies, requests))
+    return titled_neighbors(lists, movies).orderBy("query_id", "rank")
+
+
+def lookup_stored_neighbors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer each title request by plot and by metadata from stored lists, which only the first call computes."""
+    inputs, folder = Inputs(spark, data_dir), output_dir or new_path(spark)
+    titles = _stored_titles(inputs, folder)
+    lists = _of_both_kinds(spark, partial(_stored_lists, inputs, folder))
+    asked = materialize(match_requests(inputs.table("title_requests"), titles).select("request_id", "query_id"))
+    answers = attach_titles(lists.join(asked.select("query_id").distinct(), "query_id", "left_semi"), titles)
+    columns = "request_id", "neighbors_by", "query_id", "rank", "item_id", "title", "similarity"
+    return lookup(asked, answers, "query_id").select(*columns)
+
+
+def _stored_titles(inputs: Inputs, folder: str) -> DataFrame:
+    return stored_table(inputs.spark, f"{folder}/titles", lambda: inputs.corpus.select("item_id", "title"))
+
+
+def _stored_lists(inputs: Inputs, folder: str, by: str) -> DataFrame:
+    return stored_table(inputs.spark, f"{folder}/{by}", lambda: inputs.index(by).neighbors())
+
+
+def _of_both_kinds(spark: SparkSession, build: Callable[[str], DataFrame]) -> DataFrame:
+    """Stack the results for ``overview`` and ``metadata``, which ``neighbors_by`` tells apart."""
+    return union_all(
+        map_concurrently(spark, lambda by: build(by).select(F.lit(by).alias("neighbors_by"), "*"), INDEX_BUILDERS)
+    )
+
+
+def content_neighbor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the two content recommenders by how many of each movie's fans also liked one of its neighbours."""
     inputs = Inputs(spark, data_dir)
-    index = {"overview": inputs.plot_index, "metadata": inputs.metadata_index}[by]()
-    wanted = requested_movies(inputs.corpus, small_table(spark, zip(titles), "title string"))
-    return titled_neighbors(index.neighbors(wanted), inputs.table("movie_catalog")).orderBy("query_id", "rank")
+    fans = materialize(liked_pairs(inputs.ratings()))
+    return _of_both_kinds(spark, lambda by: neighbor_hit_rates(inputs.index(by).neighbors(), inputs.corpus, fans))
 
 
 def similar_by_overview(spark: SparkSession, data_dir: str) -> DataFrame:

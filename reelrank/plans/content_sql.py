@@ -40,6 +40,28 @@ BOTH_NEIGHBOR_TABLES = f"""
 SELECT 'overview' AS neighbors_by, * FROM ({OVERVIEW_NEIGHBORS_ALL})
 UNION ALL SELECT 'metadata', * FROM ({METADATA_NEIGHBORS_ALL})"""
 
+LOOKUP_STORED_NEIGHBORS = f"""
+SELECT request_id, neighbors_by, query_id, rank, lists.item_id, neighbor.title, similarity
+FROM title_requests JOIN movie_catalog asked USING (title)
+JOIN ({BOTH_NEIGHBOR_TABLES}) lists ON query_id = asked.item_id
+JOIN movie_catalog neighbor ON neighbor.item_id = lists.item_id"""
+
+CONTENT_NEIGHBOR_QUALITY = f"""
+WITH lists AS (FROM ({BOTH_NEIGHBOR_TABLES}) WHERE similarity > 0),
+fans AS (SELECT DISTINCT user_id, item_id FROM ratings WHERE isfinite(rating) AND rating >= 4),
+sizes AS (SELECT neighbors_by, query_id, count(*) AS n FROM lists GROUP BY ALL),
+audiences AS (SELECT item_id AS query_id, count(*) AS n FROM fans GROUP BY ALL),
+hits AS (
+    SELECT neighbors_by, query_id, count(DISTINCT own.user_id) AS n
+    FROM lists JOIN fans own ON own.item_id = query_id
+    SEMI JOIN fans other ON other.item_id = lists.item_id AND other.user_id = own.user_id GROUP BY ALL)
+SELECT neighbors_by, query_id, coalesce(sizes.n, 0)::INT AS n_neighbors, coalesce(audiences.n, 0) AS n_fans,
+       coalesce(hits.n, 0) AS n_hits, n_hits / audiences.n AS hit_rate
+FROM (SELECT unnest(['overview', 'metadata']) AS neighbors_by, item_id AS query_id
+      FROM movie_catalog SEMI JOIN movie_credits USING (item_id))
+LEFT JOIN sizes USING (neighbors_by, query_id) LEFT JOIN audiences USING (query_id)
+LEFT JOIN hits USING (neighbors_by, query_id)"""
+
 OVERVIEW_SIMILAR_PAIRS = f"""
 WITH {_PAIRS}
 SELECT a.item_id AS item_a, b.item_id AS item_b, similarity, coalesce(a.title = b.title, false) AS same_title

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators.als import FactorModel, train_als
+from reelrank.operators.als import FactorModel, retrain_with, train_als
 from reelrank.operators.catalog import credited, join_credits, requested_movies
 from reelrank.operators.joins import spread
 from reelrank.operators.ratings import finite_ratings, supported_movies
@@ -63,6 +63,12 @@ class Inputs:
             return train_als(self.ratings())
         return stored_model(self.spark, model_dir, self.model)
 
+    def retrained_model(self, model_dir: str | None = None) -> FactorModel:
+        """The model of the established and the new ratings together, likewise reused from a folder if given."""
+        if model_dir is None:
+            return retrain_with(self.ratings(), self.new_ratings())
+        return stored_model(self.spark, model_dir, self.retrained_model)
+
     def candidates(self) -> DataFrame:
         """The listed movies that have enough established ratings to be recommended."""
         return supported_movies(self.ratings(), self.table("movies"))
@@ -74,3 +80,7 @@ class Inputs:
     def metadata_index(self) -> ContentIndex:
         """The corpus, indexed by keywords, cast, director and genres."""
         return metadata_index(self.corpus_with_credits(), self.table("stop_words"))
+
+    def index(self, by: str) -> ContentIndex:
+        """The corpus, indexed by ``overview`` or by ``metadata``."""
+        return {"overview": self.plot_index, "metadata": self.metadata_index}[by]()

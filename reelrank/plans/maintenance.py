@@ -82,8 +82,8 @@ class _ExportedTable:
 
     def __init__(self, inputs: Inputs, folder: str, kind: str):
         self._inputs, self._folder, self._kind = inputs, folder, kind
-        schema = f"{SCHEMAS[f'movie_{kind}']}, export_no int"
-        self.table = MergedTable(inputs.spark, f"{folder}/{kind}", schema, ["item_id"], keep_highest("item_id", "export_no"))
+        schema, latest = f"{SCHEMAS[f'movie_{kind}']}, export_no int", keep_highest("item_id", "export_no")
+        self.table = MergedTable(inputs.spark, f"{folder}/{kind}", schema, ["item_id"], latest)
         self.start = self.table.start_from(inputs.table(f"movie_{kind}").withColumn("export_no", F.lit(0)))
 
     def merge(self, export: str) -> None:

@@ -43,7 +43,8 @@ def test_new_ratings_are_scanned_once_for_all_deliveries(spark, odd_dir):
 
 def test_a_late_rating_reads_only_its_own_week(spark, tmp_path):
     job = WeeklyTrending(spark, str(tmp_path), small_table(spark, [(1, "A")], "item_id bigint, title string"))
-    votes = spark.range(1_000_000).selectExpr(f"id % 100 * {WEEK_SECONDS} AS week_start", "id AS user_id", "1L AS item_id")
+    columns = f"id % 100 * {WEEK_SECONDS} AS week_start", "id AS user_id", "1L AS item_id"
+    votes = spark.range(1_000_000).selectExpr(*columns)
     job.store(votes, 0)
     with measured(spark) as work:
         job.store(small_table(spark, [(0, -1, 1), (99 * WEEK_SECONDS, 99, 1)], votes.schema.toDDL()), 1)

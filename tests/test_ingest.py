@@ -82,7 +82,8 @@ def test_catalog_columns_go_by_each_files_header(spark, tmp_path):
 
 
 def test_a_single_file_is_read_in_sections_of_whole_records(spark, tmp_path, monkeypatch):
-    records = ['{},"line\r\n""two"",\n\nthree"\r\n', '{},5" disk\n', '{},"never closed\n', "{},plain\n", "\n", '{},""\n']
+    records = ['{},"line\r\n""two"",\n\nthree"\r\n', '{},5" disk\n', '{},"never closed\n']
+    records += ["{},plain\n", "\n", '{},""\n']
     body = "id,overview\n" + "".join(records[number % 6].format(number) for number in range(90))
     whole = exports.parse_catalog(spark.createDataFrame([("movies.csv", body)], "file_name string, body string"))
     path = f"{write_files(tmp_path, {'movies.csv': body})}/movies.csv"

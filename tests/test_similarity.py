@@ -40,7 +40,8 @@ def test_tfidf_of_a_hand_worked_corpus(spark, stop_words):
 
 
 def test_sparks_stop_list_can_stand_in_for_a_table(spark):
-    tokens = terms.tokenize(_movies(spark, [(1, "The war of their worlds")]), "overview", terms.default_stop_words(spark))
+    movies = _movies(spark, [(1, "The war of their worlds")])
+    tokens = terms.tokenize(movies, "overview", terms.default_stop_words(spark))
     assert_rows(tokens, [(1, "war"), (1, "worlds")])
 
 
