@@ -3,9 +3,10 @@
 All n-grams are put in one global order, rarest first, and that order is cut into fragments. Every set is cut at
 the same places. A pair's overlap is counted in each fragment on its own, and the partial counts are summed.
 
-Three lossless filters keep the pairs few. A document with too many n-grams that no other has is set aside at
-once. Equal sets are joined as one. And two sets are only compared if they share an n-gram so early in the order
-that enough others can still follow (prefix and position filtering; Xiao et al., WWW 2008).
+Lossless filters keep the pairs few. A document with too many n-grams that no other has is set aside at once.
+Equal sets are joined as one. Two sets are only compared if they share an n-gram so early in the order that enough
+others can still follow (prefix and position filtering; Xiao et al., WWW 2008), and if their bitmaps don't already
+show too many differences (Sandes et al., Information Systems 2020).
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ from reelrank.llm.texts import Hashes, blocks, id_and_text, shingles, spaced_wor
 from reelrank.operators.joins import lookup
 
 FRAGMENTS = 8
+BITMAP_WORDS = 16
 BYTES_PER_WORD = 6
 
 _POSTING = np.dtype([("key", "u8"), ("doc_id", "i8")])
+_TRAITS = ["set_id", "size", "reach", "bitmap"]
 
 
 class NgramJoin:
@@ -95,14 +98,15 @@ class SetJoin:
 
     Shingles that the same sets hold are neighbours in the global order, and are indexed as one run, under a
     hash of those ``holders``. A run's ``reach`` is the number of the set's shingles from there on, and so the
-    most that the set can share with one that it first meets in this run.
+    most that the set can share with one that it first meets in this run. Every shingle also flips one bit of
+    its set's ``bitmap``, so two bitmaps differ in no more places than their sets do.
     """
 
     def __init__(self, sets: DataFrame, percent: int, fragments: int = FRAGMENTS):
         self._percent = percent
-        postings = sets.select("set_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("s"))
+        postings = sets.selectExpr("set_id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
         place = F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("set_id")).alias("holders")
-        order = store(postings.groupBy("s").agg(*place).where("frequency > 1"))
+        order = store(postings.groupBy("shingle").agg(*place).where("frequency > 1"))
 
         position = F.col("frequency") + F.col("holders") / 2.0**64
         shares = [cut / fragments for cut in range(1, fragments)]
@@ -110,13 +114,22 @@ class SetJoin:
         self._fragments = F.sequence(F.lit(0), F.lit(len(pivots)))
         fragment = sum(((position > pivot).cast("int") for pivot in pivots), F.lit(0))
 
-        ordered = lookup(postings, order, "s").repartition("set_id")
-        runs = ordered.groupBy("set_id", "size", "frequency", "holders").agg(F.collect_list("s").alias("shingles"))
+        ordered = lookup(postings, order, "shingle").repartition("set_id")
+        runs = ordered.groupBy("set_id", "size", "frequency", "holders")
+        runs = runs.agg(F.collect_list("shingle").alias("shingles"))
         from_the_end = Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("holders"))
-        runs = store(runs.withColumns({"reach": F.sum(F.size("shingles")).over(from_the_end), "fragment": fragment}))
-        in_prefix = 100 * F.col("reach") >= percent * F.col("size")
-        self._prefixes = runs.where(in_prefix).select("holders", "set_id", "size", "reach")
-        self._segments = store(runs.groupBy("set_id", "fragment").agg(F.flatten(F.collect_list("shingles")).alias("s")))
+        whole_set = from_the_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        reach = F.sum(F.size("shingles")).over(from_the_end)
+        commonness = F.sum(F.size("shingles") * F.col("frequency")).over(whole_set) / F.col("size")
+        runs = store(runs.withColumns({"reach": reach, "commonness": commonness, "fragment": fragment}))
+
+        word, bit = f"pmod(shingle >> 6, {BITMAP_WORDS})", "1L << int(shingle & 63)"
+        words = (f"bit_xor(if({word} = {number}, {bit}, 0))" for number in range(BITMAP_WORDS))
+        bitmaps = postings.groupBy("set_id").agg(F.array(*map(F.expr, words)).alias("bitmap"))
+        prefixes = runs.where(100 * F.col("reach") >= percent * F.col("size")).join(bitmaps, "set_id")
+        self._prefixes = store(prefixes.select("holders", "commonness", *_TRAITS))
+        segment = F.flatten(F.collect_list("shingles")).alias("segment")
+        self._segments = store(runs.groupBy("set_id", "fragment").agg(segment))
 
     def pairs(self) -> DataFrame:
         """Every link, as ``left_id`` below ``right_id`` with its ``overlap`` and ``jaccard``.
@@ -132,14 +145,15 @@ class SetJoin:
         Every set is first compared with the most typical holder of each of its runs, which connects a group of
         near copies in linear work. All pairs that are then still in different components are compared as well.
         """
-        typical = F.struct(F.col("reach") / F.col("size"), -F.col("set_id"))
+        typical = F.struct("commonness", "set_id")
 
         def with_leader(rows: DataFrame, *columns: str) -> DataFrame:
             leaders = rows.groupBy("holders").agg(F.max_by(F.struct(*columns), typical).alias("other"))
             return lookup(rows, leaders, "holders")
 
-        led = with_leader(self._prefixes, "set_id", "size", "reach").where("set_id != other.set_id")
-        first = components(self._verified(led.where(self._may_link())).select("left_id", "right_id"))
+        led = with_leader(self._prefixes, *_TRAITS).where("set_id != other.set_id")
+        led = led.where(self._reaches_fit() & self._bitmaps_fit())
+        first = components(self._verified(led).select("left_id", "right_id"))
         placed = store(with_component(self._prefixes, "set_id", first))
         outsiders = with_leader(placed, "component_id").where("component_id != other.component_id").drop("other")
         rest = self._verified(self._across_components(store(outsiders), placed))
@@ -148,15 +162,20 @@ class SetJoin:
     def _is_enough(self, overlap: Column, both_sizes: Column) -> Column:
         return 100 * overlap >= self._percent * (both_sizes - overlap)
 
-    def _may_link(self) -> Column:
+    def _reaches_fit(self) -> Column:
         return self._is_enough(F.least("reach", "other.reach"), F.col("size") + F.col("other.size"))
 
+    def _bitmaps_fit(self) -> Column:
+        flips = F.expr(" + ".join(f"bit_count(bitmap[{word}] ^ other.bitmap[{word}])" for word in range(BITMAP_WORDS)))
+        both_sizes = F.col("size") + F.col("other.size")
+        return self._is_enough((both_sizes - flips) / 2, both_sizes)
+
     def _across_components(self, probes: DataFrame, members: DataFrame) -> DataFrame:
-        """Pair probes with the members of their runs. The filter runs per size and reach, not per member."""
+        """Pair probes with the members of their runs. Reaches are compared per kind of member, not one by one."""
         kind = ["holders", "size", "reach"]
-        probes = probes.select("holders", F.struct("set_id", "size", "reach", "component_id").alias("other"))
-        fitting = lookup(probes, members.select(*kind).distinct(), "holders").where(self._may_link())
-        return lookup(members, fitting, kind).where("component_id != other.component_id")
+        probes = probes.select("holders", F.struct(*_TRAITS, "component_id").alias("other"))
+        fitting = lookup(probes, members.select(*kind).distinct(), "holders").where(self._reaches_fit())
+        return lookup(members, fitting, kind).where("component_id != other.component_id").where(self._bitmaps_fit())
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum the counts, and keep the pairs that link."""
