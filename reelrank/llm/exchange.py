@@ -16,18 +16,25 @@ from reelrank.sources.scratch import materialize
 
 RECORDS_PER_GROUP = 10**6
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Free shuffle files as soon as their result is stored, and hand Python its texts in small batches, whose
+# buffers lie outside the heap that Spark manages.
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Materialise rows, and let Spark free the shuffle files behind them at once rather than some time later."""
+    """Materialise rows with little disk and memory to spare. The session's settings are put back afterwards."""
     settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES, "false")
-    settings.set(_DROP_SHUFFLE_FILES, "true")
+    before = {name: settings.get(name) for name in _LEAN_SETTINGS}
     try:
+        for name, value in _LEAN_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def in_stable_order(docs: DataFrame) -> DataFrame:
