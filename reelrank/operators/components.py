@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import salted_join
 from reelrank.sources.scratch import materialize, release
 
 
@@ -31,13 +31,13 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge past its lower end, to that end's own lowest neighbour."""
-    onward = lookup(edges, _lowest(edges).toDF("root", "lowest"), "root", "left")
+    onward = salted_join(edges, _lowest(edges).toDF("root", "lowest"), ["root"], "left")
     return onward.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and all its lower neighbours, to the lowest of them."""
-    both = lookup(edges, _lowest(edges), "node")
+    both = salted_join(edges, _lowest(edges), ["node"])
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return both.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 
