@@ -85,7 +85,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _similar(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the movies most like the given titles."""
-    return content.similar_to_titles(spark, args.data, args.titles, args.by)
+    return content.similar_to_titles(spark, args.data, args.titles, args.by, args.output)
 
 
 def _try_user(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -147,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     similar = add_command("similar", _similar, "data")
     similar.add_argument("titles", nargs="+")
     similar.add_argument("--by", choices=["overview", "metadata"], default="overview")
+    similar.add_argument("--output", metavar="FOLDER", help="stored lists to answer from; built there if missing")
 
     try_user = add_command("try-user", _try_user, "data")
     try_user.add_argument("ratings", nargs="+", type=_rating, metavar="MOVIE=RATING")
