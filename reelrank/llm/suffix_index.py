@@ -24,11 +24,14 @@ from pyspark.sql import functions as F
 from reelrank.llm import arrays
 from reelrank.llm.exchange import group_count, in_stable_order, store
 from reelrank.llm.texts import blocks, eight_bytes, hash_ranges, id_and_text, utf8
+from reelrank.sources.filesystem import SharedPath
 from reelrank.sources.scratch import release
+from reelrank.sources.store import publish
 
 HEAD_BYTES = 32
 SUFFIXES_PER_SHARD = 50_000
 SUFFIXES_PER_RUN = 400_000
+LEVEL_SCHEMA = "shard bigint, suffixes binary, matches binary"
 MATCHES_SCHEMA = "doc_id bigint, start int, n_windows int, seed bigint"
 
 _SUFFIX = np.dtype(
@@ -43,9 +46,32 @@ class SuffixIndex:
     def __init__(self, spark: SparkSession, expected_bytes: int, min_bytes: int = 200):
         if min_bytes < HEAD_BYTES:
             raise ValueError(f"Repeats must be {HEAD_BYTES} bytes long at least.")
-        self.min_bytes = min_bytes
+        self._spark, self.min_bytes = spark, min_bytes
         self.n_shards = group_count(spark, 2 * expected_bytes / (min_bytes - HEAD_BYTES + 2), SUFFIXES_PER_SHARD)
         self.levels: dict[int, DataFrame] = {}
+        self._in_scratch: set[int] = set()
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SuffixIndex:
+        """Go on from a saved index, whose folder stays as it is."""
+        saved = SharedPath(spark, f"{path}/index.json").read_json()
+        index = cls(spark, 0, saved["min_bytes"])
+        index.n_shards = saved["n_shards"]
+        for level in saved["levels"]:
+            index.levels[level] = spark.read.schema(LEVEL_SCHEMA).parquet(f"{path}/level-{level}")
+        return index
+
+    def save(self, path: str) -> None:
+        """Write the levels to a new folder, so that a later run can add its batches without the earlier texts."""
+
+        def write(draft: SharedPath) -> None:
+            for level, table in self.levels.items():
+                table.drop("matches").write.parquet(f"{draft}/level-{level}")
+            saved = {"min_bytes": self.min_bytes, "n_shards": self.n_shards, "levels": list(self.levels)}
+            (draft / "index.json").write_json(saved)
+
+        if not publish(SharedPath(self._spark, path), write):
+            raise FileExistsError(f"{path} already exists, and an index is never overwritten.")
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch, and return the anchors, of this or an earlier batch, that it shows to repeat.
@@ -61,9 +87,11 @@ class SuffixIndex:
         def insert(shard: pa.Table) -> pa.Table:
             return _insert(shard, target)
 
-        level = store(rows.groupBy("shard").applyInArrow(insert, "shard bigint, suffixes binary, matches binary"))
-        release(*(self.levels.pop(merged) for merged in range(target)))
+        level = store(rows.groupBy("shard").applyInArrow(insert, LEVEL_SCHEMA))
+        merged = {number: self.levels.pop(number) for number in range(target)}
+        release(*(table for number, table in merged.items() if number in self._in_scratch))
         self.levels[target] = level
+        self._in_scratch.add(target)
         return store(level.select("matches").mapInArrow(_match_rows, MATCHES_SCHEMA))
 
     def _sorted_runs(self, docs: DataFrame) -> DataFrame:
@@ -79,7 +107,7 @@ class SuffixIndex:
                 shards, cells = arrays.pack_by_group(matches, arrays.mix(matches["doc_id"].view("u8")) % n_shards)
                 yield pa.record_batch({"shard": shards, "suffixes": pa.nulls(len(cells), cells.type), "matches": cells})
 
-        return in_stable_order(docs).mapInArrow(sort, "shard bigint, suffixes binary, matches binary")
+        return in_stable_order(docs).mapInArrow(sort, LEVEL_SCHEMA)
 
 
 def _anchors(block: pa.RecordBatch, min_bytes: int) -> np.ndarray:
