@@ -22,7 +22,7 @@ from reelrank.llm.arrays import offsets_of, records_of
 from reelrank.llm.clusters import components, with_component
 from reelrank.llm.exchange import store, with_repeated_keys
 from reelrank.llm.texts import Hashes, blocks, id_and_text, shingles, spaced_words
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import lookup, salted_join
 
 FRAGMENTS = 8
 BITMAP_WORDS = 16
@@ -60,7 +60,7 @@ class NgramJoin:
 
     def groups(self) -> DataFrame:
         """Each row's ``doc_id`` and ``n_shingles``, and as ``component_id`` the lowest id that links lead to."""
-        return with_component(self.members(), "set_id", self._join.roots()).drop("set_id")
+        return with_component(self.members(), "set_id", components(self._join.spanning_links())).drop("set_id")
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -134,30 +134,32 @@ class SetJoin:
     def pairs(self) -> DataFrame:
         """Every link, as ``left_id`` below ``right_id`` with its ``overlap`` and ``jaccard``.
 
-        A group of near copies has very many of these. :meth:`roots` connects it without listing them.
+        A group of near copies has very many of these. :meth:`spanning_links` connects it with few.
         """
         each_alone = self._prefixes.withColumn("component_id", F.col("set_id"))
         return self._verified(self._across_components(each_alone, each_alone))
 
-    def roots(self) -> DataFrame:
-        """The components of all links, as each linked ``node`` with the lowest id as its ``root``.
+    def spanning_links(self) -> DataFrame:
+        """Pairs of ids that connect the very same sets as all links do.
 
-        Every set is first compared with the most typical holder of each of its runs, which connects a group of
-        near copies in linear work. All pairs that are then still in different components are compared as well.
+        In each run, the most typical holder of a size leads those of that size, and where it leads the most it
+        meets the other sizes too. That connects a group of near copies in linear work. All pairs that are then
+        still in different components are compared as well.
         """
-        typical = F.struct("commonness", "set_id")
-
-        def with_leader(rows: DataFrame, *columns: str) -> DataFrame:
-            leaders = rows.groupBy("holders").agg(F.max_by(F.struct(*columns), typical).alias("other"))
-            return lookup(rows, leaders, "holders")
-
-        led = with_leader(self._prefixes, *_TRAITS).where("set_id != other.set_id")
+        typical = F.max_by(F.struct(*_TRAITS), F.struct("commonness", "set_id")).alias("other")
+        leaders = self._prefixes.groupBy("holders", "size").agg(typical, F.count("*").alias("n_led"))
+        by_following = Window.partitionBy("other.set_id").orderBy(F.desc("n_led"), F.desc("other.reach"))
+        leaders = leaders.select("holders", "other", (F.row_number().over(by_following) <= 2).alias("meets_all"))
+        led = salted_join(self._prefixes, leaders, ["holders"])
+        led = led.where("set_id != other.set_id AND (meets_all OR size = other.size)")
         led = led.where(self._reaches_fit() & self._bitmaps_fit())
         first = components(self._verified(led).select("left_id", "right_id"))
+
         placed = store(with_component(self._prefixes, "set_id", first))
-        outsiders = with_leader(placed, "component_id").where("component_id != other.component_id").drop("other")
-        rest = self._verified(self._across_components(store(outsiders), placed))
-        return components(first.union(rest.select("left_id", "right_id")))
+        largest = F.max_by("component_id", F.struct("count", "component_id")).alias("largest")
+        largest = placed.groupBy("holders", "component_id").count().groupBy("holders").agg(largest)
+        outsiders = store(salted_join(placed, largest, ["holders"]).where("component_id != largest"))
+        return first.union(self._verified(self._across_components(outsiders, placed)).select("left_id", "right_id"))
 
     def _is_enough(self, overlap: Column, both_sizes: Column) -> Column:
         return 100 * overlap >= self._percent * (both_sizes - overlap)
@@ -174,8 +176,9 @@ class SetJoin:
         """Pair probes with the members of their runs. Reaches are compared per kind of member, not one by one."""
         kind = ["holders", "size", "reach"]
         probes = probes.select("holders", F.struct(*_TRAITS, "component_id").alias("other"))
-        fitting = lookup(probes, members.select(*kind).distinct(), "holders").where(self._reaches_fit())
-        return lookup(members, fitting, kind).where("component_id != other.component_id").where(self._bitmaps_fit())
+        fitting = salted_join(probes, members.select(*kind).distinct(), ["holders"]).where(self._reaches_fit())
+        met = salted_join(members, fitting, kind)
+        return met.where("component_id != other.component_id").where(self._bitmaps_fit())
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum the counts, and keep the pairs that link."""

@@ -26,7 +26,7 @@ from reelrank.llm.exchange import store, with_repeated_keys
 from reelrank.llm.jaccard import SetJoin
 from reelrank.llm.spans import remove_spans
 from reelrank.llm.texts import Hashes, blocks, id_and_text, running_sum, shingles, spaced_words, utf8
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import salted_join
 
 # The paragraphs of a larger bucket are not paired off but go to the exact join, which needs no such pairs.
 MAX_PAIRED_BUCKET = 8
@@ -76,11 +76,11 @@ def repeated_paragraphs(docs: DataFrame, settings: ParagraphSettings = Paragraph
     classed = with_component(lines.select("set_id", "digest", "first"), "set_id", _roots(lines, settings.percent))
     classed = store(classed)
     classes = classed.groupBy("component_id").agg(F.min("first").alias("first_alike"), F.count("*").alias("n_sets"))
-    alike = lookup(classed, classes.where("n_sets > 1"), "component_id").select("digest", "first_alike")
+    alike = salted_join(classed, classes.where("n_sets > 1"), ["component_id"]).select("digest", "first_alike")
 
     firsts = copies.join(alike, "digest", "left").where("first != last OR first_alike IS NOT NULL")
     firsts = firsts.select("digest", F.least("first", "first_alike").alias("first"))
-    found = lookup(suspects.select("doc_id", "start", "end", "digest"), firsts, "digest").drop("digest")
+    found = salted_join(suspects.select("doc_id", "start", "end", "digest"), firsts, ["digest"]).drop("digest")
     return found.repartition("doc_id").distinct().withColumn("removed", place != F.col("first"))
 
 
@@ -111,10 +111,10 @@ def dedup_paragraphs(docs: DataFrame, settings: ParagraphSettings = ParagraphSet
 def _roots(lines: DataFrame, percent: int) -> DataFrame:
     """Join the lines that collide in a band, verify them exactly and connect them."""
     entries = lines.select("set_id", F.explode("bands").alias("band"))
-    entries = store(lookup(entries, entries.groupBy("band").count().where("count > 1"), "band"))
+    entries = store(salted_join(entries, entries.groupBy("band").count().where("count > 1"), ["band"]))
     is_crowded, sets = F.col("count") > MAX_PAIRED_BUCKET, lines.select("set_id", "shingles")
 
-    paired = entries.where(~is_crowded).drop("count")
+    paired = entries.where(~is_crowded).select("set_id", "band")
     pairs = paired.toDF("left_id", "band").join(paired.toDF("right_id", "band"), "band").where("left_id < right_id")
     pairs = pairs.drop("band").distinct()
     pairs = pairs.join(sets.toDF("left_id", "left"), "left_id").join(sets.toDF("right_id", "right"), "right_id")
@@ -122,7 +122,7 @@ def _roots(lines: DataFrame, percent: int) -> DataFrame:
     links = pairs.where((100 + percent) * overlap >= percent * (F.size("left").cast("long") + F.size("right")))
 
     crowded = store(sets.join(entries.where(is_crowded), "set_id", "left_semi"))
-    return components(links.select("left_id", "right_id").union(SetJoin(crowded, percent).roots()))
+    return components(links.select("left_id", "right_id").union(SetJoin(crowded, percent).spanning_links()))
 
 
 def _suspects(docs: DataFrame, settings: ParagraphSettings) -> DataFrame:
