@@ -14,7 +14,9 @@ from reelrank.sources.scratch import materialize
 
 BYTES_PER_TASK = 16 * 2**20
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+# The share of a table in which hot keys are looked for, but no less than this much of it.
 HOT_KEY_SAMPLE = 0.01
+MIN_SAMPLED_BYTES = 2**20
 MIN_SAMPLED_ROWS_PER_LANE = 20
 
 _known_lanes: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], Lanes]] = WeakKeyDictionary()
@@ -124,7 +126,8 @@ class Lanes:
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         width, types = shuffle_width(rows.sparkSession), dict(rows.dtypes)
         digest = "xxhash64({})".format(", ".join(f"try_cast({name} AS {types[name]})" for name in key))
-        counts = rows.selectExpr(f"{digest} AS digest").sample(HOT_KEY_SAMPLE, seed=0).rollup("digest").count()
+        fraction = min(max(HOT_KEY_SAMPLE, MIN_SAMPLED_BYTES / (input_bytes(rows) + 1)), 1.0)
+        counts = rows.selectExpr(f"{digest} AS digest").sample(fraction, seed=0).rollup("digest").count()
         largest = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("digest")).limit(width + 1).collect())
         share = max(largest.pop(None, 0) / width, MIN_SAMPLED_ROWS_PER_LANE)
         hot = {value: math.ceil(count / share) for value, count in largest.items() if count > share}
