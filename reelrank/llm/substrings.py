@@ -1,20 +1,23 @@
 """Removing every byte that lies in a long string which also occurs elsewhere in the corpus.
 
 The suffix index says which anchors match. Their windows are then fetched from the texts as segments, brought
-together by seed and compared byte for byte, so the result is exact. Copies of a segment are settled where they
-are cut, and the segments of a crowded seed are broken into single windows, which spread evenly.
+together by seed and compared byte for byte. Copies of a segment are settled where they are cut. The segments of
+a crowded seed can't meet in one task, so their windows travel singly, as 128-bit digests that spread evenly.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelrank.llm import arrays
 from reelrank.llm.exchange import group_count, in_stable_order, store
@@ -27,11 +30,11 @@ from reelrank.sources.scratch import release
 SEGMENTS_PER_GROUP = 8_000
 MAX_SEGMENTS_PER_SEED = 20_000
 MAX_REMEMBERED_SEGMENTS = 150_000
+SINGLES_PER_BATCH = 200_000
 WINDOWS_PER_COMPARISON = 50_000
 
-_SEGMENTS = pa.schema(
-    {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "seed": pa.int64(), "segment": pa.binary()}
-)
+_SEGMENTS = "group bigint, doc_id bigint, start int, end int, seed bigint, segment binary, singles binary"
+_SINGLE = np.dtype([("doc_id", "i8"), ("start", "i4"), ("digest", "S16")])
 
 
 def dedup_substrings(docs: DataFrame, min_bytes: int = 200, n_batches: int = 4) -> DataFrame:
@@ -56,45 +59,85 @@ def repeated_spans(docs: DataFrame, matches: DataFrame, min_bytes: int = 200) ->
     """From all that a :class:`SuffixIndex` has returned, the byte ranges that do repeat in full; they may overlap."""
     seeds = matches.groupBy("seed").agg(F.count("*").alias("n_segments"), F.sum("n_windows").alias("n_singles"))
     crowded = store(seeds.where(F.col("n_segments") > MAX_SEGMENTS_PER_SEED))
-    n_segments = matches.count() + (crowded.agg(F.sum("n_singles")).first()[0] or 0)
+    n_singles = crowded.agg(F.sum("n_singles")).first()[0] or 0
+    n_groups = group_count(docs.sparkSession, matches.count() + n_singles / min_bytes, SEGMENTS_PER_GROUP)
 
     anchor = F.struct("start", "n_windows", "seed", F.col("n_singles").isNotNull().alias("is_crowded"))
     anchors = lookup(matches, crowded, "seed", "left").groupBy("doc_id")
     anchors = anchors.agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
 
+    schema = to_arrow_schema(StructType.fromDDL(_SEGMENTS))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-        for block in blocks(batches, 2**18):
-            if len(seen) > MAX_REMEMBERED_SEGMENTS:
-                seen.clear()
-            if rows := list(_segments(block, min_bytes, seen)):
-                yield pa.record_batch(list(zip(*rows)), schema=_SEGMENTS)
+        cutter = _Cutter(min_bytes, n_groups)
+        for rows in chain(map(cutter.rows, blocks(batches, 2**18)), [cutter.packed_singles()]):
+            if columns := list(zip(*rows)):
+                yield pa.record_batch(columns, schema=schema)
 
     def compare(group: pa.Table) -> pa.Table:
-        return _confirmed_spans(group, min_bytes)
-
-    segments = in_stable_order(docs.join(anchors, "doc_id"))
-    segments = segments.mapInArrow(cut, "doc_id bigint, start int, end int, seed bigint, segment binary")
-    n_groups = group_count(docs.sparkSession, n_segments, SEGMENTS_PER_GROUP)
-    grouped = segments.withColumn("group", F.pmod(F.xxhash64("seed"), F.lit(n_groups))).groupBy("group")
-    return grouped.applyInArrow(compare, "doc_id bigint, start int, end int")
-
-
-def _segments(block: pa.RecordBatch, min_bytes: int, seen: Counter[bytes]) -> Iterator[tuple]:
-    """The rows for a block's anchors. Two copies of a segment prove it to all others, so later ones go empty."""
-    anchors = zip(*(field.to_pylist() for field in block["anchors"].flatten().flatten()))
-    texts, counts = block["text"].cast(pa.large_binary()).to_pylist(), block["anchors"].value_lengths().to_pylist()
-    for doc_id, text, n_anchors in zip(block["doc_id"].to_pylist(), texts, counts):
-        for _, (first, n_windows, seed, is_crowded) in zip(range(n_anchors), anchors):
-            step = 1 if is_crowded else n_windows
-            for start in range(first, min(first + n_windows, len(text) - min_bytes + 1), step):
-                segment = text[start : start + step - 1 + min_bytes]
-                seen[segment] += 1
-                if seen[segment] > 2:
-                    yield doc_id, start, start + len(segment), doc_id, None
+        singles = arrays.unpack_all(group["singles"], _SINGLE)
+        singles = singles.take(np.argsort(singles["digest"]))
+        singles = singles.compress(arrays.has_equal_neighbor(singles["digest"]))
+        spans = pa.table({"doc_id": singles["doc_id"], "start": singles["start"], "end": singles["start"] + min_bytes})
+        return pa.concat_tables([spans, _confirmed_spans(group.filter(group["singles"].is_null()), min_bytes)])
+
+    segments = in_stable_order(docs.join(anchors, "doc_id")).mapInArrow(cut, _SEGMENTS)
+    return segments.groupBy("group").applyInArrow(compare, "doc_id bigint, start int, end int")
+
+
+class _Cutter:
+    """Turns one task's anchors into rows for the groups.
+
+    Two copies of some bytes prove them to all others. Later ones go as bare spans, united where they overlap.
+    """
+
+    def __init__(self, min_bytes: int, n_groups: int):
+        self._min_bytes, self._n_groups = min_bytes, n_groups
+        self._seen: Counter[bytes] = Counter()
+        self._singles: list[tuple] = []
+
+    def rows(self, block: pa.RecordBatch) -> Iterator[tuple]:
+        fields = block["anchors"].flatten().flatten()
+        anchors = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
+        texts, counts = block["text"].cast(pa.large_binary()).to_pylist(), block["anchors"].value_lengths().to_pylist()
+        for doc_id, text, n_anchors in zip(block["doc_id"].to_pylist(), texts, counts):
+            settled: list[list[int]] = []
+            for start, n_windows, seed, is_crowded in islice(anchors, n_anchors):
+                segment = text[start : start + n_windows - 1 + self._min_bytes]
+                end = start + len(segment)
+                if len(segment) < self._min_bytes or self._settle(segment, start, end, settled):
+                    continue
+                if is_crowded:
+                    self._break_up(doc_id, segment, start, settled)
                 else:
-                    key = xxhash.xxh3_64_intdigest(segment) >> 1 if is_crowded else seed
-                    yield doc_id, start, start + len(segment), key, segment
+                    yield seed % self._n_groups, doc_id, start, end, seed, segment, None
+            yield from ((hash((doc_id, *span)) % self._n_groups, doc_id, *span, None, None, None) for span in settled)
+        if len(self._singles) >= SINGLES_PER_BATCH:
+            yield from self.packed_singles()
+
+    def packed_singles(self) -> Iterator[tuple]:
+        singles, self._singles = np.array(self._singles, _SINGLE), []
+        groups, cells = arrays.pack_by_group(singles, singles["digest"].copy().view("u8")[::2] % self._n_groups)
+        for group, cell in zip(groups.tolist(), cells.to_pylist()):
+            yield group, None, None, None, None, None, cell
+
+    def _break_up(self, doc_id: int, segment: bytes, origin: int, settled: list[list[int]]) -> None:
+        for shift in range(len(segment) - self._min_bytes + 1):
+            digest, start = xxhash.xxh3_128_digest(segment[shift : shift + self._min_bytes]), origin + shift
+            if not self._settle(digest, start, start + self._min_bytes, settled):
+                self._singles.append((doc_id, start, digest))
+
+    def _settle(self, content: bytes, start: int, end: int, settled: list[list[int]]) -> bool:
+        if len(self._seen) > MAX_REMEMBERED_SEGMENTS:
+            self._seen.clear()
+        if self._seen[content] < 2:
+            self._seen[content] += 1
+            return False
+        if settled and settled[-1][0] <= start <= settled[-1][1]:
+            settled[-1][1] = max(end, settled[-1][1])
+        else:
+            settled.append([start, end])
+        return True
 
 
 def _confirmed_spans(group: pa.Table, min_bytes: int) -> pa.Table:
