@@ -174,18 +174,29 @@ class _ItemIndex:
             yield rows[kept], columns[kept], cosines.take(close[kept])
 
     def _evidence(self, text: np.ndarray, item: int, first_words: set[int]) -> Iterator[tuple[float, bool]]:
-        """For each stretch around the candidates that leaks the item: its share, and whether the answer is near."""
+        """For each stretch around the candidates that leaks the item: its share, and whether the answer is near.
+
+        Stretches are only aligned where enough of the item's words occur at all, in whatever order.
+        """
         words, settings = self._words[item], self._settings
         answer = (self._answers[item] if len(self._answers[item]) else words[-settings.closing_words :]).tobytes()
-        subsequence, step = CommonSubsequence(words.tolist()), len(words) // 2 + 1
-        middles = [first + HALF_WORDS for first in first_words]
-        reach = (HALF_WORDS + len(words)) // step + 2
-        for place in {max(middle // step + shift, 0) for middle in middles for shift in range(-reach, reach - 1)}:
-            share = subsequence.length(text[place * step : (place + 4) * step].tolist()) / len(words)
-            if share >= settings.min_share_with_answer:
-                has_answer = answer in text[place * step : (place + 4) * step + len(answer) // 8].tobytes()
-                if has_answer or share >= settings.min_share:
-                    yield share, has_answer
+        step, item_words = len(words) // 2 + 1, words.tolist()
+        reach, margin = (HALF_WORDS + len(words)) // step + 2, len(answer) // text.itemsize
+
+        starts = set()
+        for middle in {(first + HALF_WORDS) // step for first in first_words}:
+            nearby = range(max(middle - reach, 0) * step, (middle + reach - 1) * step, step)
+            region = text[nearby[0] : nearby[-1] + 4 * step + margin]
+            needed = settings.min_share_with_answer if answer in region.tobytes() else settings.min_share
+            if sum(map(set(region.tolist()).__contains__, item_words)) / len(words) >= needed:
+                starts.update(nearby)
+
+        subsequence = CommonSubsequence(item_words if starts else [])
+        for start in starts:
+            share = subsequence.length(text[start : start + 4 * step].tolist()) / len(words)
+            has_answer = answer in text[start : start + 4 * step + margin].tobytes()
+            if share >= (settings.min_share_with_answer if has_answer else settings.min_share):
+                yield share, has_answer
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
