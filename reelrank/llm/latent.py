@@ -16,26 +16,30 @@ from pyspark.sql import DataFrame
 
 from reelrank.llm.arrays import offsets_of, opens_run, owners_of, ranges, runs
 from reelrank.llm.texts import Hashes, blocks, plain_words
+from reelrank.operators.joins import shuffle_width
 
 HALF_WORDS = 16
 PASSAGE_WORDS = 2 * HALF_WORDS
 
 _ROWS_PER_STEP = 256
-_SUM_SLICES = 64
 
 
 class Passages:
-    """A block's passages as rows of ``terms``, padded with the term 0. A text without words has none."""
+    """A block's passages as rows of ``terms``, padded with the term 0. A text without words has none.
+
+    A word counts once in each half of a passage, so that one said over and over can't drown its neighbours.
+    """
 
     def __init__(self, words: Hashes, n_terms: int):
         n_halves = np.maximum(-(-words.sizes // HALF_WORDS), 2) * (words.sizes > 0)
         firsts, counts = offsets_of(n_halves)[:-1], np.maximum(n_halves - 1, 0)
-        halves = np.zeros(n_halves.sum() * HALF_WORDS, np.min_scalar_type(n_terms - 1))
+        halves = np.zeros(n_halves.sum() * HALF_WORDS, np.uint32)
         halves[ranges(firsts * HALF_WORDS, words.sizes)] = ((words.values >> 32) * (n_terms - 1) >> 32) + 1
-        self.halves = halves.reshape(-1, HALF_WORDS)
+        self.halves = np.sort(halves.reshape(-1, HALF_WORDS))
+        self.halves[:, 1:] *= self.halves[:, 1:] != self.halves[:, :-1]
         self.first_halves, self.owners = ranges(firsts, counts), owners_of(counts)
         self.first_words = (self.first_halves - firsts[self.owners]) * HALF_WORDS
-        self.terms = np.hstack([self.halves[self.first_halves], self.halves[self.first_halves + 1]]).astype(np.uint32)
+        self.terms = np.hstack([self.halves[self.first_halves], self.halves[self.first_halves + 1]])
         self.terms.sort(axis=1)
         self._is_new = np.ones(self.terms.shape, bool)
         np.not_equal(self.terms[:, 1:], self.terms[:, :-1], out=self._is_new[:, 1:])
@@ -58,11 +62,14 @@ class Passages:
         return halves[self.first_halves] + halves[self.first_halves + 1]
 
     def add_to_terms(self, vectors: np.ndarray, totals: np.ndarray) -> None:
-        """The transpose of :meth:`sums`: add each passage's vector to the row of each of its words."""
+        """The transpose of :meth:`sums`: add each passage's vector to the row of each of its words.
+
+        A term's vectors are summed eight at a time, level by level, so that frequent terms need no loop of their own.
+        """
         table = np.zeros((len(self.halves) + 1, vectors.shape[1]), np.float32)
         table[self.first_halves] = vectors
         table[1:] += table[:-1]
-        order = np.argsort(self.halves.ravel(), kind="stable")
+        order = np.argsort(self.halves.ravel().astype(np.min_scalar_type(len(totals) - 1)), kind="stable")
         terms, rows = self.halves.ravel()[order], order // HALF_WORDS
         while not opens_run(terms).all():
             starts, sizes = runs(terms)
@@ -116,32 +123,44 @@ def fit_latent_space(corpus: DataFrame, targets: DataFrame, rank: int, n_terms:
     idf[0] = 0
 
     def gram_times(texts: DataFrame, n_passages: int, basis: np.ndarray) -> np.ndarray:
-        table = (basis * idf[:, None]).astype(np.float32)
+        table = basis * idf[:, None]
 
         def multiply(passages: Passages, totals: np.ndarray) -> None:
             passages.add_to_terms(passages.sums(table) * passages.scales(idf)[:, None] ** 2, totals)
 
-        return _sum_over_passages(texts, multiply, table.shape, np.float32) * (idf[:, None] / max(n_passages, 1))
+        return _sum_over_passages(texts, multiply, table.shape, np.float32) * (idf[:, None] / max(int(n_passages), 1))
+
+    basis = np.random.default_rng(seed).standard_normal((n_terms, rank), np.float32)
+    sketch = gram_times(targets, counts[1][0], basis)
+    # A little of the noise stays, to fill the dimensions that a small set of targets leaves free.
+    basis = _left_singular_vectors(sketch + basis * (0.05 * sketch.std() or 1))
+    sketch = gram_times(corpus, counts[0][0], basis)
+    sketch += gram_times(targets, counts[1][0], basis)
+    return LatentSpace(idf, _left_singular_vectors(sketch @ _inverse_root(basis.T @ sketch)) * idf[:, None])
+
+
+def _inverse_root(square: np.ndarray) -> np.ndarray:
+    """A matrix whose square is the pseudo-inverse of a small symmetric one, without its negligible directions."""
+    weights, axes = np.linalg.eigh(square)
+    present = weights > 1e-5 * weights.max(initial=0)
+    return axes[:, present] / np.sqrt(weights[present])
+
 
-    noise = np.random.default_rng(seed).standard_normal((n_terms, rank))
-    basis = np.linalg.qr(gram_times(targets, counts[1][0], noise) + 1e-8 * noise)[0]
-    sketch = gram_times(corpus, counts[0][0], basis) + gram_times(targets, counts[1][0], basis)
-    weights, axes = np.linalg.eigh(basis.T @ sketch)
-    present = weights > 1e-5 * weights[-1]
-    singular_vectors = np.linalg.svd(sketch @ (axes[:, present] / np.sqrt(weights[present])), full_matrices=False)[0]
-    return LatentSpace(idf, np.ascontiguousarray(singular_vectors * idf[:, None], np.float32))
+def _left_singular_vectors(tall: np.ndarray) -> np.ndarray:
+    return tall @ _inverse_root(tall.T @ tall)
 
 
 def _sum_over_passages(
     texts: DataFrame, add: Callable[[Passages, np.ndarray], None], shape: tuple[int, ...], kind: type
 ) -> np.ndarray:
     """Let every task add its passages to an array with a row per term, and sum those arrays slice by slice."""
+    n_slices = min(2 * shuffle_width(texts.sparkSession), shape[0])
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape, kind)
         for block in blocks(batches, 2**22):
             add(Passages(plain_words(block["text"]).hashes, shape[0]), totals)
-        for number, part in enumerate(np.array_split(totals, _SUM_SLICES)):
+        for number, part in enumerate(np.array_split(totals, n_slices)):
             if part.any():
                 yield pa.record_batch({"slice": [number], "sums": [part.tobytes()]})
 
@@ -151,11 +170,11 @@ def _sum_over_passages(
             for number, part in zip(batch["slice"].to_pylist(), batch["sums"]):
                 sums[number] = sums.get(number, np.float64(0)) + np.frombuffer(part.as_buffer(), kind)
         for number, part in sums.items():
-            yield pa.record_batch({"slice": [number], "sums": [part.tobytes()]})
+            yield pa.record_batch({"slice": [number], "sums": [part.astype(kind).tobytes()]})
 
-    schema, result = "slice bigint, sums binary", np.zeros(shape)
-    slices = np.array_split(result, _SUM_SLICES)
+    schema, result = "slice bigint, sums binary", np.zeros(shape, kind)
+    slices = np.array_split(result, n_slices)
     partials = texts.select("text").mapInArrow(partial_sums, schema)
     for number, sums in partials.repartition("slice").mapInArrow(total, schema).collect():
-        slices[number].flat = np.frombuffer(sums)
+        slices[number].flat = np.frombuffer(sums, kind)
     return result
