@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.llm.arrays import list_array, owners_of
@@ -59,7 +59,7 @@ def near_duplicate_vectors(
     label or id is null, or if it is null, empty or zero or holds a null or non-finite number. Vectors of
     different lengths never link. Repeated rows are one vector. Other columns are ignored.
     """
-    rows = vectors.select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>"))
+    rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
     usable = rows.dropna().where(_has_direction(F.col("embedding")))
     copies = F.min("vec_id").alias("first_id"), F.count_distinct("vec_id").alias("n_copies")
     distinct = materialize(usable.groupBy("label", "embedding").agg(*copies))
@@ -124,7 +124,7 @@ class Quantizer:
 
 
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors = pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1)
+    vectors = pc.list_flatten(embeddings).to_numpy().astype(float).reshape(len(embeddings), -1)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -175,10 +175,11 @@ def _encode(distinct: DataFrame, quantizer: Quantizer, threshold: float, setting
                 for start in range(0, len(alike), VECTORS_PER_STEP):
                     yield encode_alike(alike.slice(start, VECTORS_PER_STEP), kind[1])
 
-    return sized.mapInArrow(encode, f"{sized.schema.toNullable().toDDL()}, code binary, factor float, cells array<long>")
+    schema = f"{sized.schema.toNullable().toDDL()}, code binary, factor float, cells array<bigint>"
+    return sized.mapInArrow(encode, schema)
 
 
-def _tiles(coded: DataFrame, side: int):
+def _tiles(coded: DataFrame, side: int) -> GroupedData:
     """Group the vectors so that every visitor of a cell meets every vector living there in exactly one tile."""
     visits = coded.select("*", F.posexplode("cells").alias("place", "cell"))
     shapes = visits.groupBy(*_CELL).agg(
