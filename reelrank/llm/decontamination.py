@@ -4,6 +4,9 @@ Every passage of every document is compared with the benchmark's passages by cos
 A candidate must also share enough weighty words with the item's passage. The longest common subsequence of
 words then says how much of the item is there, and a looser rewording still counts if the answer stands by it.
 
+The space blurs short items, and the more so the larger the benchmark is. So a passage that shares an exact run of
+words with an item is a candidate whatever its cosine, and no word-for-word copy is ever missed.
+
 The benchmark is a query set: it goes to the tasks in parts of bounded size, and the corpus is never shuffled.
 """
 
@@ -11,16 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.arrays import GOLDEN
+from reelrank.llm.arrays import GOLDEN, offsets_of, opens_run, owners_of, ranges, slices_of_weight
 from reelrank.llm.exchange import store
 from reelrank.llm.latent import HALF_WORDS, PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
-from reelrank.llm.texts import blocks, id_and_text, plain_words
+from reelrank.llm.texts import Hashes, blocks, id_and_text, plain_words, shingles
 from reelrank.operators.joins import union_all
 from reelrank.sources.tables import empty_table
 
@@ -31,6 +35,8 @@ _SCORES_PER_STEP = 2**20
 _LEAKS = pa.schema(
     dict(doc_id=pa.int64(), item_id=pa.int64(), cosine=pa.float64(), lcs_share=pa.float64(), has_answer=pa.bool_())
 )
+# The documents' passages, the items' passages and the cosines between them.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,8 @@ class SearchSettings:
     Candidates need ``min_cosine`` there and ``min_word_cosine`` between the TF-IDF vectors themselves, both
     lowered for an item too short to fill a passage. An item has leaked if ``min_share`` of its words appear in
     order within a stretch of about twice its length, or ``min_share_with_answer`` of them near its answer.
-    An item of fewer than ``min_words`` could turn up by chance, and is not searched for.
+    An item of fewer than ``min_words`` could turn up by chance, and is not searched for. A passage that shares
+    that many words in a row with an item is a candidate without either cosine.
     """
 
     rank: int = 128
@@ -142,11 +149,19 @@ class _ItemIndex:
         self._counts = np.zeros(2**self._bits, np.uint8)
         np.add.at(self._counts, self._slots(np.arange(len(fill)), passages.terms), passages.terms > 0)
 
+        runs = shingles(words.take(searched), settings.min_words)
+        self._runs, self._run_columns = _runs_by_passage(runs, np.arange(len(runs.values)), passages)
+        # The leading bits of the runs, which spare almost all runs of a document the binary search.
+        self._has_run = np.zeros(2**self._bits, bool)
+        self._has_run[self._runs >> 64 - self._bits] = True
+
     def leaks(self, block: pa.RecordBatch) -> Iterator[tuple]:
         words = plain_words(block["text"]).hashes
         passages = Passages(words, self._settings.n_terms)
+        directions = _unit(self._space.embed(passages))
+        pairs = chain(self._close_pairs(passages, directions), self._pairs_sharing_a_run(words, passages, directions))
         candidates: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for rows, columns, cosines in self._candidates(passages):
+        for rows, columns, cosines in pairs:
             found = passages.owners[rows], self._owners[columns], passages.first_words[rows], cosines
             for owner, item, first_word, cosine in zip(*(values.tolist() for values in found)):
                 candidates.setdefault((owner, item), []).append((first_word, cosine))
@@ -160,9 +175,9 @@ class _ItemIndex:
     def _slots(self, columns: np.ndarray, terms: np.ndarray) -> np.ndarray:
         return ((columns.astype(np.uint64)[:, None] << 32 | terms) * GOLDEN >> 64 - self._bits).view(np.int64)
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _close_pairs(self, passages: Passages, directions: np.ndarray) -> Iterator[_Pairs]:
         """Pairs of a document's and an item's passage that are close in the latent space and in their words."""
-        directions, scales = _unit(self._space.embed(passages)), passages.scales(self._space.idf)
+        scales = passages.scales(self._space.idf)
         squares, step = self._space.idf**2, _SCORES_PER_STEP // (len(self._owners) + 1) + 1
         for start in range(0, len(directions), step):
             cosines = directions[start : start + step] @ self._directions.T
@@ -173,6 +188,18 @@ class _ItemIndex:
             kept = np.einsum("ij,ij->i", squares.take(terms), counts) * scales[rows] >= self._min_products[columns]
             yield rows[kept], columns[kept], cosines.take(close[kept])
 
+    def _pairs_sharing_a_run(self, words: Hashes, passages: Passages, directions: np.ndarray) -> Iterator[_Pairs]:
+        """Pairs of a document's and an item's passage that have the same ``min_words`` words in a row."""
+        runs = shingles(words, self._settings.min_words)
+        likely = np.flatnonzero(self._has_run.take((runs.values >> 64 - self._bits).view(np.int64)))
+        values, holders = _runs_by_passage(runs, likely, passages)
+        firsts = np.searchsorted(self._runs, values)
+        sizes = np.searchsorted(self._runs, values, "right") - firsts
+        for part in slices_of_weight(sizes, _SCORES_PER_STEP // self._settings.rank):
+            rows, columns = np.repeat(holders[part], sizes[part]), self._run_columns[ranges(firsts[part], sizes[part])]
+            rows, columns = np.divmod(np.unique(rows * len(self._owners) + columns), max(len(self._owners), 1))
+            yield rows, columns, np.einsum("ij,ij->i", directions[rows], self._directions[columns])
+
     def _evidence(self, text: np.ndarray, item: int, first_words: set[int]) -> Iterator[tuple[float, bool]]:
         """For each stretch around the candidates that leaks the item: its share, and whether the answer is near.
 
@@ -199,5 +226,16 @@ class _ItemIndex:
                 yield share, has_answer
 
 
+def _runs_by_passage(runs: Hashes, chosen: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the chosen runs in ascending order, and the passages they start in. No pair comes twice."""
+    owners = owners_of(runs.sizes)[chosen]
+    bounds = np.searchsorted(passages.owners, np.arange(len(runs.sizes) + 1))
+    halves = (chosen - offsets_of(runs.sizes)[owners]) // HALF_WORDS
+    order = np.argsort(runs.values[chosen], kind="stable")
+    values, holders = runs.values[chosen[order]], np.minimum(bounds[owners] + halves, bounds[owners + 1] - 1)[order]
+    is_new = opens_run(values, holders)
+    return values[is_new], holders[is_new]
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]

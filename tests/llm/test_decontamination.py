@@ -86,6 +86,15 @@ def test_copies_and_rewordings_are_caught_and_lookalikes_are_not(spark, monkeypa
     assert_rows(found.drop("lcs_share"), [(number, bool(ids), ids) for number, (_, ids) in rows])
 
 
+def test_no_copy_of_a_short_item_is_lost_in_a_large_benchmark(spark):
+    rng = random.Random(13)
+    items = [(number, prose(rng, 15 + number % 9), None) for number in range(10_000)]
+    refrains = [f" {prose(rng, 8)} " * 4 for _ in range(10)] * 40
+    texts = [prose(rng, number % 16) + refrain + item + refrain for (number, item, _), refrain in zip(items, refrains)]
+    found = flag_contamination(documents(spark, enumerate(texts)), small_table(spark, items, BENCHMARK))
+    assert_rows(found, [(number, True, [number], 1.0) for number in range(len(texts))])
+
+
 def test_empty_tables_and_wordless_items_leak_nothing(spark):
     docs = documents(spark, [(1, "")])
     for items in ([], [(1, "?", None)]):
