@@ -1,7 +1,7 @@
 """Judging URLs by a hand-kept list, and by association rules mined from labelled URLs where the list is silent.
 
 Everything here is built-in Spark: FP-growth finds the token combinations, and a join on each rule's rarest
-token is the inverted index that applies them.
+token is the inverted index that applies them. URLs too wide for FP-growth are searched level by level.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import lookup, union_all
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import empty_table
 
 ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "tokens array<string>, index_token string, support double, confidence double"
+# FP-growth lists every subset of a frequent set, so wider baskets go to a search that stops at the smallest rules.
+MAX_FP_GROWTH_TOKENS = 8
 
 
 class ListRule(NamedTuple):
@@ -55,11 +57,7 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_block_rules(
-    labelled: DataFrame,
-    min_support: float = 0.002,
-    min_confidence: float = 0.8,
-    min_urls: int = 3,
-    tokens_per_url: int = 8,
+    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8, min_urls: int = 3
 ) -> DataFrame:
     """From ``url`` and boolean ``blocked``, the smallest token combinations that predict blocking.
 
@@ -67,8 +65,8 @@ def mine_block_rules(
     ``min_urls`` at least. Its ``confidence`` is their share among the URLs with those tokens. A URL counts once,
     as blocked if any of its rows says so, and rows with a null are ignored.
 
-    FP-growth lists every subset of a frequent set, so a URL proposes rules from its ``tokens_per_url`` most
-    telling tokens. Each proposal is then counted against all tokens of all labelled URLs.
+    Every such rule is found, however many tokens a URL has. A token that is a rule by itself is part of no other
+    smallest rule, so only the remaining tokens are combined.
     """
     known = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.bool_or("blocked").alias("blocked"))
     known = materialize(known.withColumn("held", url_tokens(F.col("url"))))
@@ -77,31 +75,71 @@ def mine_block_rules(
     if n_blocked < needed:
         return empty_table(labelled.sparkSession, RULES_SCHEMA)
 
-    counts = F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked")
     confidence, is_frequent = F.col("n_blocked") / F.col("n_urls"), F.col("n_blocked") >= needed
-    postings = known.select("url", "blocked", F.explode("held").alias("token"))
-    frequent = materialize(postings.groupBy("token").agg(*counts).where(is_frequent))
-    telling = F.sort_array(F.collect_list(F.struct(confidence, "token")), asc=False)["token"]
-    baskets = lookup(postings.where("blocked"), frequent, "token").groupBy("url")
-    baskets = materialize(baskets.agg(F.slice(telling, 1, tokens_per_url).alias("items")).drop("url"))
-    n_baskets = baskets.count()
-    if not n_baskets:
-        return empty_table(labelled.sparkSession, RULES_SCHEMA)
+    is_confident = confidence >= min_confidence
 
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(baskets).freqItemsets
-    members = materialize(itemsets.select(F.array_sort("items").alias("tokens"), F.explode("items").alias("token")))
-    rarest = F.min_by("token", F.struct("n_urls", "token")).alias("index_token")
-    proposals = lookup(members, frequent, "token").groupBy("tokens").agg(rarest)
-    counted = _matches(known, proposals).groupBy("tokens", "index_token").agg(*counts)
-    rules = materialize(
-        counted.where(is_frequent & (confidence >= min_confidence)).select(
+    def rules_among(counted: DataFrame) -> DataFrame:
+        return counted.where(is_frequent & is_confident).select(
             "tokens", "index_token", (F.col("n_blocked") / n_urls).alias("support"), confidence.alias("confidence")
         )
-    )
+
+    postings = known.select("url", "blocked", F.explode("held").alias("token"))
+    frequent = materialize(postings.groupBy("token").agg(*_url_counts()).where(is_frequent))
+    singles = frequent.withColumn("tokens", F.array("token")).withColumnRenamed("token", "index_token")
+    baskets = lookup(postings.where("blocked"), frequent.where(~is_confident), "token").groupBy("url")
+    baskets = baskets.agg(F.sort_array(F.collect_list("token")).alias("held")).drop("url")
+    baskets = materialize(baskets.where(F.size("held") > 1))
+    is_wide = F.size("held") > MAX_FP_GROWTH_TOKENS
+    n_narrow, n_wide = baskets.agg(F.count_if(~is_wide), F.count_if(is_wide)).first()
+
+    # A combination either lies in a wide basket or has all of its support among the narrow ones.
+    counted = [singles]
+    if n_narrow >= needed:
+        model = FPGrowth(itemsCol="held", minSupport=(needed - 0.5) / n_narrow).fit(baskets.where(~is_wide))
+        itemsets = model.freqItemsets.where(F.size("items") > 1).select(F.array_sort("items").alias("tokens"))
+        counted.append(_counted(itemsets, known, frequent))
+    if n_wide:
+        wide, growing = materialize(baskets.where(is_wide).distinct()), singles.where(~is_confident)
+        while not growing.isEmpty():
+            level = _counted(_extensions(growing, wide), known, frequent)
+            # A token that rules out no clean URL can be left out of any rule, which then is no smallest one.
+            is_sharper = F.col("n_urls") - F.col("n_blocked") < F.col("fewest_clean")
+            level = materialize(level.where(is_frequent & is_sharper).drop("fewest_clean"))
+            counted.append(level)
+            growing = level.where(~is_confident)
+
+    rules = materialize(rules_among(union_all(counted)).distinct())
     implied = _matches(rules.select(F.col("tokens").alias("held")), rules).where(F.col("held") != F.col("tokens"))
     return materialize(rules.join(implied.select(F.col("held").alias("tokens")), "tokens", "left_anti"))
 
 
+def _url_counts() -> tuple[Column, Column]:
+    return F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked")
+
+
+def _counted(itemsets: DataFrame, known: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each set of ``tokens`` with its rarest one, and the numbers of all and of blocked URLs that hold the set."""
+    members = materialize(itemsets.withColumn("token", F.explode("tokens")))
+    rarest = F.min_by("token", F.struct("n_urls", "token")).alias("index_token")
+    proposals = lookup(members, frequent, "token").groupBy(*itemsets.columns).agg(rarest)
+    return _matches(known, proposals).groupBy(*proposals.columns).agg(*_url_counts())
+
+
+def _extensions(growing: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The sets of one more token that lie in a basket, and whose subsets of one less are all still growing.
+
+    ``fewest_clean`` is the lowest number of unblocked URLs that any of those subsets has.
+    """
+    later = F.filter("held", lambda token: token > F.array_max("tokens"))
+    longer = _matches(baskets, growing).select("tokens", F.explode(later).alias("token"))
+    longer = longer.select(F.array_append("tokens", F.col("token")).alias("longer")).distinct()
+    subsets = F.transform("longer", lambda token: F.array_remove("longer", token))
+    parents = lookup(longer.withColumn("tokens", F.explode(subsets)), growing, "tokens").groupBy("longer")
+    fewest_clean = F.min(F.col("n_urls") - F.col("n_blocked")).alias("fewest_clean")
+    complete = parents.agg(F.count("*").alias("n_subsets"), fewest_clean).where(F.col("n_subsets") == F.size("longer"))
+    return complete.select(F.col("longer").alias("tokens"), "fewest_clean")
+
+
 def _matches(holders: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose tokens are among its ``held`` ones."""
     probes = holders.withColumn("index_token", F.explode("held"))

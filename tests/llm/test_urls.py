@@ -76,7 +76,18 @@ def test_the_longest_listed_rule_wins_and_mined_rules_judge_the_rest(spark, rule
 def test_wide_urls_do_not_multiply_into_all_their_subsets(spark):
     path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     rows = [(f"x://bad.test/{path}/{number}", True) for number in range(20)]
-    assert mine_block_rules(small_table(spark, rows, LABELLED)).count() == 8
+    assert mine_block_rules(small_table(spark, rows, LABELLED)).count() == 66
+
+
+def test_weak_tokens_combine_however_many_stronger_ones_a_url_has(spark):
+    # Made-up URLs. The template's tokens are the more telling one by one, but only three others together decide.
+    template = "/".join(a + b for a in "abcdefgh" for b in "abcde")
+    paths = [(f"{template}/free/win/now", True)] * 2 + [("free/win/now", True)] * 2
+    paths += [(template, True)] * 4 + [(template, False)] * 3
+    paths += [(pair, False) for pair in ("free/win", "free/now", "win/now")] * 5
+    rows = [(f"x:///{path}/{number}", is_blocked) for number, (path, is_blocked) in enumerate(paths)]
+    mined = mine_block_rules(small_table(spark, rows, LABELLED))
+    assert_rows(mined.drop("index_token"), [(["path:free", "path:now", "path:win"], 4 / len(rows), 1.0)])
 
 
 def test_without_labels_only_the_list_counts(spark):
