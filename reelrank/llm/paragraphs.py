@@ -7,6 +7,8 @@ similarity is checked. The links form classes, and of each class only the first
 A passage pasted into the middle of a line would leave two dissimilar lines. So texts are also cut into floating
 paragraphs, which start where the words themselves say (winnowing; Schleimer et al., SIGMOD 2003) and thus at the
 same places in every copy. Those have a single band, on which only equal ones agree.
+
+A text that has words but yields neither kind is one paragraph as a whole, and is treated like a line.
 """
 
 from __future__ import annotations
@@ -40,7 +42,8 @@ class ParagraphSettings:
     """Two paragraphs of ``min_words`` or more link if their ``width``-word shingles are ``percent`` alike.
 
     The bands use at most ``max_hashes`` hashes to find a pair at that very similarity with the chance ``recall``.
-    A word-for-word repeat of ``passage_words`` is always found, wherever the lines break.
+    A word-for-word repeat of ``passage_words`` is always found, wherever the lines break. So is a copy of a whole
+    document, however short.
     """
 
     width: int = 5
@@ -85,7 +88,7 @@ def repeated_paragraphs(docs: DataFrame, settings: ParagraphSettings = Paragraph
 
 
 def dedup_paragraphs(docs: DataFrame, settings: ParagraphSettings = ParagraphSettings()) -> DataFrame:
-    """Each ``doc_id`` with the ``text`` that is left, which for an empty or short one is all of it.
+    """Each ``doc_id`` with the ``text`` that is left, which is all of it if nothing in it came earlier.
 
     ``n_repeated`` counts its paragraphs that have a copy, first ones included. ``spans`` are the removed ranges,
     ``n_removed`` of its ``n_bytes`` bytes, and ``kept_in`` lists the documents where their first copies are.
@@ -175,8 +178,13 @@ class _Paragraphs:
         data, self._text_offsets = utf8(block["text"])
         self._words, self._width = spaced_words(block["text"]), settings.width
         values, sizes = self._words.hashes
-        self._shingles = shingles(Hashes(values, np.array([len(values)])), settings.width)
+        padded = np.concatenate([values, np.zeros(settings.width - 1, np.uint64)])
+        self._shingles = shingles(Hashes(padded, np.array([len(padded)])), settings.width)
         word_offsets = offsets_of(sizes)
+        # The one shingle of a very short text must not reach into the next text.
+        is_tiny = (sizes > 0) & (sizes < settings.width)
+        tiny = shingles(self._words.hashes.take(is_tiny), settings.width)
+        self._shingles.values[word_offsets[:-1][is_tiny]] = tiny.values
 
         breaks = np.union1d(word_offsets, np.searchsorted(self._words.starts, np.flatnonzero(data == ord("\n"))))
         is_long = np.diff(breaks) >= settings.min_words
@@ -184,16 +192,18 @@ class _Paragraphs:
         anchors = lowest[ranges(word_offsets[:-1], np.maximum(sizes - settings.passage_words + 1, 0))]
         anchors = anchors[opens_run(anchors)]
 
-        firsts = np.concatenate([breaks[:-1][is_long], anchors])
+        lines = breaks[:-1][is_long]
+        is_whole = (sizes > 0) & (sizes < settings.passage_words) & (np.diff(np.searchsorted(lines, word_offsets)) == 0)
+        firsts = np.concatenate([lines, word_offsets[:-1][is_whole], anchors])
+        n_words = np.concatenate([np.diff(breaks)[is_long], sizes[is_whole], np.full(len(anchors), settings.min_words)])
         order = np.argsort(firsts, kind="stable")
-        self._firsts = firsts[order]
-        self._n_words = np.concatenate([np.diff(breaks)[is_long], np.full(len(anchors), settings.min_words)])[order]
-        self.is_line = order < is_long.sum()
+        self._firsts, self._n_words = firsts[order], n_words[order]
+        self.is_line = order < len(firsts) - len(anchors)
         self.offsets = np.searchsorted(self._firsts, word_offsets)
         self.owners = owners_of(np.diff(self.offsets))
 
     def shingles(self, chosen: np.ndarray) -> Hashes:
-        return self._shingles.cut(self._firsts[chosen], self._n_words[chosen] - self._width + 1)
+        return self._shingles.cut(self._firsts[chosen], np.maximum(self._n_words[chosen] - self._width + 1, 1))
 
     def content_hashes(self, chosen: np.ndarray) -> np.ndarray:
         sums, firsts = running_sum(self._shingles.values), self._firsts[chosen]

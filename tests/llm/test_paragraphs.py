@@ -7,6 +7,7 @@ import pytest
 
 from reelrank.llm.paragraphs import dedup_paragraphs, repeated_paragraphs, tune_bands
 from tests.llm.support import ODD_TEXTS, documents, edited, lowest_linked, prose, shingle_set, similar_pairs
+from tests.support import assert_rows
 
 
 @pytest.mark.parametrize("similarity", [0.5, 0.8, 0.95, 1.0])
@@ -47,10 +48,22 @@ def test_pasted_passages_go_and_all_else_stays(spark):
         assert row.kept_in == ([] if number == first else [first])
         assert row.text == texts[number] if number == first else len(row.text.split()) <= 140 + 40
         assert row.n_removed == len(texts[number].encode()) - len(row.text.encode())
-    for number, text in enumerate(clean, len(hosts)):
-        assert (found[number].text, found[number].n_repeated) == (text or "", 0)
+    sets = [shingle_set(text, 5) for text in clean]
+    for place, (text, held) in enumerate(zip(clean, sets)):
+        row, has_copy = found[len(hosts) + place], bool(held) and sets.count(held) > 1
+        assert (row.text, row.n_repeated) == ("" if has_copy and held in sets[:place] else text or "", int(has_copy))
     assert found[len(texts) - 1].text == f"{refrain}\n-\n"
 
 
+def test_copies_of_documents_without_a_long_line_go(spark):
+    rng = random.Random(14)
+    shapes = [[1], [4], [5], [29], [20, 17], [16, 16, 17]]
+    texts = ["\n".join(prose(rng, n_words) for n_words in shape) for shape in shapes]
+    rows = [*enumerate(texts), *enumerate(reversed(texts), 10), (20, f"{texts[0]} more")]
+    expected = [(number, text, 1, []) for number, text in enumerate(texts)] + [(*rows[-1], 0, [])]
+    expected += [(15 - first, "", 1, [first]) for first in range(len(texts))]
+    assert_rows(dedup_paragraphs(documents(spark, rows)).select("doc_id", "text", "n_repeated", "kept_in"), expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_paragraphs(documents(spark, [])).isEmpty()
