@@ -20,7 +20,10 @@ _LOOSE_FIELD = rf"(?:{_QUOTED}(?=[,\r\n]|\z))?+[^,\n]*+"
 _RECORD = rf"(?!\z){_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+\n?"
 # For Python: the leading records of some lines that no further line could change, as no quote is still open.
 _SETTLED_FIELD = rf'(?!"[^"]*+(?:""[^"]*+)*+\Z)(?:{_QUOTED}(?=[,\r\n]))?+[^,\n]*+'
-SETTLED_RECORDS = rf"(?:{_SETTLED_FIELD}(?:,{_SETTLED_FIELD})*+\n)*+"
+SETTLED_RECORD = rf"{_SETTLED_FIELD}(?:,{_SETTLED_FIELD})*+\n"
+SETTLED_RECORDS = rf"(?:{SETTLED_RECORD})*+"
+# The rest of a quoted cell that earlier lines opened, and the character after its closing quote.
+REST_OF_QUOTED = r'[^"]*+(?:""[^"]*+)*+"([^"])'
 
 SIGNED_INTEGER = r"[+-]?[0-9]+"
 UNSIGNED_INTEGER = r"[0-9]+"

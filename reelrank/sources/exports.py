@@ -2,8 +2,9 @@
 
 An export is laid out as ``<export>/catalog/<file>`` and ``<export>/credits/<file>``, or Hive-style as
 ``kind=catalog/file_name=<file>/<part>``, or is just one file. Files with later names are newer. Line breaks
-inside cells mean that a file must be read in order, so its lines stream through one task, which cuts them
-into small sections of whole records.
+inside cells mean that a line need not start a record. So every block of a file is cut into chunks of lines, and
+only a short summary of each chunk's quotes is read in order. That tells which chunks start inside a cell, and
+those hand their first lines back, which leaves small sections of whole records for any task to parse.
 
 Parsing never fails on a bad record. It gives every record a ``problem``, which is null for a good one.
 """
@@ -18,9 +19,13 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelrank.functions.fields import (
     ANY_DECIMAL,
+    REST_OF_QUOTED,
+    SETTLED_RECORD,
     SETTLED_RECORDS,
     csv_fields,
     csv_records,
@@ -32,6 +37,7 @@ from reelrank.functions.numbers import finite_or_null
 from reelrank.functions.paths import is_named, segment, segment_name
 from reelrank.operators.joins import spread
 from reelrank.sources.filesystem import SharedPath
+from reelrank.sources.scratch import materialize
 
 CATALOG_COLUMNS = [
     "item_id", "title", "overview", "vote_count", "vote_average", "popularity", "keywords_json", "genres_json"
@@ -42,6 +48,14 @@ SECTION_CHARACTERS = 2**18
 # A quote that is still open after this much text is taken to be a stray one.
 MAX_RECORD_CHARACTERS = 2**26
 
+_CHUNK_SCHEMA = (
+    "file_path string, file_name string, block bigint, number bigint, text string, size bigint, first_line string, "
+    "ends_open boolean, closes boolean, n_head bigint, stays_open boolean"
+)
+_PLACE_SCHEMA = (
+    "file_path string, block bigint, number bigint, header string, head_section bigint, cut bigint, section bigint"
+)
+
 
 def read_files(spark: SparkSession, export: str, kind: str) -> DataFrame:
     """The ``catalog`` or ``credits`` files, as each ``file_name``'s numbered ``section``.
@@ -55,34 +69,85 @@ def read_files(spark: SparkSession, export: str, kind: str) -> DataFrame:
     lines = lines.select(
         "_metadata.file_path",
         segment_name(F.when(is_part, segment(1)).otherwise(segment(0))).alias("file_name"),
+        "_metadata.file_block_start",
         "value",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
     )
-    section_size, record_size, settled = SECTION_CHARACTERS, MAX_RECORD_CHARACTERS, re.compile(SETTLED_RECORDS)
+    chunks, key = materialize(_chunks(lines)), ["file_path", "block", "number"]
+    placed = chunks.join(_places(chunks.drop("file_name", "text")), key)
+
+    text, cut = F.col("text"), F.col("cut")
+    head = F.struct(F.col("head_section").alias("section"), F.left(text, cut).alias("text"))
+    rest = F.struct("section", F.substr(text, cut + 1).alias("text"))
+    pieces = placed.select(*key, "file_name", "header", F.inline(F.array(head, rest))).where(text != "")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "number", "text")))["text"]
+    sections = spread(pieces, "file_path", "section").groupBy("file_path", "file_name", "section")
+    return sections.agg(F.concat(F.first("header"), F.array_join(in_order, "")).alias("body")).drop("file_path")
+
 
-    def whole_records(texts: Iterator[str]) -> Iterator[str]:
-        held, size, due = [], 0, section_size
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Each file block's lines in numbered chunks, with what becomes of quotes in them.
+
+    ``ends_open`` holds if a chunk that starts a record ends inside quotes. For one that starts inside quotes,
+    ``closes`` says whether they end as a cell must, and is null if they go on; the record ends after ``n_head``
+    characters, and ``stays_open`` takes the place of ``ends_open``. A file's first chunk has its ``first_line`` apart.
+    """
+    chunk_size = SECTION_CHARACTERS
+    record, records, rest_of_quoted = map(re.compile, (SETTLED_RECORD, SETTLED_RECORDS, REST_OF_QUOTED))
+
+    def joined(texts: Iterator[str]) -> Iterator[str]:
+        held, size = [], 0
         for text in texts:
+            if size >= chunk_size:
+                yield "".join(held)
+                held, size = [], 0
             held.append(text)
             size += len(text)
-            if size >= due:
-                body = "".join(held)
-                end = settled.match(body).end() if size < record_size else size
-                yield body[:end]
-                held, size = [body[end:]], size - end
-                due = max(section_size, 2 * size)
         yield "".join(held)
 
-    def sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def quoting(text: str) -> tuple[bool, bool | None, int, bool]:
+        closing, head = rest_of_quoted.match(text), record.match(f'"{text}')
+        n_head = head.end() - 1 if head else len(text)
+        ends_open, rest_ends_open = (records.match(text, start).end() < len(text) for start in (0, n_head))
+        return ends_open, closing and closing[1] in ",\r\n", n_head, not head or rest_ends_open
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (_, name), file_rows in groupby(rows, itemgetter(0, 1)):
-            texts = (f"{text}\n" for *_, text in file_rows)
-            header = next(texts)
-            for section, body in enumerate(filter(None, whole_records(texts))):
-                yield pa.record_batch({"file_name": [name], "section": [section], "body": [header + body]})
-
-    in_order = spread(lines, "file_path").sortWithinPartitions("file_path", "position").drop("position")
-    return in_order.mapInArrow(sections, "file_name string, section bigint, body string")
+        for (path, name, block), block_rows in groupby(rows, itemgetter(0, 1, 2)):
+            texts = (f"{text}\n" for *_, text in block_rows)
+            first_line = None if block else next(texts)
+            for place, text in enumerate(joined(texts)):
+                row = path, name, block, place, text, len(text), None if place else first_line, *quoting(text)
+                yield pa.record_batch([[value] for value in row], schema=arrow_schema)
+
+    schema = StructType.fromDDL(_CHUNK_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+    return lines.mapInArrow(cut, schema)
+
+
+def _places(summaries: DataFrame) -> DataFrame:
+    """Carry the quote state through each file. A chunk is in ``head_section`` up to ``cut``, then in ``section``."""
+    record_size = MAX_RECORD_CHARACTERS
+
+    def place(file: pa.Table) -> pa.Table:
+        chunks = file.sort_by([("block", "ascending"), ("number", "ascending")]).to_pylist()
+        # A quote only opens a cell if it ends as one, which later chunks decide.
+        closes_later, distance = False, 0
+        for chunk in reversed(chunks):
+            chunk["closes_later"] = closes_later and distance < record_size
+            distance += chunk["size"]
+            if chunk["closes"] is not None:
+                closes_later, distance = chunk["closes"], 0
+
+        places, header, section, is_inside = [], chunks[0]["first_line"], -1, False
+        for chunk in chunks:
+            head_section, cut = section, chunk["n_head"] if is_inside else 0
+            section += cut < chunk["size"]
+            key = {name: chunk[name] for name in ("file_path", "block", "number")}
+            places.append(dict(key, header=header, head_section=head_section, cut=cut, section=section))
+            is_inside = chunk["closes_later"] and chunk["stays_open" if is_inside else "ends_open"]
+        return pa.Table.from_pylist(places)
+
+    return summaries.groupBy("file_path").applyInArrow(place, _PLACE_SCHEMA)
 
 
 def parse_catalog(files: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from reelrank.sources import exports, ingest
 from tests.support import assert_rows, files_in, settings, stop_before_publishing, write_files
@@ -95,6 +98,21 @@ def test_a_single_file_is_read_in_sections_of_whole_records(spark, tmp_path, mon
     assert in_sections == whole.orderBy("position").drop("position").collect() and len(in_sections) == 90
 
 
+def test_a_single_file_is_parsed_by_several_tasks_whatever_its_quotes(spark, tmp_path, monkeypatch):
+    fragments = ['"', '""', ',"', '",', '"\n', ",", "\n", "\n", "\r\n", "1", "é🙂"]
+    body = "id,overview\n" + "".join(random.Random(1).choices(fragments, k=6000)) + "\n"
+    whole = exports.parse_catalog(spark.createDataFrame([("movies.csv", body)], "file_name string, body string"))
+    path = f"{write_files(tmp_path, {'movies.csv': body})}/movies.csv"
+
+    monkeypatch.setattr(exports, "SECTION_CHARACTERS", 7)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        files = exports.read_files(spark, path, "catalog")
+    records = exports.parse_catalog(files)
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+    in_sections = records.orderBy("position").drop("position").collect()
+    assert in_sections == whole.orderBy("position").drop("position").collect()
+
+
 def test_a_stopped_load_shows_nothing_and_a_finished_one_is_left_alone(spark, tmp_path):
     export = write_files(
         tmp_path / "in", {"kind=credits/file_name=a.csv/part-0": 'w,x,y,z\n1,,"[""\\u00e9""]",[]\n2,T,[]\n'}
