@@ -10,7 +10,7 @@ from reelrank.operators.evaluation import best_candidate, evaluate_holdout
 from reelrank.plans.inputs import Inputs
 from reelrank.sources.models import load_model, save_model
 from tests.brute_force import Factors
-from tests.support import assert_rows, finite_rows, rows_of
+from tests.support import assert_rows, finite_rows, measured, rows_of
 
 SETTINGS = AlsSettings(rank=3, iterations=3)
 
@@ -56,6 +56,16 @@ def test_a_hot_id_changes_nothing_over_a_full_fit_in_several_blocks(spark, sampl
     assert_rows(train_als(ratings, settings).factors, by_solver, tolerance=1e-4)
 
 
+def test_iterations_with_a_hot_id_do_not_shuffle_the_ratings_again(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(als, "MAX_RATINGS_PER_ID", 5000)
+    ids = "if(id % 7 = 0, 0, id % 301) AS user_id", "if(id % 5 = 0, 0, id % 199) AS item_id"
+    ratings = spark.range(60_000).selectExpr(*ids, "double(pmod(hash(id), 5)) AS rating")
+    with measured(spark) as work:
+        factors = train_als(ratings, AlsSettings(rank=3, iterations=3, blocks=2)).factors.toArrow()
+    assert work.shuffled_rows < ratings.count()
+    Factors(factors).assert_users_are_optimal(rows_of(ratings))
+
+
 def test_a_saved_model_comes_back_unchanged_and_is_never_overwritten(spark, model, tmp_path):
     save_model(model, f"{tmp_path}/model")
     loaded = load_model(spark, f"{tmp_path}/model")
