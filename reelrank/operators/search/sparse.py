@@ -1,31 +1,39 @@
 """Exact search over sparse vectors, given as postings of ``id``, ``term`` and ``weight``.
 
-Joining on a term that a third of the vectors hold would make a ninth of all pairs. So only the rarer terms are
-joined and summed per pair. The common ones form each vector's short *head*, whose length bounds what they can
-add. A pair that can't reach its query's k-th score even so is dropped before it is shuffled, and the others are
-scored in full. The best matches on common terms alone come from a dense search of the heads. No term is left out.
+The pairs that share a term grow with the square of the vectors, so they never become rows. The corpus is dealt
+into shards of bounded size and the queries into blocks, and each block meets each shard in a task of its own, a
+*tile*. The task indexes its shard, streams the queries past it and emits only what each one keeps. No term is
+left out.
 
 The inputs are read more than once, so pass stored tables or cheap selections from them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelrank.concurrency import map_concurrently
 from reelrank.operators.components import connected_components
-from reelrank.operators.joins import fits_broadcast, lookup, shuffle_width, union_all
+from reelrank.operators.joins import lookup, shuffle_width, union_all
 from reelrank.operators.ranking import best_first, top_k
-from reelrank.operators.search import dense, kernels
+from reelrank.operators.search import kernels, postings
 from reelrank.sources.scratch import materialize
+from reelrank.sources.tables import empty_table
 
-# A term is common if this many corpus vectors hold it and joining on it would give this many rows.
+# A term is common if this many corpus vectors hold it and it gives this many products. Crowds of copies show in
+# such terms, and are looked for among the holders of the commonest.
 COMMON_HOLDERS = 256
 COMMON_PRODUCTS = 1_000_000
 HEAD_TERMS = 256
-# The corpus postings that one query can meet in one task.
+# The corpus postings that a task holds, the query postings that stream through it, and those that travel as one row.
 POSTINGS_PER_SHARD = 3_000_000
+POSTINGS_PER_BLOCK = 12_000_000
+POSTINGS_PER_BUCKET = 100_000
 
 PAIR = ["query_id", "match_id"]
 
@@ -45,32 +53,13 @@ def contenders(
     matching its own id, and ``excluded`` lists further ``(query_id, match_id)`` to leave out.
     """
     search = _Search(queries, corpus)
-    if len(search.common) == HEAD_TERMS:
-        # The dense search scores copies once. Those whose terms found no room in the head must be thinned here.
-        search = _Search(queries, _without_surplus_copies(corpus, k + skip_self, excluded))
-    pairs = search.partial_scores(excluded).where(~F.col("is_listed"))
-    if skip_self:
-        pairs = pairs.where("query_id != match_id")
-    qualifies = (F.col("score") >= kernels.SMALLEST_POSITIVE) & (F.col("n_shared") >= min_shared)
-    if not search.common:
-        best = top_k(pairs.where(qualifies), best_first("score", "match_id"), k, search.task_key)
-        return best.select(*PAIR, "score", "n_shared")
-
-    at_least = F.when(F.col("n_shared") >= min_shared, F.col("score") - F.col("slack") * int(search.is_signed))
-    ranking = Window.partitionBy(*search.task_key).orderBy(at_least.desc_nulls_last())
-    floor = F.nth_value(at_least, k).over(ranking.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    is_out = (F.col("score") + F.col("slack") < floor - kernels.TIE_MARGIN) & (F.col("score") >= 0)
-    pairs = pairs.withColumn("is_out", is_out).where("is_out IS NOT TRUE").select(*PAIR, "score", "n_shared")
-
-    # Rarer terms that count against a pair would make its head look better than it is.
-    barred = [] if excluded is None else [excluded.select(*PAIR)]
-    if search.is_signed:
-        pairs = materialize(pairs)
-        barred.append(pairs.where("score < 0").select(*PAIR))
-    if skip_self:
-        barred.append(search.query_heads.selectExpr("id AS query_id", "id AS match_id"))
-    by_head = search.nearest_heads(k, union_all(barred) if barred else None, min_shared)
-    return search.in_full(pairs, by_head).where(qualifies)
+    if search.common:
+        surplus = _surplus_copies(corpus, k + skip_self, excluded)
+        if not surplus.isEmpty():
+            search.leave_out(surplus)
+    barred = None if excluded is None else excluded.selectExpr("query_id AS id", "match_id").dropna()
+    best = partial(postings.best, k=k, min_shared=min_shared, skip_self=skip_self)
+    return search.run(best, "score double", "n_shared bigint", query_extras=barred)
 
 
 def nearest(queries: DataFrame, corpus: DataFrame, k: int, **conditions) -> DataFrame:
@@ -78,47 +67,59 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int, **conditions) -> Data
     return top_k(contenders(queries, corpus, k, **conditions), best_first("score", "match_id"), k, ["query_id"])
 
 
+def nearest_by_keys(
+    queries: DataFrame, corpus: DataFrame, k: int, query_keys: DataFrame, corpus_keys: DataFrame, candidates: int
+) -> DataFrame:
+    """Each query's ``k`` best others by their true score, among the ``candidates`` per shard that its keys match best.
+
+    The keys are further postings of the same ids.
+    """
+    best = partial(postings.best_of_candidates, k=k, candidates=candidates)
+    query_keys, corpus_keys = (keys.select("id", "term", "weight") for keys in (query_keys, corpus_keys))
+    found = _Search(queries, corpus).run(best, "score double", query_extras=query_keys, corpus_extras=corpus_keys)
+    return top_k(found, best_first("score", "match_id"), k, ["query_id"])
+
+
 def nearest_within(queries: DataFrame, corpus: DataFrame, k: int, asks: DataFrame, members: DataFrame) -> DataFrame:
     """For each distinct ``(group_id, query_id)`` in ``asks``, the ``k`` best positive matches in that group.
 
     ``members`` lists the groups as distinct ``(group_id, match_id)``. A pair is scored once, however many
     groups ask for it.
     """
-    search = _Search(queries, corpus)
-    wanted = lookup(members.select("group_id", "match_id"), asks, "group_id")
-    scores = search.in_full(search.partial_scores(wanted).where("is_listed"))
-    found = lookup(wanted, scores.where(F.col("score") >= kernels.SMALLEST_POSITIVE), PAIR)
+    found = _Search(queries, corpus).run(
+        partial(postings.best_in_groups, k=k),
+        "score double",
+        f"group_id {dict(asks.dtypes)['group_id']}",
+        query_extras=asks.selectExpr("query_id AS id", "group_id").dropna(),
+        corpus_extras=members.selectExpr("match_id AS id", "group_id").dropna(),
+    )
     return top_k(found.select("group_id", *PAIR, "score"), best_first("score", "match_id"), k, ["group_id", "query_id"])
 
 
 def pairs_above(vectors: DataFrame, threshold: float) -> DataFrame:
     """Every pair of unit vectors whose score reaches the threshold, once, the lower id first."""
-    search = _ThresholdSearch(vectors, threshold)
-    if not search.common:
-        return search.pairs()
-    heavy = search.heavy_postings()
-    return search.pairs(search.meetings(heavy, heavy, F.col("query_id") < F.col("match_id")))
+    above = partial(postings.above, least=_least_score(threshold))
+    return _Search(vectors, vectors).run(above, "score double", "n_shared bigint")
 
 
 def links_above(vectors: DataFrame, threshold: float) -> DataFrame:
     """Links ``(query_id, match_id)`` that connect the same vectors as ``pairs_above`` does.
 
-    The holders of a common term are first compared with its strongest holder. Only those that this leaves
-    unconnected meet the others, so a crowd of near copies doesn't turn into all its pairs.
+    A tile emits no more links than it has vectors, so a crowd of near copies doesn't turn into all its pairs.
+    All vectors are first compared with the strongest holder of each common term, and the members of the largest
+    crowd that this connects aren't compared with each other at all.
     """
-    search = _ThresholdSearch(vectors, threshold)
-    if not search.common:
-        return search.pairs().select(*PAIR)
-    heavy, strongest = search.heavy_postings(), [F.desc("weight"), "id"]
-    leaders = top_k(heavy, strongest, 1, ["term"]).drop("rank")
-    led = search.pairs(search.meetings(heavy, leaders, F.col("query_id") != F.col("match_id")))
-    stars = connected_components(led.select(*PAIR))
-
-    placed = heavy.join(stars.toDF("id", "root"), "id", "left")
-    placed = materialize(placed.withColumn("root", F.coalesce("root", "id")))
-    outsiders = lookup(placed, top_k(placed, strongest, 1, ["term"]), ["term", "root"], "left_anti")
-    apart = materialize(search.meetings(placed, outsiders, F.col("query_root") != F.col("match_root")))
-    return stars.toDF(*PAIR).union(search.pairs(apart).join(apart, PAIR, "left_semi").select(*PAIR))
+    link = partial(postings.links, least=_least_score(threshold))
+    search, links = _Search(vectors, vectors), []
+    if search.common:
+        strongest = top_k(vectors.where(F.col("term").isin(search.common)), [F.desc("weight"), "id"], 1, ["term"])
+        leaders = materialize(vectors.join(F.broadcast(strongest.select("id")), "id", "left_semi"))
+        stars = connected_components(_Search(vectors, leaders).run(link))
+        largest = stars.groupBy("root").count().orderBy(F.desc("count"), "root").limit(1)
+        crowd = stars.join(F.broadcast(largest), "root").selectExpr("node AS id")
+        search = _Search(lookup(vectors, crowd, "id", "left_anti"), vectors)
+        links.append(stars.toDF(*PAIR))
+    return connected_components(union_all([*links, search.run(link)])).toDF(*PAIR)
 
 
 def fingerprints(vectors: DataFrame) -> DataFrame:
@@ -127,137 +128,73 @@ def fingerprints(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("id").agg(F.array(*halves).alias("print"))
 
 
-def _without_surplus_copies(corpus: DataFrame, needed: int, excluded: DataFrame | None) -> DataFrame:
-    """Keep only as many of each vector's copies as a list could reach, since ties go to the lower id."""
+def _surplus_copies(corpus: DataFrame, needed: int, excluded: DataFrame | None) -> DataFrame:
+    """The ids of each vector's copies beyond those that a list could reach, since ties go to the lower id."""
     prints = materialize(fingerprints(corpus))
     if excluded is not None:
         barred = lookup(excluded.distinct(), prints.toDF("match_id", "print"), "match_id")
         needed += barred.groupBy("query_id", "print").count().agg(F.max("count")).first()[0] or 0
-    return materialize(lookup(corpus, top_k(prints, ["id"], needed, ["print"]), "id", "left_semi"))
+    last_needed = top_k(prints, ["id"], needed, ["print"]).where(F.col("rank") == needed)
+    copies = lookup(prints, last_needed.selectExpr("print", "id AS last_id"), "print")
+    return materialize(copies.where("id > last_id").select("id"))
+
+
+def _least_score(threshold: float) -> float:
+    """The lowest score that equals the threshold at nine decimals."""
+    if threshold < kernels.TIE_MARGIN:
+        raise ValueError("The threshold must be positive.")
+    return threshold - 0.5 / kernels.SCORE_SCALE
 
 
 class _Search:
-    """Two tables of postings, with their ``common`` terms set apart."""
+    """Two tables of postings with their ``common`` terms, and the grid of tiles in which they meet."""
 
     def __init__(self, queries: DataFrame, corpus: DataFrame):
         self._spark = queries.sparkSession
-        self._queries, self._corpus = sides = [side.select("id", "term", "weight") for side in (queries, corpus)]
-        both = union_all(side.withColumn("held", F.lit(place)) for place, side in enumerate(sides))
-        holders = F.sum("held").cast("double")
-        usage = both.rollup("term").agg(
-            holders.alias("holders"), ((F.count("*") - holders) * holders).alias("products"), F.min("weight")
-        )
+        columns = "bigint(id) AS id", "term", "double(weight) AS weight"
+        self._sides = [side.selectExpr(*columns).dropna(subset=["id", "term"]) for side in (queries, corpus)]
+        both = union_all(side.withColumn("held", F.lit(place)) for place, side in enumerate(self._sides))
+        holders, askers = F.sum("held").cast("double"), F.sum(1 - F.col("held"))
+        usage = both.rollup("term").agg(askers, holders.alias("holders"), (askers * holders).alias("products"))
         is_common = (F.col("holders") >= COMMON_HOLDERS) & (F.col("products") >= COMMON_PRODUCTS)
         usage = usage.where(is_common | F.col("term").isNull()).orderBy(F.desc("products"), F.asc_nulls_first("term"))
-        (_, n_postings, _, lightest), *common = usage.limit(HEAD_TERMS + 1).collect() or [(None, 0, 0, 0)]
-
-        self.common, self.is_signed = [row.term for row in common], lightest < 0
-        self._n_shards = int(n_postings // POSTINGS_PER_SHARD) + 1
-        self.task_key = ["query_id", "shard"] if self._n_shards > 1 else ["query_id"]
-        if self.common:
-            heads = map_concurrently(self._spark, self._heads, sides[: 1 if queries is corpus else 2])
-            self.query_heads, self.corpus_heads = heads[0], heads[-1]
-
-    def partial_scores(self, listed: DataFrame | None = None) -> DataFrame:
-        """The pairs that share a rarer term or are ``listed``, with ``score`` and ``n_shared`` over those terms.
-
-        ``slack`` is the most that the heads can change the score by. The postings of a term travel as lists,
-        and are only multiplied out in the task that sums and ranks them.
-        """
-        queries, corpus = self._rarer_postings("query"), self._rarer_postings("match")
-        corpus = corpus.withColumn("shard", F.pmod(F.xxhash64("match_id"), F.lit(self._n_shards)))
-        width, entry = shuffle_width(self._spark), F.struct("match_id", "match_weight", "match_length")
-        if listed is None and self._n_shards == 1 and fits_broadcast(self._corpus):
-            products = queries.repartition(width, "query_id").join(F.broadcast(corpus), "term")
-        else:
-            lists = lookup(queries, corpus.groupBy("term", "shard").agg(F.collect_list(entry).alias("entries")), "term")
-            if listed is not None:
-                blank = dict.fromkeys(["match_weight", "match_length"], F.lit(None).cast("double"))
-                shard = F.pmod(F.xxhash64("match_id"), F.lit(self._n_shards)).alias("shard")
-                marks = listed.withColumns(blank).select("query_id", shard, F.array(entry).alias("entries"))
-                lists = lists.unionByName(marks, allowMissingColumns=True)
-            products = lists.repartition(width, *self.task_key).select("*", F.inline("entries"))
-        return products.groupBy(*self.task_key, "match_id").agg(
-            F.coalesce(F.sum(F.col("query_weight") * F.col("match_weight")), F.lit(0.0)).alias("score"),
-            F.count("match_weight").alias("n_shared"),
-            F.max(F.col("query_length") * F.col("match_length")).alias("slack"),
-            (F.lit(False) if listed is None else F.bool_or(F.col("match_weight").isNull())).alias("is_listed"),
+        (_, *self._sizes, _), *common = usage.limit(HEAD_TERMS + 1).collect() or [(None, 0, 0, 0)]
+        self.common = [row.term for row in common]
+
+    def leave_out(self, ids: DataFrame) -> None:
+        """Take vectors out of the corpus."""
+        self._sides[1] = lookup(self._sides[1], ids, "id", "left_anti")
+
+    def run(
+        self,
+        search: Callable,
+        *columns: str,
+        query_extras: DataFrame | None = None,
+        corpus_extras: DataFrame | None = None,
+    ) -> DataFrame:
+        """The pairs that a search of ``postings`` yields in all tiles, with its further ``columns``."""
+        (queries, corpus), (n_asked, n_held) = self._sides, self._sizes
+        n_shards, cores = int(n_held // POSTINGS_PER_SHARD) + 1, self._spark.sparkContext.defaultParallelism
+        # Tiles take about equally long, so they should fill whole waves of the cores.
+        waves = math.ceil((n_asked // POSTINGS_PER_BLOCK + 1) * n_shards / cores)
+        n_blocks = waves * cores // n_shards
+
+        blocks = self._packed(queries, query_extras, n_asked, n_blocks).selectExpr(
+            "*", "true AS is_query", f"bucket % {n_blocks} AS block", f"explode(sequence(0, {n_shards - 1})) AS shard"
         )
-
-    def nearest_heads(self, k: int, barred: DataFrame | None, min_shared: int) -> DataFrame:
-        """Each query's ``k`` best matches on the common terms alone."""
-        places = F.sequence(F.lit(1), F.lit(len(self.common)))
-        vector = F.transform(places, lambda place: F.coalesce(F.col("head")[place], F.lit(0.0))).alias("vector")
-        queries, corpus = (heads.select("id", vector) for heads in (self.query_heads, self.corpus_heads))
-        return dense.nearest(queries, corpus, k, barred, min_shared, dimensions=len(self.common))
-
-    def in_full(self, partial: DataFrame, more: DataFrame | None = None) -> DataFrame:
-        """Add the common terms to partial scores, and to ``more`` pairs that may have none."""
-        pairs = partial.select(*PAIR, "score", "n_shared")
-        if not self.common:
-            return pairs
-        if more is not None:
-            pairs = pairs.union(more.select(*PAIR, F.lit(0.0), F.lit(0)))
-            pairs = pairs.groupBy(*PAIR).agg(F.sum("score").alias("score"), F.sum("n_shared").alias("n_shared"))
-        both = pairs = materialize(pairs)
-        for side, heads in (("query", self.query_heads), ("match", self.corpus_heads)):
-            heads = heads.select("id", "head").toDF(f"{side}_id", f"{side}_head")
-            both = lookup(both, heads, f"{side}_id", "left", like=pairs)
-        products = F.transform_values("query_head", lambda place, weight: weight * F.col("match_head")[place])
-        return both.withColumn("products", F.coalesce(F.array_compact(F.map_values(products)), F.array())).select(
-            *PAIR,
-            F.aggregate("products", F.col("score"), lambda total, product: total + product).alias("score"),
-            (F.col("n_shared") + F.size("products")).alias("n_shared"),
-        )
-
-    def _heads(self, postings: DataFrame) -> DataFrame:
-        """Per vector with common terms: their weights by place, and that ``head``'s ``length``."""
-        place = F.array_position(F.lit(self.common), F.col("term")).cast("int")
-        # A stored zero must still count as a shared term once the head is a dense vector.
-        weight = F.when(F.col("weight") == 0, 1e-100).otherwise(F.col("weight"))
-        heads = postings.where(F.col("term").isin(self.common)).groupBy("id")
-        head = F.map_from_entries(F.collect_list(F.struct(place, weight))).alias("head")
-        return materialize(heads.agg(head, F.sqrt(F.sum(weight * weight)).alias("length")))
-
-    def _rarer_postings(self, side: str) -> DataFrame:
-        postings, length = self._queries if side == "query" else self._corpus, F.lit(0.0)
-        if self.common:
-            heads = self.query_heads if side == "query" else self.corpus_heads
-            postings = lookup(postings.where(~F.col("term").isin(self.common)), heads.drop("head"), "id", "left")
-            length = F.coalesce("length", length)
-        return postings.select("id", "term", "weight", length).toDF(
-            f"{side}_id", "term", f"{side}_weight", f"{side}_length"
+        shards = self._packed(corpus, corpus_extras, n_held, n_shards).selectExpr(
+            "*", "false AS is_query", f"bucket % {n_shards} AS shard", f"explode(sequence(0, {n_blocks - 1})) AS block"
         )
-
-
-class _ThresholdSearch(_Search):
-    """A search of unit vectors among themselves, for scores that equal or beat a threshold at nine decimals."""
-
-    def __init__(self, vectors: DataFrame, threshold: float):
-        if threshold < kernels.TIE_MARGIN:
-            raise ValueError("The threshold must be positive.")
-        super().__init__(vectors, vectors)
-        self._least = threshold - 0.5 / kernels.SCORE_SCALE
-        may_reach = F.col("score") + F.col("slack") >= self._least - kernels.TIE_MARGIN
-        partial = self.partial_scores().where("query_id < match_id").where(may_reach | (F.col("score") < 0))
-        self._partial = materialize(partial) if self.common else partial
-
-    def pairs(self, more: DataFrame | None = None) -> DataFrame:
-        """The pairs that reach the threshold, among those that share a rarer term and ``more``."""
-        return self.in_full(self._partial, more).where(F.col("score") >= self._least)
-
-    def heavy_postings(self) -> DataFrame:
-        """The common terms from which on, rarest first, a head alone is long enough to reach the threshold."""
-        postings = self.corpus_heads.select("id", F.explode("head").alias("term", "weight"))
-        tail = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("id").orderBy("term")))
-        return materialize(postings.withColumn("tail", tail).where(F.col("tail") >= self._least - kernels.TIE_MARGIN))
-
-    def meetings(self, many: DataFrame, few: DataFrame, condition: Column) -> DataFrame:
-        """The pairs, lower id first, that share one of two tables' heavy postings and could reach the threshold."""
-
-        def named(postings: DataFrame, side: str) -> DataFrame:
-            return postings.withColumnsRenamed({name: f"{side}_{name}" for name in postings.columns if name != "term"})
-
-        may_reach = F.col("query_tail") * F.col("match_tail") >= self._least - kernels.TIE_MARGIN
-        met = lookup(named(many, "query"), named(few, "match"), "term").where(condition & may_reach)
-        return met.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR).distinct()
+        tile = (F.col("block") * n_shards + F.col("shard")).cast("int")
+        tiles = blocks.unionByName(shards).repartitionById(n_blocks * n_shards, tile).sortWithinPartitions("is_query")
+        schema = StructType.fromDDL(", ".join(["query_id bigint", "match_id bigint", *columns]))
+        return tiles.mapInArrow(partial(postings.search_tile, search, schema.names), schema)
+
+    def _packed(self, side: DataFrame, extras: DataFrame | None, size: float, n_parts: int) -> DataFrame:
+        """One row per ``bucket`` of whole vectors, equally many for each of the parts."""
+        n_buckets = n_parts * (int(size // (n_parts * POSTINGS_PER_BUCKET)) + 1)
+        bucket, width = F.pmod(F.xxhash64("id"), F.lit(n_buckets)), min(n_buckets, shuffle_width(self._spark))
+        tables = side, empty_table(self._spark, "id bigint") if extras is None else extras
+        tables = (rows.withColumn("id", F.col("id").cast("bigint")).withColumn("bucket", bucket) for rows in tables)
+        side, extras = (rows.repartition(width, "bucket").groupBy("bucket") for rows in tables)
+        return side.cogroup(extras).applyInArrow(postings.pack, "bucket bigint, postings binary, extras binary")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelrank.operators.search import kernels
+from reelrank.operators.search import kernels, postings
 from tests.brute_force import dense_scores, ranked
 
 
@@ -30,3 +31,29 @@ def test_dense_tile_equals_brute_force(seed, count, step, min_shared, k):
     with patch.multiple(kernels, PRODUCTS_PER_STEP=step, MIN_SCAN_WIDTH=3):
         found = kernels.DenseTile(vectors, min_shared).contenders(vectors, k, np.full(count, -np.inf), banned).best(k)
     assert sorted(zip(*found)) == sorted(row[:3] for row in ranked(allowed, k))
+
+
+@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@given(
+    seed=st.integers(0, 10_000),
+    count=st.sampled_from([1, 7, 150]),
+    long_list=st.sampled_from([1, 30, 1000]),
+    per_product=st.sampled_from([0, 64]),
+    min_shared=st.sampled_from([1, 2, 3]),
+)
+def test_sparse_shard_equals_brute_force(seed, count, long_list, per_product, min_shared):
+    rng = np.random.default_rng(seed)
+    held = rng.random((count, 8)) < rng.random(8) / 2
+    held[0, 0] = True
+    vectors = rng.choice([-1.0, 0.0, 1.0, 2.0], held.shape) * held
+    scores, shared = vectors @ vectors.T, held.astype(int) @ held.T
+    pairs = zip(*np.nonzero((scores > 0) & (shared >= min_shared) & ~np.eye(count, dtype=bool)))
+    expected = ranked([(*pair, scores[pair], shared[pair]) for pair in pairs], 2)
+
+    table = pa.table([*np.nonzero(held), vectors[held]], ["id", "term", "weight"])
+    none = table.select(["id"]).slice(0, 0)
+    routes = {"LONG_LIST": long_list, "VECTORS_PER_PRODUCT": per_product, "READS_PER_LOOKUP": seed % 3}
+    with patch.multiple(postings, DENSE_CELLS=3 * count, **routes):
+        lists = list(postings.best(postings.Shard(table), none, [(table, none)], 2, min_shared, True))
+    found = [(query, *match) for query, *columns in lists for match in zip(*columns)]
+    assert sorted(found) == sorted(row[:4] for row in expected)

@@ -77,6 +77,21 @@ def test_a_term_in_a_third_of_the_vectors_keeps_the_shuffle_linear(spark, no_bro
     assert all(large < 5 * small for small, large in zip(shuffled(6000), shuffled(24_000)))
 
 
+def _texts_with_many_frequent_terms(spark, size: int):
+    terms = "array_distinct(transform(sequence(1, 20), place -> pmod(xxhash64(id, place), 400)))"
+    postings = spark.range(size).selectExpr("id", f"explode({terms}) AS term")
+    return materialize(postings.selectExpr("*", "0.2 + pmod(hash(id, term), 1000) / 5e4 AS weight"))
+
+
+def test_pairs_that_merely_share_terms_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "COMMON_HOLDERS", 50)
+    monkeypatch.setattr(sparse, "COMMON_PRODUCTS", 1)
+    postings = _texts_with_many_frequent_terms(spark, 2000)
+    with measured(spark) as work:
+        assert sparse.nearest(postings, postings, 3, skip_self=True).count() == 3 * 2000
+    assert work.shuffled_rows < 4 * postings.count()
+
+
 @pytest.mark.parametrize("size", [300, 3000])
 def test_approximate_text_search_widens_until_it_is_accurate(spark, size):
     rng = random.Random(size)
