@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import lookup, spread
-from reelrank.operators.ranking import best_first, top_k
+from reelrank.operators.ranking import top_k
 from reelrank.operators.search import dense, kernels, sparse
 from reelrank.sources.scratch import materialize, release
 from reelrank.sources.tables import empty_table
@@ -44,26 +44,25 @@ def text_neighbors(
     Candidates come from champion lists: for each search key, the few texts in which it weighs most.
     A text's keys are its terms and the combinations of its commonest terms, because sharing several
     common terms, such as all genres, makes a strong match that no single term's list would show.
-    The most promising candidates are then scored on their whole vectors.
+    The most promising candidates are then scored on their whole vectors, in the task that found them.
+    The width is settled on the probes alone, so all texts are searched only once.
     """
     ranked_terms = F.sort_array(F.collect_list(F.struct("count", "term", "weight")), asc=False)
     texts = lookup(vectors, vectors.groupBy("term").count(), "term")
     texts = materialize(spread(texts, "id").groupBy("id").agg(ranked_terms.alias("terms")))
-    keys = texts.select("id", F.inline(_search_keys(F.col("terms"))))
-    weights = texts.select("id", F.map_from_arrays("terms.term", "terms.weight"))
+    keys = materialize(texts.select("id", F.inline(_search_keys(F.col("terms")))))
+    chosen = F.broadcast(materialize(_probes(texts.select("id"))))
+    probes, probe_keys = (materialize(rows.join(chosen, "id")) for rows in (vectors, keys))
+    tried = []
 
     def search(width: int) -> DataFrame:
         lists = materialize(top_k(keys, [F.desc("weight"), F.xxhash64("id", "term")], champions * width, ["term"]))
-        candidates = materialize(sparse.nearest(keys, lists, 2 * k * width, skip_self=True).select(*sparse.PAIR))
-        pairs = lookup(candidates, weights.toDF("match_id", "theirs"), "match_id")
-        pairs = lookup(spread(pairs, "query_id"), weights.toDF("query_id", "ours"), "query_id", like=candidates)
-        products = F.map_zip_with("ours", "theirs", lambda _, ours, theirs: F.coalesce(ours * theirs, F.lit(0.0)))
-        score = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
-        return top_k(pairs.select(*sparse.PAIR, score.alias("score")), best_first("score", "match_id"), k, ["query_id"])
-
-    probes = materialize(vectors.join(F.broadcast(_probes(texts.select("id"))), "id"))
+        tried.append((lists, 2 * k * width))
+        return sparse.nearest_by_keys(probes, vectors, k, probe_keys, *tried[-1])
+
     exact = sparse.nearest(probes, vectors, k, skip_self=True)
-    return _widened(search, exact, accuracy, F.col("score"), (F.col("score") > 0.5 + kernels.TIE_MARGIN).cast("double"))
+    _widened(search, exact, accuracy, F.col("score"), (F.col("score") > 0.5 + kernels.TIE_MARGIN).cast("double"))
+    return materialize(sparse.nearest_by_keys(vectors, vectors, k, keys, *tried[-1]))
 
 
 def _probes(queries: DataFrame) -> DataFrame:
