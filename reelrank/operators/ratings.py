@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import hash_bucket, is_finite
 from reelrank.functions.text import pipe_separated
-from reelrank.operators.joins import lookup, on_all_cores
+from reelrank.operators.joins import Lanes, lookup, on_all_cores
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import small_table
 
 PAIR = ["user_id", "item_id"]
 RATING_COLUMNS = [*PAIR, "rating"]
 RATINGS_SCHEMA = "user_id bigint, item_id bigint, rating double"
+# The ratings that one task sums up by user and genre.
+RATINGS_PER_TASK = 500_000
 
 # A movie needs this many ratings before it is recommended.
 MIN_RATINGS = 25
@@ -152,8 +154,12 @@ def genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     genres = movies.select("item_id", pipe_separated(F.col("genres")).alias("genres"))
     # Every rating also counts under a null genre, which yields the user's mean in the same pass.
     with_total = F.array_append(F.coalesce("genres", F.array()), F.lit(None).cast("string"))
+    # A scan holds few ratings per user and genre, so summing there first would fill its memory for little gain.
+    lanes, cores = Lanes(ratings, ["user_id"]), ratings.sparkSession.sparkContext.defaultParallelism
+    width = max(cores, ratings.count() // RATINGS_PER_TASK + 1)
     per_genre = (
-        lookup(ratings, genres, "item_id", "left")
+        lanes.deal(lookup(ratings.select(*RATING_COLUMNS), genres, "item_id", "left"))
+        .repartition(width, *lanes.key)
         .select("user_id", "rating", F.explode(with_total).alias("genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))

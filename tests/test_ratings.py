@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import baselines, charts, unseen
-from reelrank.operators.ratings import TUNING_SPLIT, audience_estimates, supported_movies
+from reelrank.operators.ratings import TUNING_SPLIT, audience_estimates, genre_profiles, supported_movies
 from reelrank.operators.sessions import sessions_of, unite_sessions
 from reelrank.plans import baselines_sql
 from reelrank.plans.charts import approx_top_chart
 from reelrank.plans.inputs import Inputs
 from reelrank.plans.ratings import approx_movie_audience, split_ratings
 from reelrank.sources.tables import SCHEMAS, small_table
-from tests.support import assert_rows, assert_same_table, rows_of, run_sql, settings
+from tests.support import assert_rows, assert_same_table, measured, rows_of, run_sql, settings
 
 
 def test_chart_of_a_hand_worked_catalog(spark):
@@ -112,3 +112,11 @@ def test_a_pause_of_half_an_hour_continues_a_sitting_and_a_late_rating_unites_tw
     early = sittings([-1800, 0, 0, 1801, None, 9000])
     assert_rows(early, [(1, -1800, 0, 3, 6.0), (1, 1801, 1801, 1, 2.0), (1, 9000, 9000, 1, 2.0)])
     assert_rows(unite_sessions(early.union(sittings([900]))), [(1, -1800, 1801, 5, 10.0), (1, 9000, 9000, 1, 2.0)])
+
+
+def test_genre_profiles_shuffle_a_rating_once_however_many_genres_it_has(spark):
+    log = spark.range(20_000).selectExpr("id AS user_id", "1L AS item_id", "4D AS rating")
+    movies = small_table(spark, [(1, "Title", "a|b|c|d|e")], SCHEMAS["movies"])
+    with measured(spark) as work:
+        assert genre_profiles(log, movies).where("is_favorite AND genre = 'a'").count() == 20_000
+    assert work.shuffled_rows < 3 * 20_000
