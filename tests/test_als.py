@@ -6,7 +6,7 @@ import pytest
 
 from reelrank.operators import als
 from reelrank.operators.als import AlsSettings, train_als
-from reelrank.operators.evaluation import best_candidate, evaluate_holdout
+from reelrank.operators.evaluation import best_candidate, convergence, evaluate_holdout
 from reelrank.plans.inputs import Inputs
 from reelrank.sources.models import load_model, save_model
 from tests.brute_force import Factors
@@ -66,6 +66,14 @@ def test_iterations_with_a_hot_id_do_not_shuffle_the_ratings_again(spark, monkey
     Factors(factors).assert_users_are_optimal(rows_of(ratings))
 
 
+def test_a_convergence_trace_does_not_shuffle_the_ratings_per_iteration(spark, no_broadcast):
+    columns = "id % 301 AS user_id", "id % 199 AS item_id", "double(pmod(hash(id), 5)) AS rating"
+    ratings = spark.range(60_000).selectExpr(*columns)
+    with measured(spark) as work:
+        assert convergence(ratings, SETTINGS).count() == SETTINGS.iterations
+    assert work.shuffled_rows < 3 * ratings.count()
+
+
 def test_a_saved_model_comes_back_unchanged_and_is_never_overwritten(spark, model, tmp_path):
     save_model(model, f"{tmp_path}/model")
     loaded = load_model(spark, f"{tmp_path}/model")
