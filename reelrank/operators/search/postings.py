@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from reelrank.operators.search.kernels import SCORE_SCALE, SMALLEST_POSITIVE, TIE_MARGIN, Pairs, locate, spans
+from reelrank.operators.search.kernels import SCORE_SCALE, SMALLEST_POSITIVE, TIE_MARGIN, Pairs, locate, spans, starts_of
 
 # Tasks receive this module with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,13 +25,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROWS_PER_BATCH = 20_000
 # Lists of this length are added faster one by one than through an index.
 LONG_LIST = 512
+# Lists of this mean length are copied faster one by one.
+COPIED_LIST = 128
 # The room for the longest lists as dense columns.
 DENSE_CELLS = 8_000_000
+# A term gets such a column only if one in this many vectors holds it.
+VECTORS_PER_HEAD_HOLDER = 128
+# So many of the best matches by rarer terms, per place on a list, are scored first to find a floor for the rest.
+SEEDS_PER_PLACE = 4
+# A product in a pruned search takes as long as this many products or vectors in a search that scores all.
+PRUNING_COST = 16
 # With this many vectors per product, sorting the products is faster than a score for every vector.
 VECTORS_PER_PRODUCT = 64
 # Looking up one posting takes as long as reading this many of a vector.
 READS_PER_LOOKUP = 32
 
+NO_IDS = np.empty(0, int)
+
 Buckets = Iterable[tuple[pa.Table, pa.Table]]
 
 
@@ -47,6 +57,7 @@ class Shard:
         self._keys, self._vector, self._weight = keys[order], vector[order], postings["weight"].to_numpy()[order]
         self._bounds = np.searchsorted(self._keys, np.arange(len(self._terms) + 1) * len(self.ids))
         self._scores, self._slots = np.zeros(len(self.ids)), np.zeros(len(self._terms), np.int32)
+        self._turns = np.zeros(len(self.ids), np.int32)
         firsts = np.flatnonzero(np.diff(vector, prepend=-1))
         self._firsts, self._sizes = firsts[np.argsort(vector[firsts])], np.bincount(vector)
         self._own_terms, self._own_weights = terms.indices.to_numpy(), postings["weight"].to_numpy()
@@ -66,19 +77,19 @@ class Shard:
         met, hit = np.unique(self._vector[rows], return_inverse=True)
         return self.ids[met], np.bincount(hit, self._weight[rows] * np.repeat(weights, stops - starts))
 
-    def sums_sharing(self, min_shared: int, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted ids that hold so many of a query's terms, and their scores."""
-        columns = self._dense_columns
-        dense = [(weight, *columns[term]) for term, weight in zip(terms.tolist(), weights) if term in columns]
-        listed = np.array([term not in columns for term in terms.tolist()])
-        shared = np.zeros(len(self.ids), np.min_scalar_type(len(terms)))
-        starts, stops = self._bounds[terms[listed]], self._bounds[terms[listed] + 1]
-        np.add.at(shared, self._vector[spans(starts, stops - starts)], shared.dtype.type(1))
-        for _, held, _ in dense:
-            shared += held
-        met = np.flatnonzero(shared >= min_shared)
-        scores = self._all_scores(terms[listed], weights[listed])[met]
-        return self.ids[met], sum((weight * column[met] for weight, _, column in dense), scores)
+    def matches(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, barred: np.ndarray, min_shared: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids, scores and numbers of shared terms of a query's ``k`` best matches that aren't ``barred``."""
+        closed = self.ids.searchsorted(barred)
+        closed = closed[self.ids.take(closed, mode="clip") == barred]
+        sizes = self._bounds[terms + 1] - self._bounds[terms]
+        if min_shared > 1 or sizes @ (self._head.columns[terms] < 0) * PRUNING_COST < sizes.sum() + len(self.ids):
+            return self._pruned_matches(terms, weights, k, closed, min_shared)
+        scores = self._all_scores(terms, weights)
+        scores[closed] = 0
+        top = _top(scores, k)
+        return self.ids[top], scores[top], self.compare(self.ids[top], terms, weights)[1]
 
     def compare(self, ids: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A query's scores and numbers of shared terms with just the given ids."""
@@ -107,30 +118,128 @@ class Shard:
         np.add.at(self._scores, self._vector[rows], self._weight[rows] * np.repeat(weights, sizes))
         return self._scores
 
+    def _pruned_matches(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, closed: np.ndarray, min_shared: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A query's ``matches`` without a score for every vector.
+
+        Only the lists of the rarer terms are read. The head terms add at most the product of both vectors'
+        lengths in them, so they are summed just for the vectors that this could lift to the floor.
+        """
+        head = self._head
+        columns = head.columns[terms]
+        listed = columns < 0
+        columns, head_weights = columns[~listed], weights[~listed]
+        reach = (head_weights @ head_weights) ** 0.5 * (1 + TIE_MARGIN)
+        met, products = self._products(terms[listed], weights[listed], closed)
+
+        # A vector's products are summed in one of its turns, and its other turns drop out.
+        self._turns[met] = np.arange(len(met), dtype=np.int32)
+        turns = self._turns.take(met).astype(int)
+        shared, kinds = np.bincount(turns, minlength=len(met)), head.kinds.take(met)
+        counts = shared > 0
+        if min_shared > 1:
+            short = (counts & (shared < min_shared)).nonzero()[0]
+            counts[short] = shared[short] + head.shared(columns, kinds[short]) >= min_shared
+        sums = np.where(counts, np.bincount(turns, products, len(met)), -np.inf)
+
+        floor = SMALLEST_POSITIVE
+        if (n_seeds := SEEDS_PER_PLACE * k) < len(met):
+            seeds = (sums > np.partition(sums, -n_seeds)[-n_seeds]).nonzero()[0]
+            floor = _raised(floor, sums[seeds] + head.sums(columns, head_weights, kinds[seeds]), k)
+        hopeful = (sums + reach * head.lengths.take(kinds) >= floor).nonzero()[0]
+        scores = sums[hopeful] + head.sums(columns, head_weights, kinds[hopeful])
+        places, shared, floor = met[hopeful], shared[hopeful], _raised(floor, scores, k)
+
+        if reach * head.lengths[-1] >= floor:
+            # Only a negative product, or a bar, leaves a vector below its score in the head terms.
+            needed = k + np.count_nonzero(products < 0)
+            more, more_scores = head.reaching(columns, head_weights, reach, floor, needed, min_shared)
+            unmet = met.take(self._turns[more], mode="clip") != more if len(met) else slice(None)
+            places, scores = np.concatenate([places, more[unmet]]), np.concatenate([scores, more_scores[unmet]])
+            shared = np.concatenate([shared, np.zeros(len(places) - len(shared), int)])
+        kept = (scores >= floor).nonzero()[0]
+        kept = kept[np.lexsort((places[kept], -np.rint(scores[kept] * SCORE_SCALE)))[:k]]
+        places = places[kept]
+        return self.ids[places], scores[kept], shared[kept] + head.shared(columns, head.kinds[places])
+
+    def _products(self, terms: np.ndarray, weights: np.ndarray, closed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place and the product of every posting of a query's terms, and minus infinity for ``closed`` places."""
+        starts, stops = self._bounds[terms], self._bounds[terms + 1]
+        sizes = stops - starts
+        if sizes.sum() > COPIED_LIST * len(terms):
+            lists = list(map(slice, starts.tolist(), stops.tolist()))
+        else:
+            lists = [spans(starts, sizes)]
+        products = np.concatenate([np.full(len(closed), -np.inf), *(self._weight[rows] for rows in lists)])
+        products[len(closed) :] *= weights.repeat(sizes)
+        return np.concatenate([closed, *(self._vector[rows] for rows in lists)]), products
+
     @cached_property
-    def _dense_columns(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """For the commonest terms, whether each vector holds it and with what weight."""
-        columns, size = {}, len(self.ids)
-        for term in np.argsort(-np.diff(self._bounds))[: DENSE_CELLS // size].tolist():
-            rows = slice(*self._bounds[term : term + 2])
-            held, weights = columns[term] = np.zeros(size, np.uint8), np.zeros(size)
-            held[self._vector[rows]], weights[self._vector[rows]] = 1, self._weight[rows]
-        return columns
+    def _head(self) -> _Head:
+        return _Head(len(self.ids), self._bounds, self._vector, self._weight)
+
+
+class _Head:
+    """A shard's commonest terms as dense columns, which ``columns`` numbers. Other terms have -1 there.
+
+    Vectors that are equal in these terms, such as movies of the same genres, are of one kind and are scored once.
+    ``kinds`` are numbered by the ascending ``lengths`` that they have in these terms.
+    """
+
+    def __init__(self, size: int, bounds: np.ndarray, vector: np.ndarray, weight: np.ndarray):
+        n_holders = np.diff(bounds)
+        terms = np.argsort(-n_holders)[: DENSE_CELLS // size]
+        terms = terms[n_holders[terms] * VECTORS_PER_HEAD_HOLDER >= size]
+        lists = [(vector[start:stop], weight[start:stop]) for start, stop in zip(bounds[terms], bounds[terms + 1])]
+        self.columns = np.full(len(n_holders), -1)
+        self.columns[terms] = np.arange(len(terms))
+
+        labels, squares, n_labels = np.zeros(size, int), np.zeros(size), 1
+        for holders, weights in lists:
+            values, _ = pd.factorize(weights, use_na_sentinel=False)
+            labels[holders] = n_labels + pd.factorize(labels[holders] * len(holders) + values)[0]
+            squares[holders] += weights * weights
+            n_labels += len(holders)
+        _, examples, labels = np.unique(labels, return_index=True, return_inverse=True)
+        by_length = np.argsort(squares[examples])
+        self.kinds, self.lengths = np.argsort(by_length)[labels], np.sqrt(squares[examples[by_length]])
+        self._members, self._sizes = np.argsort(self.kinds, kind="stable"), np.bincount(self.kinds)
+        self._firsts = starts_of(self._sizes)
+
+        self._weights, self._held = (np.zeros((len(terms), len(examples)), dtype) for dtype in (float, bool))
+        for column, (holders, weights) in enumerate(lists):
+            self._weights[column, self.kinds[holders]], self._held[column, self.kinds[holders]] = weights, True
+
+    def sums(self, columns: np.ndarray, weights: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """A query's scores with the given kinds."""
+        return weights @ self._weights.take(columns[:, None] * len(self.lengths) + kinds)
+
+    def shared(self, columns: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """How many of the columns each of the given kinds holds."""
+        return self._held.take(columns[:, None] * len(self.lengths) + kinds).sum(axis=0)
+
+    def reaching(
+        self, columns: np.ndarray, weights: np.ndarray, reach: float, floor: float, k: int, min_shared: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores that include the ``k`` best in these terms alone, as far as they reach the floor."""
+        first = self.lengths.searchsorted(floor / reach)
+        scores = weights @ self._weights[columns, first:]
+        high = (scores >= floor).nonzero()[0]
+        if min_shared > 1:
+            high = high[self.shared(columns, first + high) >= min_shared]
+        high = high[scores[high] >= _raised(floor, scores[high], k)]
+        sizes = np.minimum(self._sizes[first + high], k)
+        return self._members[spans(self._firsts[first + high], sizes)], scores[high].repeat(sizes)
 
 
 def best(shard: Shard, _: pa.Table, buckets: Buckets, k: int, min_shared: int, skip_self: bool) -> Iterator[tuple]:
     """Each query's ``k`` best matches with their scores and shared terms. Its extras are the ids to leave out."""
-    for postings, extras in buckets:
+    for postings, extras in buckets if k else ():
         excluded = _by_id(extras)
         for query_id, query in shard.queries(postings).items():
-            ids, scores = shard.sums_sharing(min_shared, *query) if min_shared > 1 else shard.sums(*query)
-            if query_id in excluded:
-                at, found = locate(ids, *excluded[query_id])
-                scores[at[found]] = 0
-            if skip_self:
-                _clear(scores, ids, query_id)
-            top = _top(scores, k)
-            yield query_id, ids[top], scores[top], shard.compare(ids[top], *query)[1]
+            barred = np.concatenate([[query_id] if skip_self else NO_IDS, *excluded.get(query_id, ())])
+            yield query_id, *shard.matches(*query, k, barred, min_shared)
 
 
 def best_of_candidates(shard: Shard, keys: pa.Table, buckets: Buckets, k: int, candidates: int) -> Iterator[tuple]:
@@ -237,6 +346,11 @@ def _clear(scores: np.ndarray, ids: np.ndarray, key: int) -> None:
     scores[ids.searchsorted(key) : ids.searchsorted(key, "right")] = 0
 
 
+def _raised(floor: float, scores: np.ndarray, k: int) -> float:
+    """The floor, or the lowest score that ties with the ``k``-th best if that is higher."""
+    return max(floor, np.partition(scores, -k)[-k] - TIE_MARGIN) if k <= len(scores) else floor
+
+
 def _top(scores: np.ndarray, k: int) -> np.ndarray:
     """The places of the ``k`` best positive scores; ties go to the lower place."""
     n_stripes = 64 * k

@@ -57,3 +57,40 @@ def test_sparse_shard_equals_brute_force(seed, count, long_list, per_product, mi
         lists = list(postings.best(postings.Shard(table), none, [(table, none)], 2, min_shared, True))
     found = [(query, *match) for query, *columns in lists for match in zip(*columns)]
     assert sorted(found) == sorted(row[:4] for row in expected)
+
+
+@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@given(
+    seed=st.integers(0, 10_000),
+    n_columns=st.sampled_from([0, 2, 5, 12]),
+    values=st.sampled_from([(1.0,), (0.25, 0.5, 3.0), (-1.0, 0.0, 1.0, 2.0)]),
+    min_shared=st.sampled_from([1, 2]),
+    k=st.sampled_from([1, 4]),
+)
+def test_pruned_lists_are_exact_without_a_score_for_every_vector(seed, n_columns, values, min_shared, k):
+    rng = np.random.default_rng(seed)
+    held = rng.random((80, 12)) < 0.7 / np.arange(1, 13)
+    vectors, barred = rng.choice(values, held.shape) * held, rng.random((80, 80)) < rng.random((80, 1))
+    scores, shared = vectors @ vectors.T, held.astype(int) @ held.T
+    pairs = zip(*np.nonzero((scores > 0) & (shared >= min_shared) & ~barred))
+    expected = ranked([(*pair, scores[pair], shared[pair]) for pair in pairs], k)
+
+    table = pa.table([*np.nonzero(held), vectors[held]], ["id", "term", "weight"])
+    excluded = pa.table([*np.nonzero(barred)], ["id", "match_id"])
+    with (
+        patch.object(postings.Shard, "_all_scores", side_effect=AssertionError),
+        patch.multiple(postings, DENSE_CELLS=80 * n_columns, PRUNING_COST=0, COPIED_LIST=seed % 20),
+    ):
+        lists = list(postings.best(postings.Shard(table), excluded, [(table, excluded)], k, min_shared, False))
+    found = [(query, *match) for query, *columns in lists for match in zip(*columns)]
+    assert sorted(found) == sorted(row[:4] for row in expected)
+
+
+def test_sharing_a_genre_does_not_get_every_movie_scored():
+    ids = np.arange(2000)
+    genre, director = ids % 2, 2 + ids // 4
+    table = pa.table([ids.repeat(2), np.c_[genre, director].ravel(), np.ones(4000)], ["id", "term", "weight"])
+    none = table.select(["id"]).slice(0, 0)
+    with patch.object(postings.Shard, "_all_scores", side_effect=AssertionError):
+        lists = list(postings.best(postings.Shard(table), none, [(table, none)], 3, 1, True))
+    assert [column.tolist() for column in lists[1001][1:]] == [[1003, 1, 3], [2.0, 1.0, 1.0], [2, 1, 1]]
