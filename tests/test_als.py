@@ -66,6 +66,19 @@ def test_iterations_with_a_hot_id_do_not_shuffle_the_ratings_again(spark, monkey
     Factors(factors).assert_users_are_optimal(rows_of(ratings))
 
 
+def test_no_user_vector_is_shuffled_for_a_popular_movie(spark, monkeypatch):
+    monkeypatch.setattr(als, "MAX_RATINGS_PER_ID", 20_000)
+    ids = "id div 3 AS user_id", "if(id % 2 = 0, 0, id % 14) AS item_id"
+    ratings = spark.range(60_000).selectExpr(*ids, "1 + pmod(hash(id), 400) / 100 AS rating")
+    shuffled = []
+    for iterations in (1, 3):
+        with measured(spark) as work:
+            factors = train_als(ratings, AlsSettings(rank=3, iterations=iterations, blocks=2)).factors.toArrow()
+        shuffled.append(work.shuffled_bytes)
+    assert shuffled[1] - shuffled[0] < 20_000
+    Factors(factors).assert_users_are_optimal(rows_of(ratings))
+
+
 def test_a_convergence_trace_does_not_shuffle_the_ratings_per_iteration(spark, no_broadcast):
     columns = "id % 301 AS user_id", "id % 199 AS item_id", "double(pmod(hash(id), 5)) AS rating"
     ratings = spark.range(60_000).selectExpr(*columns)
