@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
 from reelrank.operators import als
 from reelrank.operators.als import AlsSettings, train_als
-from reelrank.operators.evaluation import best_candidate, convergence, evaluate_holdout
+from reelrank.operators.evaluation import best_candidate, convergence, evaluate_holdout, grid_search
 from reelrank.plans.inputs import Inputs
 from reelrank.sources.models import load_model, save_model
 from tests.brute_force import Factors
@@ -79,6 +81,18 @@ def test_no_user_vector_is_shuffled_for_a_popular_movie(spark, monkeypatch):
     Factors(factors).assert_users_are_optimal(rows_of(ratings))
 
 
+def test_a_grid_with_hot_ids_lays_out_the_ratings_once_and_never_joins_them(spark, monkeypatch, no_broadcast):
+    ids = "if(id % 7 = 0, 0, id % 301) AS user_id", "if(id % 5 = 0, 0, id % 199) AS item_id"
+    ratings = spark.range(60_000).selectExpr(*ids, "double(pmod(hash(id), 5)) AS rating")
+    grid = [2, 3], [0.1, 0.2], AlsSettings(iterations=2, blocks=2)
+    by_solver = rows_of(grid_search(ratings, *grid))
+    monkeypatch.setattr(als, "MAX_RATINGS_PER_ID", 2000)
+    with patch.object(als, "RatingBlocks", wraps=als.RatingBlocks) as lay_out, measured(spark) as work:
+        assert_rows(grid_search(ratings, *grid), by_solver, tolerance=1e-5)
+    assert lay_out.call_count == 1
+    assert work.shuffled_rows < 4 * ratings.count()
+
+
 def test_a_convergence_trace_does_not_shuffle_the_ratings_per_iteration(spark, no_broadcast):
     columns = "id % 301 AS user_id", "id % 199 AS item_id", "double(pmod(hash(id), 5)) AS rating"
     ratings = spark.range(60_000).selectExpr(*columns)
