@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from threading import Barrier
 from unittest.mock import patch
 
 import pytest
 
 from reelrank.operators import als
 from reelrank.operators.als import AlsSettings, train_als
-from reelrank.operators.evaluation import best_candidate, convergence, evaluate_holdout, grid_search
+from reelrank.operators.evaluation import backtest, best_candidate, convergence, evaluate_holdout, grid_search
 from reelrank.plans.inputs import Inputs
 from reelrank.sources.models import load_model, save_model
 from tests.brute_force import Factors
@@ -93,6 +94,20 @@ def test_a_grid_with_hot_ids_lays_out_the_ratings_once_and_never_joins_them(spar
     assert work.shuffled_rows < 4 * ratings.count()
 
 
+def test_a_backtest_refits_side_by_side(spark, monkeypatch):
+    both, fit = Barrier(2, timeout=120), als.TrainingSet.fit
+
+    def fit_together(training, settings):
+        both.wait()
+        return fit(training, settings)
+
+    monkeypatch.setattr(als.TrainingSet, "fit", fit_together)
+    ratings = spark.range(20).selectExpr("id % 5 AS user_id", "id % 4 AS item_id", "3D AS rating")
+    delivered = spark.range(2).selectExpr("9L AS user_id", "id AS item_id", "4D AS rating", "int(id) AS batch_no")
+    cohorts = backtest(ratings, delivered, SETTINGS).select("batch_no", "cohort", "n_rows")
+    assert_rows(cohorts, [(0, "cold", 1), (1, "gained", 1)])
+
+
 def test_a_convergence_trace_does_not_shuffle_the_ratings_per_iteration(spark, no_broadcast):
     columns = "id % 301 AS user_id", "id % 199 AS item_id", "double(pmod(hash(id), 5)) AS rating"
     ratings = spark.range(60_000).selectExpr(*columns)
