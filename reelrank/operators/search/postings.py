@@ -2,7 +2,7 @@
 
 Vectors travel in buckets: their postings, and a table of ``extras`` by ``id`` whose meaning depends on the search.
 Each search takes a shard, its extras and a stream of query buckets, and yields ``(query_id, match_ids, ...)``.
-Only one query's products exist at a time, and they never leave the task.
+The first is one id, or one per match. Only a few queries' products exist at a time, and they never leave the task.
 """
 
 from __future__ import annotations
@@ -46,7 +46,11 @@ Buckets = Iterable[tuple[pa.Table, pa.Table]]
 
 
 class Shard:
-    """An inverted index of postings that come grouped by id. A vector is addressed by its place in ``ids``."""
+    """An inverted index of postings that come grouped by id. A vector is addressed by its place in ``ids``.
+
+    A term's list lies between its ``bounds`` in ``vector`` and ``weight``. A vector's own postings, ``sizes`` many,
+    start at its ``firsts`` in ``own_terms`` and ``own_weights``.
+    """
 
     def __init__(self, postings: pa.Table):
         vector, self.ids = pd.factorize(postings["id"].to_numpy(), sort=True)
@@ -54,28 +58,32 @@ class Shard:
         self._terms = pd.Index(terms.dictionary.to_numpy(zero_copy_only=False))
         keys = terms.indices.to_numpy().astype(int) * len(self.ids) + vector
         order = np.argsort(keys)
-        self._keys, self._vector, self._weight = keys[order], vector[order], postings["weight"].to_numpy()[order]
-        self._bounds = np.searchsorted(self._keys, np.arange(len(self._terms) + 1) * len(self.ids))
+        self._keys, self.vector, self.weight = keys[order], vector[order], postings["weight"].to_numpy()[order]
+        self.bounds = np.searchsorted(self._keys, np.arange(len(self._terms) + 1) * len(self.ids))
         self._scores, self._slots = np.zeros(len(self.ids)), np.zeros(len(self._terms), np.int32)
         self._turns = np.zeros(len(self.ids), np.int32)
         firsts = np.flatnonzero(np.diff(vector, prepend=-1))
-        self._firsts, self._sizes = firsts[np.argsort(vector[firsts])], np.bincount(vector)
-        self._own_terms, self._own_weights = terms.indices.to_numpy(), postings["weight"].to_numpy()
+        self.firsts, self.sizes = firsts[np.argsort(vector[firsts])], np.bincount(vector)
+        self.own_terms, self.own_weights = terms.indices.to_numpy(), postings["weight"].to_numpy()
 
-    def queries(self, postings: pa.Table) -> dict[int, list[np.ndarray]]:
-        """Per id, the numbers and weights of its terms that occur here."""
+    def numbered(self, postings: pa.Table) -> pa.Table:
+        """The postings of terms that occur here, with those terms' numbers."""
         terms = postings["term"].combine_chunks().dictionary_encode()
         term = self._terms.get_indexer(terms.dictionary.to_numpy(zero_copy_only=False))[terms.indices.to_numpy()]
-        return _by_id(pa.table({"id": postings["id"], "term": term, "weight": postings["weight"]}).filter(term >= 0))
+        return pa.table({"id": postings["id"], "term": term, "weight": postings["weight"]}).filter(term >= 0)
+
+    def queries(self, postings: pa.Table) -> dict[int, list[np.ndarray]]:
+        """Per id, the numbers and weights of its terms that occur here."""
+        return _by_id(self.numbered(postings))
 
     def sums(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sorted ids that include all matches of a query, and their scores, which hold until the next call."""
-        starts, stops = self._bounds[terms], self._bounds[terms + 1]
+        starts, stops = self.bounds[terms], self.bounds[terms + 1]
         if (stops - starts).sum() * VECTORS_PER_PRODUCT >= len(self.ids):
             return self.ids, self._all_scores(terms, weights)
         rows = spans(starts, stops - starts)
-        met, hit = np.unique(self._vector[rows], return_inverse=True)
-        return self.ids[met], np.bincount(hit, self._weight[rows] * np.repeat(weights, stops - starts))
+        met, hit = np.unique(self.vector[rows], return_inverse=True)
+        return self.ids[met], np.bincount(hit, self.weight[rows] * np.repeat(weights, stops - starts))
 
     def matches(
         self, terms: np.ndarray, weights: np.ndarray, k: int, barred: np.ndarray, min_shared: int
@@ -83,7 +91,7 @@ class Shard:
         """The ids, scores and numbers of shared terms of a query's ``k`` best matches that aren't ``barred``."""
         closed = self.ids.searchsorted(barred)
         closed = closed[self.ids.take(closed, mode="clip") == barred]
-        sizes = self._bounds[terms + 1] - self._bounds[terms]
+        sizes = self.bounds[terms + 1] - self.bounds[terms]
         if min_shared > 1 or sizes @ (self._head.columns[terms] < 0) * PRUNING_COST < sizes.sum() + len(self.ids):
             return self._pruned_matches(terms, weights, k, closed, min_shared)
         scores = self._all_scores(terms, weights)
@@ -94,28 +102,28 @@ class Shard:
     def compare(self, ids: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A query's scores and numbers of shared terms with just the given ids."""
         places, step = self.ids.searchsorted(ids), ROWS_PER_BATCH // len(terms) + 1
-        if (sizes := self._sizes[places]).sum() <= READS_PER_LOOKUP * len(terms) * len(ids):
-            rows, owner = spans(self._firsts[places], sizes), np.repeat(np.arange(len(ids)), sizes)
+        if (sizes := self.sizes[places]).sum() <= READS_PER_LOOKUP * len(terms) * len(ids):
+            rows, owner = spans(self.firsts[places], sizes), np.repeat(np.arange(len(ids)), sizes)
             self._slots[terms] = np.arange(1, len(terms) + 1)
-            slot = self._slots[self._own_terms[rows]]
+            slot = self._slots[self.own_terms[rows]]
             self._slots[terms] = 0
-            products = self._own_weights[rows] * np.append(0, weights)[slot]
+            products = self.own_weights[rows] * np.append(0, weights)[slot]
             return np.bincount(owner, products), np.bincount(owner[slot > 0], minlength=len(ids))
         scores, shared = np.zeros(len(ids)), np.zeros(len(ids), int)
         for part in (slice(start, start + step) for start in range(0, len(ids), step)):
             at, found = locate(self._keys, terms[:, None] * len(self.ids) + places[part])
-            scores[part], shared[part] = weights @ (self._weight[at] * found), found.sum(axis=0)
+            scores[part], shared[part] = weights @ (self.weight[at] * found), found.sum(axis=0)
         return scores, shared
 
     def _all_scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        starts, stops = self._bounds[terms], self._bounds[terms + 1]
+        starts, stops = self.bounds[terms], self.bounds[terms + 1]
         is_long = stops - starts >= LONG_LIST
         self._scores.fill(0)
         for start, stop, weight in zip(*(values[is_long].tolist() for values in (starts, stops, weights))):
-            np.add.at(self._scores, self._vector[start:stop], self._weight[start:stop] * weight)
+            np.add.at(self._scores, self.vector[start:stop], self.weight[start:stop] * weight)
         sizes = (stops - starts) * ~is_long
         rows = spans(starts, sizes)
-        np.add.at(self._scores, self._vector[rows], self._weight[rows] * np.repeat(weights, sizes))
+        np.add.at(self._scores, self.vector[rows], self.weight[rows] * np.repeat(weights, sizes))
         return self._scores
 
     def _pruned_matches(
@@ -165,19 +173,19 @@ class Shard:
 
     def _products(self, terms: np.ndarray, weights: np.ndarray, closed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place and the product of every posting of a query's terms, and minus infinity for ``closed`` places."""
-        starts, stops = self._bounds[terms], self._bounds[terms + 1]
+        starts, stops = self.bounds[terms], self.bounds[terms + 1]
         sizes = stops - starts
         if sizes.sum() > COPIED_LIST * len(terms):
             lists = list(map(slice, starts.tolist(), stops.tolist()))
         else:
             lists = [spans(starts, sizes)]
-        products = np.concatenate([np.full(len(closed), -np.inf), *(self._weight[rows] for rows in lists)])
+        products = np.concatenate([np.full(len(closed), -np.inf), *(self.weight[rows] for rows in lists)])
         products[len(closed) :] *= weights.repeat(sizes)
-        return np.concatenate([closed, *(self._vector[rows] for rows in lists)]), products
+        return np.concatenate([closed, *(self.vector[rows] for rows in lists)]), products
 
     @cached_property
     def _head(self) -> _Head:
-        return _Head(len(self.ids), self._bounds, self._vector, self._weight)
+        return _Head(len(self.ids), self.bounds, self.vector, self.weight)
 
 
 class _Head:
@@ -274,16 +282,6 @@ def best_in_groups(shard: Shard, members: pa.Table, buckets: Buckets, k: int) ->
                     yield query_id, ids[top.match], top.score, groups[top.query]
 
 
-def above(shard: Shard, _: pa.Table, buckets: Buckets, least: float) -> Iterator[tuple]:
-    """Each query's matches of a higher id that score at least so much, with their scores and shared terms."""
-    for postings, _ in buckets:
-        for query_id, query in shard.queries(postings).items():
-            ids, scores = shard.sums(*query)
-            first = ids.searchsorted(query_id, "right")
-            if len(found := first + np.flatnonzero(scores[first:] >= least)):
-                yield query_id, ids[found], scores[found], shard.compare(ids[found], *query)[1]
-
-
 def links(shard: Shard, _: pa.Table, buckets: Buckets, least: float) -> Iterator[tuple]:
     """For each query, one id out of every set of its matches that earlier queries have connected."""
     root = np.arange(len(shard.ids))

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from reelrank.operators.components import connected_components
 from reelrank.operators.joins import lookup, shuffle_width, union_all
 from reelrank.operators.ranking import best_first, top_k
-from reelrank.operators.search import kernels, postings
+from reelrank.operators.search import kernels, postings, prefixes
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import empty_table
 
@@ -98,7 +98,7 @@ def nearest_within(queries: DataFrame, corpus: DataFrame, k: int, asks: DataFram
 
 def pairs_above(vectors: DataFrame, threshold: float) -> DataFrame:
     """Every pair of unit vectors whose score reaches the threshold, once, the lower id first."""
-    above = partial(postings.above, least=_least_score(threshold))
+    above = partial(prefixes.above, least=_least_score(threshold))
     return _Search(vectors, vectors).run(above, "score double", "n_shared bigint")
 
 
@@ -160,6 +160,7 @@ class _Search:
         usage = usage.where(is_common | F.col("term").isNull()).orderBy(F.desc("products"), F.asc_nulls_first("term"))
         (_, *self._sizes, _), *common = usage.limit(HEAD_TERMS + 1).collect() or [(None, 0, 0, 0)]
         self.common = [row.term for row in common]
+        self.n_shards = int(self._sizes[1] // POSTINGS_PER_SHARD) + 1
 
     def leave_out(self, ids: DataFrame) -> None:
         """Take vectors out of the corpus."""
@@ -174,7 +175,7 @@ class _Search:
     ) -> DataFrame:
         """The pairs that a search of ``postings`` yields in all tiles, with its further ``columns``."""
         (queries, corpus), (n_asked, n_held) = self._sides, self._sizes
-        n_shards, cores = int(n_held // POSTINGS_PER_SHARD) + 1, self._spark.sparkContext.defaultParallelism
+        n_shards, cores = self.n_shards, self._spark.sparkContext.defaultParallelism
         # Tiles take about equally long, so they should fill whole waves of the cores.
         waves = math.ceil((n_asked // POSTINGS_PER_BLOCK + 1) * n_shards / cores)
         n_blocks = waves * cores // n_shards
