@@ -282,18 +282,6 @@ def best_in_groups(shard: Shard, members: pa.Table, buckets: Buckets, k: int) ->
                     yield query_id, ids[top.match], top.score, groups[top.query]
 
 
-def links(shard: Shard, _: pa.Table, buckets: Buckets, least: float) -> Iterator[tuple]:
-    """For each query, one id out of every set of its matches that earlier queries have connected."""
-    root = np.arange(len(shard.ids))
-    for postings, _ in buckets:
-        for query_id, query in shard.queries(postings).items():
-            ids, scores = shard.sums(*query)
-            roots = np.unique(root[np.searchsorted(shard.ids, ids[scores >= least])])
-            if len(roots) > 1:
-                root[np.isin(root, roots)] = roots[0]
-            yield query_id, shard.ids[roots]
-
-
 def pack(key: tuple, postings: pa.Table, extras: pa.Table) -> pa.Table:
     """One compressed row for a bucket, or none if it has no postings."""
     row = {"bucket": [key[0].as_py()]}

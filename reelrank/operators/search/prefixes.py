@@ -223,6 +223,20 @@ def above(shard: Shard, _: pa.Table, buckets: Buckets, least: float) -> Iterator
         yield query_ids[found.query], shard.ids[found.match], found.score, found.shared
 
 
+def links(shard: Shard, _: pa.Table, buckets: Buckets, least: float) -> Iterator[tuple]:
+    """For each query, one id out of every set of its matches that earlier queries have connected."""
+    root = np.arange(len(shard.ids))
+    for query_ids, found in _reaching(shard, buckets, least):
+        queries, sizes = np.unique(found.query, return_counts=True)
+        for query, part in zip(queries, _parts(sizes)):
+            matches = found.match[part]
+            while not np.array_equal(roots := root[matches], root[roots]):
+                root[matches] = root[roots] = root[root[roots]]
+            roots = np.unique(roots)
+            root[roots] = roots[0]
+            yield query_ids[query], shard.ids[roots]
+
+
 def _reaching(shard: Shard, buckets: Buckets, least: float) -> Iterator[tuple[np.ndarray, Matches]]:
     """Steps of all matches that score at least so much, with the ids of their bucket."""
     index = Index(shard)

@@ -109,7 +109,7 @@ def links_above(vectors: DataFrame, threshold: float) -> DataFrame:
     All vectors are first compared with the strongest holder of each common term, and the members of the largest
     crowd that this connects aren't compared with each other at all.
     """
-    link = partial(postings.links, least=_least_score(threshold))
+    link = partial(prefixes.links, least=_least_score(threshold))
     search, links = _Search(vectors, vectors), []
     if search.common:
         strongest = top_k(vectors.where(F.col("term").isin(search.common)), [F.desc("weight"), "id"], 1, ["term"])

@@ -89,3 +89,15 @@ def test_pairs_are_found_without_the_products_of_light_terms(plots):
     with _few_products(held):
         found = _run(prefixes.above, _table(vectors, held), 0.5)
     assert found == _rounded(_pairs(vectors, held, np.triu(vectors @ vectors.T >= 0.5, 1)))
+
+
+def test_links_connect_what_brute_force_does(tile):
+    vectors, held, _ = tile
+    links = [link for link in _run(prefixes.links, _table(vectors, held), 0.6999) if link[0] != link[1]]
+    assert components(links) == components(_rounded(np.argwhere(np.triu(vectors @ vectors.T >= 0.6999, 1))))
+
+
+def test_series_are_linked_without_the_products_of_light_terms(plots):
+    with _few_products(plots[1]):
+        links = [link for link in _run(prefixes.links, _table(*plots), 0.5) if link[0] != link[1]]
+    assert components(links) == components([(key, key - key % 4) for key in range(800) if key % 4])
