@@ -237,6 +237,56 @@ def links(shard: Shard, _: pa.Table, buckets: Buckets, least: float) -> Iterator
             yield query_ids[query], shard.ids[roots]
 
 
+def best(shard: Shard, _: pa.Table, buckets: Buckets, k: int, min_shared: int, skip_self: bool) -> Iterator[tuple]:
+    """The matches of ``postings.best``, which is left only with the queries whose floor lets them skip too little."""
+    index = Index(shard)
+    for queries, excluded in buckets if k else ():
+        bucket = Bucket(index, queries)
+        size, barred = len(bucket.ids), _barred(bucket.ids, shard.ids, excluded, skip_self)
+        n_barred = np.bincount(barred // len(shard.ids), minlength=size)
+        floor, costly = np.full(size, SMALLEST_POSITIVE), np.zeros(size, bool)
+
+        def listed(found: Matches) -> Matches:
+            found = found.take(found.score >= floor[found.query])
+            return found.take(~locate(barred, found.query * len(shard.ids) + found.match)[1]).best(k)
+
+        lists, pruned = [], bucket.n_products > PRODUCTS_PER_TERM * bucket.sizes
+        whole = ~pruned | (bucket.n_products <= PRODUCTS_PER_QUERY)
+        # Seeds mostly share a single rare term, so they give no floor where a match needs more.
+        pruned &= min_shared == 1
+        if pruned.any():
+            reads = bucket.reads(SEED_SLACK * index.by_reach.longest * bucket.lengths())
+            pruned &= bucket.n_products >= PRODUCTS_PER_SEED_READ * bucket.totals(reads)
+            seeds = bucket.sums(pruned, floor, reads, SEEDS_PER_PLACE * k + n_barred)
+            for found in map(listed, _gathered(bucket.scored(seeds, costly))):
+                seeded, firsts, counts = np.unique(found.query, return_index=True, return_counts=True)
+                last = np.minimum.reduceat(found.score, firsts) * (counts == k)
+                floor[seeded] = np.maximum(SMALLEST_POSITIVE, last - TIE_MARGIN)
+            pruned &= floor > SMALLEST_POSITIVE
+            hopeful = bucket.sums(pruned, (1 - SLACK) * floor, bucket.reads(SLACK * floor))
+            lists += map(listed, _gathered(bucket.scored(hopeful, costly)))
+            pruned &= ~costly
+        whole &= ~pruned
+        lists += map(listed, _gathered(bucket.sums(whole, floor, None, k + n_barred, min_shared)))
+        found = Matches.of(lists)
+        yield bucket.ids[found.query], shard.ids[found.match], found.score, found.shared
+        if len(rest := bucket.ids[~pruned & ~whole]):
+            theirs = (table.filter(pc.is_in(table["id"], pa.array(rest))) for table in (queries, excluded))
+            yield from postings.best(shard, _, [theirs], k, min_shared, skip_self)
+
+
+def _barred(query_ids: np.ndarray, match_ids: np.ndarray, excluded: pa.Table, skip_self: bool) -> np.ndarray:
+    """The sorted keys, ``query * shard size + match``, of the pairs that must stay off the lists."""
+    pairs = [(query_ids, query_ids)] if skip_self else []
+    if excluded.num_rows:
+        pairs.append([column.to_numpy() for column in excluded.columns])
+    keys = [np.empty(0, int)]
+    for owners, partners in pairs:
+        (query, asked), (match, held) = locate(query_ids, owners), locate(match_ids, partners)
+        keys.append((query * len(match_ids) + match)[asked & held])
+    return np.sort(np.concatenate(keys))
+
+
 def _reaching(shard: Shard, buckets: Buckets, least: float) -> Iterator[tuple[np.ndarray, Matches]]:
     """Steps of all matches that score at least so much, with the ids of their bucket."""
     index = Index(shard)

@@ -58,7 +58,7 @@ def contenders(
         if not surplus.isEmpty():
             search.leave_out(surplus)
     barred = None if excluded is None else excluded.selectExpr("query_id AS id", "match_id").dropna()
-    best = partial(postings.best, k=k, min_shared=min_shared, skip_self=skip_self)
+    best = partial(prefixes.best, k=k, min_shared=min_shared, skip_self=skip_self)
     return search.run(best, "score double", "n_shared bigint", query_extras=barred)
 
 

@@ -101,3 +101,22 @@ def test_series_are_linked_without_the_products_of_light_terms(plots):
     with _few_products(plots[1]):
         links = [link for link in _run(prefixes.links, _table(*plots), 0.5) if link[0] != link[1]]
     assert components(links) == components([(key, key - key % 4) for key in range(800) if key % 4])
+
+
+def test_lists_equal_brute_force(tile):
+    vectors, held, rng = tile
+    barred = rng.random((90, 90)) < rng.random((90, 1)) ** 8
+    excluded = pa.table([*np.argwhere(barred).repeat(2, axis=0).T], ["id", "match_id"])
+    allowed = _pairs(vectors, held, (vectors @ vectors.T > 1e-12) & ~barred)
+    for k, min_shared, skip_self in [(1, 1, False), (3, 1, True), (3, 3, True), (100, 1, True)]:
+        expected = ranked([row for row in allowed if row[3] >= min_shared and not (skip_self and row[0] == row[1])], k)
+        found = _run(prefixes.best, _table(vectors, held), k, min_shared, skip_self, extras=excluded)
+        assert found == _rounded(row[:4] for row in expected)
+
+
+def test_lists_are_found_without_the_products_of_light_terms(plots):
+    vectors, held = plots
+    with _few_products(held):
+        found = _run(prefixes.best, _table(vectors, held), 2, 1, True)
+    expected = ranked(_pairs(vectors, held, vectors @ vectors.T - np.eye(800) > 0.5), 2)
+    assert found == _rounded(row[:4] for row in expected)
