@@ -28,10 +28,13 @@ WIDENING = 4
 # Where the searches start. Combined terms make a narrow search better, and any loss is made up by widening.
 FIRST_CHAMPIONS = 64
 COMBINED_TERMS = 3
+FIRST_SLACK = 0.25
 FIRST_SHORTLIST = 160
 DELEGATES = 512
 # Shortlists reach every task, so beyond this many entries in all the exact search takes over.
 MAX_SHORTLISTED = 2_000_000
+# Terms are light if sharing one adds less than this to a score, on average.
+LIGHT_PRODUCT = 0.05
 
 
 def text_neighbors(
@@ -46,25 +49,47 @@ def text_neighbors(
     common terms, such as all genres, makes a strong match that no single term's list would show.
     The most promising candidates are then scored on their whole vectors, in the task that found them.
     The width is settled on the probes alone, so all texts are searched only once.
+
+    In a large corpus of prose, champion lists would have to grow with the corpus. Its common terms are light,
+    though, so there the candidates are the texts that match best in the rarer ones.
     """
+    usage = materialize(vectors.groupBy("term").agg(F.count("*").alias("count"), F.sum("weight").alias("total")))
+    chosen = F.broadcast(materialize(_probes(vectors.select("id").distinct())))
+    probes = materialize(vectors.join(chosen, "id"))
+    exact, tried = sparse.nearest(probes, vectors, k, skip_self=True), []
+    gains = F.col("score"), (F.col("score") > 0.5 + kernels.TIE_MARGIN).cast("double")
+
+    def search_rare_terms(width: int) -> DataFrame:
+        tried.append((FIRST_SLACK / width**0.5, 2 * k * width))
+        return sparse.nearest_by_rare_terms(probes, vectors, k, *tried[-1])
+
+    if _light_terms_prevail(usage, champions * WIDENING):
+        _widened(search_rare_terms, exact, accuracy, *gains)
+        return materialize(sparse.nearest_by_rare_terms(vectors, vectors, k, *tried[-1]))
+
     ranked_terms = F.sort_array(F.collect_list(F.struct("count", "term", "weight")), asc=False)
-    texts = lookup(vectors, vectors.groupBy("term").count(), "term")
+    texts = lookup(vectors, usage.drop("total"), "term")
     texts = materialize(spread(texts, "id").groupBy("id").agg(ranked_terms.alias("terms")))
     keys = materialize(texts.select("id", F.inline(_search_keys(F.col("terms")))))
-    chosen = F.broadcast(materialize(_probes(texts.select("id"))))
-    probes, probe_keys = (materialize(rows.join(chosen, "id")) for rows in (vectors, keys))
-    tried = []
+    probe_keys = materialize(keys.join(chosen, "id"))
 
     def search(width: int) -> DataFrame:
         lists = materialize(top_k(keys, [F.desc("weight"), F.xxhash64("id", "term")], champions * width, ["term"]))
         tried.append((lists, 2 * k * width))
         return sparse.nearest_by_keys(probes, vectors, k, probe_keys, *tried[-1])
 
-    exact = sparse.nearest(probes, vectors, k, skip_self=True)
-    _widened(search, exact, accuracy, F.col("score"), (F.col("score") > 0.5 + kernels.TIE_MARGIN).cast("double"))
+    _widened(search, exact, accuracy, *gains)
     return materialize(sparse.nearest_by_keys(vectors, vectors, k, keys, *tried[-1]))
 
 
+def _light_terms_prevail(usage: DataFrame, holders: int) -> bool:
+    """Whether most products come from the terms with more than so many holders, and those are light."""
+    is_common, products = (F.col("count") > holders).cast("int"), F.col("count") ** 2
+    sums = usage.agg(F.sum(products), F.sum(is_common * products), F.sum(is_common * F.col("total") ** 2))
+    n_products, n_common, common_score = sums.fillna(0).first()
+    return 2 * n_common > n_products and common_score < LIGHT_PRODUCT * n_common
+
+
 def _probes(queries: DataFrame) -> DataFrame:
     return queries.orderBy(F.xxhash64("id", F.lit("probe")), "id").limit(PROBES)
 

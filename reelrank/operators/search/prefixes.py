@@ -275,6 +275,21 @@ def best(shard: Shard, _: pa.Table, buckets: Buckets, k: int, min_shared: int, s
             yield from postings.best(shard, _, [theirs], k, min_shared, skip_self)
 
 
+def best_of_promising(
+    shard: Shard, _: pa.Table, buckets: Buckets, k: int, slack: float, candidates: int
+) -> Iterator[tuple]:
+    """Each query's ``k`` best among the ``candidates`` others with the highest sums that miss at most the slack."""
+    index = Index(shard)
+    for queries, _ in buckets:
+        bucket = Bucket(index, queries)
+        each = np.ones(len(bucket.ids), int)
+        promising = bucket.sums(each, each * SMALLEST_POSITIVE, bucket.reads(each * slack), each + candidates)
+        for found in _gathered(bucket.scored(step.best(candidates + 1) for step in promising)):
+            is_other = bucket.ids[found.query] != shard.ids[found.match]
+            found = found.take(is_other & (found.score >= SMALLEST_POSITIVE)).best(k)
+            yield bucket.ids[found.query], shard.ids[found.match], found.score
+
+
 def _barred(query_ids: np.ndarray, match_ids: np.ndarray, excluded: pa.Table, skip_self: bool) -> np.ndarray:
     """The sorted keys, ``query * shard size + match``, of the pairs that must stay off the lists."""
     pairs = [(query_ids, query_ids)] if skip_self else []

@@ -80,6 +80,18 @@ def nearest_by_keys(
     return top_k(found, best_first("score", "match_id"), k, ["query_id"])
 
 
+def nearest_by_rare_terms(queries: DataFrame, corpus: DataFrame, k: int, slack: float, candidates: int) -> DataFrame:
+    """Each query's ``k`` best others by their true score, among the ``candidates`` that its rarer terms match best.
+
+    The common terms that go unread in choosing them add at most ``slack`` to any score.
+    """
+    search = _Search(queries, corpus)
+    # Vectors are dealt at random, so a shard seldom holds over twice its share of the candidates.
+    per_shard = min(candidates, 2 * candidates // search.n_shards + 2)
+    found = search.run(partial(prefixes.best_of_promising, k=k, slack=slack, candidates=per_shard), "score double")
+    return top_k(found, best_first("score", "match_id"), k, ["query_id"])
+
+
 def nearest_within(queries: DataFrame, corpus: DataFrame, k: int, asks: DataFrame, members: DataFrame) -> DataFrame:
     """For each distinct ``(group_id, query_id)`` in ``asks``, the ``k`` best positive matches in that group.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.operators.search import approximate, dense, sparse
@@ -104,6 +105,19 @@ def test_approximate_text_search_widens_until_it_is_accurate(spark, size):
     assert sum(row[2] for row in rows_of(found)) >= 0.9 * best
 
 
+def test_prose_is_searched_accurately_without_champion_lists(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "POSTINGS_PER_SHARD", 8000)
+    monkeypatch.delattr(sparse, "nearest_by_keys")
+    held = np.random.default_rng(0).random((800, 2000)) < 5 / np.arange(6, 2006)
+    vectors = held * (1 + np.log(801 / (1 + held.sum(axis=0))))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    postings = materialize(spark.createDataFrame(pa.table([*held.nonzero(), vectors[held]], ["id", "term", "weight"])))
+    scores = vectors @ vectors.T - np.eye(800)
+    query, match, score, _ = zip(*rows_of(approximate.text_neighbors(postings, 3)))
+    assert score == pytest.approx(scores[query, match]) and len(set(zip(query, match))) == len(score) == 3 * 800
+    assert sum(score) >= approximate.ACCURACY * np.sort(scores)[:, -3:].sum()
+
+
 @pytest.mark.parametrize("size", [400, 4000])
 def test_approximate_dense_search_widens_until_it_is_accurate(spark, size):
     queries, corpus = np.random.default_rng(size).normal(size=(2, size, 6))
