@@ -120,3 +120,16 @@ def test_lists_are_found_without_the_products_of_light_terms(plots):
         found = _run(prefixes.best, _table(vectors, held), 2, 1, True)
     expected = ranked(_pairs(vectors, held, vectors @ vectors.T - np.eye(800) > 0.5), 2)
     assert found == _rounded(row[:4] for row in expected)
+
+
+def test_lists_within_groups_are_exact_without_a_score_for_every_vector(tile):
+    vectors, held, rng = tile
+    asks, members = rng.random((2, 90, 4)) < [[[0.1, 0.3, 0.5, 0.2]], [[0.5, 0.3, 0.02, 0]]]
+    pairs, expected = _pairs(vectors, held, vectors @ vectors.T > 1e-12), []
+    for group in range(4):
+        within = [row[:3] for row in pairs if asks[row[0], group] and members[row[1], group]]
+        expected += [(*row[:3], group) for row in ranked(within, 3)]
+    asks, members = (pa.table([*np.nonzero(side)], ["id", "group_id"]) for side in (asks, members))
+    with patch.object(postings.Shard, "_all_scores", side_effect=AssertionError):
+        found = _run(prefixes.best_in_groups, _table(vectors, held), 3, members=members, extras=asks)
+    assert found == _rounded(expected)
