@@ -53,18 +53,23 @@ class Shard:
     """
 
     def __init__(self, postings: pa.Table):
-        vector, self.ids = pd.factorize(postings["id"].to_numpy(), sort=True)
+        ids = postings["id"].to_numpy()
+        firsts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
+        by_id, sizes = np.argsort(ids[firsts]), np.diff(firsts, append=len(ids))
+        self.ids, self.firsts, self.sizes = ids[firsts[by_id]], firsts[by_id], sizes[by_id]
+        del ids
         terms = postings["term"].combine_chunks().dictionary_encode()
         self._terms = pd.Index(terms.dictionary.to_numpy(zero_copy_only=False))
-        keys = terms.indices.to_numpy().astype(int) * len(self.ids) + vector
-        order = np.argsort(keys)
-        self._keys, self.vector, self.weight = keys[order], vector[order], postings["weight"].to_numpy()[order]
+        self.own_terms, self.own_weights = terms.indices.to_numpy(), postings["weight"].to_numpy()
+
+        self._keys = np.multiply(self.own_terms, len(self.ids), dtype=int)
+        self._keys += np.argsort(by_id).repeat(sizes)
+        self.weight = self.own_weights[np.argsort(self._keys)]
+        self._keys.sort()
+        self.vector = self._keys % len(self.ids)
         self.bounds = np.searchsorted(self._keys, np.arange(len(self._terms) + 1) * len(self.ids))
         self._scores, self._slots = np.zeros(len(self.ids)), np.zeros(len(self._terms), np.int32)
         self._turns = np.zeros(len(self.ids), np.int32)
-        firsts = np.flatnonzero(np.diff(vector, prepend=-1))
-        self.firsts, self.sizes = firsts[np.argsort(vector[firsts])], np.bincount(vector)
-        self.own_terms, self.own_weights = terms.indices.to_numpy(), postings["weight"].to_numpy()
 
     def numbered(self, postings: pa.Table) -> pa.Table:
         """The postings of terms that occur here, with those terms' numbers."""
@@ -287,6 +292,8 @@ def search_tile(search: Callable, names: list[str], batches: Iterator[pa.RecordB
     corpus, extras = map(pa.concat_tables, zip(*held))
     results = search(Shard(corpus), extras, map(_unpack, chain([row], rows)))
     del held, corpus
+    # Arrow keeps freed memory to itself, where the search's Numpy arrays couldn't reuse it.
+    pa.default_memory_pool().release_unused()
 
     found, n_rows = [], 0
     for query_id, *columns in results:

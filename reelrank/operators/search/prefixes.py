@@ -81,16 +81,31 @@ class _ByReach:
         n_holders = np.diff(shard.bounds)
         commonest = np.argsort(-n_holders)
         self.rarity = np.argsort(commonest)
-        by_vector = np.argsort(shard.vector * len(n_holders) + self.rarity.repeat(n_holders))
-        reach = _reaches(shard.weight[by_vector], shard.sizes)
-        self.longest = reach.max()
-        keys = (np.arange(len(n_holders)) * (LEVELS + 1)).repeat(n_holders)
-        keys[by_vector] -= np.ceil(reach / self.longest * LEVELS).astype(int)
-        order = np.argsort(keys)
-        self.vector, self.weight = shard.vector[order], shard.weight[order]
+        self.longest = max(reach.max() for *_, reach in self._commonest_first(shard))
+
+        # A key holds a posting's term, its level from the top and its row, so that one sort in place orders them.
+        size, filled = len(shard.weight), 0
+        keys, owner = np.empty(size, int), np.empty(size, np.int32)
+        for vectors, rows, reach in self._commonest_first(shard):
+            depth = LEVELS - np.ceil(reach / self.longest * LEVELS).astype(int)
+            keys[filled : filled + len(rows)] = (shard.own_terms[rows].astype(int) * (LEVELS + 1) + depth) * size + rows
+            owner[rows], filled = vectors, filled + len(rows)
+        keys.sort()
         ordered = commonest[: np.count_nonzero(n_holders >= ORDERED_LIST), None]
-        ends = keys[order].searchsorted(ordered * (LEVELS + 1) - np.arange(LEVELS + 1))
+        ends = keys.searchsorted((ordered * (LEVELS + 1) + np.arange(LEVELS, -1, -1)) * size)
         self.above_level = ends - shard.bounds[ordered]
+        keys %= size
+        self.weight = shard.own_weights[keys]
+        keys[:] = owner[keys]
+        self.vector = keys
+
+    def _commonest_first(self, shard: Shard) -> Iterator[tuple[np.ndarray, ...]]:
+        """For a few vectors at a time, each posting's vector, its row among their own postings and its reach."""
+        for step in _steps(shard.sizes):
+            sizes = shard.sizes[step]
+            vectors, rows = step.repeat(sizes), spans(shard.firsts[step], sizes)
+            rows = rows[np.argsort(vectors * len(self.rarity) + self.rarity[shard.own_terms[rows]])]
+            yield vectors, rows, _reaches(shard.own_weights[rows], sizes)
 
 
 class Index:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -133,3 +134,17 @@ def test_lists_within_groups_are_exact_without_a_score_for_every_vector(tile):
     with patch.object(postings.Shard, "_all_scores", side_effect=AssertionError):
         found = _run(prefixes.best_in_groups, _table(vectors, held), 3, members=members, extras=asks)
     assert found == _rounded(expected)
+
+
+def test_indexing_a_shard_needs_little_more_memory_than_the_index():
+    rng, ids = np.random.default_rng(0), np.arange(40_000).repeat(25)
+    terms = rng.integers(1, 40, (40_000, 25)).cumsum(axis=1).ravel()
+    table = pa.table([ids, terms, rng.random(len(ids))], ["id", "term", "weight"])
+    tracemalloc.start()
+    try:
+        lists = prefixes.Index(postings.Shard(table)).by_reach
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(np.sort(lists.vector), ids)
+    assert peak < 60 * len(ids)
