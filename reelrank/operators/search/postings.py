@@ -35,6 +35,8 @@ VECTORS_PER_HEAD_HOLDER = 128
 SEEDS_PER_PLACE = 4
 # A product in a pruned search takes as long as this many products or vectors in a search that scores all.
 PRUNING_COST = 16
+# It also takes as long as this many cells of the dense columns, which are long if few vectors are alike in them.
+CELLS_PER_PRODUCT = 16
 # With this many vectors per product, sorting the products is faster than a score for every vector.
 VECTORS_PER_PRODUCT = 64
 # Looking up one posting takes as long as reading this many of a vector.
@@ -97,7 +99,10 @@ class Shard:
         closed = self.ids.searchsorted(barred)
         closed = closed[self.ids.take(closed, mode="clip") == barred]
         sizes = self.bounds[terms + 1] - self.bounds[terms]
-        if min_shared > 1 or sizes @ (self._head.columns[terms] < 0) * PRUNING_COST < sizes.sum() + len(self.ids):
+        listed = self._head.columns[terms] < 0
+        n_cells = (len(terms) - np.count_nonzero(listed)) * len(self._head.lengths)
+        pruned_cost = (sizes @ listed + n_cells / CELLS_PER_PRODUCT) * PRUNING_COST
+        if min_shared > 1 or pruned_cost < sizes.sum() + len(self.ids):
             return self._pruned_matches(terms, weights, k, closed, min_shared)
         scores = self._all_scores(terms, weights)
         scores[closed] = 0

@@ -94,3 +94,13 @@ def test_sharing_a_genre_does_not_get_every_movie_scored():
     with patch.object(postings.Shard, "_all_scores", side_effect=AssertionError):
         lists = list(postings.best(postings.Shard(table), none, [(table, none)], 3, 1, True))
     assert [column.tolist() for column in lists[1001][1:]] == [[1003, 1, 3], [2.0, 1.0, 1.0], [2, 1, 1]]
+
+
+def test_vectors_that_all_differ_in_the_common_terms_are_scored_from_their_lists():
+    rng = np.random.default_rng(0)
+    vectors = rng.random((2000, 12)) * (rng.random((2000, 12)) < 0.3)
+    shard = postings.Shard(pa.table([*np.nonzero(vectors), vectors[vectors > 0]], ["id", "term", "weight"]))
+    query = shard.queries(pa.table({"id": [0] * 4, "term": range(4), "weight": [1.0] * 4}))[0]
+    with patch.object(postings.Shard, "_pruned_matches", side_effect=AssertionError):
+        ids, *_ = shard.matches(*query, 5, postings.NO_IDS, 1)
+    assert ids.tolist() == np.argsort(-vectors[:, :4].sum(axis=1))[:5].tolist()
