@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.numbers import is_finite
 from reelrank.operators import charts
 from reelrank.operators.als import FactorModel
+from reelrank.operators.catalog import attach_titles
 from reelrank.operators.joins import lookup, union_all
 from reelrank.operators.ranking import best_first, top_k, with_positions
 from reelrank.operators.ratings import LIKED_FROM, PAIR, latest_per_pair
@@ -70,9 +71,13 @@ class HomePages:
         ranking = with_positions(popular, best_first("score"))
         self._add("trending", first_unseen(self._users, ranking, self._taken(), self._length))
 
-    def pages(self) -> DataFrame:
-        """All shelves so far, numbered from the top of the page."""
-        return union_all(self._shelves)
+    def pages(self, movies: DataFrame | None = None) -> DataFrame:
+        """All shelves so far, numbered from the top of the page, and with their ``title`` if ``movies`` are given."""
+        if movies is None:
+            return union_all(self._shelves)
+        # Most shelves show few different movies. If those can be broadcast, the far larger shelf needs no shuffle.
+        titles = materialize(movies.select("item_id", "title"))
+        return union_all(attach_titles(shelf, lookup(titles, shelf, "item_id", "left_semi")) for shelf in self._shelves)
 
     def _taken(self) -> DataFrame:
         return union_all(rows.select(*PAIR) for rows in [self._ratings, *self._shelves])
