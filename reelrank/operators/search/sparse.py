@@ -34,6 +34,8 @@ HEAD_TERMS = 256
 POSTINGS_PER_SHARD = 3_000_000
 POSTINGS_PER_BLOCK = 12_000_000
 POSTINGS_PER_BUCKET = 100_000
+# Indexing this many postings of a shard takes about as long as searching it for one posting of a query.
+INDEXED_PER_SEARCHED = 8
 
 PAIR = ["query_id", "match_id"]
 
@@ -158,6 +160,16 @@ def _least_score(threshold: float) -> float:
     return threshold - 0.5 / kernels.SCORE_SCALE
 
 
+def _n_blocks(n_asked: float, n_held: float, n_shards: int, cores: int) -> int:
+    """The number of query blocks that finishes soonest. Tiles take about equally long, so they run in waves."""
+
+    def duration(n_blocks: int) -> float:
+        return math.ceil(n_blocks * n_shards / cores) * (n_asked / n_blocks + n_held / n_shards / INDEXED_PER_SEARCHED)
+
+    fewest = int(n_asked // POSTINGS_PER_BLOCK) + 1
+    return min(range(fewest, fewest + cores), key=duration)
+
+
 class _Search:
     """Two tables of postings with their ``common`` terms, and the grid of tiles in which they meet."""
 
@@ -187,10 +199,8 @@ class _Search:
     ) -> DataFrame:
         """The pairs that a search of ``postings`` yields in all tiles, with its further ``columns``."""
         (queries, corpus), (n_asked, n_held) = self._sides, self._sizes
-        n_shards, cores = self.n_shards, self._spark.sparkContext.defaultParallelism
-        # Tiles take about equally long, so they should fill whole waves of the cores.
-        waves = math.ceil((n_asked // POSTINGS_PER_BLOCK + 1) * n_shards / cores)
-        n_blocks = waves * cores // n_shards
+        n_shards = self.n_shards
+        n_blocks = _n_blocks(n_asked, n_held, n_shards, self._spark.sparkContext.defaultParallelism)
 
         blocks = self._packed(queries, query_extras, n_asked, n_blocks).selectExpr(
             "*", "true AS is_query", f"bucket % {n_blocks} AS block", f"explode(sequence(0, {n_shards - 1})) AS shard"

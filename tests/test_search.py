@@ -176,3 +176,12 @@ class TestDense:
         assert len(found) == len(exact)
         assert [row[2] for row in found] == pytest.approx([true_score[row[:2]] for row in found], abs=1e-8)
         assert len({row[:2] for row in found} & {row[:2] for row in exact}) > 0.75 * len(exact)
+
+
+def test_tiles_leave_no_core_idle_in_their_last_wave(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sparse, "POSTINGS_PER_SHARD", 100)
+    vectors = spark.range(100 * cores + 50).selectExpr("id", "id div 2 AS term", "1D AS weight")
+    found = sparse.contenders(vectors, vectors, 1, skip_self=True)
+    assert found.rdd.getNumPartitions() % cores == 0
+    assert_rows(found, [(number, number ^ 1, 1.0, 1) for number in range(100 * cores + 50)])
