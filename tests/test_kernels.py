@@ -104,3 +104,14 @@ def test_vectors_that_all_differ_in_the_common_terms_are_scored_from_their_lists
     with patch.object(postings.Shard, "_pruned_matches", side_effect=AssertionError):
         ids, *_ = shard.matches(*query, 5, postings.NO_IDS, 1)
     assert ids.tolist() == np.argsort(-vectors[:, :4].sum(axis=1))[:5].tolist()
+
+
+def test_numbered_terms_travel_in_few_bytes_and_arrive_unchanged():
+    rng, ids = np.random.default_rng(0), np.arange(50).repeat(1000)
+    terms = np.append(rng.choice(10_000_000, len(ids) - 2, replace=False), [-(2**63), 2**63 - 1])
+    table = pa.table({"id": ids, "term": terms, "weight": 1.0 + ids, "bucket": 0 * ids})
+    (row,) = postings.pack((pa.scalar(0),), table, table.slice(0, 0)).to_pylist()
+    arrived, _ = postings._unpack(row)
+    assert arrived.select(["id", "term", "weight"]).sort_by("term") == table.drop_columns("bucket").sort_by("term")
+    assert len(row["postings"]) < 2.5 * len(ids)
+    assert not postings.pack((pa.scalar(0),), table.slice(0, 0), table).num_rows
