@@ -29,6 +29,8 @@ LONG_LIST = 512
 COPIED_LIST = 128
 # The room for the longest lists as dense columns.
 DENSE_CELLS = 8_000_000
+# Each of them takes one bit of a vector's mask.
+DENSE_COLUMNS = 64
 # A term gets such a column only if one in this many vectors holds it.
 VECTORS_PER_HEAD_HOLDER = 128
 # So many of the best matches by rarer terms, per place on a list, are scored first to find a floor for the rest.
@@ -141,45 +143,47 @@ class Shard:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A query's ``matches`` without a score for every vector.
 
-        Only the lists of the rarer terms are read. The head terms add at most the product of both vectors'
-        lengths in them, so they are summed just for the vectors that this could lift to the floor.
+        Only the lists of the rarer terms are read. What the head terms add is bounded by how many of them a vector
+        shares and by its peak weight there, so they are summed just for the vectors that this could lift to the floor.
         """
         head = self._head
         columns = head.columns[terms]
         listed = columns < 0
         columns, head_weights = columns[~listed], weights[~listed]
+        mask, gains = head.bits[columns].sum(dtype=head.bits.dtype), _gains(head_weights)
         reach = (head_weights @ head_weights) ** 0.5 * (1 + TIE_MARGIN)
-        met, products = self._products(terms[listed], weights[listed], closed)
+        met, sums = self._products(terms[listed], weights[listed], closed)
+        n_negative = np.count_nonzero(sums < 0)
 
         # A vector's products are summed in one of its turns, and its other turns drop out.
-        self._turns[met] = np.arange(len(met), dtype=np.int32)
-        turns = self._turns.take(met).astype(int)
-        shared, kinds = np.bincount(turns, minlength=len(met)), head.kinds.take(met)
-        counts = shared > 0
-        if min_shared > 1:
-            short = (counts & (shared < min_shared)).nonzero()[0]
-            counts[short] = shared[short] + head.shared(columns, kinds[short]) >= min_shared
-        sums = np.where(counts, np.bincount(turns, products, len(met)), -np.inf)
-
-        floor = SMALLEST_POSITIVE
-        if (n_seeds := SEEDS_PER_PLACE * k) < len(met):
-            seeds = (sums > np.partition(sums, -n_seeds)[-n_seeds]).nonzero()[0]
-            floor = _raised(floor, sums[seeds] + head.sums(columns, head_weights, kinds[seeds]), k)
-        hopeful = (sums + reach * head.lengths.take(kinds) >= floor).nonzero()[0]
-        scores = sums[hopeful] + head.sums(columns, head_weights, kinds[hopeful])
-        places, shared, floor = met[hopeful], shared[hopeful], _raised(floor, scores, k)
-
-        if reach * head.lengths[-1] >= floor:
+        self._turns[met] = numbers = np.arange(len(met), dtype=np.int32)
+        turns, shared = self._turns.take(met), np.bitwise_count(head.masks.take(met) & mask) + np.int32(1)
+        again = (turns != numbers).nonzero()[0]
+        turns = turns[again].astype(int)
+        np.add.at(sums, turns, sums[again])
+        np.add.at(shared, turns, np.int32(1))
+        shared[again] = 0
+        counted = (shared >= max(min_shared, 1)).nonzero()[0]
+        places, sums, shared = met.take(counted), sums.take(counted), shared.take(counted).astype(int)
+
+        floor, at_most = SMALLEST_POSITIVE, sums + gains.take(shared - 1, mode="clip") * head.peaks.take(places)
+        if (n_seeds := SEEDS_PER_PLACE * k) < len(places):
+            seeds = (at_most >= np.partition(at_most, -n_seeds)[-n_seeds]).nonzero()[0][: 2 * n_seeds]
+            floor = _raised(floor, sums[seeds] + head.sums(columns, head_weights, head.kinds[places[seeds]]), k)
+        hopeful = (at_most >= floor).nonzero()[0]
+        places, shared = places[hopeful], shared[hopeful]
+        scores = sums[hopeful] + head.sums(columns, head_weights, head.kinds[places])
+        floor = _raised(floor, scores, k)
+
+        if len(columns) >= min_shared and reach * head.lengths[-1] >= floor:
             # Only a negative product, or a bar, leaves a vector below its score in the head terms.
-            needed = k + np.count_nonzero(products < 0)
-            more, more_scores = head.reaching(columns, head_weights, reach, floor, needed, min_shared)
+            more, more_scores = head.reaching(columns, head_weights, reach, floor, k + n_negative, min_shared)
             unmet = met.take(self._turns[more], mode="clip") != more if len(met) else slice(None)
             places, scores = np.concatenate([places, more[unmet]]), np.concatenate([scores, more_scores[unmet]])
-            shared = np.concatenate([shared, np.zeros(len(places) - len(shared), int)])
+            shared = np.concatenate([shared, np.bitwise_count(head.masks[more[unmet]] & mask)])
         kept = (scores >= floor).nonzero()[0]
         kept = kept[np.lexsort((places[kept], -np.rint(scores[kept] * SCORE_SCALE)))[:k]]
-        places = places[kept]
-        return self.ids[places], scores[kept], shared[kept] + head.shared(columns, head.kinds[places])
+        return self.ids[places[kept]], scores[kept], shared[kept]
 
     def _products(self, terms: np.ndarray, weights: np.ndarray, closed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place and the product of every posting of a query's terms, and minus infinity for ``closed`` places."""
@@ -202,12 +206,13 @@ class _Head:
     """A shard's commonest terms as dense columns, which ``columns`` numbers. Other terms have -1 there.
 
     Vectors that are equal in these terms, such as movies of the same genres, are of one kind and are scored once.
-    ``kinds`` are numbered by the ascending ``lengths`` that they have in these terms.
+    ``kinds`` are numbered by the ascending ``lengths`` that they have in these terms. Per vector, ``masks`` hold the
+    ``bits`` of its columns, and ``peaks`` its largest absolute weight in them.
     """
 
     def __init__(self, size: int, bounds: np.ndarray, vector: np.ndarray, weight: np.ndarray):
         n_holders = np.diff(bounds)
-        terms = np.argsort(-n_holders)[: DENSE_CELLS // size]
+        terms = np.argsort(-n_holders)[: min(DENSE_CELLS // size, DENSE_COLUMNS)]
         terms = terms[n_holders[terms] * VECTORS_PER_HEAD_HOLDER >= size]
         lists = [(vector[start:stop], weight[start:stop]) for start, stop in zip(bounds[terms], bounds[terms + 1])]
         self.columns = np.full(len(n_holders), -1)
@@ -225,30 +230,34 @@ class _Head:
         self._members, self._sizes = np.argsort(self.kinds, kind="stable"), np.bincount(self.kinds)
         self._firsts = starts_of(self._sizes)
 
-        self._weights, self._held = (np.zeros((len(terms), len(examples)), dtype) for dtype in (float, bool))
+        self.bits = np.array([1 << column for column in range(len(terms))], np.min_scalar_type(2 ** len(terms) - 1))
+        self.masks, self.peaks = np.zeros(size, self.bits.dtype), np.zeros(size)
+        self._weights = np.zeros((len(terms), len(examples)))
         for column, (holders, weights) in enumerate(lists):
-            self._weights[column, self.kinds[holders]], self._held[column, self.kinds[holders]] = weights, True
+            self._weights[column, self.kinds[holders]] = weights
+            self.masks[holders] |= self.bits[column]
+            self.peaks[holders] = np.fmax(self.peaks[holders], np.abs(weights))
+        self._kind_masks = self.masks[examples[by_length]]
 
     def sums(self, columns: np.ndarray, weights: np.ndarray, kinds: np.ndarray) -> np.ndarray:
         """A query's scores with the given kinds."""
         return weights @ self._weights.take(columns[:, None] * len(self.lengths) + kinds)
 
-    def shared(self, columns: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-        """How many of the columns each of the given kinds holds."""
-        return self._held.take(columns[:, None] * len(self.lengths) + kinds).sum(axis=0)
-
     def reaching(
         self, columns: np.ndarray, weights: np.ndarray, reach: float, floor: float, k: int, min_shared: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Places and scores that include the ``k`` best in these terms alone, as far as they reach the floor."""
         first = self.lengths.searchsorted(floor / reach)
-        scores = weights @ self._weights[columns, first:]
-        high = (scores >= floor).nonzero()[0]
         if min_shared > 1:
-            high = high[self.shared(columns, first + high) >= min_shared]
+            mask = self.bits[columns].sum(dtype=self.bits.dtype)
+            kinds = first + (np.bitwise_count(self._kind_masks[first:] & mask) >= min_shared).nonzero()[0]
+            scores = self.sums(columns, weights, kinds)
+        else:
+            kinds, scores = np.arange(first, len(self.lengths)), weights @ self._weights[columns, first:]
+        high = (scores >= floor).nonzero()[0]
         high = high[scores[high] >= _raised(floor, scores[high], k)]
-        sizes = np.minimum(self._sizes[first + high], k)
-        return self._members[spans(self._firsts[first + high], sizes)], scores[high].repeat(sizes)
+        sizes = np.minimum(self._sizes[kinds := kinds[high]], k)
+        return self._members[spans(self._firsts[kinds], sizes)], scores[high].repeat(sizes)
 
 
 def best(shard: Shard, _: pa.Table, buckets: Buckets, k: int, min_shared: int, skip_self: bool) -> Iterator[tuple]:
@@ -344,6 +353,13 @@ def _clear(scores: np.ndarray, ids: np.ndarray, key: int) -> None:
     scores[ids.searchsorted(key) : ids.searchsorted(key, "right")] = 0
 
 
+def _gains(weights: np.ndarray) -> np.ndarray:
+    """The most that none, one, two and more of a query's terms can add to a score, per unit of the other's weights."""
+    gains = np.zeros(len(weights) + 1)
+    gains[1:] = np.sort(np.abs(weights))[::-1].cumsum() * (1 + TIE_MARGIN)
+    return gains
+
+
 def _raised(floor: float, scores: np.ndarray, k: int) -> float:
     """The floor, or the lowest score that ties with the ``k``-th best if that is higher."""
     return max(floor, np.partition(scores, -k)[-k] - TIE_MARGIN) if k <= len(scores) else floor

@@ -115,3 +115,13 @@ def test_numbered_terms_travel_in_few_bytes_and_arrive_unchanged():
     assert arrived.select(["id", "term", "weight"]).sort_by("term") == table.drop_columns("bucket").sort_by("term")
     assert len(row["postings"]) < 2.5 * len(ids)
     assert not postings.pack((pa.scalar(0),), table.slice(0, 0), table).num_rows
+
+
+def test_one_shared_blockbuster_does_not_get_its_audience_scored():
+    users = np.arange(2000)
+    movies = np.c_[np.zeros(2000, int), 1 + users // 4].ravel()
+    table = pa.table([users.repeat(2), movies, np.tile([1.0, 0.1], 2000)], ["id", "term", "weight"])
+    none = table.select(["id"]).slice(0, 0)
+    with patch.object(postings._Head, "reaching", side_effect=AssertionError):
+        lists = list(postings.best(postings.Shard(table), none, [(table, none)], 10, 2, True))
+    assert [column.tolist() for column in lists[1001][1:]] == [[1000, 1002, 1003], [1.01] * 3, [2] * 3]
