@@ -149,25 +149,31 @@ def dense_nearest(
 
     Some of the queries act as delegates and get an exact shortlist. Every query then scores just the
     shortlist of the delegate nearest in direction. A query whose exclusions leave fewer than ``k`` of
-    it is searched exactly, so no list comes out short.
+    it is searched exactly, so no list comes out short. The length of the shortlists is settled on the
+    probes alone, so all queries are searched only once.
     """
+    chosen = materialize(queries.orderBy(F.xxhash64("id"), "id").limit(delegates))
+    probes, lengths = materialize(_probes(queries)), []
+    theirs = materialize(excluded.join(F.broadcast(probes.selectExpr("id AS query_id")), "query_id", "left_semi"))
 
-    def search(width: int) -> DataFrame:
-        if delegates * shortlist_length * width > MAX_SHORTLISTED:
-            return dense.nearest(queries, corpus, k, excluded)
-        return _from_shortlists(queries, corpus, k, excluded, delegates, shortlist_length * width)
+    def search(asking: DataFrame, barred: DataFrame) -> DataFrame:
+        if delegates * lengths[-1] > MAX_SHORTLISTED:
+            return dense.stored(dense.nearest(asking, corpus, k, barred))
+        return _from_shortlists(asking, corpus, k, barred, chosen, lengths[-1])
+
+    def search_probes(width: int) -> DataFrame:
+        lengths.append(shortlist_length * width)
+        return search(probes, theirs)
 
-    probes = materialize(_probes(queries))
-    theirs = excluded.join(F.broadcast(probes.selectExpr("id AS query_id")), "query_id", "left_semi")
     is_as_good = F.col("score") >= F.col("floor") - kernels.TIE_MARGIN
-    return _widened(search, dense.nearest(probes, corpus, k, theirs), accuracy, is_as_good.cast("double"))
+    _widened(search_probes, dense.nearest(probes, corpus, k, theirs), accuracy, is_as_good.cast("double"))
+    return search(queries, excluded)
 
 
 def _from_shortlists(
-    queries: DataFrame, corpus: DataFrame, k: int, excluded: DataFrame, delegates: int, shortlist_length: int
+    queries: DataFrame, corpus: DataFrame, k: int, excluded: DataFrame, chosen: DataFrame, shortlist_length: int
 ) -> DataFrame:
     spark = queries.sparkSession
-    chosen = materialize(queries.orderBy(F.xxhash64("id"), "id").limit(delegates))
     listed = dense.nearest(chosen, corpus, shortlist_length).toArrow()
     if not listed.num_rows:
         return empty_table(spark, dense.MATCHES)
@@ -185,10 +191,10 @@ def _from_shortlists(
             yield from kernels.shortlist_matches(batch, *shared.value, k)
 
     work = dense.with_exclusions(queries, excluded.join(in_pool.toDF("match_id"), "match_id", "left_semi"))
-    found = materialize(work.mapInArrow(search, dense.MATCHES))
+    found = dense.stored(work.mapInArrow(search, dense.MATCHES))
     served = found.where(F.col("rank") == 1).select(F.col("query_id").alias("id"))
     unserved = materialize(queries.join(served, "id", "left_anti"))
     if unserved.isEmpty():
         return found
     their_exclusions = lookup(excluded, unserved.withColumnRenamed("id", "query_id"), "query_id", "left_semi")
-    return found.unionByName(dense.nearest(unserved, corpus, k, their_exclusions))
+    return found.unionByName(dense.stored(dense.nearest(unserved, corpus, k, their_exclusions)))
